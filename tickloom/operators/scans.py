@@ -1,0 +1,55 @@
+"""Running aggregates over series that are too long for one task."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tickloom.functions.clock import HOUR, floor_instant
+
+SLICE_SETTING = "spark.tickloom.sliceHours"
+DEFAULT_SLICE_HOURS = 24
+
+
+def time_slice(rows: DataFrame, at: str) -> Column:
+    """The start of the time slice that holds the instant in column `at`.
+
+    One task handles one slice of one series. Lower `spark.tickloom.sliceHours` (fractions are allowed) if a
+    day of the busiest series is too much for a task; results do not depend on it.
+    """
+    hours = float(rows.sparkSession.conf.get(SLICE_SETTING, str(DEFAULT_SLICE_HOURS)))
+    return floor_instant(at, hours * HOUR)
+
+
+def running(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    aggregate: Callable[[str], Column],
+    value: Column,
+    name: str,
+    include_current: bool = True,
+    slices: Column | None = None,
+) -> DataFrame:
+    """Add `name`, the `aggregate` (`F.max`, `F.min` or `F.sum`) of `value` over each key's rows so far.
+
+    `order` must be unique within a key, and `slices` (by default time slices) must not fall as it rises.
+    Each slice is totalled, and the total of the slices before it is put in front of it as a seed row. No
+    window then spans more than one slice, or one row per slice.
+    """
+    sliced = rows.withColumns({"_slice": time_slice(rows, order) if slices is None else slices, "_value": value})
+    earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    totals = sliced.groupBy(*keys, "_slice").agg(aggregate("_value").alias("_value"))
+    seeds = totals.withColumn("_value", aggregate("_value").over(earlier_slices))
+
+    so_far = (
+        Window.partitionBy(*keys, "_slice")
+        .orderBy(F.asc_nulls_first(order))
+        .rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
+    )
+    return (
+        sliced.unionByName(seeds, allowMissingColumns=True)
+        .withColumn(name, aggregate("_value").over(so_far))
+        .where(F.col(order).isNotNull())
+        .drop("_slice", "_value")
+    )
