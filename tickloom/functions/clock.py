@@ -77,6 +77,11 @@ def utc_date(at: ColumnOrName) -> Column:
     return local_date(at, "UTC")
 
 
+def day_start(day: ColumnOrName, zone: str = MARKET_ZONE) -> Column:
+    """The instant at which a date begins in `zone`."""
+    return F.to_utc_timestamp(F.timestamp_micros(F.unix_date(day) * micros(DAY)), zone)
+
+
 def hour_in_zone(local: ColumnOrName, zone: str) -> Column:
     """The hour of day in `zone` when the market's clock shows `local`."""
     return F.hour(to_wall_clock(from_wall_clock(local), zone))

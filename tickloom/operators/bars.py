@@ -59,11 +59,16 @@ def filter_by_cutoff(rows: DataFrame, time: str, cutoff: DataFrame, strict: bool
     return marked.where(F.col(time) < F.col("cutoff") if strict else F.col(time) <= F.col("cutoff"))
 
 
-def with_log_return(bars: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add `log_return` against the bar exactly one hour earlier; it is null across a gap."""
+def log_return(keys: Sequence[str], price: str = "price") -> Column:
+    """The logarithm of a bar's price over that of the bar exactly one hour earlier; null across a gap."""
     adjacent = hours_between(F.lag(BAR_TIME).over(by_time(keys)), BAR_TIME) == 1
-    ratio = F.try_divide("price", F.lag("price").over(by_time(keys)))
-    return bars.withColumn("log_return", F.when(adjacent, F.log(ratio)))
+    return F.when(adjacent, F.log(F.try_divide(price, F.lag(price).over(by_time(keys)))))
+
+
+def next_hour_price(keys: Sequence[str]) -> Column:
+    """The price of the bar exactly one hour later; null before a gap."""
+    adjacent = hours_between(BAR_TIME, F.lead(BAR_TIME).over(by_time(keys))) == 1
+    return F.when(adjacent, F.lead("price").over(by_time(keys)))
 
 
 def fill_hours(bars: DataFrame, keys: Sequence[str]) -> DataFrame:

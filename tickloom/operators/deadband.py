@@ -45,6 +45,10 @@ class Band:
     def is_left(self, price: float, reported: float) -> bool:
         return not self.low < price / reported < self.high
 
+    def may_hold(self, lowest: float, highest: float) -> bool:
+        """False only if no reported price has both prices in its band; the margin covers rounding."""
+        return highest * self.low < lowest * self.high * 1.000001
+
 
 def deadband_moves(polls: DataFrame, key: str, at: str, band: Band) -> DataFrame:
     """The polls that leave the band, with `move_number` and the price `moved_from`.
@@ -82,7 +86,7 @@ def _slice_records(polls: Iterable[tuple], band: Band) -> Iterator[tuple]:
     lowest, highest = float("inf"), 0.0
     for at, price in polls:
         index = len(prices)
-        is_reachable = not lowest <= price <= highest
+        is_reachable = not lowest <= price <= highest and band.may_hold(lowest, highest)
         if is_reachable:
             records.append((index, at))
             lowest, highest = min(lowest, price), max(highest, price)

@@ -3,7 +3,7 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
@@ -15,13 +15,11 @@ WORD_BYTES = 8
 def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows` to a `table` that has one row per key; `how` is `inner` or `left`.
 
-    The table is computed once and measured on the way. Within the session's broadcast threshold it is
+    The table is computed once and measured. Within the session's broadcast threshold it is
     broadcast, so that `rows` are not shuffled at all. Beyond it, hot keys are salted.
     """
-    measured = Observation()
-    row_bytes = sum((_bytes(field) for field in table.schema), F.lit(WORD_BYTES).cast("bigint"))
-    stored = materialize(table.observe(measured, F.sum(row_bytes).alias("bytes")), "lookup")
-    if (measured.get["bytes"] or 0) <= _broadcast_threshold(rows.sparkSession):
+    stored = materialize(table, "lookup")
+    if _size_in_memory(stored) <= _broadcast_threshold(rows.sparkSession):
         return rows.join(F.broadcast(stored), list(keys), how)
     return salted_join(rows, stored, keys, how)
 
@@ -50,6 +48,12 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def _size_in_memory(table: DataFrame) -> int:
+    """Measured on the rows, because the size of compressed files can be a small fraction of it."""
+    row_bytes = sum(map(_bytes, table.schema), F.lit(WORD_BYTES).cast("bigint"))
+    return table.agg(F.zeroifnull(F.sum(row_bytes))).first()[0]
+
+
 def _bytes(field: StructField) -> Column:
     if isinstance(field.dataType, StringType | BinaryType):
         return F.zeroifnull(F.octet_length(field.name)) + 2 * WORD_BYTES

@@ -9,7 +9,7 @@ import uuid
 from collections.abc import Callable, Collection
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from tickloom.session import small_frame
@@ -18,6 +18,11 @@ from tickloom.sources.files import Folder
 _UNPARTITIONED = ""
 
 
+def partitioned_writer(rows: DataFrame, column: str | None) -> DataFrameWriter:
+    """A writer with one folder per value of `column`. A rare value gets one file, a frequent one many tasks."""
+    return rows.hint("rebalance", column).write.partitionBy(column) if column else rows.write
+
+
 def _checked(load_id: str) -> str:
     if not re.fullmatch(r"[A-Za-z0-9_-]+", load_id):
         raise ValueError(f"a load id holds only letters, digits, '_' and '-', not {load_id!r}")
@@ -43,13 +48,18 @@ class AppendTable:
 
         What an unfinished attempt at the same load left behind is replaced.
         """
-        path = f"{self._folder.path}/load_id={load_id}"
+        path = self._load_path(load_id)
         if not self.has_load(load_id):
             rows.write.mode("overwrite").parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
-    def read(self) -> DataFrame:
-        return self._spark.read.parquet(self._folder.path).drop("load_id")
+    def read(self, load_id: str | None = None) -> DataFrame:
+        """All rows, or those of one load."""
+        path = self._load_path(load_id) if load_id else self._folder.path
+        return self._spark.read.parquet(path).drop("load_id")
+
+    def _load_path(self, load_id: str) -> str:
+        return f"{self._folder.path}/load_id={_checked(load_id)}"
 
 
 class MergeTable:
@@ -112,6 +122,10 @@ class MergeTable:
             raise RuntimeError(f"another job wrote to {self._data.path} during load {load_id}")
         self._commits.publish_text(f"{version + 1:012d}.{load_id}.json", json.dumps(partitions))
 
+    def append(self, rows: DataFrame, load_id: str) -> None:
+        """Add rows, leaving all stored ones as they are."""
+        self.commit(rows, load_id, replacing=[])
+
     def merge(self, rows: DataFrame, load_id: str, fold: Callable[[DataFrame], DataFrame]) -> None:
         """Upsert: `fold` reduces the new rows, together with the stored rows of their dates, to one per key."""
         if self.has_load(load_id):
@@ -131,10 +145,7 @@ class MergeTable:
 
     def _write(self, rows: DataFrame, version: int) -> dict[str, str]:
         write = f"write=v{version}-{uuid.uuid4().hex[:12]}"
-        by_date = [self._date_column] if self._date_column else []
-        # Rebalancing gives a quiet date one file and splits a busy date over many tasks.
-        balanced = rows.hint("rebalance", *by_date) if by_date else rows
-        balanced.select(self._columns).write.partitionBy(by_date).parquet(f"{self._data.path}/{write}")
+        partitioned_writer(rows.select(self._columns), self._date_column).parquet(f"{self._data.path}/{write}")
         return self._folders(write)
 
     def _folders(self, write: str) -> dict[str, str]:

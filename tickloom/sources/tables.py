@@ -11,11 +11,11 @@ def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet").selectExpr(*schema.names)
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, options: dict[str, str] | None = None
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read a table as a stream of the files that land in it."""
+    # By default Spark skips files that are a week older than the newest, which would lose a backfill.
+    reader = spark.readStream.schema(TABLES[name]).options(recursiveFileLookup=True, maxFileAge="36500d")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses a plain path to a single file but takes a pattern, which fits a folder too.
-    pattern = f"{data_dir}/{{{name}.parquet}}"
-    reader = spark.readStream.schema(TABLES[name]).options(recursiveFileLookup="true", **(options or {}))
-    return reader.parquet(pattern)
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

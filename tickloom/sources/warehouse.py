@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.session import work_folder
 from tickloom.sources.files import Folder
 from tickloom.sources.sheets import export_replace
-from tickloom.sources.store import AppendTable, MergeTable
+from tickloom.sources.store import AppendTable, MergeTable, partitioned_writer
 
 MART_SCHEMA = "fact"
 
@@ -45,9 +45,9 @@ class Warehouse:
     def merge_table(self, name: str, schema: str, date_column: str | None = None) -> MergeTable:
         return MergeTable(self.spark, self.path(name), schema, date_column)
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Create or wholly replace a derived table, and return it as stored."""
-        rows.write.mode("overwrite").parquet(self.path(name))
+        partitioned_writer(rows, partition_by).mode("overwrite").parquet(self.path(name))
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def replace_mart(self, name: str, rows: DataFrame) -> DataFrame:
