@@ -1,16 +1,18 @@
-"""Comparing Spark results with DuckDB's, as multisets of rows."""
+"""Comparing results as multisets of rows, with each other and with DuckDB's."""
 
-import math
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
+from pandas.testing import assert_frame_equal
+from pyspark.sql import DataFrame
 
 from tickloom.sources.schemas import TABLES
 
 
-def run_sql(sql: str, data_dir) -> pa.Table:
+def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over those input tables that exist in `data_dir`."""
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
@@ -18,49 +20,57 @@ def run_sql(sql: str, data_dir) -> pa.Table:
         path = Path(data_dir) / f"{name}.parquet"
         if path.exists():
             files = path / "**" / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}', hive_partitioning = false)")
+            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
     return pa.table(connection.sql(sql))
 
 
-def rows_of(result) -> list[tuple]:
-    """The rows of a DataFrame or Arrow table in a fixed order, with instants in UTC."""
-    table = result if isinstance(result, pa.Table) else result.toArrow()
-    columns = [[_plain(value) for value in column.to_pylist()] for column in table.columns]
-    return sorted(zip(*columns), key=_order)
+def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
+    """The rows, or some of their columns, in ascending order with nulls first and instants in UTC."""
+    table = _arrow(result)
+    values = [map(_in_utc, table[name].to_pylist()) for name in columns or table.column_names]
+    return sorted(zip(*values), key=lambda row: [(value is not None, value) for value in row])
 
 
-def assert_same_rows(actual, expected) -> None:
-    """The same rows equally often; doubles may differ by the rounding of a sum taken in another order."""
-    actual, expected = (sorted(side, key=_order) if isinstance(side, list) else rows_of(side) for side in (actual, expected))
-    assert len(actual) == len(expected)
-    for found, wanted in zip(actual, expected):
-        assert len(found) == len(wanted) and all(map(_equal, found, wanted)), f"{found} is not {wanted}"
+def values_of(result: DataFrame | pa.Table, column: str) -> list:
+    """One column in ascending order."""
+    return [value for (value,) in rows_of(result, column)]
 
 
-def assert_matches_sql(result, sql: str, data_dir) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: str) -> None:
     """The same column names, types and rows as the SQL gives."""
-    actual, expected = result.toArrow(), run_sql(sql, data_dir)
+    assert_same_rows(result, run_sql(sql, data_dir))
+
+
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
+    """The same columns and rows; doubles may differ by the rounding of a sum taken in another order."""
+    actual, expected = _arrow(actual), _arrow(expected)
     assert _columns(actual) == _columns(expected)
-    assert_same_rows(actual, expected)
+    assert_frame_equal(_sorted_frame(actual), _sorted_frame(expected), rtol=1e-9, atol=1e-12)
+
+
+def _arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result if isinstance(result, pa.Table) else result.toArrow()
+
+
+def _in_utc(value):
+    return value.astimezone(UTC) if isinstance(value, datetime) and value.tzinfo else value
 
 
 def _columns(table: pa.Table) -> list[tuple]:
-    def kind(arrow_type):
+    def kind(arrow_type: pa.DataType) -> str:
         return "instant" if getattr(arrow_type, "tz", None) else str(arrow_type).replace("large_", "")
 
     return [(field.name, kind(field.type)) for field in table.schema]
 
 
-def _plain(value):
-    return value.astimezone(UTC) if isinstance(value, datetime) and value.tzinfo else value
-
-
-def _order(row: tuple) -> tuple:
-    exact = [str(value) for value in row if not isinstance(value, float)]
-    return exact, [value is None for value in row], [value for value in row if isinstance(value, float)]
+def _sorted_frame(table: pa.Table) -> pd.DataFrame:
+    """All but doubles become text, and doubles sort last so that rounding noise cannot reorder rows."""
 
+    def comparable(column: pa.ChunkedArray) -> pa.ChunkedArray:
+        if pa.types.is_timestamp(column.type):
+            column = column.cast(pa.timestamp("us"))
+        return column if pa.types.is_floating(column.type) else column.cast(pa.string())
 
-def _equal(found, wanted) -> bool:
-    if isinstance(found, float) and isinstance(wanted, float):
-        return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-12)
-    return found == wanted
+    plain = pa.table([comparable(column) for column in table.columns], table.column_names)
+    order = sorted(plain.schema, key=lambda field: pa.types.is_floating(field.type))
+    return plain.sort_by([(field.name, "ascending") for field in order]).to_pandas()

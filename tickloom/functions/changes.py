@@ -3,9 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickloom.functions.columns import ColumnOrName, as_column, clamp
+from tickloom.functions.columns import ColumnOrName, as_column
 
 CHANGE_TYPE = "decimal(5,2)"
+TOO_LARGE = 1000.0
 SIGNIFICANT_DIGITS = 15
 
 # The dashboard's font and background colours for a rise, a fall and neither.
@@ -26,7 +27,7 @@ def pct_change(current: ColumnOrName, base: ColumnOrName, strict: bool = False)
     is 14.38 although it computes to 14.374999999999998. A zero base or a change beyond 999.99 gives null,
     or an error when `strict`.
     """
-    hundredths = _hundredths(clamp(raw_pct_change(current, base), -1000.0, 1000.0))
+    hundredths = _hundredths(raw_pct_change(current, base))
     change = (hundredths.cast("decimal(6,0)") * F.expr("0.01")).try_cast(CHANGE_TYPE)
     if not strict:
         return change
@@ -36,7 +37,7 @@ def pct_change(current: ColumnOrName, base: ColumnOrName, strict: bool = False)
 
 def trend_direction(current: ColumnOrName, base: ColumnOrName) -> Column:
     """`up`, `down` or `flat`, by the sign of the rounded percent change however large it is."""
-    return _by_sign(_hundredths(clamp(raw_pct_change(current, base), -1.0, 1.0)), "up", "down", "flat")
+    return _by_sign(_hundredths(raw_pct_change(current, base)), "up", "down", "flat")
 
 
 def trend_colors(change: ColumnOrName, prefix: str) -> dict[str, Column]:
@@ -50,12 +51,12 @@ def _by_sign(value: Column, positive: str, negative: str, other: str) -> Column:
 
 
 def _hundredths(value: Column) -> Column:
-    """`value` in whole hundredths, without formatting each row as text.
+    """`value` in whole hundredths, up to a size of `TOO_LARGE`, without formatting each row as text.
 
     Taking a number to 15 digits first only matters just below a halfway point, which then counts as
     reached. So the test is whether the number falls short of it by less than half a unit of its 15th digit.
     """
-    size = F.abs(value)
+    size = F.least(F.abs(value), F.lit(TOO_LARGE))
     below = F.floor(size * 100)
     halfway_200ths = below * 2 + 1
     # 200 = 128 + 64 + 8: scaling by powers of two and these cancelling differences are all exact.

@@ -16,6 +16,8 @@ SECOND = timedelta(seconds=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
 
 def micros(duration: timedelta) -> int:
     """A duration in whole microseconds."""
@@ -57,12 +59,17 @@ def floor_second(at: ColumnOrName) -> Column:
 
 def to_wall_clock(at: ColumnOrName, zone: str = MARKET_ZONE) -> Column:
     """What a clock in `zone` shows at the instant."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(F.from_utc_timestamp(at, zone)), _epoch())
+    return F.timestamp_add("MICROSECOND", F.unix_micros(F.from_utc_timestamp(at, zone)), F.expr(_EPOCH))
+
+
+def wall_clock_sql(at: str) -> str:
+    """`to_wall_clock` of a SQL expression as SQL text, for the definition of a view."""
+    return f"timestampadd(MICROSECOND, unix_micros(from_utc_timestamp({at}, '{MARKET_ZONE}')), {_EPOCH})"
 
 
 def from_wall_clock(local: ColumnOrName, zone: str = MARKET_ZONE) -> Column:
     """The instant at which a clock in `zone` shows `local`."""
-    since_epoch = (as_column(local) - _epoch()).cast("decimal(19,6)")
+    since_epoch = (as_column(local) - F.expr(_EPOCH)).cast("decimal(19,6)")
     return F.to_utc_timestamp(F.timestamp_seconds(since_epoch), zone)
 
 
@@ -100,7 +107,7 @@ def hours_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
 
 def hour_number(local: ColumnOrName) -> Column:
     """A wall-clock hour as a number that grows by one each hour, for range frames."""
-    return hours_between(_epoch(), local)
+    return hours_between(F.expr(_EPOCH), local)
 
 
 def btc_open_anchor(as_of: ColumnOrName) -> Column:
@@ -111,7 +118,3 @@ def btc_open_anchor(as_of: ColumnOrName) -> Column:
 def gold_close_anchor(as_of: ColumnOrName) -> Column:
     """The gold close of the market's date at `as_of`. Until that hour comes it lies in the future."""
     return date_at_time(local_date(as_of), GOLD_CLOSE_HOUR)
-
-
-def _epoch() -> Column:
-    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")

@@ -23,6 +23,7 @@ from tickloom.market import QUOTA_MESSAGE, QUOTA_STATUS
 OK, QUOTA, ERROR = "ok", "quota", "error"
 FIRST_FAILING_STATUS = 400
 
+_TYPE_BY_FIRST_CHARACTER = {'"': "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean", "n": "null"}
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -37,6 +38,11 @@ def response_outcome(status: ColumnOrName = "status", body: ColumnOrName = "body
     return F.when(status < FIRST_FAILING_STATUS, OK).when(refused, QUOTA).otherwise(ERROR)
 
 
+def answered_body(status: ColumnOrName = "status", body: ColumnOrName = "body") -> Column:
+    """The body of a successful call; null for any other, whose error page is then never parsed."""
+    return F.when(as_column(status) < FIRST_FAILING_STATUS, as_column(body))
+
+
 def allow_repeated_members(spark: SparkSession) -> None:
     """Let the last of two equally named members win inside a variant. Spark has no per-call option."""
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
@@ -67,13 +73,10 @@ def json_fields(members: Column, schema: StructType) -> list[Column]:
 
 
 def json_type(value: ColumnOrName) -> Column:
-    """The JSON type of a variant: `number`, `string`, `boolean`, `null`, `object` or `array`."""
-    kind = F.lower(F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0))
-    return (
-        F.when(kind.isNull() | (kind == "void"), "null")
-        .when(kind.isin("string", "boolean", "object", "array"), kind)
-        .otherwise("number")
-    )
+    """The JSON type of a variant, which the first character of its text gives away."""
+    first_character = F.left(F.coalesce(F.to_json(value), F.lit("null")), F.lit(1))
+    types = F.create_map(*(F.lit(text) for entry in _TYPE_BY_FIRST_CHARACTER.items() for text in entry))
+    return F.coalesce(F.try_element_at(types, first_character), F.lit("number"))
 
 
 def _typed(member: Column, declared: DataType) -> Column:

@@ -1,50 +1,44 @@
 """As-of lookups: what was the best known fact about a key at a given moment?
 
-Facts and moments are laid on one timeline and scanned, so the work is their sum. An inequality join would
-cost their product.
+Facts and requests both have the keys and an instant `moment`: from when a fact is known, and when a request
+asks. They are laid on one timeline and scanned, so the work is their sum. An inequality join would cost their
+product.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.operators.joins import lookup_join
-from tickloom.operators.scans import running
+from tickloom.operators.scans import running, time_slice
 
 MOMENT = "moment"
 
 
 def asof_values(
-    moments: DataFrame, facts: DataFrame, keys: Sequence[str], known_at: Column, ranked_by: Sequence[str]
+    requests: DataFrame, facts: DataFrame, keys: Sequence[str], ranked_by: Sequence[str], hourly: bool = False
 ) -> DataFrame:
-    """For each distinct key and instant `moment`, the `ranked_by` columns of the best fact known by then.
+    """For each distinct key and moment requested, the `ranked_by` columns of the best fact known by then.
 
-    A fact is known from `known_at` on, however long ago. The best one is the greatest in the order of
-    `ranked_by`. Moments without a known fact have no row.
+    The best fact is the greatest in the order of `ranked_by`, however old; without one the columns are null.
+    Facts must be unique per key and moment. `hourly` promises that all moments are whole hours, in which
+    case the calendar bounds a key's timeline and it need not be sliced.
     """
-    asked = moments.select(*keys, MOMENT, F.lit(True).alias("_asked"))
-    told = facts.select(*keys, known_at.alias(MOMENT), F.struct(*ranked_by).alias("_fact"))
-    timeline = (
-        told.unionByName(asked, allowMissingColumns=True)
-        .dropna(subset=[*keys, MOMENT])
-        .groupBy(*keys, MOMENT)
-        .agg(F.max("_fact").alias("_fact"), F.max("_asked").alias("_asked"))
-    )
-    answered = running(timeline, keys, MOMENT, F.max, F.col("_fact"), "_best")
-    return answered.where(F.col("_asked") & F.col("_best").isNotNull()).select(*keys, MOMENT, "_best.*")
+    asked = requests.select(*keys, MOMENT).dropna().distinct().withColumn("_asks", F.lit(1))
+    told = facts.select(*keys, MOMENT, F.lit(0).alias("_asks"), F.struct(*ranked_by).alias("_fact"))
+    facts_first = F.unix_micros(MOMENT) * 2 + F.col("_asks")
+    timeline = told.unionByName(asked, allowMissingColumns=True).withColumn("_order", facts_first)
+    if hourly:
+        answered = timeline.withColumn("_best", F.max("_fact").over(Window.partitionBy(*keys).orderBy("_order")))
+    else:
+        answered = running(timeline, keys, "_order", F.max, F.col("_fact"), "_best", slices=time_slice(facts, MOMENT))
+    return answered.where("_asks = 1").select(*keys, MOMENT, "_best.*")
 
 
 def asof_join(
-    requests: DataFrame,
-    facts: DataFrame,
-    keys: Sequence[str],
-    at: Column,
-    known_at: Column,
-    ranked_by: Sequence[str],
-    how: str = "left",
+    requests: DataFrame, facts: DataFrame, keys: Sequence[str], ranked_by: Sequence[str], hourly: bool = False
 ) -> DataFrame:
-    """Add to each request the `ranked_by` columns of the best fact known at its instant `at`."""
-    timed = requests.withColumn(MOMENT, at)
-    answers = asof_values(timed, facts, keys, known_at, ranked_by)
-    return lookup_join(timed, answers, [*keys, MOMENT], how).drop(MOMENT)
+    """Add to each request the `ranked_by` columns that `asof_values` finds for it."""
+    answers = asof_values(requests, facts, keys, ranked_by, hourly)
+    return lookup_join(requests, answers, [*keys, MOMENT], "left")

@@ -23,7 +23,7 @@ def clipped_mean(
     to `values_per_task` distinct values is then finished inside one task, and a larger one by one
     distributed aggregation per pass.
     """
-    tallies = materialize(rows.groupBy(key, F.col(value).alias("value")).count(), "tallies")
+    tallies = materialize(rows.groupBy(key, F.col(value).alias("value")).count())
     large = tallies.groupBy(key).count().where(F.col("count") > values_per_task).select(key)
     if large.isEmpty():
         return _clip_in_tasks(tallies, key, deviations)
@@ -79,7 +79,7 @@ def _clip_in_passes(tallies: DataFrame, key: str, deviations: float) -> DataFram
             F.min("value").alias("low"),
             F.max("value").alias("high"),
         )
-        summary = materialize(summary, "clipping").withColumn("clip_count", F.lit(len(finished)))
+        summary = materialize(summary).withColumn("clip_count", F.lit(len(finished)))
         finished.append(summary.where(settled).select(key, "value_count", "kept_count", "mean", "clip_count"))
         ranges = summary.where(~settled).select(
             key,

@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators.joins import lookup_join
-from tickloom.session import materialize
+from tickloom.session import materialize_as_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For edges `(a, b)`: each `node` that has a smaller one in its component, with the smallest as `root`."""
     pointers = edges.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
-    pointers = materialize(pointers.distinct(), "components")
+    pointers = materialize_as_table(pointers.distinct(), "components")
     while not _all_stars(pointers):
-        pointers = materialize(_small_star(_large_star(pointers)).distinct(), "components")
+        pointers = materialize_as_table(_small_star(_large_star(pointers)).distinct(), "components")
     return pointers
 
 

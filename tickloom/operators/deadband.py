@@ -11,25 +11,22 @@ single task it is cut into time slices and handled in three steps:
 
 import bisect
 import sys
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby, islice
+from functools import partial
+from itertools import groupby
 from operator import itemgetter
 
-import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from tickloom.operators.scans import time_slice
+from tickloom.operators.walk import walk_groups
 
 # Executors receive this module's functions with the task and need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-ROWS_PER_BATCH = 10_000
-
 
 @dataclass(frozen=True)
 class Band:
@@ -58,22 +55,26 @@ def deadband_moves(polls: DataFrame, key: str, at: str, band: Band) -> DataFrame
     sliced = polls.select(
         key, F.unix_micros(time_slice(polls, at)).alias("slice"), F.unix_micros(at).alias("at"), "price"
     )
-    records = _walk(
+    records = walk_groups(
         sliced,
         [key, "slice"],
-        lambda rows: _slice_records(rows, band),
-        "price double, exit_price double, later_moves bigint, at bigint",
+        ["at", "price"],
+        partial(_slice_records, band=band),
+        "at bigint, price double, exit_price double, later_moves bigint",
     )
-    entries = _walk(
-        records.select(key, "at", "slice", "price", "exit_price", "later_moves"),
+    entries = walk_groups(
+        records,
         [key],
-        lambda rows: _slice_entries(rows, band),
+        ["at", "slice", "price", "exit_price", "later_moves"],
+        partial(_slice_entries, band=band),
         "slice bigint, price double, moves bigint",
     )
-    moves = _walk(
-        sliced.withColumn("moves", F.lit(0)).unionByName(entries.withColumn("at", F.col("slice") - 1)),
+    entry_first = entries.withColumn("at", F.col("slice") - 1).unionByName(sliced.withColumn("moves", F.lit(0)))
+    moves = walk_groups(
+        entry_first,
         [key, "slice"],
-        lambda rows: _replay(rows, band),
+        ["at", "price", "moves"],
+        partial(_replay, band=band),
         "move_number bigint, at bigint, price double, moved_from double",
     )
     return moves.select(key, "move_number", F.timestamp_micros("at").alias(at), "price", "moved_from")
@@ -103,7 +104,7 @@ def _slice_records(polls: Iterable[tuple], band: Band) -> Iterator[tuple]:
         exit_price, moves = endings[next_report[index]] if index in next_report else (prices[index], -1)
         endings[index] = exit_price, moves + 1
     for index, at in records:
-        yield prices[index], *endings[index], at
+        yield at, prices[index], *endings[index]
 
 
 def _slice_entries(records: Iterable[tuple], band: Band) -> Iterator[tuple]:
@@ -129,26 +130,3 @@ def _replay(rows: Iterator[tuple], band: Band) -> Iterator[tuple]:
             moves += 1
             yield moves, at, price, reported
             reported = price
-
-
-def _walk(
-    rows: DataFrame, group: Sequence[str], step: Callable[[Iterator[tuple]], Iterator[tuple]], yields: str
-) -> DataFrame:
-    """Stream each group's other columns through `step` in order of `at`, without gathering the group."""
-    width = len(group)
-    schema = StructType([*rows.select(*group).schema, *StructType.fromDDL(yields)])
-    arrow_schema = to_arrow_schema(schema)
-
-    def walk_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = ([column.to_numpy(zero_copy_only=False).tolist() for column in b.columns] for b in batches)
-        keyed = (row for lists in tables for row in zip(zip(*lists[:width]), zip(*lists[width:])))
-        results = (
-            (*key, *result)
-            for key, members in groupby(keyed, itemgetter(0))
-            for result in step(map(itemgetter(1), members))
-        )
-        while chunk := list(islice(results, ROWS_PER_BATCH)):
-            yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
-
-    ordered = rows.repartition(*group).sortWithinPartitions(*group, "at")
-    return ordered.mapInArrow(walk_partition, schema)

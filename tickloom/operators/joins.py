@@ -18,7 +18,7 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     The table is computed once and measured. Within the session's broadcast threshold it is
     broadcast, so that `rows` are not shuffled at all. Beyond it, hot keys are salted.
     """
-    stored = materialize(table, "lookup")
+    stored = materialize(table)
     if _size_in_memory(stored) <= _broadcast_threshold(rows.sparkSession):
         return rows.join(F.broadcast(stored), list(keys), how)
     return salted_join(rows, stored, keys, how)
@@ -35,7 +35,7 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     counts = rows.groupBy(key_hash).count()
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
     fanouts = counts.select("_key", F.ceil(share * partitions).alias("_fanout"))
-    hot_keys = F.broadcast(materialize(fanouts.where("_fanout > 1"), "hot-keys"))
+    hot_keys = F.broadcast(materialize(fanouts.where("_fanout > 1")))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.select("*", key_hash).join(hot_keys, "_key", "left")

@@ -31,14 +31,14 @@ def overlap_links(holdings: DataFrame, min_shared: int, crowd_size: int = CROWD_
     """
     item = [name for name in holdings.columns if name != "holder"]
     holders = holdings.distinct().groupBy(*item).agg(F.count("*").alias("holders")).where("holders > 1")
-    shared = materialize(lookup_join(holdings, holders, item).distinct(), "shared-items")
+    shared = materialize(lookup_join(holdings, holders, item).distinct())
     crowded = shared.where(F.col("holders") > crowd_size)
     pairs = _pair_overlaps(shared.where(F.col("holders") <= crowd_size), item)
     if crowded.isEmpty():
         return _direct_links(pairs.where(F.col("shared") >= min_shared))
 
-    members = materialize(_cohort_members(crowded, item), "cohorts")
-    overlaps = materialize(_cohort_overlaps(crowded, members, item), "cohort-overlaps")
+    members = materialize(_cohort_members(crowded, item))
+    overlaps = materialize(_cohort_overlaps(crowded, members, item))
     by_crowd = _cohort_links(members, overlaps.where(F.col("crowded") >= min_shared))
     # Pairs that their cohorts already link are left out here, so that no link is counted twice.
     topped_up = _with_cohort_overlap(pairs, members, overlaps).where(F.col("crowded") < min_shared)
@@ -56,7 +56,7 @@ def _pair_overlaps(uncrowded: DataFrame, item: list[str]) -> DataFrame:
 
 
 def _direct_links(pairs: DataFrame) -> Links:
-    edges = materialize(pairs.select("a", "b"), "links")
+    edges = materialize(pairs.select("a", "b"))
     ends = edges.select(F.explode(F.array("a", "b")).alias("holder"))
     return Links(ends.groupBy("holder").agg(F.count("*").alias("link_count")), edges)
 

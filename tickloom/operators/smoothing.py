@@ -1,25 +1,26 @@
 """Exponential smoothing of hourly bars."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tickloom.operators.bars import BAR_TIME
+from tickloom.operators.walk import walk_groups
 
 
 def exponential_lines(bars: DataFrame, keys: Sequence[str], spans: Mapping[str, int]) -> DataFrame:
     """Add one line per entry of `spans`, in which each new bar weighs `2 / (span + 1)`.
 
-    A line starts at the series' first price and steps by bars, not by hours. The recurrence has no window
-    function, so pandas runs it on one series' bars at a time; the calendar bounds their number.
+    A line starts at the series' first price and steps by bars, not by hours. No price may be null.
     """
+    weights = [2 / (span + 1) for span in spans.values()]
 
-    def smooth(series: pd.DataFrame) -> pd.DataFrame:
-        series = series.sort_values(BAR_TIME)
-        prices = series["price"]
-        return series.assign(**{name: prices.ewm(span=span, adjust=False).mean() for name, span in spans.items()})
+    def smooth(series: Iterator[tuple]) -> Iterator[tuple]:
+        lines = None
+        for hour, price in series:
+            previous = lines or [price] * len(weights)
+            lines = [line + weight * (price - line) for line, weight in zip(previous, weights)]
+            yield hour, price, *lines
 
-    schema = StructType([*bars.schema, *(StructField(name, DoubleType()) for name in spans)])
-    return bars.groupBy(*keys).applyInPandas(smooth, schema)
+    columns = [f"{BAR_TIME} timestamp_ntz", *(f"{name} double" for name in ("price", *spans))]
+    return walk_groups(bars, keys, [BAR_TIME, "price"], smooth, ", ".join(columns))

@@ -1,6 +1,6 @@
 """Gold and bitcoin seen in baht, at the exchange rates then in force."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import floor_hour, floor_second, local_date, to_wall_clock
@@ -8,6 +8,7 @@ from tickloom.market import BAHT
 from tickloom.operators.asof import MOMENT, asof_join, asof_values
 from tickloom.operators.bars import BAR_TIME
 from tickloom.operators.joins import lookup_join
+from tickloom.operators.winners import keep_greatest
 from tickloom.plans.quotes import RATE_PRECEDENCE, dollar_rates, symbol_quotes
 from tickloom.sources.tables import scan_table
 
@@ -21,15 +22,10 @@ def gold_bars_in_baht(spark: SparkSession, data_dir: str) -> DataFrame:
     quotes = symbol_quotes(spark, data_dir).where("currency IS NOT NULL AND price > 0")
     quotes = quotes.withColumn(MOMENT, floor_hour("quoted_at"))
     wanted = quotes.select(F.explode(F.array("currency", F.lit(BAHT))).alias("currency"), MOMENT)
-    in_force = asof_values(
-        wanted, dollar_rates(spark, data_dir), ["currency"], floor_hour("published_at"), RATE_PRECEDENCE
-    )
-    # A currency without a rate of its own still shows the baht rate of its hour.
+    rates = _rate_facts(dollar_rates(spark, data_dir), known_from=floor_hour("published_at"))
     baht_rate = F.max(F.when(F.col("currency") == BAHT, F.col("rate"))).over(Window.partitionBy(MOMENT))
-    hourly_rates = (
-        wanted.distinct()
-        .join(in_force, ["currency", MOMENT], "left")
-        .select("currency", MOMENT, F.col("rate").alias("currency_rate"), baht_rate.alias("baht_rate"))
+    hourly_rates = asof_values(wanted, rates, ["currency"], RATE_PRECEDENCE, hourly=True).select(
+        "currency", MOMENT, F.col("rate").alias("currency_rate"), baht_rate.alias("baht_rate")
     )
     bars = quotes.groupBy("symbol", "currency", MOMENT).agg(F.max("price").alias("price"))
     return lookup_join(bars, hourly_rates, ["currency", MOMENT]).select(
@@ -48,25 +44,27 @@ def bitcoin_baht_premium(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A ratio of 1 means no premium. Polls from before the first published rate are left out.
     """
+    # Rates are published at whole seconds, so all polls of one second share one lookup.
     polls = (
         scan_table(spark, data_dir, "raw_bitcoin")
         .where("exchange IS NOT NULL AND usd > 0 AND thb > 0")
-        .selectExpr("exchange", "create_at_bi AS polled_at", "thb / usd AS implied_rate")
-    )
-    # Rates are published at whole seconds, so all polls of one second share one lookup.
-    rated = asof_join(
-        polls,
-        dollar_rates(spark, data_dir).where(F.col("currency") == BAHT),
-        keys=[],
-        at=floor_second("polled_at"),
-        known_at=F.col("published_at"),
-        ranked_by=RATE_PRECEDENCE,
-        how="inner",
+        .select("exchange", floor_second("create_at_bi").alias(MOMENT), F.expr("thb / usd AS implied_rate"))
     )
+    baht_rates = dollar_rates(spark, data_dir).where(F.col("currency") == BAHT)
+    rated = asof_join(polls, _rate_facts(baht_rates, known_from=F.col("published_at")), [], RATE_PRECEDENCE)
     ratio = F.col("implied_rate") / F.col("rate")
-    return rated.groupBy("exchange", local_date("polled_at").alias("price_date")).agg(
-        F.count("*").alias("poll_count"),
-        F.avg(ratio).alias("mean_ratio"),
-        F.min(ratio).alias("min_ratio"),
-        F.max(ratio).alias("max_ratio"),
+    return (
+        rated.where("rate IS NOT NULL")
+        .groupBy("exchange", local_date(MOMENT).alias("price_date"))
+        .agg(
+            F.count("*").alias("poll_count"),
+            F.avg(ratio).alias("mean_ratio"),
+            F.min(ratio).alias("min_ratio"),
+            F.max(ratio).alias("max_ratio"),
+        )
     )
+
+
+def _rate_facts(rates: DataFrame, known_from: Column) -> DataFrame:
+    timed = rates.select("currency", known_from.alias(MOMENT), *RATE_PRECEDENCE)
+    return keep_greatest(timed, [MOMENT, "currency"], RATE_PRECEDENCE)

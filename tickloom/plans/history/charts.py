@@ -15,31 +15,28 @@ def price_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     Ticks are read once, into hourly candles, and the coarser grains are rolled up from those.
     """
     tick = F.struct("quoted_at", "price")
-    one_tick_candles = exchange_ticks(spark, data_dir).withColumns(
-        {"first": tick, "last": tick, "high_price": F.col("price"), "low_price": F.col("price"), "tick_count": F.lit(1)}
+    hourly = per_hour(
+        exchange_ticks(spark, data_dir),
+        ["exchange"],
+        F.min(tick)["price"].alias("open_price"),
+        F.max("price").alias("high_price"),
+        F.min("price").alias("low_price"),
+        F.max(tick)["price"].alias("close_price"),
+        F.count("*").alias("tick_count"),
     )
-    folds = {"first": F.min, "last": F.max, "high_price": F.max, "low_price": F.min, "tick_count": F.sum}
-    merged = [fold(name).alias(name) for name, fold in folds.items()]
-    hourly = per_hour(one_tick_candles, ["exchange"], *merged)
-
     day = F.col(BAR_TIME).cast("date")
-    starts = {"day": day, "week": F.trunc(day, "week"), "month": F.trunc(day, "month")}
-    coarser = (
+    starts = {"hour": F.col(BAR_TIME), "day": day, "week": F.trunc(day, "week"), "month": F.trunc(day, "month")}
+    return (
         hourly.withColumns({grain: start.cast("timestamp_ntz") for grain, start in starts.items()})
-        .unpivot(["exchange", *folds], list(starts), "grain", "period_start")
+        .unpivot(hourly.columns, list(starts), "grain", "period_start")
         .groupBy("exchange", "grain", "period_start")
-        .agg(*merged)
-    )
-    by_hour = hourly.withColumn("grain", F.lit("hour")).withColumnRenamed(BAR_TIME, "period_start")
-    return by_hour.unionByName(coarser).select(
-        "exchange",
-        "grain",
-        "period_start",
-        F.col("first.price").alias("open_price"),
-        "high_price",
-        "low_price",
-        F.col("last.price").alias("close_price"),
-        "tick_count",
+        .agg(
+            F.min_by("open_price", BAR_TIME).alias("open_price"),
+            F.max("high_price").alias("high_price"),
+            F.min("low_price").alias("low_price"),
+            F.max_by("close_price", BAR_TIME).alias("close_price"),
+            F.sum("tick_count").alias("tick_count"),
+        )
     )
 
 

@@ -3,26 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import floor_hour, to_wall_clock
-from tickloom.operators.asof import asof_join
-from tickloom.plans.quotes import symbol_quotes
+from tickloom.functions.clock import floor_hour, from_wall_clock
+from tickloom.operators.asof import MOMENT, asof_join
+from tickloom.operators.bars import BAR_TIME
+from tickloom.operators.winners import keep_greatest
+from tickloom.plans.quotes import symbol_bars, symbol_quotes
 from tickloom.sources.tables import scan_table
 
 
 def asof_price_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each anchor, the symbol's latest hourly bar that starts at or before it, however old.
-
-    Ranking quotes by their hour and then by price picks exactly that bar's highest price.
-    """
-    matched = asof_join(
-        scan_table(spark, data_dir, "price_anchors"),
-        symbol_quotes(spark, data_dir).withColumn("hour", floor_hour("quoted_at")),
-        keys=["symbol"],
-        at=floor_hour("anchor_at"),
-        known_at=F.col("hour"),
-        ranked_by=["hour", "price"],
-    )
-    return matched.select("anchor_id", "symbol", "anchor_at", "price", to_wall_clock("hour").alias("price_timestamp"))
+    """For each anchor, the symbol's latest hourly bar that starts at or before it, however old."""
+    anchors = scan_table(spark, data_dir, "price_anchors").withColumn(MOMENT, floor_hour("anchor_at"))
+    bars = symbol_bars(spark, data_dir).withColumn(MOMENT, from_wall_clock(BAR_TIME))
+    matched = asof_join(anchors, bars, ["symbol"], [BAR_TIME, "price"], hourly=True)
+    return matched.select("anchor_id", "symbol", "anchor_at", "price", F.col(BAR_TIME).alias("price_timestamp"))
 
 
 def price_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,12 +24,9 @@ def price_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Later loads and corrections never change an answer, so audits and back-tests see no hindsight.
     """
-    matched = asof_join(
-        scan_table(spark, data_dir, "price_anchors"),
-        symbol_quotes(spark, data_dir).where("price > 0"),
-        keys=["symbol"],
-        at=F.col("anchor_at"),
-        known_at=F.greatest("quoted_at", "create_at_bi"),
-        ranked_by=["quoted_at", "create_at_bi", "price"],
-    )
+    precedence = ["quoted_at", "create_at_bi", "price"]
+    anchors = scan_table(spark, data_dir, "price_anchors").withColumnRenamed("anchor_at", MOMENT)
+    known_from = F.greatest("quoted_at", "create_at_bi").alias(MOMENT)
+    quotes = symbol_quotes(spark, data_dir).where("price > 0").select("symbol", known_from, *precedence)
+    matched = asof_join(anchors, keep_greatest(quotes, [MOMENT, "symbol"], precedence), ["symbol"], precedence)
     return matched.select("anchor_id", "price", "quoted_at", "create_at_bi")

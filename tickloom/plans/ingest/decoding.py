@@ -1,65 +1,74 @@
 """Turning landed responses into raw rows, or into rejected rows with a reason."""
 
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
 from tickloom.functions import payloads
 from tickloom.functions.clock import floor_second
-from tickloom.market import BITCOIN_FEED, FX_FEED, GOLD_FEED
-from tickloom.sources.schemas import PAYLOADS
-
-RAW_TABLES = {BITCOIN_FEED: "raw_bitcoin.parquet", GOLD_FEED: "raw_gold.parquet", FX_FEED: "fx_snapshots.parquet"}
+from tickloom.market import BITCOIN_FEED, FEEDS, FX_FEED, GOLD_FEED
+from tickloom.sources.schemas import PAYLOADS, TABLES
+
+RAW_TABLES = {
+    BITCOIN_FEED: "raw_bitcoin.parquet",
+    GOLD_FEED: "raw_gold.parquet",
+    FX_FEED: "fx_snapshots.parquet",
+}
 RESPONSE_QUARANTINE = "quarantine/responses"
 
 
-@dataclass(frozen=True)
-class Decoded:
-    """A feed's responses, each in exactly one of the two frames."""
-
-    accepted: DataFrame
-    rejected: DataFrame
+def decode_responses(responses: DataFrame, feeds: Sequence[str] = FEEDS) -> DataFrame:
+    """Parse each body once against its feed's declared payload, without a shuffle.
 
-
-def with_members(responses: DataFrame, shape: DataType) -> DataFrame:
-    """Add `members`, the parsed body; null unless the call succeeded and the body is one JSON object."""
+    A response gets either its typed payload, in the column named after its feed, or a `reason` for its
+    rejection. Only a rejected one keeps its body, so the result is cheap to cache for several writes.
+    """
     payloads.allow_repeated_members(responses.sparkSession)
-    answer = F.when(F.col("status") < payloads.FIRST_FAILING_STATUS, F.col("body"))
-    # A generator keeps the optimiser from copying the parse into every filter that looks at its result.
-    parsed = responses.withColumn("members", F.explode(F.array(payloads.parse_document(answer, shape))))
-    return parsed.withColumn("members", payloads.whole_object(F.col("members")))
-
 
-def decode_feed(responses: DataFrame, feed: str) -> Decoded:
-    """Decode one feed's responses against its declared payload. Nothing is deduplicated or shuffled."""
-    parsed = with_members(responses.where(F.col("feed") == feed), payloads.untyped_shape(PAYLOADS[feed]))
-    fields = payloads.json_fields(F.col("members"), PAYLOADS[feed])
-    accepted = parsed.where("members IS NOT NULL").select("response_id", *fields, *_load_columns(feed))
-    rejected = parsed.where("members IS NULL").select(*responses.columns, _rejection_reason().alias("reason"))
-    return Decoded(accepted.toDF(*map(str.lower, accepted.columns)), rejected)
+    def document(feed: str) -> Column:
+        body = F.when(F.col("feed") == feed, payloads.answered_body())
+        return payloads.parse_document(body, payloads.untyped_shape(PAYLOADS[feed]))
 
+    def payload(feed: str) -> Column:
+        return F.when(F.col(feed).isNotNull(), F.struct(*payloads.json_fields(F.col(feed), PAYLOADS[feed])))
 
-def stamp_load_time(feed: str) -> Column:
-    """`create_at_bi`: the scheduled time of the run for gold, the second of the answer for other feeds."""
-    return (F.col("logical_time") if feed == GOLD_FEED else floor_second("fetched_at")).alias("create_at_bi")
+    is_rejected = F.expr(" AND ".join(f"{feed} IS NULL" for feed in feeds))
+    return (
+        responses.withColumns({feed: document(feed) for feed in feeds})
+        .withColumns({feed: payloads.whole_object(F.col(feed)) for feed in feeds})
+        .withColumns({feed: payload(feed) for feed in feeds} | {"reason": F.when(is_rejected, _reason(feeds))})
+        .withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body")))
+    )
 
 
-def _load_columns(feed: str) -> list[Column]:
-    """What a raw row keeps of the call itself. A gold payload names an `exchange` of its own."""
+def accepted_rows(decoded: DataFrame, feed: str) -> DataFrame:
+    """One feed's raw rows. Beside the payload they keep what is needed to trace them to their call."""
     of_the_call = {
         BITCOIN_FEED: F.col("exchange"),
         GOLD_FEED: F.col("exchange").alias("polled_exchange"),
         FX_FEED: F.col("fetched_at"),
     }
-    return [stamp_load_time(feed), of_the_call[feed]]
+    accepted = decoded.where(F.col("reason").isNull() & (F.col("feed") == feed))
+    rows = accepted.select("response_id", f"{feed}.*", stamp_load_time(feed), of_the_call[feed])
+    return rows.toDF(*map(str.lower, rows.columns))
+
+
+def rejected_rows(decoded: DataFrame) -> DataFrame:
+    """The responses that gave no raw row, whole and with the reason."""
+    return decoded.where("reason IS NOT NULL").select(*TABLES["api_responses"].names, "reason")
+
+
+def stamp_load_time(feed: str) -> Column:
+    """`create_at_bi`: the scheduled time of the run for gold, the second of the answer for other feeds."""
+    return (F.col("logical_time") if feed == GOLD_FEED else floor_second("fetched_at")).alias("create_at_bi")
 
 
-def _rejection_reason() -> Column:
+def _reason(feeds: Sequence[str]) -> Column:
     outcome = payloads.response_outcome()
     return (
-        F.when(F.col("status").isNull(), "timed_out")
+        F.when(~F.col("feed").isin(*feeds), "unknown_feed")
+        .when(F.col("status").isNull(), "timed_out")
         .when(outcome == payloads.QUOTA, "quota_refused")
         .when(outcome == payloads.ERROR, "failed_call")
         .when(F.col("body").isNull(), "no_body")

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType, VariantType
 
-from tickloom.functions.payloads import json_type, response_outcome
-from tickloom.plans.ingest.decoding import with_members
+from tickloom.functions import payloads
 from tickloom.sources.schemas import PAYLOADS
 from tickloom.sources.tables import scan_table
 
@@ -13,7 +12,7 @@ from tickloom.sources.tables import scan_table
 def classify_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every landed response `ok`, `quota` or `error`."""
     responses = scan_table(spark, data_dir, "api_responses")
-    return responses.select("response_id", "feed", "status", response_outcome().alias("outcome"))
+    return responses.select("response_id", "feed", "status", payloads.response_outcome().alias("outcome"))
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,11 +20,13 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A new name or type shows up here before it silently turns a raw column into nulls.
     """
-    parsed = with_members(scan_table(spark, data_dir, "api_responses"), VariantType())
-    members = F.col("members").try_cast(MapType(StringType(), VariantType()))
+    payloads.allow_repeated_members(spark)
+    members = payloads.whole_object(F.col("document")).try_cast(MapType(StringType(), VariantType()))
     seen = (
-        parsed.select("feed", "fetched_at", F.explode(members).alias("member", "value"))
-        .groupBy("feed", "member", json_type("value").alias("json_type"))
+        scan_table(spark, data_dir, "api_responses")
+        .withColumn("document", payloads.parse_document(payloads.answered_body(), VariantType()))
+        .select("feed", "fetched_at", F.explode(members).alias("member", "value"))
+        .groupBy("feed", "member", payloads.json_type("value").alias("json_type"))
         .agg(
             F.count("*").alias("response_count"),
             F.min("fetched_at").alias("first_seen"),

@@ -7,6 +7,8 @@ to any other job as its `data_dir`.
 """
 
 import uuid
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +17,8 @@ from tickloom.functions.clock import utc_date
 from tickloom.functions.labels import snapshot_name
 from tickloom.market import BITCOIN_FEED, FX_FEED, GOLD_FEED
 from tickloom.operators.winners import keep_greatest
-from tickloom.plans.ingest.decoding import RAW_TABLES, RESPONSE_QUARANTINE, decode_feed
-from tickloom.session import run_together
+from tickloom.plans.ingest.decoding import RAW_TABLES, RESPONSE_QUARANTINE, accepted_rows, decode_responses, rejected_rows
+from tickloom.session import cached
 from tickloom.sources.store import MergeTable
 from tickloom.sources.tables import scan_table
 from tickloom.sources.warehouse import Warehouse
@@ -58,37 +60,21 @@ def ingest_fx_snapshots(
 
 def append_raw(responses: DataFrame, feed: str, warehouse: Warehouse, load_id: str | None = None) -> DataFrame:
     """Load the bitcoin or gold responses into their append-only table, creating it if it is missing."""
-    load = _load_name(feed, load_id)
-    decoded = decode_feed(responses, feed)
     raw = warehouse.append_table(RAW_TABLES[feed])
-    quarantine = warehouse.append_table(RESPONSE_QUARANTINE)
-    loaded, _ = run_together(
-        warehouse.spark,
-        [lambda: raw.append(decoded.accepted, load), lambda: quarantine.append(decoded.rejected, load)],
-    )
-    polled = "polled_exchange" if feed == GOLD_FEED else "exchange"
-    _announce(warehouse, feed, load, loaded.selectExpr(f"{polled} AS exchange", "string(NULL) AS file_name"))
+    _load(responses, feed, warehouse, load_id, raw.append)
     return raw.read()
 
 
 def write_snapshots(responses: DataFrame, warehouse: Warehouse, load_id: str | None = None) -> DataFrame:
     """Upsert whole exchange-rate payloads by name. The latest answer wins, whichever load brought it."""
-    load = _load_name(FX_FEED, load_id)
-    decoded = decode_feed(responses, FX_FEED)
-    named = decoded.accepted.withColumns(
-        {"snapshot_name": snapshot_name("create_at_bi"), "load_date": utc_date("create_at_bi")}
-    )
     store = snapshot_store(warehouse)
-    quarantine = warehouse.append_table(RESPONSE_QUARANTINE)
+    latest_answer = partial(keep_greatest, keys=["snapshot_name"], ranked_by=["fetched_at", "response_id"])
 
-    def latest_answer(snapshots: DataFrame) -> DataFrame:
-        return keep_greatest(snapshots, ["snapshot_name"], ["fetched_at", "response_id"])
+    def upsert(snapshots: DataFrame, load: str) -> None:
+        naming = {"snapshot_name": snapshot_name("create_at_bi"), "load_date": utc_date("create_at_bi")}
+        store.merge(snapshots.withColumns(naming), load, latest_answer)
 
-    run_together(
-        warehouse.spark,
-        [lambda: store.merge(named, load, latest_answer), lambda: quarantine.append(decoded.rejected, load)],
-    )
-    _announce(warehouse, FX_FEED, load, named.selectExpr("string(NULL) AS exchange", "snapshot_name AS file_name"))
+    _load(responses, FX_FEED, warehouse, load_id, upsert)
     return store.read()
 
 
@@ -97,16 +83,23 @@ def snapshot_store(warehouse: Warehouse) -> MergeTable:
     return warehouse.merge_table(SNAPSHOT_STORE, SNAPSHOT_SCHEMA, "load_date")
 
 
-def _load_name(feed: str, load_id: str | None) -> str:
-    return f"{feed}-{load_id or uuid.uuid4().hex}"
-
-
-def _announce(warehouse: Warehouse, feed: str, load: str, deliveries: DataFrame) -> None:
-    notices = deliveries.distinct().select(
-        F.xxhash64(F.lit(load), "exchange", "file_name").alias("event_id"),
-        F.lit(feed).alias("feed"),
-        "exchange",
-        F.current_timestamp().alias("emitted_at"),
-        "file_name",
-    )
-    warehouse.append_table(NOTICES).append(notices, load)
+def _load(
+    responses: DataFrame,
+    feed: str,
+    warehouse: Warehouse,
+    load_id: str | None,
+    store: Callable[[DataFrame, str], None],
+) -> None:
+    load = f"{feed}-{load_id or uuid.uuid4().hex}"
+    with cached(decode_responses(responses.where(F.col("feed") == feed), [feed])) as decoded:
+        store(accepted_rows(decoded, feed), load)
+        warehouse.append_table(RESPONSE_QUARANTINE).append(rejected_rows(decoded), load)
+        warehouse.append_table(NOTICES).append(_notices(decoded.where("reason IS NULL"), load), load)
+
+
+def _notices(accepted: DataFrame, load: str) -> DataFrame:
+    """One notice per exchange that delivered, or for exchange rates one per snapshot name."""
+    file_name = F.when(F.col("feed") == FX_FEED, snapshot_name("fetched_at")).alias("file_name")
+    deliveries = accepted.select("feed", "exchange", file_name).distinct()
+    event_id = F.xxhash64(F.lit(load), "exchange", "file_name").alias("event_id")
+    return deliveries.select(event_id, "feed", "exchange", F.current_timestamp().alias("emitted_at"), "file_name")

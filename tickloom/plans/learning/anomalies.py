@@ -62,7 +62,7 @@ def learn_quote_anomalies(
     report = small_frame(spark, map(astuple, norms), "trait string, center double, scale double, missing_share double")
     Warehouse.at(spark, output_dir).replace(MODEL_REPORT, report)
 
-    scored = materialize(score_quotes(rows.where(is_new), norms), "anomaly-scores")
+    scored = materialize(score_quotes(rows.where(is_new), norms))
     return lookup_join(scored, _ranks(scored), ["anomaly_score"]).select(*scored.columns, "review_rank")
 
 

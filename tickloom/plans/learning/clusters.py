@@ -23,7 +23,7 @@ def cluster_symbols(spark: SparkSession, data_dir: str, clusters: int = 4, resta
 
     A single k-means run can settle on a poor split, so the best of several is kept.
     """
-    profiles = materialize(_symbol_profiles(spark, data_dir), "profiles")
+    profiles = materialize(_symbol_profiles(spark, data_dir))
     if profiles.isEmpty():
         return small_frame(spark, [], CLUSTER_SCHEMA)
     points = VectorAssembler(inputCols=["log_spread", "log_move"], outputCol="features").transform(profiles)
@@ -44,7 +44,7 @@ def _symbol_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     quotes = symbol_quotes(spark, data_dir).where(f"price > 0 AND {TWO_SIDED}")
     spreads = quotes.select("symbol", F.lit("spread").alias("trait"), F.expr(SPREAD).alias("size"))
     moves = priced_symbol_bars(spark, data_dir).select("symbol", F.lit("move"), F.abs(log_return(["symbol"])))
-    samples = materialize(spreads.union(moves).dropna(), "traits")
+    samples = materialize(spreads.union(moves).dropna())
     medians = exact_median(samples, ["symbol", "trait"], "size").where("median > 0")
     logs = [F.max(F.when(F.col("trait") == trait, F.log("median"))).alias(f"log_{trait}") for trait in ("spread", "move")]
     return medians.groupBy("symbol").agg(*logs).dropna()

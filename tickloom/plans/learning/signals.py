@@ -35,7 +35,7 @@ def bar_signals(bars: DataFrame, key: str) -> DataFrame:
     price or, just after a jump, the recent median price.
     """
     returns = bars.withColumns({"own_return": log_return([key]), "next_price": next_hour_price([key])})
-    returns = materialize(returns, "returns")
+    returns = materialize(returns)
     is_ordinary = F.abs("own_return") < JUMP
     market = returns.where(is_ordinary).groupBy(BAR_TIME).agg(F.avg("own_return").alias("market_return"))
 
@@ -50,7 +50,7 @@ def bar_signals(bars: DataFrame, key: str) -> DataFrame:
         .withColumn("stretch", F.col("level") - F.col("usual_level"))
         .withColumn("sound_price", F.when(has_jumped & ~is_ordinary.eqNullSafe(True), F.col("usual_price")).otherwise(F.col("price")))
     )
-    return materialize(signals.select(key, BAR_TIME, "price", "next_price", "sound_price", *SIGNALS), "signals")
+    return materialize(signals.select(key, BAR_TIME, "price", "next_price", "sound_price", *SIGNALS))
 
 
 def split_in_time(signals: DataFrame, train_until: datetime) -> tuple[DataFrame, DataFrame]:

@@ -33,7 +33,7 @@ def fit_market_beta(spark: SparkSession, data_dir: str, min_exchanges: int = 3,
     aggregation of moments, so no exchange's rows are gathered.
     """
     own_return = log_return(["exchange"]).alias("own")
-    returns = materialize(exchange_bars(spark, data_dir).select("exchange", BAR_TIME, own_return).dropna(), "returns")
+    returns = materialize(exchange_bars(spark, data_dir).select("exchange", BAR_TIME, own_return).dropna())
     medians = exact_median(returns, [BAR_TIME], "own").where(F.col("value_count") >= min_exchanges)
     fitted = _can_be_fitted("own", "market", min_hours)
     return (

@@ -45,6 +45,8 @@ def build_marts_gated(
     """
     warehouse = Warehouse.at(spark, output_dir)
     report_freshness(warehouse, data_dir, as_of)
+    for model in models.TICK_SOURCES:
+        models.materialize_view(model, spark, data_dir)
     results = build_models(warehouse, _staged_ticks(spark, data_dir), as_of)
     return _record_run(warehouse, results, as_of)
 
@@ -74,7 +76,7 @@ def quarantine_bad_ticks(warehouse: Warehouse, ticks: Mapping[str, DataFrame]) -
 
 
 def build_models(warehouse: Warehouse, ticks: Mapping[str, DataFrame], as_of: datetime) -> list[StepResult]:
-    """Publish and check the tick models, then build and check each mart whose inputs are all sound."""
+    """Check the tick models, then build and check each mart whose inputs are all sound."""
     sound: dict[str, DataFrame] = {}
 
     def gate(name: str, rows: DataFrame) -> list[StepResult]:
@@ -83,10 +85,6 @@ def build_models(warehouse: Warehouse, ticks: Mapping[str, DataFrame], as_of: da
             sound[name] = rows
         return results
 
-    def publish(name: str) -> list[StepResult]:
-        models.materialize_view(ticks[name], name)
-        return gate(name, ticks[name])
-
     def rebuild(mart: models.Mart) -> list[StepResult]:
         if not all(name in sound for name in mart.inputs):
             steps = [BUILD, *(check.name for check in models.model_checks(mart.name))]
@@ -94,7 +92,7 @@ def build_models(warehouse: Warehouse, ticks: Mapping[str, DataFrame], as_of: da
         rows = mart.build(*(sound[name] for name in mart.inputs))
         return gate(mart.name, warehouse.replace_mart(mart.name, rows))
 
-    per_model = run_together(warehouse.spark, [partial(publish, name) for name in ticks])
+    per_model = run_together(warehouse.spark, [partial(gate, name, rows) for name, rows in ticks.items()])
     for layer in models.mart_layers(as_of):
         per_model += run_together(warehouse.spark, [partial(rebuild, mart) for mart in layer])
     return [result for results in per_model for result in results]

@@ -14,12 +14,14 @@ from tickloom.sources.warehouse import Warehouse
 
 def stage_bitcoin_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every raw bitcoin poll as a tick on the market's clock, in a view of this name."""
-    return models.materialize_view(btc_ticks(spark, data_dir), models.BTC_TICKS)
+    models.materialize_view(models.BTC_TICKS, spark, data_dir)
+    return spark.table(models.BTC_TICKS)
 
 
 def stage_gold_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every raw gold poll as a tick on the market's clock, in a view of this name."""
-    return models.materialize_view(gold_ticks(spark, data_dir), models.GOLD_TICKS)
+    models.materialize_view(models.GOLD_TICKS, spark, data_dir)
+    return spark.table(models.GOLD_TICKS)
 
 
 def btc_and_gold_price(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -56,7 +56,7 @@ def day_part_catchup(
         .join(recorded, "schedule_id", "left")
         .withColumn("last_end", F.greatest("last_end", "recorded_end"))
     )
-    owed = materialize(summarise_outstanding(schedules, scan_table(spark, data_dir, "raw_bitcoin"), as_of), "owed")
+    owed = materialize(summarise_outstanding(schedules, scan_table(spark, data_dir, "raw_bitcoin"), as_of))
     summaries.append(owed.where("is_due").drop("is_due"), _next_run(progress))
     _advance(progress, summaries)
     return owed

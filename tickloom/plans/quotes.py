@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import epoch_to_instant, local_date, to_wall_clock
+from tickloom.functions.clock import epoch_to_instant, local_date, wall_clock_sql
 from tickloom.market import BTC, DOLLAR, GOLD, GOLD_METAL
 from tickloom.operators.bars import hourly_max
 from tickloom.sources.tables import scan_table, stream_table
@@ -20,33 +20,34 @@ SERIES = ("type", "series")
 RATE_PRECEDENCE = ("published_at", "create_at_bi", "rate")
 
 
+def _tick(kind: str, unit: str, price: str, currency: str, series: str, quoted_at: str) -> list[str]:
+    """The SQL of a tick: the five `TICK_COLUMNS`, then its series, its time as an instant and its load time."""
+    return [
+        f"'{kind}' AS type",
+        f"{price} AS price",
+        f"{currency} AS currency",
+        f"'{unit}' AS unit",
+        f"{wall_clock_sql(quoted_at)} AS timestamp",
+        f"{series} AS series",
+        f"{quoted_at} AS quoted_at",
+        "create_at_bi",
+    ]
+
+
+TICK_SQL = {
+    "raw_bitcoin": _tick(BTC, "/1 btc", "usd", f"'{DOLLAR}'", "exchange", "create_at_bi"),
+    "raw_gold": _tick(GOLD, "/oz", "price", "currency", "symbol", "timestamp_seconds(timestamp)"),
+}
+
+
 def stage_btc(raw_bitcoin: DataFrame) -> DataFrame:
     """One tick per poll, timed by its load. Its `series` is the exchange."""
-    return raw_bitcoin.select(
-        F.lit(BTC).alias("type"),
-        F.col("usd").alias("price"),
-        F.lit(DOLLAR).alias("currency"),
-        F.lit("/1 btc").alias("unit"),
-        to_wall_clock("create_at_bi").alias("timestamp"),
-        F.col("exchange").alias("series"),
-        F.col("create_at_bi").alias("quoted_at"),
-        "create_at_bi",
-    )
+    return raw_bitcoin.selectExpr(*TICK_SQL["raw_bitcoin"])
 
 
 def stage_gold(raw_gold: DataFrame) -> DataFrame:
     """One tick per poll, timed by the provider's clock. Its `series` is the symbol."""
-    quoted_at = epoch_to_instant("timestamp")
-    return raw_gold.select(
-        F.lit(GOLD).alias("type"),
-        "price",
-        "currency",
-        F.lit("/oz").alias("unit"),
-        to_wall_clock(quoted_at).alias("timestamp"),
-        F.col("symbol").alias("series"),
-        quoted_at.alias("quoted_at"),
-        "create_at_bi",
-    )
+    return raw_gold.selectExpr(*TICK_SQL["raw_gold"])
 
 
 def union_prices(*ticks: DataFrame) -> DataFrame:

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
 SETTINGS_PREFIX = "spark.tickloom.jdbc."
+ROW_KEY = "row_key"
+ROWS_PER_CALL = 10_000
 
 
 @dataclass(frozen=True)
@@ -17,6 +19,10 @@ class Database:
 
     Instants are stored as microseconds since the epoch in columns named `<column>_us`. JDBC passes
     timestamps through the JVM's own time zone, which merges the two hours around a clock change.
+
+    Each row also gets a `row_key` from its load and its place in the input. A task whose executor is lost
+    just after committing runs again and writes the same keys, so reading can tell these copies from rows
+    that really repeat. The keys are spread evenly, which balances parallel reads whatever the data holds.
     """
 
     url: str = field(repr=False)
@@ -39,26 +45,22 @@ class Database:
         return cls(url, settings, connections)
 
     def append(self, rows: DataFrame, table: str) -> None:
-        """Append over all connections, creating the table if it is missing.
-
-        Each task commits one transaction, so an executor lost while writing leaves no rows behind.
-        """
+        """Append rows that are read from files, over parallel connections, creating the table if missing."""
         instants = _instants(rows.schema)
-        stored = rows.withColumns({_stored_name(name): F.unix_micros(name) for name in instants}).drop(*instants)
-        spread = stored.repartition(self.connections)
-        spread.write.option("batchsize", 10_000).jdbc(self.url, table, "append", self.properties)
-
-    def read(self, spark: SparkSession, table: str, schema: StructType, split_by: str) -> DataFrame:
-        """Read a whole table, each connection taking a range of the integer or instant column `split_by`."""
-        instants = _instants(schema)
-        column = _stored_name(split_by) if split_by in instants else split_by
-        bounds = f'(SELECT MIN("{column}") AS low, MAX("{column}") AS high FROM {table}) bounds'
-        low, high = spark.read.jdbc(self.url, bounds, properties=self.properties).first()
-        stored = spark.read.option("fetchsize", 10_000).jdbc(
-            self.url, table, column, low or 0, high or 0, self.connections, properties=self.properties
+        added = {_stored_name(name): F.unix_micros(name) for name in instants}
+        added[ROW_KEY] = F.xxhash64(F.lit(uuid.uuid4().hex), F.monotonically_increasing_id())
+        writer = rows.withColumns(added).drop(*instants).write
+        writer.options(numPartitions=self.connections, batchsize=ROWS_PER_CALL).jdbc(
+            self.url, table, "append", self.properties
+        )
+
+    def read(self, spark: SparkSession, table: str, schema: StructType) -> DataFrame:
+        """Read a whole table, each connection taking an equal share of the row keys."""
+        stored = spark.read.option("fetchsize", ROWS_PER_CALL).jdbc(
+            self.url, table, ROW_KEY, -(2**63), 2**63 - 1, self.connections, properties=self.properties
         )
-        restored = {name: F.timestamp_micros(_stored_name(name)) for name in instants}
-        return stored.withColumns(restored).select(schema.names)
+        restored = {name: F.timestamp_micros(_stored_name(name)) for name in _instants(schema)}
+        return stored.distinct().withColumns(restored).select(schema.names)
 
 
 def _instants(schema: StructType) -> list[str]:

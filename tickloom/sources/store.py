@@ -43,15 +43,10 @@ class AppendTable:
         """Whether any load has finished, even an empty one."""
         return self._folder.last_name("load_id=*/_SUCCESS") is not None
 
-    def append(self, rows: DataFrame, load_id: str) -> DataFrame:
-        """Store a load unless it has finished before, and return it as stored.
-
-        What an unfinished attempt at the same load left behind is replaced.
-        """
-        path = self._load_path(load_id)
+    def append(self, rows: DataFrame, load_id: str) -> None:
+        """Store a load unless it has finished before. It replaces what an unfinished attempt left behind."""
         if not self.has_load(load_id):
-            rows.write.mode("overwrite").parquet(path)
-        return self._spark.read.schema(rows.schema).parquet(path)
+            rows.write.mode("overwrite").parquet(self._load_path(load_id))
 
     def read(self, load_id: str | None = None) -> DataFrame:
         """All rows, or those of one load."""

@@ -11,6 +11,11 @@ def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet").selectExpr(*schema.names)
 
 
+def table_sql(data_dir: str, name: str) -> str:
+    """How a SQL statement names the table."""
+    return f"parquet.`{str(data_dir).replace('`', '``')}/{name}.parquet`"
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read a table as a stream of the files that land in it."""
     # By default Spark skips files that are a week older than the newest, which would lose a backfill.

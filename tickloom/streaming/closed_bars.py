@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import HOUR, floor_hour, shift, to_wall_clock
 from tickloom.operators.bars import BAR_TIME, filter_by_cutoff
 from tickloom.plans.quotes import landing_quotes
+from tickloom.session import cached
 from tickloom.sources.warehouse import Warehouse
-from tickloom.streaming.runner import cached, run_stream
+from tickloom.streaming.runner import run_stream
 
 # A load is stamped one polling period before its call, so a sound quote can be this much newer than it.
 LONGEST_LEAD = timedelta(hours=3, minutes=30)
@@ -37,12 +38,13 @@ def stream_closed_bars(
     arrivals = warehouse.merge_table("closed_bar_arrivals", ARRIVAL_SCHEMA)
 
     def append(batch: DataFrame, load_id: str) -> None:
-        tallies = batch.where("tick_count IS NULL").groupBy("symbol", "hour")
-        arrivals.append(tallies.agg(F.count("*").alias("arrivals"), F.max("clock").alias("clock")), load_id)
-        bars.append(batch.where("tick_count IS NOT NULL"), load_id)
+        with cached(batch):
+            tallies = batch.where("tick_count IS NULL").groupBy("symbol", "hour")
+            arrivals.append(tallies.agg(F.count("*").alias("arrivals"), F.max("clock").alias("clock")), load_id)
+            bars.append(batch.where("tick_count IS NOT NULL"), load_id)
 
     quotes = landing_quotes(spark, data_dir, files_per_batch)
-    run_stream(_bars_and_arrivals(quotes, lateness), warehouse, "closed_bars", cached(append), every)
+    run_stream(_bars_and_arrivals(quotes, lateness), warehouse, "closed_bars", append, every)
     return _with_late_counts(bars.read(), arrivals.read(), lateness)
 
 

@@ -1,7 +1,7 @@
 """Streams of landed API responses."""
 
 from datetime import timedelta
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +10,11 @@ from tickloom.functions.clock import shift, utc_date
 from tickloom.functions.payloads import OK, QUOTA, response_outcome
 from tickloom.market import BAHT, BITCOIN_FEED, FEEDS, FX_FEED, GOLD_FEED, LAST_KEY_NUMBER
 from tickloom.operators.stretches import merge_spans
-from tickloom.plans.ingest.decoding import RAW_TABLES, RESPONSE_QUARANTINE, decode_feed
-from tickloom.session import run_together, small_frame
+from tickloom.plans.ingest.decoding import RAW_TABLES, RESPONSE_QUARANTINE, accepted_rows, decode_responses, rejected_rows
+from tickloom.session import cached, run_together, small_frame
 from tickloom.sources.tables import stream_table
 from tickloom.sources.warehouse import Warehouse
-from tickloom.streaming.runner import cached, run_stream
+from tickloom.streaming.runner import run_stream
 
 ROUTING_SCHEMA = "response_id bigint, destination string, create_at_bi timestamp, price double"
 INCIDENT_SCHEMA = """
@@ -57,15 +57,16 @@ def route_responses(
     """Decode the responses that have landed since the last call, and append them to their tables."""
 
     def route(batch: DataFrame, load_id: str) -> None:
-        decoded = {feed: decode_feed(batch, feed) for feed in FEEDS}
-        unknown = batch.where(~F.col("feed").isin(*FEEDS).eqNullSafe(True)).withColumn("reason", F.lit("unknown_feed"))
-        outputs = {RAW_TABLES[feed]: decoded[feed].accepted for feed in FEEDS}
-        outputs[RESPONSE_QUARANTINE] = reduce(DataFrame.union, (part.rejected for part in decoded.values()), unknown)
-        appends = [partial(warehouse.append_table(name).append, rows, load_id) for name, rows in outputs.items()]
-        run_together(warehouse.spark, appends)
+        with cached(decode_responses(batch)) as decoded:
+            warehouse.append_table(RESPONSE_QUARANTINE).append(rejected_rows(decoded), load_id)
+            appends = (
+                partial(warehouse.append_table(name).append, accepted_rows(decoded, feed), load_id)
+                for feed, name in RAW_TABLES.items()
+            )
+            run_together(warehouse.spark, appends)
 
     responses = stream_table(warehouse.spark, data_dir, "api_responses", files_per_batch)
-    run_stream(responses, warehouse, "responses", cached(route), every)
+    run_stream(responses, warehouse, "responses", route, every)
 
 
 def stream_failure_incidents(

@@ -29,19 +29,6 @@ def run_stream(
         query.stop()
 
 
-def cached(handle: BatchHandler) -> BatchHandler:
-    """For a handler with several outputs: compute the batch once instead of once per output."""
-
-    def handle_cached(batch: DataFrame, load_id: str) -> None:
-        batch.persist()
-        try:
-            handle(batch, load_id)
-        finally:
-            batch.unpersist()
-
-    return handle_cached
-
-
 def merging_into(table: MergeTable, folds: Mapping[str, Callable[[str], Column]]) -> BatchHandler:
     """A handler that upserts each batch: `folds` gives the aggregate of each value, the rest is the key."""
 
