@@ -35,7 +35,9 @@ def quote(at: str, price: float | None, symbol: str | None = "A", **others) -> d
     return times | {"price": price, "symbol": symbol, "metal": "XAU", "currency": "USD"} | others
 
 
-def response(response_id: int, feed: str, body, status: int | None = 200, at: str = "2024-03-05 01:05", **others) -> dict:
+def response(
+    response_id: int, feed: str, body, status: int | None = 200, at: str = "2024-03-05 01:05", **others
+) -> dict:
     """A landed response; a dict body is written as JSON."""
     text = json.dumps(body) if isinstance(body, dict) else body
     times = {"fetched_at": utc(at), "logical_time": utc(at).replace(minute=0, second=0, microsecond=0)}
@@ -48,7 +50,9 @@ def land(folder: Path, **tables: list[dict]) -> str:
         table_dir = folder / f"{name}.parquet"
         table_dir.mkdir(parents=True, exist_ok=True)
         file = table_dir / f"part-{len(list(table_dir.iterdir())):03d}.parquet"
-        pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(TABLES[name])), file)
+        draft = file.with_name(f"_{file.name}")
+        pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(TABLES[name])), draft)
+        draft.rename(file)
     return str(folder)
 
 
@@ -102,7 +106,8 @@ class AwkwardTables:
         return None if self._random.random() < 0.1 else value
 
     def _gold(self) -> dict:
-        prices = {name: self._pick(*self.PRICES) for name in ("price", "low_price", "high_price", *GRAM_COLUMNS.values())}
+        columns = ("price", "low_price", "high_price", *GRAM_COLUMNS.values())
+        prices = {name: self._pick(*self.PRICES) for name in columns}
         return prices | {
             "timestamp": self._maybe(int(self._time().timestamp())),
             "metal": self._maybe(self._pick("XAU", "XAU", "XAU", "XAU", "xau", "XAG")),
@@ -160,7 +165,8 @@ class AwkwardTables:
         }
 
     def _anchor(self, number: int) -> dict:
-        return {"anchor_id": number, "symbol": self._pick(*self.NAMES, "unknown"), "anchor_at": self._maybe(self._time())}
+        symbol = self._pick(*self.NAMES, "unknown")
+        return {"anchor_id": number, "symbol": symbol, "anchor_at": self._maybe(self._time())}
 
     def _schedule(self, number: int) -> dict:
         return {

@@ -72,9 +72,8 @@ def test_strict_percent_change_raises_where_the_lenient_one_is_null(spark, pair)
 
 def test_colours_and_direction_follow_the_rounded_change(spark):
     colors = trend_colors(pct_change("current", F.lit(100000.0)), "hr").values()
-    found = evaluate(
-        spark, "current double", [100005.0, 100004.0, 99995.0, None, 1e9], *colors, trend_direction("current", F.lit(1e5))
-    )
+    direction = trend_direction("current", F.lit(100000.0))
+    found = evaluate(spark, "current double", [100005.0, 100004.0, 99995.0, None, 1e9], *colors, direction)
     assert found == [
         ("#188038", "#E6F4EA", "up"),
         ("#5F6368", "#F1F3F4", "flat"),
@@ -94,7 +93,8 @@ def test_plain_number_is_the_shortest_positional_spelling(spark):
 
 def test_a_label_without_its_number_is_null(spark):
     labels = format_labels("price", F.lit("USD"), "hour", "day", F.lit("#D93025")).values()
-    found = evaluate(spark, "price double, hour decimal(5,2), day decimal(5,2)", [(2030.5, Decimal("1.50"), None)], *labels)
+    schema = "price double, hour decimal(5,2), day decimal(5,2)"
+    found = evaluate(spark, schema, [(2030.5, Decimal("1.50"), None)], *labels)
     assert found == [("D93025", "$ 2030.5 USD", "1.5 %", None)]
 
 

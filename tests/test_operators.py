@@ -120,7 +120,8 @@ def test_asof_join_finds_the_best_known_fact(spark, draw, settings, hourly):
     settings(BROADCAST_THRESHOLD, "-1")
     hours = [START + timedelta(hours=hour) for hour in range(200)]
     facts = [(key, at, draw.randrange(1000)) for key in "ab" for at in draw.sample(hours, 20)]
-    requests = [(number, draw.choice([*"aaabc", None]), draw.choice([*hours, *[hours[90]] * 200, None])) for number in range(900)]
+    moments = [*hours, *[hours[90]] * 200, None]
+    requests = [(number, draw.choice([*"aaabc", None]), draw.choice(moments)) for number in range(900)]
     joined = asof_join(
         small_frame(spark, requests, "number int, key string, moment timestamp"),
         small_frame(spark, facts, "key string, moment timestamp, rank int"),
@@ -159,7 +160,8 @@ def test_lookup_join_spreads_a_hot_key_over_tasks(spark, settings):
 
 @pytest.mark.parametrize("accuracy", [10, 10_000])
 def test_median_is_exact_however_coarse_the_sketch(spark, draw, accuracy):
-    groups = {size: [round(draw.gauss(0, 1), draw.choice([1, 9])) for _ in range(size)] for size in (*range(1, 40), 6000, 6001)}
+    sizes = (*range(1, 40), 6000, 6001)
+    groups = {size: [round(draw.gauss(0, 1), draw.choice([1, 9])) for _ in range(size)] for size in sizes}
     groups[0] = [1.0] * 500 + [9.0] * 500
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]]
     medians = exact_median(small_frame(spark, rows, "key int, value double").repartition(7), ["key"], "value", accuracy)

@@ -26,7 +26,8 @@ COUNTS = "key string, total bigint, day date"
 MONDAY, TUESDAY = date(2024, 1, 1), date(2024, 1, 2)
 
 # Made up for the test: text that delimited formats and databases tend to damage.
-AWKWARD_TEXTS = [None, "", " ", " a ", '"', '""', 'a,"b"', "x\ny", "x\r\ny", "\r", "\\", "\\N", "null", "#a", "\t", "ทอง😀"]
+AWKWARD_TEXTS = [None, "", " ", " a ", '"', '""', 'a,"b"', "x\ny", "x\r\ny", "\r"]
+AWKWARD_TEXTS += ["\\", "\\N", "null", "#a", "\t", "ทอง😀"]
 
 
 def add_up(rows):
@@ -57,11 +58,11 @@ def test_a_load_id_cannot_name_another_folder(spark, tmp_path):
 
 
 def test_a_merge_rewrites_only_the_dates_it_touches_and_only_once(spark, counts):
-    monday_files = counts.read([MONDAY]).inputFiles()
+    monday_files = counts.read([str(MONDAY)]).inputFiles()
     for _ in range(2):
         counts.merge(small_frame(spark, [("a", 5, TUESDAY), ("b", 2, TUESDAY)], COUNTS), "second", add_up)
     assert rows_of(counts.read()) == [("a", 1, MONDAY), ("a", 6, TUESDAY), ("b", 2, TUESDAY)]
-    assert counts.read([MONDAY]).inputFiles() == monday_files
+    assert counts.read([str(MONDAY)]).inputFiles() == monday_files
     assert [Path(folder).name for folder in counts.unused_folders()] == ["day=2024-01-02"]
 
 
@@ -75,14 +76,15 @@ def test_a_failed_merge_leaves_the_table_as_it_was_and_can_be_repeated(spark, co
 
 
 def test_a_replaced_date_without_new_rows_is_gone(spark, counts):
-    counts.commit(small_frame(spark, [], COUNTS), "second", replacing=[MONDAY])
-    assert counts.dates() == [TUESDAY]
+    counts.commit(small_frame(spark, [], COUNTS), "second", replacing=[str(MONDAY)])
+    assert counts.dates() == [str(TUESDAY)]
 
 
 def test_a_sheet_keeps_every_value_and_is_wholly_replaced(spark, tmp_path):
     at = "2024-03-10 02:30:00.000001"
     rows = [(text, 0.1 + 0.2, Decimal("-1.50"), wall(at), utc(at)) for text in AWKWARD_TEXTS] + [(None,) * 5]
-    frame = small_frame(spark, rows, "text string, price double, change decimal(5,2), shown timestamp_ntz, at timestamp")
+    schema = "text string, price double, change decimal(5,2), shown timestamp_ntz, at timestamp"
+    frame = small_frame(spark, rows, schema)
     export_replace(spark.range(50), str(tmp_path), "prices")
     assert rows_of(export_replace(frame, str(tmp_path), "prices")) == rows_of(frame)
 
@@ -128,8 +130,17 @@ def test_credentials_come_from_settings_and_are_never_shown(spark, settings):
 
 def test_an_archive_is_read_whatever_each_files_schema(spark, tmp_path):
     files = {
-        "a": {"create_at_bi": ["2024-01-01 00:00:05"], "timestamp": [1], "base": ["USD"], "rates": [{"USD": 1, "THB": 35}]},
-        "deep/b": {"create_at_bi": [utc("2024-01-02")] * 2, "base": [None] * 2, "rates": [{"THB": 35.5, "EUR": None}, None]},
+        "a": {
+            "create_at_bi": ["2024-01-01 00:00:05"],
+            "timestamp": [1],
+            "base": ["USD"],
+            "rates": [{"USD": 1, "THB": 35}],
+        },
+        "deep/b": {
+            "create_at_bi": [utc("2024-01-02")] * 2,
+            "base": [None] * 2,
+            "rates": [{"THB": 35.5, "EUR": None}, None],
+        },
         "c": {"create_at_bi": [utc("2024-01-03")], "timestamp": [3], "rates": [{"IRR": 2**60, "ZWL": 0}]},
         "no_rates": {"create_at_bi": [utc("2024-01-04")], "rates": [None]},
     }

@@ -1,3 +1 @@
 """Bitcoin, gold and exchange-rate quotes on Spark: from landed responses to marts and reports."""
-
-__version__ = "0.1.0"

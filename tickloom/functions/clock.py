@@ -31,9 +31,14 @@ def instant(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp")
 
 
-def epoch_to_instant(seconds: ColumnOrName) -> Column:
-    """Unix seconds as an instant."""
-    return F.timestamp_seconds(seconds)
+def epoch_to_instant(column: str) -> Column:
+    """Unix seconds as an instant. A number too large to be one is null, so it cannot stop every job."""
+    return F.expr(epoch_sql(column))
+
+
+def epoch_sql(column: str) -> str:
+    """`epoch_to_instant` as SQL text, for the definition of a view."""
+    return f"timestamp_micros(try_multiply({column}, {micros(SECOND)}))"
 
 
 def shift(at: ColumnOrName, by: timedelta) -> Column:

@@ -1,4 +1,4 @@
-"""Judging landed responses and reading their JSON bodies strictly.
+"""Classifying landed responses and reading their JSON bodies strictly.
 
 Left to itself `from_json` ignores text after the first value, and cannot tell a broken body from a member
 of the wrong type. Here members are parsed as variants, which accept any JSON value, and typed afterwards.

@@ -45,7 +45,7 @@ def previous_price(bars: DataFrame, keys: Sequence[str]) -> DataFrame:
 def latest_price(bars: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The newest bar of each series."""
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(BAR_TIME)))
-    return bars.dropna(subset=BAR_TIME).withColumn("_place", place).where("_place = 1").drop("_place")
+    return bars.withColumn("_place", place).where(f"_place = 1 AND {BAR_TIME} IS NOT NULL").drop("_place")
 
 
 def order_by_time(bars: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.changes import pct_change, trend_colors
 from tickloom.functions.clock import date_at_time
-from tickloom.operators.bars import BAR_TIME, by_time, previous_price
+from tickloom.operators.bars import BAR_TIME, previous_price
 
 CARD_COLUMNS = (
     "anchor_time",
@@ -25,12 +25,11 @@ CARD_COLUMNS = (
 def change_cards(bars: DataFrame, keys: Sequence[str], anchor: Column, strict: bool = False) -> DataFrame:
     """One card per series that has a current bar, a previous bar and a bar at or before `anchor`.
 
-    The current bar is the newest of all, and a bar with a null price still counts. The three lookups share
-    one shuffle and need no join. `strict` makes an undefined percent change an error instead of null.
+    The current bar is the newest of all, and a bar counts without a price but not without a time. The three
+    lookups share one shuffle and need no join. `strict` makes an undefined change an error instead of null.
     """
-    timed = previous_price(bars.dropna(subset=BAR_TIME), keys)
     base_time = F.when(F.col(BAR_TIME) <= anchor, F.col(BAR_TIME))
-    points = timed.groupBy(*keys).agg(
+    points = previous_price(bars, keys).groupBy(*keys).agg(
         F.max_by("price", base_time).alias("base_price"),
         F.max(base_time).alias("base_price_timestamp"),
         *_newest_two_bars(),

@@ -11,7 +11,7 @@ single task it is cut into time slices and handled in three steps:
 
 import bisect
 import sys
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby

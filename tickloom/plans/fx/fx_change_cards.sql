@@ -7,7 +7,8 @@ rates AS (
     WHERE base IS NOT NULL AND timestamp IS NOT NULL AND currency IS NOT NULL AND rate > 0
 ),
 bars AS (
-    SELECT base, currency, date_trunc('hour', timezone('Asia/Bangkok', to_timestamp(timestamp))) AS hr, max(rate) AS price
+    SELECT base, currency, date_trunc('hour', timezone('Asia/Bangkok', to_timestamp(timestamp))) AS hr,
+        max(rate) AS price
     FROM rates GROUP BY ALL
 ),
 ranked AS (

@@ -1,6 +1,7 @@
 -- Saved and announced file names side by side.
 WITH saves AS (
-    SELECT strftime(timezone('UTC', create_at_bi), 'exchange_rate_%Y-%m-%d_%H:%M:%S.parquet') AS file_name, count(*) AS n
+    SELECT strftime(timezone('UTC', create_at_bi), 'exchange_rate_%Y-%m-%d_%H:%M:%S.parquet') AS file_name,
+        count(*) AS n
     FROM fx_snapshots GROUP BY ALL
 ),
 notices AS (

@@ -17,7 +17,13 @@ from tickloom.functions.clock import utc_date
 from tickloom.functions.labels import snapshot_name
 from tickloom.market import BITCOIN_FEED, FX_FEED, GOLD_FEED
 from tickloom.operators.winners import keep_greatest
-from tickloom.plans.ingest.decoding import RAW_TABLES, RESPONSE_QUARANTINE, accepted_rows, decode_responses, rejected_rows
+from tickloom.plans.ingest.decoding import (
+    RAW_TABLES,
+    RESPONSE_QUARANTINE,
+    accepted_rows,
+    decode_responses,
+    rejected_rows,
+)
 from tickloom.session import cached
 from tickloom.sources.store import MergeTable
 from tickloom.sources.tables import scan_table

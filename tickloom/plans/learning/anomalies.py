@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import floor_hour, instant
+from tickloom.functions.clock import epoch_to_instant, floor_hour, instant
 from tickloom.operators.joins import lookup_join
 from tickloom.operators.scans import running
 from tickloom.plans.learning.signals import DEFAULT_TRAIN_UNTIL
@@ -73,7 +73,8 @@ def with_traits(raw_gold: DataFrame) -> DataFrame:
     wrong throughout. Other prices are compared with `price`, and the provider's changes with their parts.
     """
     peers = ["metal", "currency", "hour"]
-    timed = raw_gold.withColumn("quoted_at", F.timestamp_seconds("timestamp")).withColumn("hour", floor_hour("quoted_at"))
+    quoted_at = epoch_to_instant("timestamp")
+    timed = raw_gold.withColumns({"quoted_at": quoted_at, "hour": floor_hour(quoted_at)})
     levels = timed.where("price > 0").groupBy(*peers).agg(F.percentile_approx("price", 0.5, 100).alias("level"))
     price, close = F.col("price"), F.col("prev_close_price")
     traits = F.struct(
@@ -118,5 +119,5 @@ def score_quotes(rows: DataFrame, norms: list[Norm]) -> DataFrame:
 def _ranks(scored: DataFrame) -> DataFrame:
     """The rank of each distinct score, from a running count instead of a sort through one task."""
     tallies = scored.groupBy("anomaly_score").count().withColumn("order", -F.col("anomaly_score"))
-    ahead = running(tallies, [], "order", F.sum, F.col("count"), "ahead", include_current=False, slices=F.floor("order"))
-    return ahead.select("anomaly_score", (F.zeroifnull("ahead") + 1).alias("review_rank"))
+    counted = running(tallies, [], "order", F.sum, F.col("count"), "reached", slices=F.floor("order"))
+    return counted.selectExpr("anomaly_score", "reached - count + 1 AS review_rank")

@@ -46,5 +46,7 @@ def _symbol_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     moves = priced_symbol_bars(spark, data_dir).select("symbol", F.lit("move"), F.abs(log_return(["symbol"])))
     samples = materialize(spreads.union(moves).dropna())
     medians = exact_median(samples, ["symbol", "trait"], "size").where("median > 0")
-    logs = [F.max(F.when(F.col("trait") == trait, F.log("median"))).alias(f"log_{trait}") for trait in ("spread", "move")]
+    logs = [
+        F.max(F.when(F.col("trait") == trait, F.log("median"))).alias(f"log_{trait}") for trait in ("spread", "move")
+    ]
     return medians.groupBy("symbol").agg(*logs).dropna()

@@ -41,14 +41,14 @@ def bar_signals(bars: DataFrame, key: str) -> DataFrame:
 
     excess = F.when(is_ordinary, F.col("own_return") - F.col("market_return")).otherwise(0.0)
     so_far = by_time([key]).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    has_jumped = F.abs(F.log(F.col("price") / F.col("usual_price"))) >= JUMP
+    has_jumped = ~is_ordinary.eqNullSafe(True) & (F.abs(F.log(F.col("price") / F.col("usual_price"))) >= JUMP)
     signals = (
         lookup_join(returns, market, [BAR_TIME], "left")
         .fillna({"market_return": 0.0})
         .withColumns({"excess_return": excess, "level": F.sum(excess).over(so_far)})
         .withColumns({"usual_level": _recent_median("level", key), "usual_price": _recent_median("price", key)})
         .withColumn("stretch", F.col("level") - F.col("usual_level"))
-        .withColumn("sound_price", F.when(has_jumped & ~is_ordinary.eqNullSafe(True), F.col("usual_price")).otherwise(F.col("price")))
+        .withColumn("sound_price", F.when(has_jumped, F.col("usual_price")).otherwise(F.col("price")))
     )
     return materialize(signals.select(key, BAR_TIME, "price", "next_price", "sound_price", *SIGNALS))
 

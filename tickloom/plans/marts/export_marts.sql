@@ -37,7 +37,7 @@ marts(name, row_count) AS (
         ('btc_price_day_and_hr_change', (SELECT count(*) FROM cards WHERE asset = 'btc')),
         ('gold_price_day_and_hr_change', (SELECT count(*) FROM cards WHERE asset = 'gold'))
 ),
-judged AS (
+classified AS (
     SELECT table_name, sheet_name, row_count,
         CASE WHEN coalesce(table_name, '') = '' OR coalesce(sheet_name, '') = '' THEN 'incomplete'
             WHEN name IS NULL THEN 'unknown_table'
@@ -45,4 +45,4 @@ judged AS (
             ELSE 'exported' END AS status
     FROM (SELECT DISTINCT * FROM export_list) LEFT JOIN marts ON name = table_name
 )
-SELECT table_name, sheet_name, status, if(status = 'exported', row_count, NULL) AS row_count FROM judged
+SELECT table_name, sheet_name, status, if(status = 'exported', row_count, NULL) AS row_count FROM classified

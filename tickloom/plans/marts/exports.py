@@ -38,7 +38,7 @@ def export_marts(
     if marts_dir is None:
         build_marts_unchecked(marts, data_dir, as_of)
     known = [name for name in models.MARTS if marts.has_mart(name)]
-    entries = judge_export_list(scan_table(spark, data_dir, "export_list"), known).collect()
+    entries = vet_export_list(scan_table(spark, data_dir, "export_list"), known).collect()
 
     def export(entry: Row) -> tuple:
         if entry.status != EXPORTED:
@@ -49,7 +49,7 @@ def export_marts(
     return small_frame(spark, outcomes, "table_name string, sheet_name string, status string, row_count bigint")
 
 
-def judge_export_list(export_list: DataFrame, known_marts: Sequence[str]) -> DataFrame:
+def vet_export_list(export_list: DataFrame, known_marts: Sequence[str]) -> DataFrame:
     """Give each distinct entry a `status`: `incomplete`, `unknown_table`, `conflict` or `exported`."""
     is_complete = ((F.length("table_name") > 0) & (F.length("sheet_name") > 0)).eqNullSafe(True)
     claimant = F.when(F.col("table_name").isin(list(known_marts)), F.col("table_name"))

@@ -9,7 +9,8 @@ steps AS (
     FROM bars WINDOW w AS (PARTITION BY symbol ORDER BY hr)
 )
 SELECT *,
-    TRY_CAST(printf('%.15g', (price - prev_hr_price) / nullif(prev_hr_price, 0) * 100) AS DECIMAL(5, 2)) AS one_hr_change,
+    TRY_CAST(printf('%.15g', (price - prev_hr_price) / nullif(prev_hr_price, 0) * 100) AS DECIMAL(5, 2))
+        AS one_hr_change,
     CASE sign(one_hr_change) WHEN 1 THEN '#188038' WHEN -1 THEN '#D93025' ELSE '#5F6368' END AS hr_font_color,
     CASE sign(one_hr_change) WHEN 1 THEN '#E6F4EA' WHEN -1 THEN '#FCE8E6' ELSE '#F1F3F4' END AS hr_bg_color
 FROM steps

@@ -9,7 +9,8 @@ ticks AS (
     FROM accepted WHERE feed = 'bitcoin'
     UNION ALL
     SELECT feed, exchange,
-        to_timestamp(if(json_type(body, '$.timestamp') IN ('BIGINT', 'UBIGINT'), (body ->> '$.timestamp')::BIGINT, NULL)),
+        to_timestamp(
+            if(json_type(body, '$.timestamp') IN ('BIGINT', 'UBIGINT'), (body ->> '$.timestamp')::BIGINT, NULL)),
         if(json_type(body, '$.price') IN ('DOUBLE', 'BIGINT', 'UBIGINT'), (body ->> '$.price')::DOUBLE, NULL)
     FROM accepted WHERE feed = 'gold' AND (body ->> '$.currency') = 'USD'
 ),

@@ -1,5 +1,5 @@
 -- Gold calls per exchange, month and key.
-WITH judged AS (
+WITH classified AS (
     SELECT *, coalesce(status < 400, false) AS ok,
         coalesce(status = 403 AND contains(body, 'Monthly API quota exceeded'), false) AS refused
     FROM api_responses
@@ -8,7 +8,7 @@ used AS (
     SELECT exchange, date_trunc('month', timezone('UTC', logical_time))::DATE AS month_start, key_number,
         count(*) FILTER (ok) AS ok_count, count(*) FILTER (refused) AS quota_count,
         count(*) FILTER (NOT ok AND NOT refused) AS error_count, min(fetched_at) FILTER (refused) AS first_refused_at
-    FROM judged WHERE feed = 'gold' GROUP BY ALL
+    FROM classified WHERE feed = 'gold' GROUP BY ALL
 )
 SELECT *, EXISTS (
     FROM used o

@@ -1,5 +1,5 @@
 -- The retries of each scheduled poll, folded together.
-WITH judged AS (
+WITH classified AS (
     SELECT *, coalesce(status < 400, false) AS ok,
         coalesce(status = 403 AND contains(body, 'Monthly API quota exceeded'), false) AS refused
     FROM api_responses
@@ -9,5 +9,5 @@ SELECT feed, exchange, logical_time, count(*) AS attempt_count, count(*) FILTER
         ELSE 'failed' END AS outcome,
     first(response_id ORDER BY fetched_at, response_id) FILTER (ok) AS first_ok_id,
     min(fetched_at) FILTER (ok) AS first_ok_at
-FROM judged
+FROM classified
 GROUP BY feed, exchange, logical_time

@@ -20,7 +20,7 @@ def poll_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     last_key_refused = F.bool_or(is_refused & (F.col("key_number") == LAST_KEY_NUMBER))
     outcome = F.when(first_ok.isNotNull(), OK).when(last_key_refused, "exhausted").otherwise("failed")
     return (
-        _judged_responses(spark, data_dir)
+        _classified_responses(spark, data_dir)
         .groupBy("feed", "exchange", "logical_time")
         .agg(
             F.count("*").alias("attempt_count"),
@@ -36,7 +36,7 @@ def monthly_quota_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per exchange, month and gold key: calls answered, refused and failed, and whether all keys ran out."""
     is_refused = F.col("outcome") == QUOTA
     usage = (
-        _judged_responses(spark, data_dir)
+        _classified_responses(spark, data_dir)
         .where(F.col("feed") == GOLD_FEED)
         .groupBy("exchange", F.trunc(utc_date("logical_time"), "month").alias("month_start"), "key_number")
         .agg(
@@ -76,5 +76,5 @@ def approx_distinct_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _judged_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+def _classified_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_table(spark, data_dir, "api_responses").withColumn("outcome", response_outcome())

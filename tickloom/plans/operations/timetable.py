@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import instant
 from tickloom.functions.dayparts import day_part_bounds, day_part_number, day_part_range, last_cut_number
 from tickloom.market import DEFAULT_AS_OF
+from tickloom.operators.joins import lookup_join
 from tickloom.plans.quotes import SERIES, series_ticks
 from tickloom.session import materialize
 from tickloom.sources.store import AppendTable, MergeTable
@@ -65,7 +66,8 @@ def day_part_catchup(
 def summarise_outstanding(schedules: DataFrame, raw_bitcoin: DataFrame, as_of: datetime) -> DataFrame:
     """One row per schedule and interval that has begun by `as_of` but is not done.
 
-    Polls are summarised per exchange and interval first, so many schedules of one exchange share the work.
+    Only polls since the oldest such interval are read. They are summarised per exchange and interval first,
+    so the many schedules of one exchange share the work.
     """
     now = instant(as_of)
     first_run = F.when(F.col("catchup") | (F.col("earliest") > now), F.col("earliest")).when(
@@ -74,11 +76,14 @@ def summarise_outstanding(schedules: DataFrame, raw_bitcoin: DataFrame, as_of: d
     first = F.coalesce(last_cut_number("last_end"), day_part_number(first_run))
     last = F.least(day_part_number(now), last_cut_number("latest"))
     intervals = schedules.select("schedule_id", "exchange", F.explode(day_part_range(first, last)).alias("part"))
-    polls = raw_bitcoin.groupBy("exchange", day_part_number("create_at_bi").alias("part")).agg(
-        F.count("*").alias("poll_count"), F.max("usd").alias("max_usd")
-    )
     start, end = day_part_bounds("part")
-    return intervals.join(polls, ["exchange", "part"], "left").select(
+    earliest_start = intervals.agg(F.min("part").alias("part")).select(start)
+    polls = (
+        raw_bitcoin.where(F.col("create_at_bi") > earliest_start.scalar())
+        .groupBy("exchange", day_part_number("create_at_bi").alias("part"))
+        .agg(F.count("*").alias("poll_count"), F.max("usd").alias("max_usd"))
+    )
+    return lookup_join(intervals, polls, ["exchange", "part"], "left").select(
         "schedule_id",
         start,
         end,

@@ -1,6 +1,7 @@
 -- Ticks without a price, and ticks without a time.
 WITH ticks AS (
-    SELECT 'btc' AS type, usd AS price, 'USD' AS currency, timezone('Asia/Bangkok', create_at_bi) AS timestamp, create_at_bi
+    SELECT 'btc' AS type, usd AS price, 'USD' AS currency,
+        timezone('Asia/Bangkok', create_at_bi) AS timestamp, create_at_bi
     FROM raw_bitcoin
     UNION ALL
     SELECT 'gold', price, currency, timezone('Asia/Bangkok', to_timestamp(timestamp)), create_at_bi FROM raw_gold

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import epoch_to_instant, local_date, wall_clock_sql
+from tickloom.functions.clock import epoch_sql, epoch_to_instant, local_date, wall_clock_sql
 from tickloom.market import BTC, DOLLAR, GOLD, GOLD_METAL
 from tickloom.operators.bars import hourly_max
 from tickloom.sources.tables import scan_table, stream_table
@@ -36,7 +36,7 @@ def _tick(kind: str, unit: str, price: str, currency: str, series: str, quoted_a
 
 TICK_SQL = {
     "raw_bitcoin": _tick(BTC, "/1 btc", "usd", f"'{DOLLAR}'", "exchange", "create_at_bi"),
-    "raw_gold": _tick(GOLD, "/oz", "price", "currency", "symbol", "timestamp_seconds(timestamp)"),
+    "raw_gold": _tick(GOLD, "/oz", "price", "currency", "symbol", epoch_sql("timestamp")),
 }
 
 
@@ -74,7 +74,8 @@ def series_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def timed_gold(raw_gold: DataFrame) -> DataFrame:
     """Whole gold rows that have a quote time, with that time as the instant `quoted_at`."""
-    return raw_gold.where("timestamp IS NOT NULL").withColumn("quoted_at", epoch_to_instant("timestamp"))
+    timed = raw_gold.withColumn("quoted_at", epoch_to_instant("timestamp"))
+    return timed.where("timestamp IS NOT NULL AND quoted_at IS NOT NULL")
 
 
 def gold_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,9 +104,9 @@ def priced_symbol_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exchange_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bitcoin ticks with an `exchange` and a positive price."""
-    ticks = btc_ticks(spark, data_dir).withColumnRenamed("series", "exchange")
-    return ticks.where("exchange IS NOT NULL AND price > 0")
+    """The `exchange`, `quoted_at` and `price` of the bitcoin polls that have an exchange and a positive price."""
+    polls = scan_table(spark, data_dir, "raw_bitcoin").where("exchange IS NOT NULL AND usd > 0")
+    return polls.selectExpr("exchange", "create_at_bi AS quoted_at", "usd AS price")
 
 
 def exchange_polls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,10 +132,10 @@ def dollar_prices(raw_bitcoin: DataFrame, raw_gold: DataFrame) -> DataFrame:
 
 def published_rates(snapshots: DataFrame) -> DataFrame:
     """One row per usable entry: `base`, `currency`, `rate`, `published_at` and `create_at_bi`."""
-    entries = snapshots.where("base IS NOT NULL AND timestamp IS NOT NULL").select(
-        "base", F.inline("rates"), epoch_to_instant("timestamp").alias("published_at"), "create_at_bi"
+    entries = snapshots.withColumn("published_at", epoch_to_instant("timestamp")).select(
+        "base", F.inline("rates"), "published_at", "create_at_bi"
     )
-    return entries.where("currency IS NOT NULL AND rate > 0")
+    return entries.where("base IS NOT NULL AND published_at IS NOT NULL AND currency IS NOT NULL AND rate > 0")
 
 
 def dollar_rates(spark: SparkSession, data_dir: str) -> DataFrame:

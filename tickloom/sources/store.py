@@ -7,7 +7,6 @@ import json
 import re
 import uuid
 from collections.abc import Callable, Collection
-from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
@@ -32,8 +31,9 @@ def _checked(load_id: str) -> str:
 class AppendTable:
     """An append-only table with one folder per load. Any Parquet reader can read its path."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
         self._spark = spark
+        self._schema = schema
         self._folder = Folder(spark, path)
 
     def has_load(self, load_id: str) -> bool:
@@ -49,7 +49,9 @@ class AppendTable:
             rows.write.mode("overwrite").parquet(self._load_path(load_id))
 
     def read(self, load_id: str | None = None) -> DataFrame:
-        """All rows, or those of one load."""
+        """All rows, or those of one load. A table with a declared schema is empty before its first load."""
+        if self._schema and not self.is_loaded():
+            return small_frame(self._spark, [], self._schema)
         path = self._load_path(load_id) if load_id else self._folder.path
         return self._spark.read.parquet(path).drop("load_id")
 
@@ -63,6 +65,8 @@ class MergeTable:
     Plain Parquet cannot overwrite its own input, and a stop during an overwrite loses rows. So a load writes
     the partitions it changes to a new folder and then publishes a small commit file that names the folders
     of every partition. Until that file exists, readers see the table as it was.
+
+    Dates are passed as ISO text, because a faulty quote can lie beyond the years that Python knows.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, date_column: str | None = None):
@@ -80,20 +84,19 @@ class MergeTable:
         """The number of loads committed so far."""
         return self._head()[0]
 
-    def dates(self, since: date = date.min) -> list[date]:
+    def dates(self, since: str = "") -> list[str]:
         """The dates from `since` on that hold rows."""
-        stored = (date.fromisoformat(key) for key in self._head()[1] if key != _UNPARTITIONED)
-        return sorted(day for day in stored if day >= since)
+        return sorted(day for day in self._head()[1] if day >= since)
 
-    def dates_touched_by(self, rows: DataFrame) -> list[date]:
+    def dates_touched_by(self, rows: DataFrame) -> list[str]:
         """The stored dates that `rows` fall on. The calendar bounds their number."""
         stored = self.dates()
         if not stored:
             return []
-        touched = {day for (day,) in rows.select(self._date_column).distinct().collect()}
-        return [day for day in stored if day in touched]
+        days = rows.select(self._date_column).distinct().selectExpr(f"string({self._date_column})")
+        return sorted({day for (day,) in days.collect()}.intersection(stored))
 
-    def read(self, dates: Collection[date] | None = None) -> DataFrame:
+    def read(self, dates: Collection[str] | None = None) -> DataFrame:
         """The committed rows, or those of some dates. Other dates' files are not even listed."""
         partitions = self._head()[1]
         paths = [
@@ -104,7 +107,7 @@ class MergeTable:
         reader = self._spark.read.schema(self._schema).option("basePath", self._data.path)
         return reader.parquet(*paths).select(self._columns)
 
-    def commit(self, rows: DataFrame, load_id: str, replacing: Collection[date] | None = None) -> None:
+    def commit(self, rows: DataFrame, load_id: str, replacing: Collection[str] | None = None) -> None:
         """In one step, drop the dates in `replacing` (by default everything) and add `rows`."""
         if self.has_load(load_id):
             return
@@ -150,5 +153,5 @@ class MergeTable:
         return {name.partition("=")[2]: f"{write}/{name}" for name in names}
 
 
-def _keys(dates: Collection[date] | None, partitions: dict[str, list[str]]) -> list[str]:
-    return list(partitions) if dates is None else [str(day) for day in dates if str(day) in partitions]
+def _keys(dates: Collection[str] | None, partitions: dict[str, list[str]]) -> list[str]:
+    return list(partitions) if dates is None else [day for day in dates if day in partitions]

@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.sources.schemas import TABLES
 
+# A long backlog is worked off in batches of this size, so a stop loses little and state stays bounded.
+BATCH_BYTES = 256 * 1024**3
+
 
 def scan_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema, so that no job is spent on inferring one."""
@@ -20,7 +23,6 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     """Read a table as a stream of the files that land in it."""
     # By default Spark skips files that are a week older than the newest, which would lose a backfill.
     reader = spark.readStream.schema(TABLES[name]).options(recursiveFileLookup=True, maxFileAge="36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    batch_size = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
     # A file stream refuses a plain path to a single file but takes a pattern, which fits a folder too.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return reader.option(*batch_size).parquet(f"{data_dir}/{{{name}.parquet}}")

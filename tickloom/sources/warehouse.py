@@ -39,8 +39,8 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def append_table(self, name: str) -> AppendTable:
-        return AppendTable(self.spark, self.path(name))
+    def append_table(self, name: str, schema: str | None = None) -> AppendTable:
+        return AppendTable(self.spark, self.path(name), schema)
 
     def merge_table(self, name: str, schema: str, date_column: str | None = None) -> MergeTable:
         return MergeTable(self.spark, self.path(name), schema, date_column)

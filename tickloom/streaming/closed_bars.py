@@ -34,14 +34,14 @@ def stream_closed_bars(
     late has no price. Every quote of a closed hour is in one of the two counts.
     """
     warehouse = Warehouse.at(spark, output_dir)
-    bars = warehouse.merge_table("closed_bars", BAR_SCHEMA)
-    arrivals = warehouse.merge_table("closed_bar_arrivals", ARRIVAL_SCHEMA)
+    bars = warehouse.append_table("closed_bars", BAR_SCHEMA)
+    arrivals = warehouse.append_table("closed_bar_arrivals", ARRIVAL_SCHEMA)
 
     def append(batch: DataFrame, load_id: str) -> None:
         with cached(batch):
             tallies = batch.where("tick_count IS NULL").groupBy("symbol", "hour")
             arrivals.append(tallies.agg(F.count("*").alias("arrivals"), F.max("clock").alias("clock")), load_id)
-            bars.append(batch.where("tick_count IS NOT NULL"), load_id)
+            bars.append(batch.where("tick_count IS NOT NULL").drop("clock"), load_id)
 
     quotes = landing_quotes(spark, data_dir, files_per_batch)
     run_stream(_bars_and_arrivals(quotes, lateness), warehouse, "closed_bars", append, every)

@@ -64,13 +64,14 @@ def stream_refresh_triggers(
     log = warehouse.merge_table("refresh_triggers", LOG_SCHEMA, "day")
 
     def revise(batch: DataFrame, load_id: str) -> None:
-        (first_day,) = batch.agg(F.min("day")).first()
+        (first_day,) = batch.agg(F.min("day").cast("string")).first()
         if first_day is None:
             return
         events.merge(batch, load_id, DataFrame.distinct)
         redone = events.read(events.dates(since=first_day))
         # No slice may span midnight, because the log is redone by whole dates.
-        redone = redone.withColumn("slice", F.greatest(time_slice(redone, "emitted_at"), floor_instant("emitted_at", DAY)))
+        midnight = floor_instant("emitted_at", DAY)
+        redone = redone.withColumn("slice", F.greatest(time_slice(redone, "emitted_at"), midnight))
         settled = summaries.read().where(utc_date("slice") < first_day)
         summaries.commit(settled.unionByName(summarise_slices(redone, "exchange")), load_id)
         runs = fired_runs(redone, slice_entries(summaries.read(), "exchange"), "exchange")

@@ -10,7 +10,13 @@ from tickloom.functions.clock import shift, utc_date
 from tickloom.functions.payloads import OK, QUOTA, response_outcome
 from tickloom.market import BAHT, BITCOIN_FEED, FEEDS, FX_FEED, GOLD_FEED, LAST_KEY_NUMBER
 from tickloom.operators.stretches import merge_spans
-from tickloom.plans.ingest.decoding import RAW_TABLES, RESPONSE_QUARANTINE, accepted_rows, decode_responses, rejected_rows
+from tickloom.plans.ingest.decoding import (
+    RAW_TABLES,
+    RESPONSE_QUARANTINE,
+    accepted_rows,
+    decode_responses,
+    rejected_rows,
+)
 from tickloom.session import cached, run_together, small_frame
 from tickloom.sources.tables import stream_table
 from tickloom.sources.warehouse import Warehouse
@@ -86,7 +92,7 @@ def stream_failure_incidents(
     table = warehouse.merge_table("failure_incidents", INCIDENT_SCHEMA, "last_failed_on")
 
     def update(failures: DataFrame, load_id: str) -> None:
-        (first_date,) = failures.agg(utc_date(shift(F.min("started_at"), -max_gap))).first()
+        (first_date,) = failures.agg(utc_date(shift(F.min("started_at"), -max_gap)).cast("string")).first()
         if first_date is None:
             return
         reopened = table.dates(since=first_date)

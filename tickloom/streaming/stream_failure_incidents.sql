@@ -1,12 +1,12 @@
 -- Failures chained by gaps of at most two hours.
-WITH judged AS (
+WITH classified AS (
     SELECT *, coalesce(status < 400, false) AS ok,
         coalesce(status = 403 AND contains(body, 'Monthly API quota exceeded'), false) AS refused
     FROM api_responses
 ),
 failures AS (
     SELECT *, coalesce(fetched_at > lag(fetched_at) OVER w + INTERVAL 2 HOUR, true) AS opens
-    FROM judged WHERE NOT ok AND NOT (refused AND coalesce(key_number < 8, false))
+    FROM classified WHERE NOT ok AND NOT (refused AND coalesce(key_number < 8, false))
     WINDOW w AS (PARTITION BY feed, exchange ORDER BY fetched_at, response_id)
 ),
 numbered AS (
