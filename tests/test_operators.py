@@ -5,13 +5,14 @@ import random
 import statistics
 from collections import Counter, defaultdict
 from datetime import timedelta
-from itertools import accumulate, combinations, groupby
+from itertools import accumulate, combinations, groupby, pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import rows_of
 from tests.tables import utc
+from tickloom.operators import slices
 from tickloom.operators.asof import asof_join
 from tickloom.operators.clipping import clipped_mean
 from tickloom.operators.components import connected_components
@@ -20,7 +21,7 @@ from tickloom.operators.joins import lookup_join
 from tickloom.operators.median import exact_median
 from tickloom.operators.overlap import overlap_links
 from tickloom.operators.rendezvous import fired_runs, slice_entries, summarise_slices
-from tickloom.operators.scans import SLICE_SETTING, running, time_slice
+from tickloom.operators.slices import running, with_slices
 from tickloom.operators.stretches import long_runs
 from tickloom.session import small_frame
 
@@ -33,9 +34,11 @@ def draw():
     return random.Random(11)
 
 
-@pytest.fixture(params=["0.25", "24"])
-def any_slice_length(request, settings):
-    settings(SLICE_SETTING, request.param)
+@pytest.fixture(params=[1, 100], ids=["few slices", "many slices"])
+def sliced(request, monkeypatch):
+    """Cuts rows by `key` and the instant in the given column."""
+    monkeypatch.setattr(slices, "SLICES_PER_PARTITION", request.param)
+    return lambda rows, at="at": with_slices(rows, ["key"], F.unix_micros(at))
 
 
 def series_times(draw):
@@ -47,9 +50,18 @@ def series_times(draw):
     }
 
 
-@pytest.mark.usefixtures("any_slice_length")
+def test_a_burst_of_one_key_is_cut_up_while_short_series_stay_whole(spark):
+    burst = spark.range(20_000).selectExpr("'hot' AS key", "1704067200000000 + id * 3000 AS at")
+    others = spark.range(40_000).selectExpr("string(id % 1000) AS key", "1704067200000000 + id * 100000000 AS at")
+    pieces = with_slices(burst.union(others), ["key"], F.col("at")).groupBy("key", "slice")
+    found = rows_of(pieces.agg(F.min("at"), F.max("at"), F.count("*")))
+    assert max(size for *_, size in found) < 60_000 / 16
+    assert len(found) < 1_100
+    assert all(earlier[3] < later[2] for earlier, later in pairwise(found) if earlier[0] == later[0])
+
+
 @pytest.mark.parametrize("include_current", [True, False])
-def test_running_sum_carries_across_slices(spark, draw, include_current):
+def test_running_sum_carries_across_slices(spark, draw, sliced, include_current):
     rows, expected = [], []
     for key, times in series_times(draw).items():
         values = [draw.randint(-5, 5) for _ in times]
@@ -57,13 +69,12 @@ def test_running_sum_carries_across_slices(spark, draw, include_current):
         rows += [(key, *row) for row in zip(times, values)]
         expected += [(key, *row) for row in zip(times, totals if include_current else [None, *totals])]
     frame = small_frame(spark, rows, "key string, at timestamp, value bigint")
-    result = running(frame, ["key"], "at", F.sum, F.col("value"), "total", include_current)
+    result = running(sliced(frame), ["key"], "at", F.sum, F.col("value"), "total", include_current)
     assert rows_of(result, "key", "at", "total") == sorted(expected)
 
 
-@pytest.mark.usefixtures("any_slice_length")
 @pytest.mark.parametrize("volatility", [0.001, 0.02])
-def test_deadband_equals_one_pass_over_each_series(spark, draw, settings, volatility):
+def test_deadband_equals_one_pass_over_each_series(spark, draw, sliced, settings, volatility):
     settings("spark.sql.execution.arrow.maxRecordsPerBatch", "97")
     rows, expected = [], []
     for key, times in series_times(draw).items():
@@ -78,12 +89,11 @@ def test_deadband_equals_one_pass_over_each_series(spark, draw, settings, volati
                 reported = price
     polls = small_frame(spark, rows, "key string, at timestamp, price double")
     assert expected
-    assert rows_of(deadband_moves(polls, "key", "at", Band(0.98, 1.02))) == sorted(expected)
+    assert rows_of(deadband_moves(sliced(polls), "key", "at", Band(0.98, 1.02))) == sorted(expected)
 
 
-@pytest.mark.usefixtures("any_slice_length")
 @pytest.mark.parametrize("switch_chance", [0.03, 0.5, 0.99])
-def test_runs_fire_as_if_events_were_taken_one_by_one(spark, draw, switch_chance):
+def test_runs_fire_as_if_events_were_taken_one_by_one(spark, draw, sliced, switch_chance):
     rows, expected = [], []
     for key, times in series_times(draw).items():
         feed, waiting, runs = 0, [], 0
@@ -96,13 +106,12 @@ def test_runs_fire_as_if_events_were_taken_one_by_one(spark, draw, switch_chance
                 expected.append((key, runs, len(rows) - 1, at, waiting[0][1], len(waiting)))
                 waiting = []
     events = small_frame(spark, rows, "key string, event_id bigint, feed string, emitted_at timestamp")
-    events = events.withColumn("slice", time_slice(events, "emitted_at"))
+    events = sliced(events, "emitted_at")
     entries = slice_entries(summarise_slices(events, "key"), "key")
     assert rows_of(fired_runs(events, entries, "key")) == sorted(expected)
 
 
-@pytest.mark.usefixtures("any_slice_length")
-def test_long_runs_are_joined_across_slices_but_not_across_other_values(spark, draw):
+def test_long_runs_are_joined_across_slices_but_not_across_other_values(spark, draw, sliced):
     rows, expected = [], []
     for key, times in series_times(draw).items():
         values = [flips % 2 for flips in accumulate(draw.random() < 0.04 for _ in times)]
@@ -112,7 +121,7 @@ def test_long_runs_are_joined_across_slices_but_not_across_other_values(spark, d
             if run[-1] - run[0] > timedelta(hours=2):
                 expected.append((key, value, run[0], run[-1], len(run)))
     frame = small_frame(spark, rows, "key string, at timestamp, value int")
-    assert rows_of(long_runs(frame, ["key"], "at", "value", timedelta(hours=2))) == sorted(expected)
+    assert rows_of(long_runs(sliced(frame), ["key"], "at", "value", timedelta(hours=2))) == sorted(expected)
 
 
 @pytest.mark.parametrize("hourly", [True, False])

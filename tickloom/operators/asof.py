@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.operators.joins import lookup_join
-from tickloom.operators.scans import running, time_slice
+from tickloom.operators.slices import SLICE, running, with_slices
 
 MOMENT = "moment"
 
@@ -22,18 +22,20 @@ def asof_values(
     """For each distinct key and moment requested, the `ranked_by` columns of the best fact known by then.
 
     The best fact is the greatest in the order of `ranked_by`, however old; without one the columns are null.
-    Facts must be unique per key and moment. `hourly` promises that all moments are whole hours, in which
-    case the calendar bounds a key's timeline and it need not be sliced.
+    Every fact must have a moment. `hourly` promises that all moments are whole hours with at most one fact
+    per key, in which case the calendar bounds a key's timeline and it need not be sliced.
     """
-    asked = requests.select(*keys, MOMENT).dropna().distinct().withColumn("_asks", F.lit(1))
-    told = facts.select(*keys, MOMENT, F.lit(0).alias("_asks"), F.struct(*ranked_by).alias("_fact"))
-    facts_first = F.unix_micros(MOMENT) * 2 + F.col("_asks")
-    timeline = told.unionByName(asked, allowMissingColumns=True).withColumn("_order", facts_first)
+    step = F.unix_micros(MOMENT) * 2
+    told = facts.select(*keys, MOMENT, step.alias("_step"), F.struct(*ranked_by).alias("_fact"))
+    asked = requests.select(*keys, MOMENT, (step + 1).alias("_step")).dropna()
     if hourly:
-        answered = timeline.withColumn("_best", F.max("_fact").over(Window.partitionBy(*keys).orderBy("_order")))
+        timeline = told.unionByName(asked.distinct(), allowMissingColumns=True)
+        answered = timeline.withColumn("_best", F.max("_fact").over(Window.partitionBy(*keys).orderBy("_step")))
     else:
-        answered = running(timeline, keys, "_order", F.max, F.col("_fact"), "_best", slices=time_slice(facts, MOMENT))
-    return answered.where("_asks = 1").select(*keys, MOMENT, "_best.*")
+        sliced = with_slices(told.unionByName(asked, allowMissingColumns=True), keys, F.col("_step"))
+        timeline = sliced.groupBy("_step", MOMENT, SLICE, *keys).agg(F.max("_fact").alias("_fact"))
+        answered = running(timeline, keys, "_step", F.max, F.col("_fact"), "_best")
+    return answered.where("_fact IS NULL").select(*keys, MOMENT, "_best.*")
 
 
 def asof_join(

@@ -4,6 +4,8 @@ Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The numbe
 even a long chain needs only a logarithmic number of steps in practice.
 """
 
+from itertools import cycle
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,8 +17,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """For edges `(a, b)`: each `node` that has a smaller one in its component, with the smallest as `root`."""
     pointers = edges.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
     pointers = materialize_as_table(pointers.distinct(), "components")
+    steps = cycle((_large_star, _small_star))
     while not _all_stars(pointers):
-        pointers = materialize_as_table(_small_star(_large_star(pointers)).distinct(), "components")
+        pointers = materialize_as_table(next(steps)(pointers).distinct(), "components")
     return pointers
 
 

@@ -1,7 +1,7 @@
 """A deadband filter: report a price only when it has left a band around the last reported one.
 
 Each report depends on the one before, which no window function can express. To keep a long series out of a
-single task it is cut into time slices and handled in three steps:
+single task it is cut into slices and handled in three steps:
 
 1. Whatever price a slice is entered with, its first report is a new high or low of the slice. For each such
    record, work out the price that the slice would be left with. All slices do this in parallel.
@@ -21,7 +21,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.operators.scans import time_slice
+from tickloom.operators.slices import SLICE
 from tickloom.operators.walk import walk_groups
 
 # Executors receive this module's functions with the task and need not have the package installed.
@@ -50,14 +50,13 @@ class Band:
 def deadband_moves(polls: DataFrame, key: str, at: str, band: Band) -> DataFrame:
     """The polls that leave the band, with `move_number` and the price `moved_from`.
 
-    Prices must be positive and the instant `at` unique within a key. A series' first poll sets the band.
+    `polls` are cut into slices, their prices are positive, and the instant `at` is unique within a key. A
+    series' first poll sets the band.
     """
-    sliced = polls.select(
-        key, F.unix_micros(time_slice(polls, at)).alias("slice"), F.unix_micros(at).alias("at"), "price"
-    )
+    sliced = polls.select(key, SLICE, F.unix_micros(at).alias("at"), "price")
     records = walk_groups(
         sliced,
-        [key, "slice"],
+        [key, SLICE],
         ["at", "price"],
         partial(_slice_records, band=band),
         "at bigint, price double, exit_price double, later_moves bigint",
@@ -65,14 +64,14 @@ def deadband_moves(polls: DataFrame, key: str, at: str, band: Band) -> DataFrame
     entries = walk_groups(
         records,
         [key],
-        ["at", "slice", "price", "exit_price", "later_moves"],
+        ["at", SLICE, "price", "exit_price", "later_moves"],
         partial(_slice_entries, band=band),
-        "slice bigint, price double, moves bigint",
+        f"{SLICE} int, price double, moves bigint",
     )
-    entry_first = entries.withColumn("at", F.col("slice") - 1).unionByName(sliced.withColumn("moves", F.lit(0)))
+    entry_first = entries.withColumn("at", F.lit(-(2**63))).unionByName(sliced.withColumn("moves", F.lit(0)))
     moves = walk_groups(
         entry_first,
-        [key, "slice"],
+        [key, SLICE],
         ["at", "price", "moves"],
         partial(_replay, band=band),
         "move_number bigint, at bigint, price double, moved_from double",

@@ -42,8 +42,8 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
         return marked.select(*side.columns, salt.alias("_salt"))
 
     fanout = F.coalesce("_fanout", F.lit(1))
-    # The salt is a hash of the row, not a random number, so a retried task sends each row the same way.
-    spread = salted(rows, F.pmod(F.xxhash64(*rows.columns), fanout))
+    # The salt is not random, so a retried task sends each row the same way. Its partition tells copies apart.
+    spread = salted(rows, F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), fanout))
     copied = salted(table, F.explode(F.sequence(F.lit(0), fanout - 1)))
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 

@@ -12,9 +12,11 @@ slices. Events have `feed`, `emitted_at`, a unique `event_id` and a `slice` that
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tickloom.operators.slices import SLICE
+
 _OUTCOME = "struct<runs: bigint, last_place: int, next_at: timestamp>"
 SUMMARY_COLUMNS = f"""
-    slice timestamp, events bigint, first_at timestamp, first_feed string, last_feed string,
+    {SLICE} bigint, events bigint, first_at timestamp, first_feed string, last_feed string,
     last_repeat int, if_first_fires {_OUTCOME}, if_first_waits {_OUTCOME}
 """
 
@@ -32,7 +34,7 @@ def summarise_slices(events: DataFrame, key: str) -> DataFrame:
 
     return (
         _placed(events, key)
-        .groupBy(key, "slice")
+        .groupBy(key, SLICE)
         .agg(
             F.count("*").alias("events"),
             F.min("emitted_at").alias("first_at"),
@@ -47,7 +49,7 @@ def summarise_slices(events: DataFrame, key: str) -> DataFrame:
 
 def slice_entries(summaries: DataFrame, key: str) -> DataFrame:
     """Per slice: whether its first event fires, the runs before it, and the events still waiting."""
-    in_order = Window.partitionBy(key).orderBy("slice")
+    in_order = Window.partitionBy(key).orderBy(SLICE)
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     offset = F.col("offset")
 
@@ -65,7 +67,7 @@ def slice_entries(summaries: DataFrame, key: str) -> DataFrame:
     )
     return decided.select(
         key,
-        "slice",
+        SLICE,
         "first_fires",
         F.zeroifnull(F.sum(outcome["runs"]).over(earlier)).alias("runs_before"),
         (offset - F.zeroifnull(F.max(offset + outcome["last_place"]).over(earlier))).alias("waiting_count"),
@@ -76,7 +78,7 @@ def slice_entries(summaries: DataFrame, key: str) -> DataFrame:
 def fired_runs(events: DataFrame, entries: DataFrame, key: str) -> DataFrame:
     """One row per run that fires in the slices of `events`, numbered from 1 over the key's whole history."""
     in_slice = _in_slice(key)
-    fired = _placed(events, key).join(entries, [key, "slice"]).where(_fires(F.col("first_fires")))
+    fired = _placed(events, key).join(entries, [key, SLICE]).where(_fires(F.col("first_fires")))
     previous_place = F.coalesce(F.lag("place").over(in_slice), -F.col("waiting_count"))
     return fired.select(
         key,
@@ -89,7 +91,7 @@ def fired_runs(events: DataFrame, entries: DataFrame, key: str) -> DataFrame:
 
 
 def _in_slice(key: str) -> WindowSpec:
-    return Window.partitionBy(key, "slice").orderBy("emitted_at", "event_id")
+    return Window.partitionBy(key, SLICE).orderBy("emitted_at", "event_id")
 
 
 def _placed(events: DataFrame, key: str) -> DataFrame:

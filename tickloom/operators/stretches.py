@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import floor_instant, shift
-from tickloom.operators.scans import time_slice
+from tickloom.operators.slices import SLICE
 
 
 def number_stretches(rows: DataFrame, continues: Column, order: WindowSpec) -> DataFrame:
@@ -17,21 +17,21 @@ def number_stretches(rows: DataFrame, continues: Column, order: WindowSpec) -> D
     return starts.withColumn("stretch", F.sum("stretch").over(so_far))
 
 
-def long_runs(rows: DataFrame, keys: Sequence[str], at: str, value: str, longer_than: timedelta) -> DataFrame:
+def long_runs(sliced: DataFrame, keys: Sequence[str], at: str, value: str, longer_than: timedelta) -> DataFrame:
     """Runs of consecutive rows with an equal `value` that last longer than `longer_than`.
 
     The instant `at` must be unique within a key. The result has `first_at`, `last_at` and `row_count`.
-    Runs are found within time slices. Only the long ones and those touching a slice's edge go on to be
-    joined up per key, so that step sees a bounded number of rows per slice.
+    Runs are found within slices. Only the long ones and those touching a slice's edge go on to be
+    joined up per key, so the calendar and the number of slices bound that step.
     """
     is_long = F.col("last_at") > shift("first_at", longer_than)
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(at)
-    edged = rows.withColumn("_slice", time_slice(rows, at)).withColumns(
+    in_slice = Window.partitionBy(*keys, SLICE).orderBy(at)
+    edged = sliced.withColumns(
         {"_opens": F.lag(at).over(in_slice).isNull(), "_closes": F.lead(at).over(in_slice).isNull()}
     )
     pieces = (
         number_stretches(edged, F.col(value) == F.lag(value).over(in_slice), in_slice)
-        .groupBy(*keys, "_slice", "stretch", value)
+        .groupBy(*keys, SLICE, "stretch", value)
         .agg(
             F.min(at).alias("first_at"),
             F.max(at).alias("last_at"),

@@ -1,6 +1,6 @@
 """Gold and bitcoin seen in baht, at the exchange rates then in force."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import floor_hour, floor_second, local_date, to_wall_clock
@@ -22,7 +22,8 @@ def gold_bars_in_baht(spark: SparkSession, data_dir: str) -> DataFrame:
     quotes = symbol_quotes(spark, data_dir).where("currency IS NOT NULL AND price > 0")
     quotes = quotes.withColumn(MOMENT, floor_hour("quoted_at"))
     wanted = quotes.select(F.explode(F.array("currency", F.lit(BAHT))).alias("currency"), MOMENT)
-    rates = _rate_facts(dollar_rates(spark, data_dir), known_from=floor_hour("published_at"))
+    published = dollar_rates(spark, data_dir).withColumn(MOMENT, floor_hour("published_at")).drop("base")
+    rates = keep_greatest(published, [MOMENT, "currency"], RATE_PRECEDENCE)
     baht_rate = F.max(F.when(F.col("currency") == BAHT, F.col("rate"))).over(Window.partitionBy(MOMENT))
     hourly_rates = asof_values(wanted, rates, ["currency"], RATE_PRECEDENCE, hourly=True).select(
         "currency", MOMENT, F.col("rate").alias("currency_rate"), baht_rate.alias("baht_rate")
@@ -51,7 +52,7 @@ def bitcoin_baht_premium(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("exchange", floor_second("create_at_bi").alias(MOMENT), F.expr("thb / usd AS implied_rate"))
     )
     baht_rates = dollar_rates(spark, data_dir).where(F.col("currency") == BAHT)
-    rated = asof_join(polls, _rate_facts(baht_rates, known_from=F.col("published_at")), [], RATE_PRECEDENCE)
+    rated = asof_join(polls, baht_rates.withColumn(MOMENT, F.col("published_at")), [], RATE_PRECEDENCE)
     ratio = F.col("implied_rate") / F.col("rate")
     return (
         rated.where("rate IS NOT NULL")
@@ -63,8 +64,3 @@ def bitcoin_baht_premium(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max(ratio).alias("max_ratio"),
         )
     )
-
-
-def _rate_facts(rates: DataFrame, known_from: Column) -> DataFrame:
-    timed = rates.select("currency", known_from.alias(MOMENT), *RATE_PRECEDENCE)
-    return keep_greatest(timed, [MOMENT, "currency"], RATE_PRECEDENCE)

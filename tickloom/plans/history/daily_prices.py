@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.clock import SECOND, day_start, local_date, micros
 from tickloom.market import GOLD_METAL
-from tickloom.operators.scans import running
+from tickloom.operators.slices import running
 from tickloom.plans.quotes import exchange_polls, symbol_quotes
 from tickloom.sources.schemas import GRAM_COLUMNS
 

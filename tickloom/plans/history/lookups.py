@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import floor_hour, from_wall_clock
 from tickloom.operators.asof import MOMENT, asof_join
 from tickloom.operators.bars import BAR_TIME
-from tickloom.operators.winners import keep_greatest
 from tickloom.plans.quotes import symbol_bars, symbol_quotes
 from tickloom.sources.tables import scan_table
 
@@ -28,5 +27,5 @@ def price_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
     anchors = scan_table(spark, data_dir, "price_anchors").withColumnRenamed("anchor_at", MOMENT)
     known_from = F.greatest("quoted_at", "create_at_bi").alias(MOMENT)
     quotes = symbol_quotes(spark, data_dir).where("price > 0").select("symbol", known_from, *precedence)
-    matched = asof_join(anchors, keep_greatest(quotes, [MOMENT, "symbol"], precedence), ["symbol"], precedence)
+    matched = asof_join(anchors, quotes, ["symbol"], precedence)
     return matched.select("anchor_id", "price", "quoted_at", "create_at_bi")

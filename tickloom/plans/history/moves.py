@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.changes import trend_direction
 from tickloom.operators.bars import BAR_TIME, by_time, previous_price
 from tickloom.operators.deadband import Band, deadband_moves
-from tickloom.operators.scans import running
+from tickloom.operators.slices import running
 from tickloom.operators.stretches import number_stretches
 from tickloom.operators.winners import keep_greatest
 from tickloom.plans.quotes import exchange_bars, exchange_polls

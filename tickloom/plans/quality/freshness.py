@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import HOUR, SECOND, epoch_to_instant, floor_hour, instant, micros, shift
 from tickloom.market import BITCOIN_FEED, DEFAULT_AS_OF, GOLD_FEED, STALE_AFTER
 from tickloom.operators.checks import ERROR, PASS, WARN
+from tickloom.operators.slices import SLICE, with_slices
 from tickloom.operators.stretches import long_runs
 from tickloom.plans.quotes import SERIES, all_ticks, symbol_quotes
 from tickloom.sources.tables import scan_table
@@ -80,10 +81,10 @@ def series_freshness(
 
 def frozen_quote_runs(spark: SparkSession, data_dir: str, longer_than: timedelta = STALE_AFTER) -> DataFrame:
     """Stretches in which a gold symbol kept loading the very same quote, which load times cannot show."""
+    priced = symbol_quotes(spark, data_dir).where("price IS NOT NULL")
     loads = (
-        symbol_quotes(spark, data_dir)
-        .where("price IS NOT NULL")
-        .groupBy("symbol", "create_at_bi")
+        with_slices(priced, ["symbol"], F.unix_micros("create_at_bi"))
+        .groupBy("create_at_bi", "symbol", SLICE)
         .agg(F.max(F.struct("timestamp", "price")).alias("quote"))
     )
     return long_runs(loads, ["symbol"], "create_at_bi", "quote", longer_than).select(

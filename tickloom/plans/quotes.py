@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import epoch_sql, epoch_to_instant, local_date, wall_clock_sql
 from tickloom.market import BTC, DOLLAR, GOLD, GOLD_METAL
 from tickloom.operators.bars import hourly_max
+from tickloom.operators.slices import SLICE, with_slices
 from tickloom.sources.tables import scan_table, stream_table
 
 TICK_COLUMNS = ("type", "price", "currency", "unit", "timestamp")
@@ -110,8 +111,9 @@ def exchange_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exchange_polls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One positive bitcoin price per exchange and instant `quoted_at`: the greatest."""
-    return exchange_ticks(spark, data_dir).groupBy("exchange", "quoted_at").agg(F.max("price").alias("price"))
+    """The greatest positive bitcoin price per exchange and instant `quoted_at`, cut into slices."""
+    ticks = with_slices(exchange_ticks(spark, data_dir), ["exchange"], F.unix_micros("quoted_at"))
+    return ticks.groupBy("exchange", SLICE, "quoted_at").agg(F.max("price").alias("price"))
 
 
 def exchange_bars(spark: SparkSession, data_dir: str) -> DataFrame:

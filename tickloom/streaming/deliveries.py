@@ -5,10 +5,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import DAY, floor_hour, floor_instant, utc_date
+from tickloom.functions.clock import floor_hour, utc_date
 from tickloom.market import BITCOIN_FEED, GOLD_FEED
 from tickloom.operators.rendezvous import SUMMARY_COLUMNS, fired_runs, slice_entries, summarise_slices
-from tickloom.operators.scans import time_slice
+from tickloom.operators.slices import SLICE, with_slices
 from tickloom.sources.tables import stream_table
 from tickloom.sources.warehouse import Warehouse
 from tickloom.streaming.runner import merging_into, run_stream
@@ -68,11 +68,8 @@ def stream_refresh_triggers(
         if first_day is None:
             return
         events.merge(batch, load_id, DataFrame.distinct)
-        redone = events.read(events.dates(since=first_day))
-        # No slice may span midnight, because the log is redone by whole dates.
-        midnight = floor_instant("emitted_at", DAY)
-        redone = redone.withColumn("slice", F.greatest(time_slice(redone, "emitted_at"), midnight))
-        settled = summaries.read().where(utc_date("slice") < first_day)
+        redone = _sliced_within_dates(events.read(events.dates(since=first_day)))
+        settled = summaries.read().where(utc_date("first_at") < first_day)
         summaries.commit(settled.unionByName(summarise_slices(redone, "exchange")), load_id)
         runs = fired_runs(redone, slice_entries(summaries.read(), "exchange"), "exchange")
         log.commit(runs.withColumn("day", utc_date("triggered_at")), load_id, log.dates(since=first_day))
@@ -81,6 +78,12 @@ def stream_refresh_triggers(
     return log.read().drop("day")
 
 
+def _sliced_within_dates(events: DataFrame) -> DataFrame:
+    """Slices that end at midnight and are numbered by date first, so those of different batches fit together."""
+    sliced = with_slices(events, ["exchange"], F.unix_micros("emitted_at"))
+    return sliced.withColumn(SLICE, F.unix_date("day") * 2**32 + F.col(SLICE))
+
+
 def _deliveries(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
     return (
         stream_table(spark, data_dir, "feed_events", files_per_batch)
