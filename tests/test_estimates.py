@@ -158,7 +158,8 @@ def test_faulty_payloads_lead_the_review_list_with_the_field_at_fault(spark, tmp
     # The faults are made up for the test; each symbol names the field that should be blamed.
     def day(at):
         faulty = [
-            payload(at, "price", scale=10.0),
+            payload(at, "level", scale=10.0),
+            payload(at, "price") | {"price": 20.0},
             payload(at, "bid", bid=2500.0),
             payload(at, "price_gram_18k", price_gram_18k=4.8),
             payload(at, "chp", chp=12.0),
@@ -167,6 +168,6 @@ def test_faulty_payloads_lead_the_review_list_with_the_field_at_fault(spark, tmp
 
     ranked = learn_quote_anomalies(spark, land(tmp_path, raw_gold=day("2024-02-01") + day("2024-03-03")))
     review = rows_of(ranked, "review_rank", "symbol", "most_unusual", "anomaly_score")
-    assert len(review) == 304
-    assert all(symbol == blamed for _, symbol, blamed, _ in review[:4])
+    assert len(review) == 305
+    assert all(symbol == blamed for _, symbol, blamed, _ in review[:5])
     assert all(rank == 1 + sum(other[3] > score for other in review) for rank, _, _, score in review)

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tickloom.cli import find_jobs
+from tickloom.market import FEEDS
 
 JOBS = find_jobs()
 
@@ -54,6 +55,7 @@ def test_filters_and_column_lists_reach_the_files(plan_of):
 
 def test_a_body_is_parsed_once(plan_of):
     assert plan_of("payload_schema_drift").count("from_json") == 1
+    assert plan_of("load_dry_run").count("from_json") == len(FEEDS)
 
 
 def test_top_movers_are_cut_down_before_their_shuffle(plan_of):

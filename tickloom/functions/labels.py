@@ -38,6 +38,11 @@ def format_labels(
     return {
         "color": F.replace(color, F.lit("#")),
         "price_now": F.concat(F.lit("$ "), plain_number(price), F.lit(" "), currency),
-        "hour_change": F.concat(plain_number(hour_change), F.lit(" %")),
-        "day_change": F.concat(plain_number(day_change), F.lit(" %")),
+        "hour_change": _percent(hour_change),
+        "day_change": _percent(day_change),
     }
+
+
+def _percent(change: ColumnOrName) -> Column:
+    """A change has at most five digits, and as a double such a number already prints plainly."""
+    return F.concat(as_column(change).cast("double").cast("string"), F.lit(" %"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tickloom.operators.joins import lookup_join
 from tickloom.session import materialize
 
-VALUES_PER_TASK = 1_000_000
+VALUES_PER_TASK = 250_000
 
 
 def clipped_mean(

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType, VariantType
 
 from tickloom.functions import payloads
+from tickloom.functions.clock import utc_date
+from tickloom.plans.ingest.decoding import decode_responses
 from tickloom.sources.schemas import PAYLOADS
 from tickloom.sources.tables import scan_table
 
@@ -15,6 +17,15 @@ def classify_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.select("response_id", "feed", "status", payloads.response_outcome().alias("outcome"))
 
 
+def load_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed and UTC day, how many responses a load would accept, and how many it would reject and why."""
+    decoded = decode_responses(scan_table(spark, data_dir, "api_responses"))
+    verdict = F.coalesce("reason", F.lit("accepted")).alias("verdict")
+    return decoded.groupBy("feed", utc_date("fetched_at").alias("fetch_date"), verdict).agg(
+        F.count("*").alias("response_count"), F.min("response_id").alias("example_id")
+    )
+
+
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed, every top-level member and JSON type that was sent, how often and from when to when.
 

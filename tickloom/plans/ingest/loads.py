@@ -35,7 +35,7 @@ SNAPSHOT_STORE = "fx_snapshot_store"
 SNAPSHOT_SCHEMA = """
     snapshot_name string, create_at_bi timestamp, response_id bigint, fetched_at timestamp,
     disclaimer string, license string, timestamp bigint, base string,
-    rates array<struct<currency: string, rate: double>>, load_date date
+    rates array<struct<currency: string, rate: double>>, load_month date
 """
 
 
@@ -77,8 +77,8 @@ def write_snapshots(responses: DataFrame, warehouse: Warehouse, load_id: str | N
     latest_answer = partial(keep_greatest, keys=["snapshot_name"], ranked_by=["fetched_at", "response_id"])
 
     def upsert(snapshots: DataFrame, load: str) -> None:
-        naming = {"snapshot_name": snapshot_name("create_at_bi"), "load_date": utc_date("create_at_bi")}
-        store.merge(snapshots.withColumns(naming), load, latest_answer)
+        named = snapshots.withColumn("snapshot_name", snapshot_name("create_at_bi"))
+        store.merge(named.withColumn("load_month", F.trunc(utc_date("create_at_bi"), "month")), load, latest_answer)
 
     _load(responses, FX_FEED, warehouse, load_id, upsert)
     return store.read()
@@ -86,7 +86,7 @@ def write_snapshots(responses: DataFrame, warehouse: Warehouse, load_id: str | N
 
 def snapshot_store(warehouse: Warehouse) -> MergeTable:
     """The stored snapshots, one nested row each. A file per snapshot would swamp any file system."""
-    return warehouse.merge_table(SNAPSHOT_STORE, SNAPSHOT_SCHEMA, "load_date")
+    return warehouse.merge_table(SNAPSHOT_STORE, SNAPSHOT_SCHEMA, "load_month")
 
 
 def _load(

@@ -23,8 +23,9 @@ from tickloom.sources.warehouse import Warehouse
 
 MODEL_REPORT = "reports/payload_norms"
 
-PRICE_FIELDS = ("prev_close_price", "open_price", "low_price", "high_price", "ask", "bid", *GRAM_COLUMNS.values())
-TRAITS = ("price", *PRICE_FIELDS, "ch", "chp")
+OUNCE_FIELDS = ("prev_close_price", "open_price", "low_price", "high_price", "price", "ask", "bid")
+PRICE_FIELDS = (*OUNCE_FIELDS, *GRAM_COLUMNS.values())
+TRAITS = ("level", *PRICE_FIELDS, "ch", "chp")
 
 # Providers round their numbers, so deviations below this are never informative.
 SMALLEST_SCALE = 1e-4
@@ -69,21 +70,29 @@ def learn_quote_anomalies(
 def with_traits(raw_gold: DataFrame) -> DataFrame:
     """Add the struct `traits`; a trait that cannot be computed is null.
 
-    `price` is compared with the median of its metal, currency and hour, which exposes a payload that is
-    wrong throughout. Other prices are compared with `price`, and the provider's changes with their parts.
+    A payload's level is the middle one of its price, bid and ask, which one wrong field cannot move. Every
+    field is compared with it, and the `level` itself with the median price of its metal, currency and hour,
+    which exposes a payload that is wrong throughout.
     """
     peers = ["metal", "currency", "hour"]
     quoted_at = epoch_to_instant("timestamp")
-    timed = raw_gold.withColumns({"quoted_at": quoted_at, "hour": floor_hour(quoted_at)})
-    levels = timed.where("price > 0").groupBy(*peers).agg(F.percentile_approx("price", 0.5, 100).alias("level"))
-    price, close = F.col("price"), F.col("prev_close_price")
+    quoted = F.sort_array(F.array_compact(F.array("price", "bid", "ask")))
+    rows = raw_gold.withColumns(
+        {
+            "quoted_at": quoted_at,
+            "hour": floor_hour(quoted_at),
+            "level": F.coalesce(F.get(quoted, 1), F.get(quoted, 0)),
+        }
+    )
+    markets = rows.where("price > 0").groupBy(*peers).agg(F.percentile_approx("price", 0.5, 100).alias("market"))
+    change = F.col("level") - F.col("prev_close_price")
     traits = F.struct(
-        F.log(F.try_divide(price, "level")).alias("price"),
-        *(F.log(F.try_divide(field, price)).alias(field) for field in PRICE_FIELDS),
-        F.try_divide(F.col("ch") - (price - close), price).alias("ch"),
-        (F.col("chp") / 100 - F.try_divide("ch", close)).alias("chp"),
+        F.log(F.try_divide("level", "market")).alias("level"),
+        *(F.log(F.try_divide(field, "level")).alias(field) for field in PRICE_FIELDS),
+        F.try_divide(F.col("ch") - change, "level").alias("ch"),
+        (F.col("chp") / 100 - F.try_divide(change, "prev_close_price")).alias("chp"),
     )
-    return lookup_join(timed, levels, peers, "left").withColumn("traits", traits)
+    return lookup_join(rows, markets, peers, "left").withColumn("traits", traits)
 
 
 def learn_norms(rows: DataFrame) -> list[Norm]:

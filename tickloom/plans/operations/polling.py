@@ -1,11 +1,13 @@
 """How the polling went: answers, quotas and wasted calls."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import utc_date
+from tickloom.functions.clock import instant, utc_date
 from tickloom.functions.payloads import ERROR, OK, QUOTA, response_outcome
-from tickloom.market import GOLD_FEED, LAST_KEY_NUMBER
+from tickloom.market import DEFAULT_AS_OF, GOLD_FEED, LAST_KEY_NUMBER
 from tickloom.plans.quotes import symbol_quotes
 from tickloom.sources.tables import scan_table
 
@@ -49,6 +51,27 @@ def monthly_quota_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.withColumn("month_exhausted", F.bool_or(last_key_refused).over(same_month))
 
 
+def current_gold_keys(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Per exchange, the key that its next gold poll should start with, and how many keys it has left.
+
+    That is the key after the highest one refused so far in this UTC month: 1 again when a month begins, and
+    null once the last is spent. Read off the response log, the rotation needs no counter that can drift.
+    """
+    now = instant(as_of)
+    this_month = F.trunc(utc_date("logical_time"), "month") == F.trunc(utc_date(now), "month")
+    spent = F.zeroifnull(F.max(F.when(this_month & (F.col("outcome") == QUOTA), F.col("key_number"))))
+    return (
+        _classified_responses(spark, data_dir)
+        .where((F.col("feed") == GOLD_FEED) & (F.col("fetched_at") <= now))
+        .groupBy("exchange")
+        .agg(
+            F.when(spent < LAST_KEY_NUMBER, spent + 1).alias("next_key_number"),
+            F.greatest(LAST_KEY_NUMBER - spent, F.lit(0)).alias("keys_left"),
+            F.max(F.when(F.col("outcome") == OK, F.col("fetched_at"))).alias("last_ok_at"),
+        )
+    )
+
+
 def approx_distinct_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold rows loaded per day, per month and overall, beside estimates of their distinct symbols and quotes.
 

@@ -10,6 +10,7 @@ from tickloom.market import BITCOIN_FEED, DEFAULT_AS_OF, GOLD_FEED, STALE_AFTER
 from tickloom.operators.checks import ERROR, PASS, WARN
 from tickloom.operators.slices import SLICE, with_slices
 from tickloom.operators.stretches import long_runs
+from tickloom.operators.winners import keep_greatest
 from tickloom.plans.quotes import SERIES, all_ticks, symbol_quotes
 from tickloom.sources.tables import scan_table
 from tickloom.sources.warehouse import Warehouse, run_stamp
@@ -97,6 +98,23 @@ def frozen_quote_runs(spark: SparkSession, data_dir: str, longer_than: timedelta
     )
 
 
+def bar_settling_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many hours after their end the hourly gold bars reached their final price.
+
+    `settled_share` is the share of all bars that would be right if bars were closed after that many hours,
+    which is the evidence for choosing a stream's allowed lateness. A repeat of the final price is no change.
+    """
+    quotes = symbol_quotes(spark, data_dir).where("price IS NOT NULL").withColumn("hour", floor_hour("quoted_at"))
+    hours_after_end = F.floor((F.unix_micros("create_at_bi") - F.unix_micros("hour")) / micros(HOUR))
+    waits = quotes.select("hour", "symbol", "price", F.greatest(hours_after_end, F.lit(0)).alias("hours_waited"))
+    settled = keep_greatest(waits, ["hour", "symbol"], ["price", -F.col("hours_waited")])
+    tallies = settled.groupBy("hours_waited").agg(F.count("*").alias("bar_count"))
+    # One row per whole hour of delay is left, so these windows need no partitions.
+    so_far = Window.orderBy("hours_waited")
+    overall = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return tallies.withColumn("settled_share", F.sum("bar_count").over(so_far) / F.sum("bar_count").over(overall))
+
+
 def missing_hour_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The work list for a backfill: each stretch of hours without a load inside a series' life."""
     loads = all_ticks(spark, data_dir).where("series IS NOT NULL")

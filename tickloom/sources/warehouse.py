@@ -47,7 +47,8 @@ class Warehouse:
 
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Create or wholly replace a derived table, and return it as stored."""
-        partitioned_writer(rows, partition_by).mode("overwrite").parquet(self.path(name))
+        writer = partitioned_writer(rows, partition_by).option("partitionOverwriteMode", "static")
+        writer.mode("overwrite").parquet(self.path(name))
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def replace_mart(self, name: str, rows: DataFrame) -> DataFrame:

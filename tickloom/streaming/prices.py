@@ -83,15 +83,17 @@ def stream_change_cards(
     cards.refuse_earlier_day(as_of)
     started = datetime.now(UTC)
 
+    def now() -> datetime:
+        return as_of + (datetime.now(UTC) - started) if every else as_of
+
     def update(ticks: DataFrame, load_id: str) -> None:
-        now = as_of + (datetime.now(UTC) - started) if every else as_of
-        cards.add_ticks(ticks, load_id, now)
-        cards.refresh(now)
+        cards.add_ticks(ticks, load_id, now())
+        cards.refresh(now())
 
     polls = stream_table(spark, data_dir, "raw_bitcoin", files_per_batch).where("exchange IS NOT NULL")
     ticks = stage_btc(polls).select(F.col("series").alias("exchange"), "quoted_at", "price")
     run_stream(ticks, warehouse, "live_cards", update, every)
-    cards.refresh(as_of)
+    cards.refresh(now())
     return cards.read().drop("open_time")
 
 
