@@ -34,6 +34,16 @@ def test_checks_are_read_from_a_file(run, tmp_path):
     assert rows_of(summary, "check_name", "status") == [("plausible", "warn")]
 
 
+def test_a_failing_check_can_fail_the_command(run):
+    with pytest.raises(SystemExit, match="status = 'error'"):
+        run("source_freshness", "--error-after", "1d", "--fail-if", "status = 'error'")
+
+
+def test_a_stream_on_a_mistyped_folder_fails(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        cli.find_jobs()["stream_hourly_bars"](spark, str(tmp_path / "mistyped"))
+
+
 def test_a_scheduled_run_reports_on_the_present_by_default():
     arguments = cli.build_parser(cli.find_jobs()).parse_args(["series_change_cards", "tables"])
     assert abs(arguments.as_of - datetime.now(UTC)) < timedelta(minutes=1)

@@ -1,5 +1,6 @@
 """Stored tables, sheets, databases, old archives and the shared folder."""
 
+import os
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -41,7 +42,8 @@ def counts(spark, tmp_path):
     return table
 
 
-def test_an_append_table_takes_each_load_once_and_redoes_an_unfinished_one(spark, tmp_path):
+def test_an_append_table_takes_each_load_once_and_redoes_an_unfinished_one(spark, tmp_path, settings):
+    settings("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
     table = AppendTable(spark, str(tmp_path))
     assert not table.is_loaded()
     table.append(spark.range(2), "one")
@@ -99,7 +101,7 @@ def test_every_sheet_name_gets_a_plain_folder_of_its_own(name, other):
 
 def test_marts_appear_in_the_catalog_unless_the_warehouse_is_scratch(spark, tmp_path):
     for folder, size in (("old", 1), ("new", 2), ("new", 3)):
-        Warehouse.at(spark, str(tmp_path / folder)).replace_mart("sizes", spark.range(size))
+        Warehouse.at(spark, os.path.relpath(tmp_path / folder)).replace_mart("sizes", spark.range(size))
         assert spark.table("fact.sizes").count() == size
     Warehouse.at(spark, None).replace_mart("sizes", spark.range(9))
     assert spark.table("fact.sizes").count() == 3

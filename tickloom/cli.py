@@ -25,6 +25,15 @@ Job = Callable[..., DataFrame]
 
 _DURATION_UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 _SHARED_INPUTS = f"{plans.__name__}.quotes"
+_OPTION_HELP = {
+    "as_of": "the moment to report on, in ISO 8601; default: now",
+    "checks": "a JSON file that lists the checks of each source",
+    "every": "keep running at this interval, like 90s or 5m; default: stop once caught up",
+    "files_per_batch": "the most files that one batch takes",
+    "load_id": "a name for this load, so that a rerun does not repeat it",
+    "marts_dir": "the output folder of an earlier build; default: build the marts afresh",
+    "output_dir": "where the job stores its tables; default: a new scratch folder",
+}
 
 
 def find_jobs() -> dict[str, Job]:
@@ -64,6 +73,7 @@ def build_parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="the folder of the input tables")
         command.add_argument("--result-dir", help="a new folder for the result as Parquet; else a few rows are shown")
+        command.add_argument("--fail-if", help="exit with status 1 if a result row meets this SQL condition")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             _add_option(command, parameter)
     return parser
@@ -73,22 +83,27 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
     jobs = find_jobs()
     arguments = vars(build_parser(jobs).parse_args(argv))
-    job, result_dir = jobs[arguments.pop("job")], arguments.pop("result_dir")
-    result = job(build_session(), **arguments)
+    name, result_dir, fail_if = (arguments.pop(option) for option in ("job", "result_dir", "fail_if"))
+    result = jobs[name](build_session(), **arguments)
     if result_dir:
         result.write.parquet(result_dir)
     else:
         result.show(truncate=40)
+    if fail_if and not result.where(fail_if).isEmpty():
+        raise SystemExit(f"{name}: the result has rows where {fail_if}")
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     kind = parameter.annotation
     kind = get_args(kind)[0] if isinstance(kind, UnionType) else kind
     readers = {str: str, int: int, float: float, datetime: parse_moment, timedelta: parse_duration}
-    default, note = parameter.default, f"default: {parameter.default}"
-    if parameter.name == "as_of":
-        default, note = datetime.now(UTC), "default: now"
-    if kind not in readers:
-        note = "a JSON file"
-    reader = readers.get(kind, lambda path: json.loads(Path(path).read_text()))
-    command.add_argument(f"--{parameter.name.replace('_', '-')}", type=reader, default=default, help=note)
+    command.add_argument(
+        f"--{parameter.name.replace('_', '-')}",
+        type=readers.get(kind, _read_json),
+        default=datetime.now(UTC) if parameter.name == "as_of" else parameter.default,
+        help=_OPTION_HELP.get(parameter.name, "default: %(default)s"),
+    )
+
+
+def _read_json(path: str) -> object:
+    return json.loads(Path(path).read_text(encoding="utf-8"))

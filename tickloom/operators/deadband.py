@@ -109,12 +109,12 @@ def _slice_records(polls: Iterable[tuple], band: Band) -> Iterator[tuple]:
 def _slice_entries(records: Iterable[tuple], band: Band) -> Iterator[tuple]:
     """The last reported price and the number of reports with which a series enters each slice."""
     reported, moves = None, 0
-    for slice_start, candidates in groupby(records, itemgetter(1)):
+    for slice_number, candidates in groupby(records, itemgetter(1)):
         if reported is None:
             _, _, first_price, reported, moves = next(candidates)
-            yield slice_start, first_price, 0
+            yield slice_number, first_price, 0
             continue
-        yield slice_start, reported, moves
+        yield slice_number, reported, moves
         for _, _, price, exit_price, later_moves in candidates:
             if band.is_left(price, reported):
                 reported, moves = exit_price, moves + 1 + later_moves

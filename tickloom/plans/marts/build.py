@@ -130,8 +130,8 @@ def _errors(results: Iterable[StepResult]) -> list[StepResult]:
 def _record_run(warehouse: Warehouse, results: list[StepResult], as_of: datetime) -> DataFrame:
     spark = warehouse.spark
     table = small_frame(spark, results, "model string, step string, status string, row_count bigint")
-    stored = warehouse.replace(f"{RUN_RESULTS}/run={run_stamp(as_of)}", table)
+    warehouse.replace(f"{RUN_RESULTS}/run={run_stamp(as_of)}", table)
     if not _errors(results):
         signal = small_frame(spark, [(mart, as_of) for mart in models.MARTS], "mart string, as_of timestamp")
         warehouse.append_table(FRESH_MARTS_SIGNAL).append(signal, run_stamp(as_of))
-    return stored
+    return table

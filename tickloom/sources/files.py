@@ -6,16 +6,15 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder addressed through Hadoop's file system API. Names are relative to it."""
+    """A folder addressed through Hadoop's file system API. Its `path` is absolute; names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path.rstrip("/")
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._new_path(self.path).getFileSystem(
-            spark._jsparkSession.sessionState().newHadoopConf()
-        )
+        given = self._new_path(str(path))
+        self._files = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self.path = self._files.makeQualified(given).toString()
 
-    def exists(self, name: str) -> bool:
+    def exists(self, name: str = "") -> bool:
         return self._files.exists(self._child(name))
 
     def names(self, pattern: str) -> list[str]:

@@ -16,10 +16,14 @@ from tickloom.sources.files import Folder
 
 _UNPARTITIONED = ""
 
+# A cluster may configure otherwise, but the marker shows a finished write and an overwrite must be whole.
+_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "partitionOverwriteMode": "static"}
 
-def partitioned_writer(rows: DataFrame, column: str | None) -> DataFrameWriter:
-    """A writer with one folder per value of `column`. A rare value gets one file, a frequent one many tasks."""
-    return rows.hint("rebalance", column).write.partitionBy(column) if column else rows.write
+
+def table_writer(rows: DataFrame, partition_by: str | None = None) -> DataFrameWriter:
+    """The writer of every stored table. A small partition gets one file, and a large one many tasks."""
+    writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by) if partition_by else rows.write
+    return writer.options(**_WRITE_OPTIONS)
 
 
 def _checked(load_id: str) -> str:
@@ -46,7 +50,7 @@ class AppendTable:
     def append(self, rows: DataFrame, load_id: str) -> None:
         """Store a load unless it has finished before. It replaces what an unfinished attempt left behind."""
         if not self.has_load(load_id):
-            rows.write.mode("overwrite").parquet(self._load_path(load_id))
+            table_writer(rows).mode("overwrite").parquet(self._load_path(load_id))
 
     def read(self, load_id: str | None = None) -> DataFrame:
         """All rows, or those of one load. A table with a declared schema is empty before its first load."""
@@ -99,9 +103,7 @@ class MergeTable:
     def read(self, dates: Collection[str] | None = None) -> DataFrame:
         """The committed rows, or those of some dates. Other dates' files are not even listed."""
         partitions = self._head()[1]
-        paths = [
-            f"{self._data.path}/{folder}" for key in _keys(dates, partitions) for folder in partitions[key]
-        ]
+        paths = [f"{self._data.path}/{folder}" for key in _keys(dates, partitions) for folder in partitions[key]]
         if not paths:
             return small_frame(self._spark, [], self._schema)
         reader = self._spark.read.schema(self._schema).option("basePath", self._data.path)
@@ -143,7 +145,7 @@ class MergeTable:
 
     def _write(self, rows: DataFrame, version: int) -> dict[str, str]:
         write = f"write=v{version}-{uuid.uuid4().hex[:12]}"
-        partitioned_writer(rows.select(self._columns), self._date_column).parquet(f"{self._data.path}/{write}")
+        table_writer(rows.select(self._columns), self._date_column).parquet(f"{self._data.path}/{write}")
         return self._folders(write)
 
     def _folders(self, write: str) -> dict[str, str]:

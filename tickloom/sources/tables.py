@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.sources.files import Folder
 from tickloom.sources.schemas import TABLES
 
 # A long backlog is worked off in batches of this size, so a stop loses little and state stays bounded.
@@ -20,7 +21,9 @@ def table_sql(data_dir: str, name: str) -> str:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read a table as a stream of the files that land in it."""
+    """Read a table as a stream of the files that land in it. The table need not exist yet, but `data_dir` must."""
+    if not Folder(spark, data_dir).exists():
+        raise FileNotFoundError(f"there is no folder {data_dir}")
     # By default Spark skips files that are a week older than the newest, which would lose a backfill.
     reader = spark.readStream.schema(TABLES[name]).options(recursiveFileLookup=True, maxFileAge="36500d")
     batch_size = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)

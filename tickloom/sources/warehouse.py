@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.session import work_folder
 from tickloom.sources.files import Folder
 from tickloom.sources.sheets import export_replace
-from tickloom.sources.store import AppendTable, MergeTable, partitioned_writer
+from tickloom.sources.store import AppendTable, MergeTable, table_writer
 
 MART_SCHEMA = "fact"
 
@@ -34,7 +34,7 @@ class Warehouse:
         """
         if output_dir is None:
             return cls(spark, work_folder(spark, "warehouse"), in_catalog=False)
-        return cls(spark, str(output_dir).rstrip("/"))
+        return cls(spark, Folder(spark, output_dir).path)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -47,8 +47,7 @@ class Warehouse:
 
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Create or wholly replace a derived table, and return it as stored."""
-        writer = partitioned_writer(rows, partition_by).option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").parquet(self.path(name))
+        table_writer(rows, partition_by).mode("overwrite").parquet(self.path(name))
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def replace_mart(self, name: str, rows: DataFrame) -> DataFrame:
