@@ -36,6 +36,11 @@ def values_of(result: DataFrame | pa.Table, column: str) -> list:
     return [value for (value,) in rows_of(result, column)]
 
 
+def physical_plan(result: DataFrame) -> str:
+    """The plan as `explain` prints it."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: str) -> None:
     """The same column names, types and rows as the SQL gives."""
     assert_same_rows(result, run_sql(sql, data_dir))

@@ -106,10 +106,11 @@ class AwkwardTables:
         return None if self._random.random() < 0.1 else value
 
     def _gold(self) -> dict:
-        columns = ("price", "low_price", "high_price", *GRAM_COLUMNS.values())
+        columns = ("price", "prev_close_price", "ch", "low_price", "high_price", *GRAM_COLUMNS.values())
         prices = {name: self._pick(*self.PRICES) for name in columns}
         return prices | {
             "timestamp": self._maybe(int(self._time().timestamp())),
+            "open_time": self._maybe(int(self._time().timestamp())),
             "metal": self._maybe(self._pick("XAU", "XAU", "XAU", "XAU", "xau", "XAG")),
             "currency": self._pick(*self.CURRENCIES),
             "exchange": self._pick(*self.NAMES),

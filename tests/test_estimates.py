@@ -16,6 +16,7 @@ from tickloom.plans.learning.next_bar import forecast_next_hour_price, predict_n
 from tickloom.plans.markets.dealing import approx_spread_quantiles
 from tickloom.plans.operations.polling import approx_distinct_quotes
 from tickloom.sources.schemas import GRAM_COLUMNS
+from tickloom.sources.warehouse import Warehouse
 
 
 @pytest.fixture
@@ -64,7 +65,8 @@ def test_forecasts_beat_the_unchanged_price_on_later_days(spark, tmp_path, large
     guesses = scored.predicted_price, scored.price
     errors = [(guess / scored.next_price - 1).abs().clip(upper=0.05).mean() for guess in guesses]
     assert errors[0] < 0.9 * errors[1]
-    assert rows_of(spark.read.parquet(f"{tmp_path}/reports/forecast_error")) == [pytest.approx((len(scored), *errors))]
+    report = Warehouse.at(spark, str(tmp_path)).read("reports/forecast_error")
+    assert rows_of(report) == [pytest.approx((len(scored), *errors))]
 
 
 def test_directions_are_ranked_better_than_chance_on_later_days(spark, tmp_path, large_sample):
@@ -74,7 +76,7 @@ def test_directions_are_ranked_better_than_chance_on_later_days(spark, tmp_path,
     rising_ranks = scored.up_probability.rank()[scored.went_up.astype(bool)]
     area = (rising_ranks.mean() - (len(rising_ranks) + 1) / 2) / (len(scored) - len(rising_ranks))
     assert area > 0.62
-    report = spark.read.parquet(f"{tmp_path}/reports/direction_quality")
+    report = Warehouse.at(spark, str(tmp_path)).read("reports/direction_quality")
     assert rows_of(report) == [pytest.approx((len(scored), area), abs=1e-3)]
 
 

@@ -4,15 +4,23 @@ from datetime import timedelta
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparison import rows_of, values_of
 from tests.tables import land, poll, quote, response, utc, wall
 from tickloom.plans.marts import models, rebuilds
-from tickloom.plans.marts.build import build_and_export_prices, build_marts_gated
+from tickloom.plans.marts.build import (
+    FailedCheckError,
+    audit,
+    build_and_export_prices,
+    build_marts_gated,
+    raise_on_error,
+)
 from tickloom.plans.marts.cycle import responses_to_cards
 from tickloom.plans.marts.dashboard import last_day_bars, series_change_cards
 from tickloom.plans.marts.exports import export_marts, hourly_price_report
 from tickloom.plans.quality.freshness import source_freshness
+from tickloom.session import small_frame
 from tickloom.sources.warehouse import Warehouse
 
 AS_OF = utc("2024-01-02 02:10")
@@ -75,6 +83,18 @@ def test_an_error_leaves_the_marts_behind_it_untouched_and_sends_no_signal(spark
     assert set(values_of(warehouse.append_table("signals/fresh_marts").read(), "as_of")) == {AS_OF}
 
 
+def test_the_mart_checks_catch_what_a_sound_build_never_makes(spark, data_dir):
+    an_hour_late = {"open_time": F.lit("2024-01-02 08:00"), "close_time": F.lit("2024-01-02 04:00")}
+    card = rebuilds.btc_price_day_and_hr_change(spark, data_dir, as_of=AS_OF)
+    moved = card.withColumns({name: time.cast("timestamp_ntz") for name, time in an_hour_late.items()})
+    for model in (models.BTC_CARD, models.GOLD_CARDS):
+        assert (model, "anchor_hour", "warn", 1) in audit(model, moved)
+
+    types = small_frame(spark, [("silver",), ("silver",), (None,), ("btc",)], "type string")
+    with pytest.raises(FailedCheckError, match="2 rows fail accepted_type"):
+        raise_on_error(audit(models.ALL_PRICES, types))
+
+
 def test_a_staging_view_sees_later_loads(spark, tmp_path, data_dir):
     assert rebuilds.stage_bitcoin_ticks(spark, data_dir).count() == 5
     land(tmp_path, raw_bitcoin=POLLS[:1])
@@ -125,7 +145,7 @@ def test_bad_ticks_are_set_aside_and_a_second_export_replaces_the_first(spark, t
     land(tmp_path, raw_gold=[quote(at, -1.0), quote(at, 0.0), quote(at, None, timestamp=None)])
     for _ in range(2):
         assert build_and_export_prices(spark, data_dir, warehouse.root, AS_OF).count() == 11
-    reasons = values_of(spark.read.parquet(warehouse.path("quarantine/ticks")), "reason")
+    reasons = values_of(warehouse.read("quarantine/ticks"), "reason")
     assert reasons == ["non_negative", "price_not_null,timestamp_not_null"]
 
 
@@ -167,4 +187,5 @@ def test_the_hourly_cycle_resumes_after_a_stop_without_loading_twice(spark, tmp_
 
     assert rows_of(cards) == [("bitcoin", "A", 100.0, 110.0, 121.0, hour(9), 21, 10)]
     assert values_of(warehouse.append_table("raw_bitcoin.parquet").read(), "response_id") == [1, 2, 3, 4]
-    assert spark.read.csv(warehouse.path("sheets/exchange_change_cards"), header=True).count() == 1
+    sheet = warehouse.versions("sheets/exchange_change_cards").current_path()
+    assert spark.read.csv(sheet, header=True).count() == 1

@@ -10,7 +10,7 @@ from itertools import accumulate, combinations, groupby, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import rows_of
+from tests.comparison import physical_plan, rows_of
 from tests.tables import utc
 from tickloom.operators import slices
 from tickloom.operators.asof import asof_join
@@ -150,7 +150,7 @@ def test_lookup_join_broadcasts_only_a_table_within_the_threshold(spark, setting
     for threshold, is_salted in (("1MB", False), ("50k", True)):
         settings(BROADCAST_THRESHOLD, threshold)
         joined = lookup_join(rows, table, ["key"])
-        assert ("_salt" in joined._jdf.queryExecution().executedPlan().toString()) == is_salted
+        assert ("_salt" in physical_plan(joined)) == is_salted
         assert joined.count() == 1000
 
 
@@ -226,6 +226,13 @@ def test_overlap_links_do_not_depend_on_what_counts_as_a_crowd(spark, draw, crow
     assert smallest_connected(rows_of(links.edges)) == smallest_connected(pairs)
 
 
+def test_two_items_that_everyone_holds_pair_up_nobody(spark):
+    everyone = spark.range(40_000).selectExpr("string(id div 2) AS holder", "-1 - id % 2 AS item")
+    ring = spark.range(40_000).selectExpr("string(id div 2) AS holder", "(id + 1) div 2 % 20000 AS item")
+    links = overlap_links(everyone.union(ring), 3, crowd_size=1)
+    assert rows_of(links.counts.groupBy("link_count").count()) == [(2, 20_000)]
+
+
 def test_a_crowd_that_shares_its_items_is_linked_without_listing_its_pairs(spark):
     holdings = spark.range(60_000).selectExpr("string(id div 3) AS holder", "id % 3 AS item")
     links = overlap_links(holdings, 3)

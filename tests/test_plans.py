@@ -4,8 +4,11 @@ import re
 
 import pytest
 
+from tests.comparison import physical_plan
 from tickloom.cli import find_jobs
 from tickloom.market import FEEDS
+from tickloom.plans.upkeep.compaction import one_row_per_quote
+from tickloom.sources.tables import scan_table
 
 JOBS = find_jobs()
 
@@ -16,7 +19,7 @@ def plan_of(spark, sample_data, settings):
     settings("spark.sql.autoBroadcastJoinThreshold", "-1")
     settings("spark.sql.adaptive.enabled", "false")
     settings("spark.sql.maxMetadataStringLength", "2000")
-    return lambda name: JOBS[name](spark, str(sample_data / "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    return lambda name: physical_plan(JOBS[name](spark, str(sample_data / "sf0.001")))
 
 
 @pytest.mark.parametrize(
@@ -58,5 +61,10 @@ def test_a_body_is_parsed_once(plan_of):
     assert plan_of("load_dry_run").count("from_json") == len(FEEDS)
 
 
+def test_compaction_drops_the_copies_of_a_quote_before_its_shuffle(spark, sample_data):
+    kept = one_row_per_quote(scan_table(spark, str(sample_data / "sf0.001"), "raw_gold"))
+    assert re.search(r"WindowGroupLimit .* 1, Partial", physical_plan(kept))
+
+
 def test_top_movers_are_cut_down_before_their_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan_of("top_daily_movers"))

@@ -14,10 +14,12 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_same_rows, rows_of, values_of
+from tests.comparison import assert_same_rows, physical_plan, rows_of, values_of
 from tests.tables import utc, wall
 from tickloom.plans.fx.snapshots import unify_fx_archive
+from tickloom.plans.upkeep.retention import list_superseded_folders
 from tickloom.session import materialize, run_together, shared_folder, small_frame
+from tickloom.sources.files import Folder
 from tickloom.sources.jdbc import Database
 from tickloom.sources.sheets import export_replace, sheet_folder
 from tickloom.sources.store import AppendTable, MergeTable
@@ -28,13 +30,17 @@ MONDAY, TUESDAY = date(2024, 1, 1), date(2024, 1, 2)
 
 # Made up for the test: text that delimited formats and databases tend to damage.
 AWKWARD_TEXTS = [None, "", " ", " a ", '"', '""', 'a,"b"', "x\ny", "x\r\ny", "\r"]
-AWKWARD_TEXTS += ["\\", "\\N", "null", "#a", "\t", "ทอง😀"]
+AWKWARD_TEXTS += ["\\", "\\N", "null", "#a", "a\0b", "\ufeffa", "\t", "ทอง😀"]
 
 
 def add_up(rows):
     return rows.groupBy("key", "day").agg(F.sum("total").alias("total"))
 
 
+def superseded_names(spark, root):
+    return [Path(folder).name for folder in values_of(list_superseded_folders(spark, str(root)), "folder")]
+
+
 @pytest.fixture
 def counts(spark, tmp_path):
     table = MergeTable(spark, str(tmp_path / "counts"), COUNTS, "day")
@@ -42,30 +48,43 @@ def counts(spark, tmp_path):
     return table
 
 
-def test_an_append_table_takes_each_load_once_and_redoes_an_unfinished_one(spark, tmp_path, settings):
+def test_an_append_table_takes_each_load_once(spark, tmp_path, settings):
     settings("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
     table = AppendTable(spark, str(tmp_path))
     assert not table.is_loaded()
     table.append(spark.range(2), "one")
     table.append(spark.range(5), "one")
-    (tmp_path / "load_id=two").mkdir()
-    pq.write_table(pa.table({"id": [99]}), tmp_path / "load_id=two" / "leftover.parquet")
+    with pytest.raises(PySparkException):
+        table.append(spark.range(9).selectExpr("if(id < 8, id, raise_error('lost')) AS id"), "two")
+    assert values_of(table.read(), "id") == [0, 1]
     table.append(spark.range(1), "two")
     assert values_of(table.read(), "id") == [0, 0, 1]
 
 
+def test_a_load_stopped_while_appearing_keeps_the_files_that_readers_have_seen(spark, tmp_path, monkeypatch):
+    table, move_into = AppendTable(spark, str(tmp_path)), Folder.move_into
+    with monkeypatch.context() as patch:
+        patch.setattr(Folder, "move_into", lambda folder, target, _: move_into(folder, target, ["part-00000*"]))
+        table.append(spark.range(0, 4, 1, 2), "one")
+    seen = table.read().inputFiles()
+    assert not table.has_load("one")
+    table.append(spark.range(0, 4, 1, 2), "one")
+    assert set(seen) < set(table.read().inputFiles())
+    assert values_of(table.read(), "id") == [0, 1, 2, 3]
+
+
 def test_a_load_id_cannot_name_another_folder(spark, tmp_path):
     with pytest.raises(ValueError, match="load id"):
         AppendTable(spark, str(tmp_path)).append(spark.range(1), "../elsewhere")
 
 
-def test_a_merge_rewrites_only_the_dates_it_touches_and_only_once(spark, counts):
+def test_a_merge_rewrites_only_the_dates_it_touches_and_only_once(spark, tmp_path, counts):
     monday_files = counts.read([str(MONDAY)]).inputFiles()
     for _ in range(2):
         counts.merge(small_frame(spark, [("a", 5, TUESDAY), ("b", 2, TUESDAY)], COUNTS), "second", add_up)
     assert rows_of(counts.read()) == [("a", 1, MONDAY), ("a", 6, TUESDAY), ("b", 2, TUESDAY)]
     assert counts.read([str(MONDAY)]).inputFiles() == monday_files
-    assert [Path(folder).name for folder in counts.unused_folders()] == ["day=2024-01-02"]
+    assert superseded_names(spark, tmp_path) == ["day=2024-01-02"]
 
 
 def test_a_failed_merge_leaves_the_table_as_it_was_and_can_be_repeated(spark, counts):
@@ -82,6 +101,14 @@ def test_a_replaced_date_without_new_rows_is_gone(spark, counts):
     assert counts.dates() == [str(TUESDAY)]
 
 
+def test_an_unpartitioned_table_supersedes_whole_writes(spark, tmp_path):
+    table = MergeTable(spark, str(tmp_path / "nested" / "counts"), COUNTS)
+    for load in ("first", "second"):
+        table.merge(small_frame(spark, [("a", 1, MONDAY)], COUNTS), load, add_up)
+    assert values_of(table.read(), "total") == [2]
+    assert [name.partition("-")[0] for name in superseded_names(spark, tmp_path)] == ["write=v1"]
+
+
 def test_a_sheet_keeps_every_value_and_is_wholly_replaced(spark, tmp_path):
     at = "2024-03-10 02:30:00.000001"
     rows = [(text, 0.1 + 0.2, Decimal("-1.50"), wall(at), utc(at)) for text in AWKWARD_TEXTS] + [(None,) * 5]
@@ -108,6 +135,18 @@ def test_marts_appear_in_the_catalog_unless_the_warehouse_is_scratch(spark, tmp_
     assert Warehouse.at(spark, str(tmp_path / "old")).read_mart("sizes").count() == 1
 
 
+def test_a_failed_rebuild_leaves_the_last_mart_in_place(spark, tmp_path):
+    warehouse = Warehouse.at(spark, str(tmp_path))
+    first = warehouse.replace_mart("steady", spark.range(2))
+    with pytest.raises(PySparkException):
+        warehouse.replace_mart("steady", spark.range(9).selectExpr("if(id < 8, id, raise_error('lost')) AS id"))
+    assert warehouse.read_mart("steady").count() == spark.table("fact.steady").count() == 2
+
+    warehouse.replace_mart("steady", spark.range(0))
+    assert warehouse.read_mart("steady").isEmpty() and first.count() == 2
+    assert superseded_names(spark, tmp_path) == ["v00000001", "v00000002"]
+
+
 def test_a_database_keeps_values_and_repeats_but_not_a_retried_tasks_copies(spark, settings):
     settings("spark.tickloom.jdbc.connections", "3")
     database = Database.from_settings(spark)
@@ -117,8 +156,9 @@ def test_a_database_keeps_values_and_repeats_but_not_a_retried_tasks_copies(spar
     stored_once = materialize(spark.read.jdbc(database.url, "polls"))
     stored_once.write.jdbc(database.url, "polls", "append")
     database.append(frame, "polls")
-    assert database.connections == 3
-    assert_same_rows(database.read(spark, "polls", frame.schema), frame.union(frame))
+    read_back = database.read(spark, "polls", frame.schema)
+    assert_same_rows(read_back, frame.union(frame))
+    assert "[numPartitions=3]" in physical_plan(read_back)
 
 
 def test_credentials_come_from_settings_and_are_never_shown(spark, settings):

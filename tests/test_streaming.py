@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tests.comparison import assert_matches_sql, rows_of, values_of
 from tests.tables import AwkwardTables, land, poll, quote, response, utc, wall
 from tickloom.plain_sql import plain_sql
+from tickloom.sources.warehouse import Warehouse
 from tickloom.streaming.closed_bars import stream_closed_bars
 from tickloom.streaming.deliveries import stream_feeds_ready, stream_refresh_triggers
 from tickloom.streaming.gold import stream_distinct_quotes, stream_hourly_bars
@@ -106,7 +107,8 @@ def test_live_cards_move_on_to_the_next_days_open_but_never_back(spark, tmp_path
     for day in (2, 3):
         cards = stream_change_cards(spark, data_dir, output_dir, as_of=utc(f"2024-01-0{day} 12:00"))
         assert rows_of(cards, "open_price", "prev_hr_price", "current_price") == [(day, 4.0, 5.0)]
-    report = spark.read.csv(f"{output_dir}/sheets/live_bitcoin_report", header=True)
+    sheet = Warehouse.at(spark, output_dir).versions("sheets/live_bitcoin_report").current_path()
+    report = spark.read.csv(sheet, header=True)
     assert rows_of(report, "price_now", "day_change") == [("$ 5.0 USD", "66.67 %")]
     with pytest.raises(ValueError, match="later day"):
         stream_change_cards(spark, data_dir, output_dir, as_of=utc("2024-01-01 12:00"))

@@ -86,10 +86,10 @@ def test_compaction_keeps_whole_rows_by_date_and_accounts_for_every_row(spark, t
     quotes = [quote(at, 2.0, bid=1.5)] * 2 + [correction, unpriced, quote(at, 1.0, None), quote("2024-01-05", 5.0)]
     compacted = compact_raw_gold(spark, land(tmp_path, raw_gold=quotes), warehouse.root)
 
-    one_date = spark.read.parquet(warehouse.path("gold_quotes/quote_date=2024-01-02"))
+    one_date = spark.read.parquet(warehouse.versions("gold_quotes").current_path() + "/quote_date=2024-01-02")
     assert rows_of(one_date, "price", "bid", "row_count", "price_versions") == [(1.0, 0.5, 4, 2)]
     assert set(TABLES["raw_gold"].names) < set(one_date.columns)
-    set_aside = spark.read.parquet(warehouse.path("quarantine/unkeyed_gold"))
+    set_aside = warehouse.read("quarantine/unkeyed_gold")
     assert sum(values_of(compacted, "row_count")) + set_aside.count() == len(quotes)
 
 

@@ -8,6 +8,7 @@ import argparse
 import importlib
 import inspect
 import json
+import logging
 import pkgutil
 import re
 from collections.abc import Callable, Sequence
@@ -81,6 +82,8 @@ def build_parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("tickloom").setLevel(logging.INFO)
     jobs = find_jobs()
     arguments = vars(build_parser(jobs).parse_args(argv))
     name, result_dir, fail_if = (arguments.pop(option) for option in ("job", "result_dir", "fail_if"))

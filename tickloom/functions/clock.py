@@ -111,10 +111,15 @@ def hours_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
 
 
 def hour_number(local: ColumnOrName) -> Column:
-    """A wall-clock hour as a number that grows by one each hour, for range frames."""
+    """A wall-clock hour as a number that grows by one each hour."""
     return hours_between(F.expr(_EPOCH), local)
 
 
+def numbered_hour(number: ColumnOrName) -> Column:
+    """The wall-clock hour with this `hour_number`."""
+    return F.timestamp_add("HOUR", number, F.expr(_EPOCH))
+
+
 def btc_open_anchor(as_of: ColumnOrName) -> Column:
     """The bitcoin open of the UTC date of `as_of`, on the market's clock."""
     return to_wall_clock(shift(floor_instant(as_of, DAY), BTC_OPEN_HOUR * HOUR))

@@ -21,6 +21,7 @@ GOLD = "gold"
 GOLD_METAL = "XAU"
 DOLLAR = "USD"
 BAHT = "THB"
+GRAMS_PER_OUNCE = 31.1034768
 KARATS = (24, 22, 21, 20, 18, 16, 14, 10)
 
 # A day's change is measured from the bitcoin open (UTC) and from the gold close (market zone).

@@ -29,7 +29,8 @@ def change_cards(bars: DataFrame, keys: Sequence[str], anchor: Column, strict: b
     lookups share one shuffle and need no join. `strict` makes an undefined change an error instead of null.
     """
     base_time = F.when(F.col(BAR_TIME) <= anchor, F.col(BAR_TIME))
-    points = previous_price(bars, keys).groupBy(*keys).agg(
+    paired = previous_price(bars, keys)
+    points = paired.groupBy(*keys).agg(
         F.max_by("price", base_time).alias("base_price"),
         F.max(base_time).alias("base_price_timestamp"),
         *_newest_two_bars(),

@@ -7,13 +7,14 @@ counted between cohorts. A quote that a million symbols repeat therefore costs o
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.operators.joins import lookup_join, salted_join
 from tickloom.session import materialize
 
 CROWD_SIZE = 32
+COHORT_PAIR = ("cohort_a", "cohort_b")
 
 
 @dataclass(frozen=True)
@@ -38,10 +39,12 @@ def overlap_links(holdings: DataFrame, min_shared: int, crowd_size: int = CROWD_
         return _direct_links(pairs.where(F.col("shared") >= min_shared))
 
     members = materialize(_cohort_members(crowded, item))
-    overlaps = materialize(_cohort_overlaps(crowded, members, item))
+    pairs = materialize(_with_cohorts(pairs, members))
+    held = materialize(lookup_join(crowded, members.where("holder = cohort"), ["holder"]).drop("holder"))
+    overlaps = materialize(_cohort_overlaps(held, item, min_shared, also_for=pairs))
     by_crowd = _cohort_links(members, overlaps.where(F.col("crowded") >= min_shared))
     # Pairs that their cohorts already link are left out here, so that no link is counted twice.
-    topped_up = _with_cohort_overlap(pairs, members, overlaps).where(F.col("crowded") < min_shared)
+    topped_up = lookup_join(pairs, overlaps, COHORT_PAIR).where(F.col("crowded") < min_shared)
     direct = _direct_links(topped_up.where(F.col("shared") + F.col("crowded") >= min_shared))
     counts = direct.counts.union(by_crowd.counts).groupBy("holder").agg(F.sum("link_count").alias("link_count"))
     return Links(counts, direct.edges.union(by_crowd.edges))
@@ -69,13 +72,27 @@ def _cohort_members(crowded: DataFrame, item: list[str]) -> DataFrame:
     return lookup_join(prints, names, ["fingerprint"]).select("holder", "cohort")
 
 
-def _cohort_overlaps(crowded: DataFrame, members: DataFrame, item: list[str]) -> DataFrame:
-    """The number of `crowded` items common to `cohort_a` and `cohort_b`, in both orders and with itself."""
-    held = lookup_join(crowded, members.where("holder = cohort"), ["holder"]).select(*item, "cohort")
-    meetings = salted_join(
-        held.withColumnRenamed("cohort", "cohort_a"), held.withColumnRenamed("cohort", "cohort_b"), item
-    )
-    return meetings.groupBy("cohort_a", "cohort_b").agg(F.count("*").alias("crowded"))
+def _cohort_overlaps(held: DataFrame, item: list[str], min_shared: int, also_for: DataFrame) -> DataFrame:
+    """The number of `crowded` items that two cohorts share, for all that share enough and those in `also_for`.
+
+    Pairs come in both orders, and a cohort also pairs with itself. Whoever shares `min_shared` items with a
+    cohort shares one beyond its `min_shared - 1` most crowded. Those are therefore only looked up for pairs
+    found otherwise, and never make pairs themselves.
+    """
+    most_crowded_first = Window.partitionBy("cohort_a").orderBy(F.desc("holders"), *item)
+    own = held.withColumnRenamed("cohort", "cohort_a")
+    others = held.select(*item, F.col("cohort").alias("cohort_b"))
+    top = own.withColumn("place", F.row_number().over(most_crowded_first)).where(F.col("place") < min_shared)
+    rest = own.join(top, ["cohort_a", *item], "left_anti")
+
+    def plus_one_per_row(totals: DataFrame, matches: DataFrame) -> DataFrame:
+        both = totals.union(matches.select(*COHORT_PAIR, F.lit(1)))
+        return both.groupBy(*COHORT_PAIR).agg(F.sum("crowded").alias("crowded"))
+
+    asked = also_for.select(*COHORT_PAIR, F.lit(0).alias("crowded"))
+    found = materialize(plus_one_per_row(asked, salted_join(rest, others, item)))
+    shared_top = salted_join(found, top, ["cohort_a"]).join(others, ["cohort_b", *item], "left_semi")
+    return plus_one_per_row(found, shared_top)
 
 
 def _cohort_links(members: DataFrame, linked: DataFrame) -> Links:
@@ -87,9 +104,8 @@ def _cohort_links(members: DataFrame, linked: DataFrame) -> Links:
     return Links(reached.select("holder", "link_count").where("link_count > 0"), edges)
 
 
-def _with_cohort_overlap(pairs: DataFrame, members: DataFrame, overlaps: DataFrame) -> DataFrame:
-    for end in ("a", "b"):
-        # A holder without crowded items stands for itself, which matches no overlap and is no hot null key.
-        pairs = lookup_join(pairs, members.toDF(end, f"cohort_{end}"), [end], "left")
-        pairs = pairs.withColumn(f"cohort_{end}", F.coalesce(f"cohort_{end}", end))
-    return lookup_join(pairs, overlaps, ["cohort_a", "cohort_b"], "left").fillna({"crowded": 0})
+def _with_cohorts(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """Add each end's cohort. A holder without crowded items is a cohort of its own that holds nothing."""
+    for end, cohort in zip(("a", "b"), COHORT_PAIR, strict=True):
+        pairs = lookup_join(pairs, members.toDF(end, cohort), [end], "left").withColumn(cohort, F.coalesce(cohort, end))
+    return pairs

@@ -4,6 +4,7 @@ from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from tickloom.functions.clock import hour_number, numbered_hour
 from tickloom.operators.bars import BAR_TIME
 from tickloom.operators.walk import walk_groups
 
@@ -22,5 +23,7 @@ def exponential_lines(bars: DataFrame, keys: Sequence[str], spans: Mapping[str,
             lines = [line + weight * (price - line) for line, weight in zip(previous, weights)]
             yield hour, price, *lines
 
-    columns = [f"{BAR_TIME} timestamp_ntz", *(f"{name} double" for name in ("price", *spans))]
-    return walk_groups(bars, keys, [BAR_TIME, "price"], smooth, ", ".join(columns))
+    numbered = bars.withColumn(BAR_TIME, hour_number(BAR_TIME))
+    columns = [f"{BAR_TIME} bigint", *(f"{name} double" for name in ("price", *spans))]
+    smoothed = walk_groups(numbered, keys, [BAR_TIME, "price"], smooth, ", ".join(columns))
+    return smoothed.withColumn(BAR_TIME, numbered_hour(BAR_TIME))

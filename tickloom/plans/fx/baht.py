@@ -10,6 +10,7 @@ from tickloom.operators.bars import BAR_TIME
 from tickloom.operators.joins import lookup_join
 from tickloom.operators.winners import keep_greatest
 from tickloom.plans.quotes import RATE_PRECEDENCE, dollar_rates, symbol_quotes
+from tickloom.session import materialize
 from tickloom.sources.tables import scan_table
 
 
@@ -45,18 +46,19 @@ def bitcoin_baht_premium(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A ratio of 1 means no premium. Polls from before the first published rate are left out.
     """
-    # Rates are published at whole seconds, so all polls of one second share one lookup.
     polls = (
         scan_table(spark, data_dir, "raw_bitcoin")
         .where("exchange IS NOT NULL AND usd > 0 AND thb > 0")
-        .select("exchange", floor_second("create_at_bi").alias(MOMENT), F.expr("thb / usd AS implied_rate"))
+        .selectExpr("exchange", "create_at_bi AS polled_at", "thb / usd AS implied_rate")
     )
-    baht_rates = dollar_rates(spark, data_dir).where(F.col("currency") == BAHT)
-    rated = asof_join(polls, baht_rates.withColumn(MOMENT, F.col("published_at")), [], RATE_PRECEDENCE)
+    rates = dollar_rates(spark, data_dir).where(F.col("currency") == BAHT).select(*RATE_PRECEDENCE)
+    rates = materialize(keep_greatest(rates, ["published_at"], RATE_PRECEDENCE))
+    facts = rates.withColumn(MOMENT, F.col("published_at"))
+    rated = asof_join(_with_shared_moments(polls, rates), facts, [], RATE_PRECEDENCE)
     ratio = F.col("implied_rate") / F.col("rate")
     return (
         rated.where("rate IS NOT NULL")
-        .groupBy("exchange", local_date(MOMENT).alias("price_date"))
+        .groupBy("exchange", local_date("polled_at").alias("price_date"))
         .agg(
             F.count("*").alias("poll_count"),
             F.avg(ratio).alias("mean_ratio"),
@@ -64,3 +66,21 @@ def bitcoin_baht_premium(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max(ratio).alias("max_ratio"),
         )
     )
+
+
+def _with_shared_moments(polls: DataFrame, rates: DataFrame) -> DataFrame:
+    """Give each poll a moment with the same rate in force that as many other polls as possible share.
+
+    Only polls between two publications of one hour need their own second. The answers are then usually few
+    enough to be broadcast, and the polls are not shuffled.
+    """
+    hours = rates.groupBy(floor_hour("published_at").alias("hour")).agg(
+        F.min("published_at").alias("first"), F.max("published_at").alias("last")
+    )
+    moment = (
+        F.when(F.col("polled_at") >= F.col("last"), F.col("last"))
+        .when(F.col("polled_at") >= F.col("first"), floor_second("polled_at"))
+        .otherwise(F.col("hour"))
+    )
+    placed = lookup_join(polls.withColumn("hour", floor_hour("polled_at")), hours, ["hour"], "left")
+    return placed.select(*polls.columns, moment.alias(MOMENT))

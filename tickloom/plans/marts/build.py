@@ -1,5 +1,6 @@
 """The hourly rebuild of all models, with checks between the layers."""
 
+import logging
 from collections.abc import Iterable, Mapping
 from datetime import datetime
 from functools import partial
@@ -7,14 +8,17 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.functions.clock import instant
 from tickloom.market import DEFAULT_AS_OF
-from tickloom.operators.checks import ERROR, quality_summary, set_aside
+from tickloom.operators.checks import ERROR, WARN, quality_summary, set_aside
 from tickloom.plans.marts import models
 from tickloom.plans.quality.freshness import report_freshness
 from tickloom.plans.quotes import btc_ticks, gold_ticks, union_prices
 from tickloom.session import run_together, small_frame
 from tickloom.sources.warehouse import Warehouse, run_stamp
 
+log = logging.getLogger(__name__)
+
 BUILD, SUCCESS, SKIPPED = "build", "success", "skipped"
 
 RUN_RESULTS = "reports/run_results"
@@ -129,8 +133,11 @@ def _errors(results: Iterable[StepResult]) -> list[StepResult]:
 
 def _record_run(warehouse: Warehouse, results: list[StepResult], as_of: datetime) -> DataFrame:
     spark = warehouse.spark
+    for result in results:
+        if result.status in (WARN, ERROR):
+            log.warning("%s of %s: %d rows fail %s", result.status, result.model, result.row_count, result.step)
     table = small_frame(spark, results, "model string, step string, status string, row_count bigint")
-    warehouse.replace(f"{RUN_RESULTS}/run={run_stamp(as_of)}", table)
+    warehouse.replace(RUN_RESULTS, table.withColumn("as_of", instant(as_of)))
     if not _errors(results):
         signal = small_frame(spark, [(mart, as_of) for mart in models.MARTS], "mart string, as_of timestamp")
         warehouse.append_table(FRESH_MARTS_SIGNAL).append(signal, run_stamp(as_of))

@@ -74,7 +74,7 @@ def hourly_price_report(
     """Put one message per card that is on both the export list and the allow-list into the outbox.
 
     The cards are read from `marts_dir`, or without one computed from the raw tables. Nothing is sent, and a
-    second run for the same `as_of` replaces the first one's messages.
+    second run for the same `as_of` adds no messages.
     """
     if marts_dir is None:
         btc = models.btc_change_card(models.asset_bars(btc_ticks(spark, data_dir)), as_of)
@@ -87,8 +87,9 @@ def hourly_price_report(
     )
     for list_name in ("export_list", "report_allow_list"):
         cards = select_reportable(cards, scan_table(spark, data_dir, list_name))
-    messages = price_report(cards, as_of, title)
-    return Warehouse.at(spark, output_dir).replace(f"{OUTBOX}/run={run_stamp(as_of)}", messages)
+    outbox = Warehouse.at(spark, output_dir).append_table(OUTBOX)
+    outbox.append(price_report(cards, as_of, title), run_stamp(as_of))
+    return outbox.read(run_stamp(as_of))
 
 
 def select_reportable(rows: DataFrame, allowed: DataFrame) -> DataFrame:

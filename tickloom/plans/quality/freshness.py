@@ -13,9 +13,9 @@ from tickloom.operators.stretches import long_runs
 from tickloom.operators.winners import keep_greatest
 from tickloom.plans.quotes import SERIES, all_ticks, symbol_quotes
 from tickloom.sources.tables import scan_table
-from tickloom.sources.warehouse import Warehouse, run_stamp
+from tickloom.sources.warehouse import Warehouse
 
-FRESHNESS_REPORTS = "reports/source_freshness"
+FRESHNESS_REPORT = "reports/source_freshness"
 
 
 def source_freshness(
@@ -46,8 +46,8 @@ def report_freshness(
     newest = newest_load(BITCOIN_FEED, "raw_bitcoin").union(newest_load(GOLD_FEED, "raw_gold"))
     age = (F.unix_micros(instant(as_of)) - F.unix_micros("max_loaded_at")) / micros(SECOND)
     status = freshness_status("max_loaded_at", as_of, warn_after, error_after)
-    report = newest.withColumns({"age_seconds": age, "status": status})
-    return warehouse.replace(f"{FRESHNESS_REPORTS}/run={run_stamp(as_of)}", report)
+    report = newest.withColumns({"age_seconds": age, "status": status, "as_of": instant(as_of)})
+    return warehouse.replace(FRESHNESS_REPORT, report).drop("as_of")
 
 
 def freshness_status(

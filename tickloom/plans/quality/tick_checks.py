@@ -3,12 +3,14 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import utc_date
-from tickloom.market import BITCOIN_FEED, BTC, GOLD, GOLD_FEED, GOLD_METAL
+from tickloom.functions.clock import DAY, epoch_to_instant, utc_date
+from tickloom.market import BITCOIN_FEED, BTC, GOLD, GOLD_FEED, GOLD_METAL, GRAMS_PER_OUNCE
 from tickloom.operators.checks import (
+    WARN,
+    Check,
     accepted_values,
     checks_from_config,
     non_negative,
@@ -63,6 +65,30 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return unaccepted(all_ticks(spark, data_dir), "type", [BTC, GOLD]).union(metals)
 
 
+def check_gold_payload_consistency(spark: SparkSession, data_dir: str, tolerance: float = 0.001) -> DataFrame:
+    """Warn about gold payloads whose fields contradict each other, once for each rule that they break.
+
+    A payload states its price three times over, which exposes a slipped decimal point without any other
+    exchange's help. Prices may differ by the share `tolerance` and a cent, because providers round.
+    """
+    price = F.col("price")
+
+    def is_not_the_price(restated: Column) -> Column:
+        return F.abs(restated - price) > tolerance * F.abs(price) + 0.01
+
+    seconds_since_open = F.try_subtract("timestamp", "open_time")
+    rules = {
+        "symbol_matches_codes": F.col("symbol") != F.concat("exchange", F.lit(":"), "metal", "currency"),
+        "change_matches_close": is_not_the_price(F.col("prev_close_price") + F.col("ch")),
+        "gram_matches_ounce": is_not_the_price(F.col("price_gram_24k") * GRAMS_PER_OUNCE),
+        "quoted_on_its_day": (seconds_since_open < 0) | (seconds_since_open >= DAY.total_seconds()),
+    }
+    checks = [Check(name, fails, WARN) for name, fails in rules.items()]
+    return violations(scan_table(spark, data_dir, "raw_gold"), checks).select(
+        "symbol", epoch_to_instant("timestamp").alias("quoted_at"), "create_at_bi", "price", "check_name", "severity"
+    )
+
+
 def daily_quality_summary(spark: SparkSession, data_dir: str, checks: CheckConfig = DAILY_CHECKS) -> DataFrame:
     """Failure counts and a verdict per source, UTC load date and check, in one pass over each source.
 

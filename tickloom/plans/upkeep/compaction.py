@@ -1,11 +1,10 @@
 """Folding the append-only gold history down to one row per quote."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import epoch_to_instant, local_date
 from tickloom.operators.checks import not_null, set_aside
-from tickloom.operators.winners import keep_greatest
 from tickloom.session import run_together
 from tickloom.sources.tables import scan_table
 from tickloom.sources.warehouse import Warehouse
@@ -13,7 +12,7 @@ from tickloom.sources.warehouse import Warehouse
 COMPACTED_GOLD = "gold_quotes"
 UNKEYED_GOLD = "quarantine/unkeyed_gold"
 
-QUOTE = ("symbol", "timestamp")
+QUOTE = ("timestamp", "symbol")
 
 
 def compact_raw_gold(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -30,12 +29,19 @@ def compact_raw_gold(spark: SparkSession, data_dir: str, output_dir: str | None
             lambda: warehouse.replace(UNKEYED_GOLD, unkeyed),
         ],
     )
-    return stored.select(*QUOTE, "quote_date", "price", "create_at_bi", "row_count", "price_versions")
+    return stored.select("symbol", "timestamp", "quote_date", "price", "create_at_bi", "row_count", "price_versions")
 
 
 def one_row_per_quote(rows: DataFrame) -> DataFrame:
-    """Keep each quote's latest priced row, so that corrections win; count its rows and distinct prices."""
-    preference = [F.col("price").isNotNull(), "create_at_bi", "price"]
-    totals = F.count("*").alias("row_count"), F.count_distinct("price").alias("price_versions")
-    kept = keep_greatest(rows, QUOTE, preference, *totals)
-    return kept.withColumn("quote_date", local_date(epoch_to_instant("timestamp")))
+    """Keep each quote's latest priced row, so that corrections win; count its rows and distinct prices.
+
+    Counting needs only three columns. Of the whole rows, each task sends on just its own first of a quote,
+    since Spark applies a limit on a row number before the shuffle as well as after it.
+    """
+    counts = rows.groupBy(*QUOTE).agg(
+        F.count("*").alias("row_count"), F.count_distinct("price").alias("price_versions")
+    )
+    preference = Window.partitionBy(*QUOTE).orderBy(F.isnull("price"), F.desc("create_at_bi"), F.desc("price"))
+    kept = rows.withColumn("place", F.row_number().over(preference)).where("place = 1").join(counts, list(QUOTE))
+    quote_date = local_date(epoch_to_instant("timestamp")).alias("quote_date")
+    return kept.select(*rows.columns, "row_count", "price_versions", quote_date)

@@ -1,6 +1,7 @@
 """Small file operations on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -17,14 +18,15 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._child(name))
 
-    def names(self, pattern: str) -> list[str]:
-        """The last path segment of everything that matches a glob pattern, in ascending order."""
-        return [status.getPath().getName() for status in self._matches(pattern)]
+    def names(self, pattern: str) -> Iterator[str]:
+        """Everything that matches a glob pattern, the greatest first and fetched only as far as it is used."""
+        matches = self._files.globStatus(self._child(pattern)) or []
+        depth = pattern.count("/") + 1
+        for place in reversed(range(len(matches))):
+            yield "/".join(matches[place].getPath().toString().split("/")[-depth:])
 
     def last_name(self, pattern: str) -> str | None:
-        """The greatest of `names(pattern)`, without fetching the others."""
-        matches = self._matches(pattern)
-        return matches[len(matches) - 1].getPath().getName() if len(matches) else None
+        return next(self.names(pattern), None)
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))
@@ -41,11 +43,18 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._files.rename(draft, self._child(name)):
-            raise OSError(f"could not publish {self.path}/{name}")
-
-    def _matches(self, pattern: str):
-        return self._files.globStatus(self._child(pattern)) or []
+        self._rename(draft, self._child(name))
+
+    def move_into(self, target: str, patterns: Sequence[str]) -> None:
+        """Move the files that match each pattern in turn into the folder `target`."""
+        self._files.mkdirs(self._new_path(target))
+        for pattern in patterns:
+            for name in self.names(pattern):
+                self._rename(self._child(name), self._new_path(f"{target}/{name}"))
+
+    def _rename(self, source, target) -> None:
+        if not self._files.rename(source, target):
+            raise OSError(f"could not move {source} to {target}")
 
     def _child(self, name: str):
         return self._new_path(f"{self.path}/{name}")

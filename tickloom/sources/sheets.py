@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import DataFrame
 
+from tickloom.sources.store import Versions, table_writer
+
 ROWS_PER_FILE = 1_000_000
 
 _FORMAT = {
@@ -37,8 +39,8 @@ def export_replace(rows: DataFrame, export_dir: str, sheet_name: str) -> DataFra
     A null is an empty field and an empty text is `""`. Values may hold line breaks, so a file cannot be
     split among readers; files are kept small instead.
     """
-    path = f"{export_dir}/{sheet_folder(sheet_name)}"
-    rows.write.mode("overwrite").options(maxRecordsPerFile=ROWS_PER_FILE, **_FORMAT).csv(path)
+    path = Versions(rows.sparkSession, f"{export_dir}/{sheet_folder(sheet_name)}").next_path()
+    table_writer(rows).options(maxRecordsPerFile=ROWS_PER_FILE, **_FORMAT).csv(path)
     # The reader nulls every value equal to its null marker, so it gets a marker that no value has.
     reader = rows.sparkSession.read.options(multiLine=True, mode="FAILFAST", nullValue=uuid.uuid4().hex)
     return reader.options(**_FORMAT).schema(rows.schema).csv(path)

@@ -1,12 +1,16 @@
-"""Parquet tables that take each load exactly once, however often a stopped job is run again.
+"""Replacing, appending to and upserting stored tables so that a stopped job can simply be run again.
 
-Both kinds expect one writer at a time, and neither deletes a finished load.
+Each table expects one writer at a time. Nothing is deleted here: readers may still be using a superseded
+folder, so that is left to a retention policy, which `superseded_folders` serves.
 """
 
 import json
+import logging
 import re
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator
+from itertools import groupby
+from posixpath import dirname
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
@@ -14,16 +18,21 @@ from pyspark.sql.types import StructType
 from tickloom.session import small_frame
 from tickloom.sources.files import Folder
 
-_UNPARTITIONED = ""
+log = logging.getLogger(__name__)
+
+FINISHED = "_SUCCESS"
 
-# A cluster may configure otherwise, but the marker shows a finished write and an overwrite must be whole.
-_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "partitionOverwriteMode": "static"}
+_UNPARTITIONED = ""
+_VERSION_PATTERN = "v" + "[0-9]" * 8
 
 
 def table_writer(rows: DataFrame, partition_by: str | None = None) -> DataFrameWriter:
-    """The writer of every stored table. A small partition gets one file, and a large one many tasks."""
+    """A writer that marks a finished folder with `_SUCCESS`, whatever the cluster's default.
+
+    A small partition gets one file, and a large one many tasks.
+    """
     writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by) if partition_by else rows.write
-    return writer.options(**_WRITE_OPTIONS)
+    return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
 
 
 def _checked(load_id: str) -> str:
@@ -32,6 +41,24 @@ def _checked(load_id: str) -> str:
     return load_id
 
 
+class Versions:
+    """A dataset that is replaced whole. Each write takes a new folder, and the newest finished one counts.
+
+    Overwriting in place would leave readers with nothing during a rebuild, and after a failed one.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._folder = Folder(spark, path)
+
+    def next_path(self) -> str:
+        newest = self._folder.last_name(_VERSION_PATTERN) or "v0"
+        return f"{self._folder.path}/v{int(newest[1:]) + 1:08d}"
+
+    def current_path(self) -> str | None:
+        finished = self._folder.last_name(f"{_VERSION_PATTERN}/{FINISHED}")
+        return finished and f"{self._folder.path}/{dirname(finished)}"
+
+
 class AppendTable:
     """An append-only table with one folder per load. Any Parquet reader can read its path."""
 
@@ -41,16 +68,26 @@ class AppendTable:
         self._folder = Folder(spark, path)
 
     def has_load(self, load_id: str) -> bool:
-        return self._folder.exists(f"load_id={_checked(load_id)}/_SUCCESS")
+        return self._folder.exists(f"load_id={_checked(load_id)}/{FINISHED}")
 
     def is_loaded(self) -> bool:
         """Whether any load has finished, even an empty one."""
-        return self._folder.last_name("load_id=*/_SUCCESS") is not None
+        return self._folder.last_name(f"load_id=*/{FINISHED}") is not None
 
     def append(self, rows: DataFrame, load_id: str) -> None:
-        """Store a load unless it has finished before. It replaces what an unfinished attempt left behind."""
-        if not self.has_load(load_id):
-            table_writer(rows).mode("overwrite").parquet(self._load_path(load_id))
+        """Store a load unless it has finished before.
+
+        The load is written out of sight and then moved in. A stop during the move is continued rather than
+        redone, so a stream that reads this table never meets the same rows in two files.
+        """
+        if self.has_load(load_id):
+            log.info("%s already has load %s", self._folder.path, load_id)
+            return
+        attempts = Versions(self._spark, f"{self._folder.path}/_attempts/{load_id}")
+        if attempts.current_path() is None:
+            table_writer(rows).parquet(attempts.next_path())
+        Folder(self._spark, attempts.current_path()).move_into(self._load_path(load_id), ["part-*", FINISHED])
+        log.info("appended load %s to %s", load_id, self._folder.path)
 
     def read(self, load_id: str | None = None) -> DataFrame:
         """All rows, or those of one load. A table with a declared schema is empty before its first load."""
@@ -86,11 +123,11 @@ class MergeTable:
 
     def version(self) -> int:
         """The number of loads committed so far."""
-        return self._head()[0]
+        return _last_commit(self._commits)[0]
 
     def dates(self, since: str = "") -> list[str]:
         """The dates from `since` on that hold rows."""
-        return sorted(day for day in self._head()[1] if day >= since)
+        return sorted(day for day in _last_commit(self._commits)[1] if day >= since)
 
     def dates_touched_by(self, rows: DataFrame) -> list[str]:
         """The stored dates that `rows` fall on. The calendar bounds their number."""
@@ -102,7 +139,7 @@ class MergeTable:
 
     def read(self, dates: Collection[str] | None = None) -> DataFrame:
         """The committed rows, or those of some dates. Other dates' files are not even listed."""
-        partitions = self._head()[1]
+        partitions = _last_commit(self._commits)[1]
         paths = [f"{self._data.path}/{folder}" for key in _keys(dates, partitions) for folder in partitions[key]]
         if not paths:
             return small_frame(self._spark, [], self._schema)
@@ -113,7 +150,7 @@ class MergeTable:
         """In one step, drop the dates in `replacing` (by default everything) and add `rows`."""
         if self.has_load(load_id):
             return
-        version, partitions = self._head()
+        version, partitions = _last_commit(self._commits)
         for key in _keys(replacing, partitions):
             del partitions[key]
         for key, folder in self._write(rows, version + 1).items():
@@ -121,6 +158,7 @@ class MergeTable:
         if self.version() != version:
             raise RuntimeError(f"another job wrote to {self._data.path} during load {load_id}")
         self._commits.publish_text(f"{version + 1:012d}.{load_id}.json", json.dumps(partitions))
+        log.info("committed load %s as version %d in %s", load_id, version + 1, self._commits.path)
 
     def append(self, rows: DataFrame, load_id: str) -> None:
         """Add rows, leaving all stored ones as they are."""
@@ -133,26 +171,35 @@ class MergeTable:
         touched = self.dates_touched_by(rows) if self._date_column else None
         self.commit(fold(rows.select(self._columns).unionByName(self.read(touched))), load_id, touched)
 
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced or abandoned writes, for a retention policy to remove between loads."""
-        used = {folder for folders in self._head()[1].values() for folder in folders}
-        written = [folder for write in self._data.names("write=*") for folder in self._folders(write).values()]
-        return [f"{self._data.path}/{folder}" for folder in written if folder not in used]
-
-    def _head(self) -> tuple[int, dict[str, list[str]]]:
-        name = self._commits.last_name("*.json")
-        return (int(name.split(".")[0]), json.loads(self._commits.read_text(name))) if name else (0, {})
-
     def _write(self, rows: DataFrame, version: int) -> dict[str, str]:
+        """Write to a new folder, and return the subfolder of each partition."""
         write = f"write=v{version}-{uuid.uuid4().hex[:12]}"
         table_writer(rows.select(self._columns), self._date_column).parquet(f"{self._data.path}/{write}")
-        return self._folders(write)
-
-    def _folders(self, write: str) -> dict[str, str]:
         if not self._date_column:
             return {_UNPARTITIONED: write}
-        names = self._data.names(f"{write}/{self._date_column}=*")
-        return {name.partition("=")[2]: f"{write}/{name}" for name in names}
+        return {folder.rpartition("=")[2]: folder for folder in self._data.names(f"{write}/{self._date_column}=*")}
+
+
+def superseded_folders(spark: SparkSession, root: str) -> Iterator[str]:
+    """The old versions and replaced partitions of all tables up to two levels below `root`."""
+    tables = Folder(spark, root)
+    for level in ("*", "*/*"):
+        for table, versions in groupby(tables.names(f"{level}/{_VERSION_PATTERN}"), dirname):
+            current = Versions(spark, f"{tables.path}/{table}").current_path() or ""
+            yield from (path for name in versions if (path := f"{tables.path}/{name}") < current)
+        for commits in tables.names(f"{level}/commits"):
+            _, partitions = _last_commit(Folder(spark, f"{tables.path}/{commits}"))
+            used = {name for folders in partitions.values() for folder in folders for name in (folder, dirname(folder))}
+            data = Folder(spark, f"{tables.path}/{dirname(commits)}/data")
+            for write in data.names("write=*"):
+                folders = data.names(f"{write}/*=*") if write in used else [write]
+                yield from (f"{data.path}/{folder}" for folder in folders if folder not in used)
+
+
+def _last_commit(commits: Folder) -> tuple[int, dict[str, list[str]]]:
+    """The version number, and the folders of each partition."""
+    name = commits.last_name("*.json")
+    return (int(name.split(".")[0]), json.loads(commits.read_text(name))) if name else (0, {})
 
 
 def _keys(dates: Collection[str] | None, partitions: dict[str, list[str]]) -> list[str]:

@@ -1,5 +1,6 @@
 """The folder that a job writes to, and where each kind of output lies in it."""
 
+import logging
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -8,13 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.session import work_folder
 from tickloom.sources.files import Folder
 from tickloom.sources.sheets import export_replace
-from tickloom.sources.store import AppendTable, MergeTable, table_writer
+from tickloom.sources.store import AppendTable, MergeTable, Versions, table_writer
+
+log = logging.getLogger(__name__)
 
 MART_SCHEMA = "fact"
 
 
 def run_stamp(moment: datetime) -> str:
-    """A moment as text that can serve as a load id or folder name."""
+    """A moment as a load id."""
     return moment.astimezone(UTC).strftime("%Y%m%dT%H%M%S%fZ")
 
 
@@ -45,10 +48,22 @@ class Warehouse:
     def merge_table(self, name: str, schema: str, date_column: str | None = None) -> MergeTable:
         return MergeTable(self.spark, self.path(name), schema, date_column)
 
+    def versions(self, name: str) -> Versions:
+        return Versions(self.spark, self.path(name))
+
     def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Create or wholly replace a derived table, and return it as stored."""
-        table_writer(rows, partition_by).mode("overwrite").parquet(self.path(name))
-        return self.spark.read.schema(rows.schema).parquet(self.path(name))
+        path = self.versions(name).next_path()
+        table_writer(rows, partition_by).parquet(path)
+        log.info("replaced %s with %s", name, path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+    def read(self, name: str) -> DataFrame:
+        """The current version of a table written by `replace`."""
+        path = self.versions(name).current_path()
+        if path is None:
+            raise FileNotFoundError(f"{name} has not been built in {self.root}")
+        return self.spark.read.parquet(path)
 
     def replace_mart(self, name: str, rows: DataFrame) -> DataFrame:
         """Create or wholly replace a mart, which SQL users then find as `fact.<name>`."""
@@ -58,16 +73,19 @@ class Warehouse:
         return stored
 
     def has_mart(self, name: str) -> bool:
-        return Folder(self.spark, self.path(MART_SCHEMA)).exists(f"{name}/_SUCCESS")
+        return self._mart_path(name) is not None
 
     def read_mart(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(f"{MART_SCHEMA}/{name}"))
+        return self.read(f"{MART_SCHEMA}/{name}")
 
     def replace_sheet(self, sheet_name: str, rows: DataFrame) -> DataFrame:
         return export_replace(rows, self.path("sheets"), sheet_name)
 
+    def _mart_path(self, name: str) -> str | None:
+        return self.versions(f"{MART_SCHEMA}/{name}").current_path()
+
     def _register(self, name: str, stored: DataFrame) -> None:
-        table, path = f"{MART_SCHEMA}.{name}", self.path(f"{MART_SCHEMA}/{name}")
+        table, path = f"{MART_SCHEMA}.{name}", self._mart_path(name)
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {MART_SCHEMA} LOCATION ?", [self.path(MART_SCHEMA)])
         if self.spark.catalog.tableExists(table):
             self.spark.sql(f"ALTER TABLE {table} SET LOCATION ?", [path])

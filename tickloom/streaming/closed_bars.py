@@ -38,10 +38,11 @@ def stream_closed_bars(
     arrivals = warehouse.append_table("closed_bar_arrivals", ARRIVAL_SCHEMA)
 
     def append(batch: DataFrame, load_id: str) -> None:
-        with cached(batch):
-            tallies = batch.where("tick_count IS NULL").groupBy("symbol", "hour")
-            arrivals.append(tallies.agg(F.count("*").alias("arrivals"), F.max("clock").alias("clock")), load_id)
-            bars.append(batch.where("tick_count IS NOT NULL").drop("clock"), load_id)
+        totals = [F.max(name).alias(name) for name in ("price", "tick_count", "clock")]
+        arrived = F.count_if(F.col("tick_count").isNull()).alias("arrivals")
+        with cached(batch.groupBy("symbol", "hour").agg(arrived, *totals)) as hours:
+            arrivals.append(hours.where("arrivals > 0").drop("price", "tick_count"), load_id)
+            bars.append(hours.where("tick_count > 0").drop("arrivals", "clock"), load_id)
 
     quotes = landing_quotes(spark, data_dir, files_per_batch)
     run_stream(_bars_and_arrivals(quotes, lateness), warehouse, "closed_bars", append, every)

@@ -13,7 +13,9 @@ from tickloom.sources.tables import stream_table
 from tickloom.sources.warehouse import Warehouse
 from tickloom.streaming.runner import merging_into, run_stream
 
-PERIOD_SCHEMA = "exchange string, period_start timestamp, bitcoin_at timestamp, gold_at timestamp, day date"
+PERIOD_SCHEMA = """
+    exchange string, period_start timestamp, bitcoin_at timestamp, gold_at timestamp, ready_at timestamp, day date
+"""
 EVENT_SCHEMA = "exchange string, event_id bigint, feed string, emitted_at timestamp, day date"
 LOG_SCHEMA = """
     exchange string, run_number bigint, event_id bigint, triggered_at timestamp,
@@ -40,10 +42,11 @@ def stream_feeds_ready(
         *(F.when(F.col("feed") == feed, F.col("emitted_at")).alias(f"{feed}_at") for feed in (BITCOIN_FEED, GOLD_FEED)),
         "day",
     )
-    earliest = merging_into(table, {"bitcoin_at": F.min, "gold_at": F.min})
+    has_both = F.col("bitcoin_at").isNotNull() & F.col("gold_at").isNotNull()
+    ready_at = F.when(has_both, F.greatest("bitcoin_at", "gold_at"))
+    earliest = merging_into(table, {"bitcoin_at": F.min, "gold_at": F.min}, {"ready_at": ready_at})
     run_stream(one_sided, warehouse, "feed_periods", earliest, every)
-    ready = table.read().where("bitcoin_at IS NOT NULL AND gold_at IS NOT NULL")
-    return ready.withColumn("ready_at", F.greatest("bitcoin_at", "gold_at")).drop("day")
+    return table.read().where("ready_at IS NOT NULL").drop("day")
 
 
 def stream_refresh_triggers(

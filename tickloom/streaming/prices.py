@@ -15,7 +15,7 @@ from tickloom.operators.winners import keep_greatest
 from tickloom.plans.quotes import RATE_PRECEDENCE, dollar_prices, published_rates, stage_btc
 from tickloom.sources.tables import stream_table
 from tickloom.sources.warehouse import Warehouse
-from tickloom.streaming.runner import run_stream
+from tickloom.streaming.runner import merging_into, run_stream
 
 CARD_BAR_SCHEMA = "exchange string, rounded_timestamp timestamp_ntz, price double"
 CARD_SCHEMA = """
@@ -111,23 +111,17 @@ def stream_bitcoin_gold_ratio(
     """
     warehouse = Warehouse.at(spark, output_dir)
     table = warehouse.merge_table("bitcoin_gold_ratio", RATIO_SCHEMA, "bar_date")
-
-    def fold(rows: DataFrame) -> DataFrame:
-        btc, gold = F.max("btc_price"), F.max("gold_price")
-        return rows.groupBy("exchange", BAR_TIME, "bar_date").agg(
-            btc.alias("btc_price"), gold.alias("gold_price"), (btc / gold).alias("ounces_per_btc")
-        )
-
     feeds = (stream_table(spark, data_dir, name, files_per_batch) for name in ("raw_bitcoin", "raw_gold"))
     one_sided = dollar_prices(*feeds).select(
         "exchange",
         to_wall_clock(floor_hour("quoted_at")).alias(BAR_TIME),
         "btc_price",
         "gold_price",
-        F.lit(None).cast("double").alias("ounces_per_btc"),
         local_date("quoted_at").alias("bar_date"),
     )
-    run_stream(one_sided, warehouse, "bitcoin_gold_ratio", partial(table.merge, fold=fold), every)
+    ratio = {"ounces_per_btc": F.col("btc_price") / F.col("gold_price")}
+    highest = merging_into(table, {"btc_price": F.max, "gold_price": F.max}, ratio)
+    run_stream(one_sided, warehouse, "bitcoin_gold_ratio", highest, every)
     return table.read().where("ounces_per_btc IS NOT NULL").drop("bar_date")
 
 

@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Mapping
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 
@@ -29,11 +28,19 @@ def run_stream(
         query.stop()
 
 
-def merging_into(table: MergeTable, folds: Mapping[str, Callable[[str], Column]]) -> BatchHandler:
-    """A handler that upserts each batch: `folds` gives the aggregate of each value, the rest is the key."""
+def merging_into(
+    table: MergeTable, folds: Mapping[str, Callable[[str], Column]], derived: Mapping[str, Column] | None = None
+) -> BatchHandler:
+    """A handler that upserts each batch.
+
+    `folds` gives the aggregate of each value column, and the batch's other columns are the key. The
+    `derived` columns are computed afresh from the folded values.
+    """
+    derived = dict(derived or {})
 
     def fold(rows: DataFrame) -> DataFrame:
-        key = [name for name in rows.columns if name not in folds]
-        return rows.groupBy(*key).agg(*(aggregate(name).alias(name) for name, aggregate in folds.items()))
+        key = [name for name in rows.columns if name not in folds and name not in derived]
+        folded = rows.groupBy(*key).agg(*(aggregate(name).alias(name) for name, aggregate in folds.items()))
+        return folded.withColumns(derived)
 
-    return partial(table.merge, fold=fold)
+    return lambda batch, load_id: table.merge(batch.withColumns(derived), load_id, fold)
