@@ -1,5 +1,9 @@
 """Loading landed responses. The broken bodies here are made up for the tests."""
 
+import json
+import random
+from contextlib import suppress
+
 from tests.comparison import rows_of, values_of
 from tests.tables import land, response, utc
 from tickloom.market import QUOTA_MESSAGE
@@ -72,6 +76,33 @@ def test_a_member_of_the_wrong_kind_nulls_only_its_own_column(spark, tmp_path):
     assert [row[1:] for row in found] == list(cases.values())
 
 
+def damaged_bodies(count):
+    draw = random.Random(8)
+    sound = '{"USD": [true, 7], "meta": {"a": [1, {"b": null}], "s": "x\\u00e9\\n"}, "THB": -2e3, "USD": 1.5}'
+    pieces = [*'{}[],:"\\ \n0-.e\x00\x0cé', "null", ",null]}", '"USD"', '],"items":[', "/**/", ""]
+    for _ in range(count):
+        body = sound
+        for _ in range(draw.randint(1, 3)):
+            place = draw.choice([draw.randrange(len(body) + 1)] * 4 + [len(body)])
+            body = body[:place] + draw.choice(pieces) + body[place + draw.choice([0, 1, 1, 9]) :]
+        yield body
+
+
+def test_damaged_bodies_are_read_as_a_strict_parser_reads_them(spark, tmp_path):
+    bodies = [*damaged_bodies(20_000), '{"a": 1}],"items":[{"USD": 2}', '{"a": ' + "[" * 100_000]
+    expected = []
+    for number, body in enumerate(bodies):
+        with suppress(ValueError, RecursionError):
+            if isinstance(members := json.loads(body), dict):
+                prices = (members.get(name) for name in ("USD", "THB"))
+                expected.append((number, *(price if type(price) in (int, float) else None for price in prices)))
+    data_dir = land(tmp_path, api_responses=[response(number, "bitcoin", body) for number, body in enumerate(bodies)])
+    found = rows_of(ingest_bitcoin_quotes(spark, data_dir), "response_id", "usd", "thb")
+    assert [bodies[row[0]] for row in set(found) ^ set(expected)] == []
+    drift = payload_schema_drift(spark, data_dir)
+    assert sum(values_of(drift, "response_count")) == sum(len(json.loads(bodies[row[0]])) for row in expected)
+
+
 def test_gold_keeps_integers_and_text_apart_and_is_stamped_with_its_scheduled_time(spark, tmp_path):
     body = '{"timestamp": 17.0, "open_time": 17, "metal": " xau", "symbol": {"b": 1, "a": true}, "exchange": 1.5}'
     data_dir = land(tmp_path, api_responses=[response(1, "gold", body, at="2024-03-05 01:05:07.5", exchange="asked")])

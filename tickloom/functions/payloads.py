@@ -4,6 +4,8 @@ Left to itself `from_json` ignores text after the first value, and cannot tell a
 of the wrong type. Here members are parsed as variants, which accept any JSON value, and typed afterwards.
 """
 
+import secrets
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -23,6 +25,8 @@ from tickloom.market import QUOTA_MESSAGE, QUOTA_STATUS
 OK, QUOTA, ERROR = "ok", "quota", "error"
 FIRST_FAILING_STATUS = 400
 
+# Random, so that no body can imitate the envelope it is parsed in.
+_MARK = f"mark_{secrets.token_hex(8)}"
 _TYPE_BY_FIRST_CHARACTER = {'"': "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean", "n": "null"}
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -48,16 +52,20 @@ def allow_repeated_members(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def parse_document(text: ColumnOrName, shape: DataType) -> Column:
-    """Parse `text` inside a list, so that the parser has to get past its end. See `whole_object`."""
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(",null]}"))
-    envelope = StructType([StructField("items", ArrayType(shape)), StructField("unparsed", StringType())])
+def parse_document(text: ColumnOrName, shape: StructType | VariantType) -> Column:
+    """Parse `text` as the first item of a list whose second is an end mark. See `whole_object`."""
+    if isinstance(shape, StructType):
+        shape = StructType([*shape, StructField(_MARK, StringType())])
+    wrapped = F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f',{{"{_MARK}":"{_MARK}"}}]}}'))
+    envelope = StructType([StructField(_MARK, ArrayType(shape)), StructField("unparsed", StringType())])
     return F.from_json(wrapped, envelope, _STRICT_JSON)
 
 
 def whole_object(document: Column) -> Column:
-    """The parsed object, or null unless the text was one valid JSON object and nothing else."""
-    return F.when(document["unparsed"].isNull() & (F.size(document["items"]) == 2), document["items"][0])
+    """The parsed value, or null unless the text was valid JSON and the end mark came right after it."""
+    items = document[_MARK]
+    is_whole = document["unparsed"].isNull() & F.get(items, 1).cast("string").contains(_MARK)
+    return F.when(is_whole, items[0])
 
 
 def untyped_shape(schema: StructType) -> StructType:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.clock import epoch_to_instant, floor_hour, instant
 from tickloom.operators.joins import lookup_join
-from tickloom.operators.slices import running, with_slices
+from tickloom.operators.slices import SLICE, running
 from tickloom.plans.learning.signals import DEFAULT_TRAIN_UNTIL
 from tickloom.session import materialize, small_frame
 from tickloom.sources.schemas import GRAM_COLUMNS
@@ -128,5 +128,5 @@ def score_quotes(rows: DataFrame, norms: list[Norm]) -> DataFrame:
 def _ranks(scored: DataFrame) -> DataFrame:
     """The rank of each distinct score, from a running count instead of a sort through one task."""
     tallies = scored.groupBy("anomaly_score").count().withColumn("order", -F.col("anomaly_score"))
-    counted = running(with_slices(tallies, [], F.col("order")), [], "order", F.sum, F.col("count"), "reached")
+    counted = running(tallies.withColumn(SLICE, F.floor("order")), [], "order", F.sum, F.col("count"), "reached")
     return counted.selectExpr("anomaly_score", "reached - count + 1 AS review_rank")
