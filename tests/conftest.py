@@ -17,6 +17,9 @@ def spark(tmp_path_factory):
         {
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
+            "spark.buffer.pageSize": "2m",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "3000",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.checkpoint.dir": str(folder / "shared"),

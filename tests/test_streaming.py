@@ -1,6 +1,7 @@
 """Streams under shuffled arrival, restarts and replayed batches."""
 
 import random
+import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
@@ -134,6 +135,31 @@ def test_a_closed_bar_is_final_and_late_quotes_are_counted(spark, tmp_path, outp
     ]
 
 
+@pytest.mark.parametrize("replayed_batch", [0, 1])
+def test_a_replayed_batch_closes_no_bar_twice(spark, tmp_path, output_dir, monkeypatch, replayed_batch):
+    data_dir = land(tmp_path, raw_gold=[quote("2024-01-01 00:05", 1.0), quote("2024-01-01 05:05", 2.0)])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by the test"):
+        stop_after_batch(patch, replayed_batch)
+        stream_closed_bars(spark, data_dir, output_dir)
+    assert rows_of(stream_closed_bars(spark, data_dir, output_dir)) == [("A", wall("2024-01-01 07:00"), 1.0, 1, 0)]
+
+
+def test_a_copy_of_the_tables_without_their_checkpoint_is_refused(spark, tmp_path, output_dir):
+    data_dir = land(tmp_path, raw_gold=[quote("2024-01-01 00:05", 1.0)])
+    stream_hourly_bars(spark, data_dir, output_dir)
+    copy = shutil.copytree(output_dir, tmp_path / "copy", ignore=shutil.ignore_patterns("checkpoints"))
+    with pytest.raises(FileNotFoundError, match="is gone"):
+        stream_hourly_bars(spark, data_dir, str(copy))
+
+
+def test_one_stream_can_follow_the_tables_of_another(spark, tmp_path, output_dir):
+    raw_dir = str(tmp_path / "raw")
+    for number in (1, 2):
+        answer = response(number, "gold", {"symbol": "A", "timestamp": 1_704_067_500, "price": number})
+        stream_ingest_responses(spark, land(tmp_path, api_responses=[answer]), raw_dir)
+        assert rows_of(stream_hourly_bars(spark, raw_dir, output_dir), "price", "tick_count") == [(number, number)]
+
+
 def test_a_running_stream_takes_up_files_as_they_land(spark, tmp_path, output_dir):
     data_dir = land(tmp_path, raw_gold=[quote("2024-01-01 00:05", 1.0)])
     with ThreadPoolExecutor(1) as pool:

@@ -1,5 +1,5 @@
 """DataFrame-to-DataFrame building blocks that work for any number of series.
 
 Any one key may hold a large share of all rows. An operator therefore orders a series in one task only after
-reducing it to at most one row per hour or slice, a number that the calendar bounds.
+reducing it to one row per hour or per slice, numbers that do not grow with its ticks.
 """

@@ -40,6 +40,7 @@ class Band:
             raise ValueError("a band needs 0 < low < 1 < high")
 
     def is_left(self, price: float, reported: float) -> bool:
+        """Whether `price` is to be reported after `reported`."""
         return not self.low < price / reported < self.high
 
     def may_hold(self, lowest: float, highest: float) -> bool:

@@ -15,8 +15,8 @@ WORD_BYTES = 8
 def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows` to a `table` that has one row per key; `how` is `inner` or `left`.
 
-    The table is computed once and measured. Within the session's broadcast threshold it is
-    broadcast, so that `rows` are not shuffled at all. Beyond it, hot keys are salted.
+    The table is computed once and measured. Within the session's broadcast threshold it is broadcast, so that
+    `rows` are not shuffled at all. Beyond it, hot keys are salted.
     """
     stored = materialize(table)
     if _size_in_memory(stored) <= _broadcast_threshold(rows.sparkSession):

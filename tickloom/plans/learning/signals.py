@@ -34,8 +34,7 @@ def bar_signals(bars: DataFrame, key: str) -> DataFrame:
     `stretch` is how far the summed excess returns stand from their recent median. `sound_price` is the
     price or, just after a jump, the recent median price.
     """
-    returns = bars.withColumns({"own_return": log_return([key]), "next_price": next_hour_price([key])})
-    returns = materialize(returns)
+    returns = materialize(bars.withColumns({"own_return": log_return([key]), "next_price": next_hour_price([key])}))
     is_ordinary = F.abs("own_return") < JUMP
     market = returns.where(is_ordinary).groupBy(BAR_TIME).agg(F.avg("own_return").alias("market_return"))
 
@@ -69,4 +68,4 @@ def can_learn_from(examples: DataFrame) -> bool:
 
 def _recent_median(column: str, key: str) -> Column:
     recent = F.collect_list(column).over(by_time([key]).rowsBetween(1 - MEMORY_BARS, Window.currentRow))
-    return F.get(F.sort_array(recent), F.shiftright(F.size(recent), 1))
+    return F.get(F.sort_array(recent), (F.size(recent) / 2).cast("int"))

@@ -1,6 +1,6 @@
 """The shapes in which jobs read the raw tables: ticks, polls, bars and rates.
 
-All of them are lazy and wide. Spark reads only the columns and rows that a job goes on to use.
+They are wide on purpose: Spark reads only the columns and rows that a job goes on to use.
 """
 
 from functools import reduce
@@ -57,14 +57,17 @@ def union_prices(*ticks: DataFrame) -> DataFrame:
 
 
 def btc_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every bitcoin poll as a tick."""
     return stage_btc(scan_table(spark, data_dir, "raw_bitcoin"))
 
 
 def gold_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every gold poll as a tick."""
     return stage_gold(scan_table(spark, data_dir, "raw_gold"))
 
 
 def all_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every poll of both assets as a tick."""
     return union_prices(gold_ticks(spark, data_dir), btc_ticks(spark, data_dir))
 
 
@@ -80,6 +83,7 @@ def timed_gold(raw_gold: DataFrame) -> DataFrame:
 
 
 def gold_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw gold rows that have a quote time, with `quoted_at`."""
     return timed_gold(scan_table(spark, data_dir, "raw_gold"))
 
 

@@ -50,7 +50,6 @@ def merge_into_bars(table: MergeTable, quotes: DataFrame) -> None:
     """Insert or raise the bars that `quotes` fall in, rewriting only their dates. A repeat changes nothing."""
     merge_number = table.version() + 1
     offered = hourly_max(quotes, ["symbol"]).withColumnRenamed("price", "offer")
-    bar_date = F.col(BAR_TIME).cast("date")
     touched = table.dates_touched_by(quotes.select(local_date("quoted_at").alias("bar_date")))
 
     rises = ~F.greatest("price", "offer").eqNullSafe(F.col("price"))
@@ -64,7 +63,7 @@ def merge_into_bars(table: MergeTable, quotes: DataFrame) -> None:
                 "old_price": F.when(action.isNull(), F.col("old_price")).otherwise(F.col("price")),
                 "action": F.coalesce(action, "action"),
                 "merged_in": F.when(action.isNull(), F.col("merged_in")).otherwise(merge_number),
-                "bar_date": bar_date,
+                "bar_date": F.col(BAR_TIME).cast("date"),
             }
         )
     )

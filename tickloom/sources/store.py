@@ -51,10 +51,12 @@ class Versions:
         self._folder = Folder(spark, path)
 
     def next_path(self) -> str:
+        """The folder for the next write, beyond every finished or abandoned one."""
         newest = self._folder.last_name(_VERSION_PATTERN) or "v0"
         return f"{self._folder.path}/v{int(newest[1:]) + 1:08d}"
 
     def current_path(self) -> str | None:
+        """The folder to read, or None if no write has finished."""
         finished = self._folder.last_name(f"{_VERSION_PATTERN}/{FINISHED}")
         return finished and f"{self._folder.path}/{dirname(finished)}"
 
@@ -68,6 +70,7 @@ class AppendTable:
         self._folder = Folder(spark, path)
 
     def has_load(self, load_id: str) -> bool:
+        """Whether this load has finished."""
         return self._folder.exists(f"load_id={_checked(load_id)}/{FINISHED}")
 
     def is_loaded(self) -> bool:
@@ -119,6 +122,7 @@ class MergeTable:
         self._commits = Folder(spark, f"{path}/commits")
 
     def has_load(self, load_id: str) -> bool:
+        """Whether this load has finished."""
         return self._commits.last_name(f"*.{_checked(load_id)}.json") is not None
 
     def version(self) -> int:

@@ -73,12 +73,15 @@ class Warehouse:
         return stored
 
     def has_mart(self, name: str) -> bool:
+        """Whether the mart has ever been built here."""
         return self._mart_path(name) is not None
 
     def read_mart(self, name: str) -> DataFrame:
+        """The current version of a mart."""
         return self.read(f"{MART_SCHEMA}/{name}")
 
     def replace_sheet(self, sheet_name: str, rows: DataFrame) -> DataFrame:
+        """Create or wholly replace a sheet, and return it as read back."""
         return export_replace(rows, self.path("sheets"), sheet_name)
 
     def _mart_path(self, name: str) -> str | None:

@@ -41,6 +41,8 @@ def stream_closed_bars(
         totals = [F.max(name).alias(name) for name in ("price", "tick_count", "clock")]
         arrived = F.count_if(F.col("tick_count").isNull()).alias("arrivals")
         with cached(batch.groupBy("symbol", "hour").agg(arrived, *totals)) as hours:
+            # Spark saves the open hours only if the batch is computed, even when a replay has nothing to append.
+            hours.count()
             arrivals.append(hours.where("arrivals > 0").drop("price", "tick_count"), load_id)
             bars.append(hours.where("tick_count > 0").drop("arrivals", "clock"), load_id)
 

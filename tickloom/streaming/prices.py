@@ -48,6 +48,8 @@ class LiveCards:
             raise ValueError(f"the stored cards are of a later day than {as_of}; use a new output folder")
 
     def add_ticks(self, ticks: DataFrame, load_id: str, as_of: datetime) -> None:
+        """Fold ticks into the stored bars, and forget the bars that no card can show any more."""
+
         def fold(bars: DataFrame) -> DataFrame:
             merged = bars.groupBy("exchange", BAR_TIME).agg(F.max("price").alias("price"))
             return bars_needed_for_cards(merged, ["exchange"], btc_open_anchor(instant(as_of)))

@@ -5,6 +5,7 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 
+from tickloom.sources.files import Folder
 from tickloom.sources.store import MergeTable
 from tickloom.sources.warehouse import Warehouse
 
@@ -14,11 +15,25 @@ BatchHandler = Callable[[DataFrame, str], None]
 def run_stream(
     rows: DataFrame, warehouse: Warehouse, name: str, handle: BatchHandler, every: timedelta | None = None
 ) -> None:
-    """Pass each batch to `handle` with a load id, which is the same when a batch is replayed after a stop."""
+    """Pass each batch to `handle` with a load id, which is the same when a batch is replayed after a stop.
+
+    Without its checkpoint a stream would number its batches from zero again, and its tables would take new
+    rows for loads that they already have. So a stream that has run before refuses to start without one.
+    """
+    root = Folder(warehouse.spark, warehouse.root)
+    checkpoint, has_run = f"checkpoints/{name}", f"_{name}.started"
+    if root.exists(has_run) and not root.exists(checkpoint):
+        raise FileNotFoundError(f"{warehouse.path(checkpoint)} is gone; restore it or use a new output folder")
+
+    def handle_batch(batch: DataFrame, number: int) -> None:
+        if not root.exists(has_run):
+            root.publish_text(has_run, "")
+        handle(batch, f"batch-{number}")
+
     trigger = {"processingTime": f"{every.total_seconds():.3f} seconds"} if every else {"availableNow": True}
     query = (
-        rows.writeStream.foreachBatch(lambda batch, number: handle(batch, f"batch-{number}"))
-        .option("checkpointLocation", warehouse.path(f"checkpoints/{name}"))
+        rows.writeStream.foreachBatch(handle_batch)
+        .option("checkpointLocation", warehouse.path(checkpoint))
         .trigger(**trigger)
         .start()
     )
