@@ -164,7 +164,7 @@ def test_lookup_join_spreads_a_hot_key_over_tasks(spark, settings):
     found = rows_of(joined, "id", "key", "double", "task")
     assert [row[0] for row in found] == list(range(30_000))
     assert all(double == (key and key * 2) for _, key, double, _ in found)
-    assert max(Counter(task for *_, task in found).values()) < 0.15 * len(found)
+    assert max(Counter(task for *_, task in found).values()) < 0.08 * len(found)
 
 
 @pytest.mark.parametrize("accuracy", [10, 10_000])

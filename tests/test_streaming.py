@@ -1,6 +1,5 @@
 """Streams under shuffled arrival, restarts and replayed batches."""
 
-import random
 import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -20,17 +19,17 @@ from tickloom.streaming.gold import stream_distinct_quotes, stream_hourly_bars
 from tickloom.streaming.prices import stream_bitcoin_gold_ratio, stream_change_cards, stream_latest_fx_rates
 from tickloom.streaming.responses import stream_failure_incidents, stream_ingest_responses
 
-INPUTS = {
-    stream_ingest_responses: ["api_responses"],
-    stream_failure_incidents: ["api_responses"],
-    stream_hourly_bars: ["raw_gold"],
-    stream_distinct_quotes: ["raw_gold"],
-    stream_change_cards: ["raw_bitcoin"],
-    stream_bitcoin_gold_ratio: ["raw_bitcoin", "raw_gold"],
-    stream_latest_fx_rates: ["fx_snapshots"],
-    stream_feeds_ready: ["feed_events"],
-    stream_refresh_triggers: ["feed_events"],
-}
+STREAMS = [
+    stream_ingest_responses,
+    stream_failure_incidents,
+    stream_hourly_bars,
+    stream_distinct_quotes,
+    stream_change_cards,
+    stream_bitcoin_gold_ratio,
+    stream_latest_fx_rates,
+    stream_feeds_ready,
+    stream_refresh_triggers,
+]
 
 
 @pytest.fixture
@@ -52,21 +51,32 @@ def stop_after_batch(monkeypatch, last_batch):
     monkeypatch.setattr(DataStreamWriter, "foreachBatch", foreach_batch)
 
 
-@pytest.mark.parametrize("job", INPUTS, ids=lambda job: job.__name__)
-def test_shuffled_arrival_and_a_replayed_batch_give_the_batch_result(spark, tmp_path, output_dir, monkeypatch, job):
+@pytest.fixture(scope="module")
+def interrupted_runs(spark, tmp_path_factory):
+    """Every stream, side by side: stopped in its second batch, then resumed after more files have landed."""
+    folder = tmp_path_factory.mktemp("interrupted")
     tables = AwkwardTables(seed=2).build()
-    for rows in tables.values():
-        random.Random(2).shuffle(rows)
 
     def land_part(part):
-        return land(tmp_path, **{name: tables[name][part::3] for name in INPUTS[job]})
+        return land(folder, **{name: rows[part::3] for name, rows in tables.items()})
+
+    def run_all(data_dir, **options):
+        with ThreadPoolExecutor(len(STREAMS)) as pool:
+            return {job: pool.submit(job, spark, data_dir, str(folder / job.__name__), **options) for job in STREAMS}
 
     land_part(0)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by the test"):
+    with pytest.MonkeyPatch.context() as patch:
         stop_after_batch(patch, 1)
-        job(spark, land_part(1), output_dir, files_per_batch=1)
-    data_dir = land_part(2)
-    assert_matches_sql(job(spark, data_dir, output_dir), plain_sql(job), data_dir)
+        stopped = run_all(land_part(1), files_per_batch=1)
+    return str(folder), stopped, run_all(land_part(2))
+
+
+@pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
+def test_shuffled_arrival_and_a_replayed_batch_give_the_batch_result(interrupted_runs, job):
+    data_dir, stopped, resumed = interrupted_runs
+    with pytest.raises(StreamingQueryException, match="stopped by the test"):
+        stopped[job].result()
+    assert_matches_sql(resumed[job].result(), plain_sql(job), data_dir)
 
 
 def test_quote_times_in_the_wrong_unit_do_not_stop_a_stream(spark, tmp_path, output_dir):

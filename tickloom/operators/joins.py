@@ -9,6 +9,7 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from tickloom.session import materialize
 
+PIECES_PER_PARTITION = 8
 WORD_BYTES = 8
 
 
@@ -27,14 +28,15 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
 def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """A shuffle join that spreads each key of `rows` over as many tasks as its share of the rows calls for.
 
-    Only a key with more than one partition's share is spread. There are fewer such keys than partitions,
-    which bounds both the broadcast list of them and the number of table rows that are copied.
+    The rows are thought of as a few pieces per partition, small enough that it matters little when two land
+    together. Only a key larger than a piece is spread. There are fewer such keys than pieces, which bounds
+    both the broadcast list of them and the number of copies made of their table rows.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key_hash = F.xxhash64(*keys).alias("_key")
     counts = rows.groupBy(key_hash).count()
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    fanouts = counts.select("_key", F.ceil(share * partitions).alias("_fanout"))
+    fanouts = counts.select("_key", F.ceil(share * pieces).alias("_fanout"))
     hot_keys = F.broadcast(materialize(fanouts.where("_fanout > 1")))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
