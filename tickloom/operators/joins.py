@@ -1,4 +1,4 @@
-"""A many-to-one join that stays balanced when one key holds much of the large side."""
+"""Many-to-one joins that broadcast only what was measured, and stay balanced when one key is hot."""
 
 import re
 from collections.abc import Sequence
@@ -7,53 +7,82 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
-from tickloom.session import materialize
+from tickloom.session import materialize, shuffle_partitions
+
+SALT = "_salt"
 
 PIECES_PER_PARTITION = 8
+SIDE_TABLE_BYTES = 32 * 1024**2
 WORD_BYTES = 8
 
 
-def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join `rows` to a `table` that has one row per key; `how` is `inner` or `left`.
+def lookup_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", spread_by: Sequence[str] = ()
+) -> DataFrame:
+    """Join `rows` to a `table` that has one row per key; `how` is `inner`, `left` or `left_semi`.
 
     The table is computed once and measured. Within the session's broadcast threshold it is broadcast, so that
-    `rows` are not shuffled at all. Beyond it, hot keys are salted.
+    `rows` are not shuffled at all. Beyond it, hot keys are salted; see `salt_hot_keys` for `spread_by`.
     """
-    stored = materialize(table)
-    if _size_in_memory(stored) <= _broadcast_threshold(rows.sparkSession):
+    stored, size = _stored_with_size(table)
+    if size <= _broadcast_threshold(rows.sparkSession):
         return rows.join(F.broadcast(stored), list(keys), how)
-    return salted_join(rows, stored, keys, how)
+    return salted_join(rows, stored, keys, how, spread_by)
+
+
+def side_table(table: DataFrame, broadcast_bytes: int = SIDE_TABLE_BYTES) -> DataFrame:
+    """`table`, computed once, for a join on evenly spread keys whose other side is costly to shuffle.
+
+    It is broadcast if it measures at most `broadcast_bytes` and the session allows broadcasts at all.
+    Otherwise the join is a sort-merge join.
+    """
+    stored, size = _stored_with_size(table)
+    fits = size <= broadcast_bytes and _broadcast_threshold(table.sparkSession) >= 0
+    return stored.hint("broadcast" if fits else "merge")
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", spread_by: Sequence[str] = ()
+) -> DataFrame:
+    """A shuffle join that spreads each key of `rows` over as many tasks as its share of the rows calls for."""
+    spread, copied = salt_hot_keys(rows, table, keys, spread_by)
+    return spread.join(copied.hint("merge"), [*keys, SALT], how).drop(SALT)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """A shuffle join that spreads each key of `rows` over as many tasks as its share of the rows calls for.
+def salt_hot_keys(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """Add `SALT` to both sides, such that no key and salt has many `rows` and each has the key's `table` rows.
 
     The rows are thought of as a few pieces per partition, small enough that it matters little when two land
     together. Only a key larger than a piece is spread. There are fewer such keys than pieces, which bounds
     both the broadcast list of them and the number of copies made of their table rows.
+
+    The salt is not random, so a retried task sends each row the same way. `spread_by` names a few columns
+    that vary within a key, which leaves filters and column pruning free to reach the scan. Without it the
+    salt comes from the whole row and its partition, which also tells exact copies apart.
     """
-    pieces = PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     key_hash = F.xxhash64(*keys).alias("_key")
     counts = rows.groupBy(key_hash).count()
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    fanouts = counts.select("_key", F.ceil(share * pieces).alias("_fanout"))
-    hot_keys = F.broadcast(materialize(fanouts.where("_fanout > 1")))
+    fanouts = counts.select("_key", F.least(F.ceil(share * pieces), "count").alias("_fanout"))
+    hot_keys = F.broadcast(materialize(fanouts.where("_fanout > 1").repartition(1)))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.select("*", key_hash).join(hot_keys, "_key", "left")
-        return marked.select(*side.columns, salt.alias("_salt"))
+        return marked.select(*side.columns, salt.alias(SALT))
 
     fanout = F.coalesce("_fanout", F.lit(1))
-    # The salt is not random, so a retried task sends each row the same way. Its partition tells copies apart.
-    spread = salted(rows, F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), fanout))
-    copied = salted(table, F.explode(F.sequence(F.lit(0), fanout - 1)))
-    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
+    variety = F.xxhash64(*spread_by) if spread_by else F.xxhash64(*rows.columns, F.spark_partition_id())
+    return salted(rows, F.pmod(variety, fanout)), salted(table, F.explode(F.sequence(F.lit(0), fanout - 1)))
 
 
-def _size_in_memory(table: DataFrame) -> int:
-    """Measured on the rows, because the size of compressed files can be a small fraction of it."""
+def _stored_with_size(table: DataFrame) -> tuple[DataFrame, int]:
+    """The size is measured on the rows, because that of compressed files can be a small fraction of it."""
     row_bytes = sum(map(_bytes, table.schema), F.lit(WORD_BYTES).cast("bigint"))
-    return table.agg(F.zeroifnull(F.sum(row_bytes))).first()[0]
+    stored = materialize(table)
+    return stored, stored.agg(F.zeroifnull(F.sum(row_bytes))).first()[0]
 
 
 def _bytes(field: StructField) -> Column:

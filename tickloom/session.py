@@ -1,10 +1,13 @@
 """The Spark session, and the shared folder in which jobs keep intermediate tables."""
 
-import tempfile
+import io
+import threading
 import uuid
+import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import TypeVar
 from urllib.parse import urlparse
 
@@ -14,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tickloom.sources.files import Folder
+
 T = TypeVar("T")
 
 CONCURRENT_JOBS = 8
@@ -34,6 +39,9 @@ SQL_DEFAULTS = {
     ),
 }
 
+_shipped_to: set[str] = set()
+_shipping = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session. The SQL defaults apply where neither `settings` nor the cluster says otherwise."""
@@ -49,16 +57,16 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`, which every executor can reach.
 
-    A session on one machine that names none gets a temporary folder. A cluster must name one.
+    A session that names none works inside its SQL warehouse, unless that lies on one machine of a cluster.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    warehouse = Folder(spark, spark.conf.get("spark.sql.warehouse.dir")).path
+    if urlparse(warehouse).scheme == "file" and not context.master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tickloom-"))
-    return context.getCheckpointDir()
+    return f"{warehouse}/tickloom-scratch"
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
@@ -66,6 +74,27 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session's shuffles start from."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let the executors import this package, whether or not it is installed there."""
+    context, package = spark.sparkContext, Path(__file__).parent
+    with _shipping:
+        if context.applicationId in _shipped_to or not package.is_dir():
+            return
+        archive = io.BytesIO()
+        with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zipped:
+            for module in package.rglob("*.py"):
+                zipped.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        folder = Folder(spark, work_folder(spark, "package"))
+        folder.publish_bytes("tickloom-modules.zip", archive.getvalue())
+        context.addPyFile(f"{folder.path}/tickloom-modules.zip")
+        _shipped_to.add(context.applicationId)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, which cuts lineage and outlives lost executors."""
     context, folder = rows.sparkSession.sparkContext, shared_folder(rows.sparkSession)
