@@ -17,15 +17,21 @@ WORD_BYTES = 8
 
 
 def lookup_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", spread_by: Sequence[str] = ()
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    spread_by: Sequence[str] = (),
+    broadcast_bytes: int | None = None,
 ) -> DataFrame:
     """Join `rows` to a `table` that has one row per key; `how` is `inner`, `left` or `left_semi`.
 
-    The table is computed once and measured. Within the session's broadcast threshold it is broadcast, so that
-    `rows` are not shuffled at all. Beyond it, hot keys are salted; see `salt_hot_keys` for `spread_by`.
+    The table is computed once and measured. Within `broadcast_bytes`, by default the session's threshold, it
+    is broadcast, so that `rows` are not shuffled at all. Beyond it, hot keys are salted; see `salt_hot_keys`
+    for `spread_by`.
     """
     stored, size = _stored_with_size(table)
-    if size <= _broadcast_threshold(rows.sparkSession):
+    if _may_broadcast(rows.sparkSession, size, broadcast_bytes):
         return rows.join(F.broadcast(stored), list(keys), how)
     return salted_join(rows, stored, keys, how, spread_by)
 
@@ -37,8 +43,7 @@ def side_table(table: DataFrame, broadcast_bytes: int = SIDE_TABLE_BYTES) -> Dat
     Otherwise the join is a sort-merge join.
     """
     stored, size = _stored_with_size(table)
-    fits = size <= broadcast_bytes and _broadcast_threshold(table.sparkSession) >= 0
-    return stored.hint("broadcast" if fits else "merge")
+    return stored.hint("broadcast" if _may_broadcast(table.sparkSession, size, broadcast_bytes) else "merge")
 
 
 def salted_join(
@@ -93,6 +98,11 @@ def _bytes(field: StructField) -> Column:
     raise TypeError(f"a lookup table must be flat, but {field.name} is {field.dataType.simpleString()}")
 
 
+def _may_broadcast(spark: SparkSession, size: int, limit: int | None) -> bool:
+    threshold = _broadcast_threshold(spark)
+    return threshold >= 0 and size <= (threshold if limit is None else limit)
+
+
 def _broadcast_threshold(spark: SparkSession) -> int:
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, prefix = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
