@@ -4,8 +4,6 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.texts import Columns, bounds_of, lists, map_batches, ranges, slices, whole_text
+from tickloom.llm.texts import Columns, bounds_of, lists, map_batches, ranges, slices, sorted_groups, whole_text
 from tickloom.llm.tiers import balance_steps, pack_tiers
 from tickloom.llm.tokenizing import checksums, encoder_for, read_vocabulary
 
@@ -81,10 +79,12 @@ def assemble_sequences(pieces: DataFrame, pad_id: int) -> DataFrame:
     )
 
 
-def _pack_groups(batches: Iterator[pa.RecordBatch], vocabulary: str, end_id: int, packing: Packing) -> Iterator[Columns]:
-    for group, runs in groupby(_runs(batches), itemgetter(0)):
+def _pack_groups(
+    batches: Iterator[pa.RecordBatch], vocabulary: str, end_id: int, packing: Packing
+) -> Iterator[Columns]:
+    for group, runs in sorted_groups(batches, "group"):
         first_sequence = first_step = group << COUNTER_BITS
-        for docs in _loads(map(itemgetter(1), runs), 8 * packing.group_bytes):
+        for docs in _loads(runs, 8 * packing.group_bytes):
             texts = docs["text"]
             encoded = [encoder_for(vocabulary).encode(texts[start:stop], end_id) for start, stop in slices(texts)]
             ids = np.concatenate([ids for ids, _ in encoded])
@@ -101,25 +101,17 @@ def _pack_groups(batches: Iterator[pa.RecordBatch], vocabulary: str, end_id: int
             first_sequence, first_step = pieces["sequence_id"][-1] + 1, pieces["step_id"][-1] + 1
 
 
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
-    for batch in batches:
-        groups, starts, counts = np.unique(batch["group"].to_numpy(), return_index=True, return_counts=True)
-        yield from zip(groups.tolist(), map(batch.slice, starts, counts))
-
-
 def _loads(runs: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """A group in loads of about `size` bytes. Only a flood of identical rows makes it more than one."""
 
-    def numbered() -> Iterator[tuple[int, pa.RecordBatch]]:
+    def numbered() -> Iterator[pa.RecordBatch]:
         before = 0
         for run in runs:
             bounds = before + bounds_of(pc.binary_length(run["text"]).to_numpy() + DOCUMENT_BYTES)
-            loads, starts, counts = np.unique(bounds[:-1] // size, return_index=True, return_counts=True)
-            yield from zip(loads, map(run.slice, starts, counts))
+            yield run.append_column("load", pa.array(bounds[:-1] // size))
             before = bounds[-1]
 
-    for _, parts in groupby(numbered(), itemgetter(0)):
-        yield pa.concat_batches([part for _, part in parts])
+    return (pa.concat_batches(list(parts)) for _, parts in sorted_groups(numbered(), "load"))
 
 
 def _lay_out(lengths: np.ndarray, packing: Packing, sequence_id: int, step_id: int) -> dict[str, np.ndarray]:

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.llm.jaccard import similarity_components
 from tickloom.llm.licenses import scan_licenses
+from tickloom.llm.line_dedup import dedup_lines
 from tickloom.llm.main_text import extract_main_text
 from tickloom.llm.mixing import Mixture, mix_sources
 from tickloom.llm.packing import pack_documents
@@ -33,6 +35,17 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(DOCUMENTS).parquet(f"{data_dir}/documents.parquet")
 
 
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies: 5-word shingles with a Jaccard similarity of at least 0.8."""
+    return similarity_components(read_documents(spark, data_dir))
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's lines are repeated ones, and a digest of the text without them."""
+    deduped = dedup_lines(read_documents(spark, data_dir).select("doc_id", "text"))
+    return deduped.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per use of a document in the training mixture."""
     mixed = mix_sources(read_documents(spark, data_dir), TRAINING_MIXTURE)

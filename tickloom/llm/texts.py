@@ -2,7 +2,8 @@
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -61,6 +62,17 @@ def map_batches(
     return rows.mapInArrow(work_on_partition, struct)
 
 
+def sorted_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    """Each value of the ascending number `key`, with its rows as a stream of batches."""
+
+    def runs() -> Iterator[tuple[int, pa.RecordBatch]]:
+        for batch in batches:
+            values, starts, counts = np.unique(batch[key].to_numpy(), return_index=True, return_counts=True)
+            yield from zip(values.tolist(), map(batch.slice, starts, counts))
+
+    return ((value, map(itemgetter(1), own)) for value, own in groupby(runs(), itemgetter(0)))
+
+
 def record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     """The named columns in the order and types of `schema`."""
 
