@@ -1,7 +1,7 @@
 """Finding licence phrases and notices, also altered ones, by streaming texts through a suffix automaton."""
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
 from itertools import pairwise
@@ -128,17 +128,17 @@ class _Scanner:
         return matches
 
     def _findings(self, matches: dict[int, list[Match]]) -> dict:
-        base, phrases, notices = [], [], []
+        base, phrases, notices = [], [], {}
         for number, own in matches.items():
             template, size = self._rules.templates[number], self._sizes[number]
             if template.notice:
-                chains = chain_matches(own, self._rules.max_gap)
-                notices += [Span(template.label, chain.start, chain.stop, chain.covered / size) for chain in chains]
+                for chain in chain_matches(own, self._rules.max_gap):
+                    if (coverage := chain.covered / size) >= self._rules.min_coverage:
+                        notices[Span(template.label, chain.start, chain.stop, coverage)] = coverage, chain.covered
             else:
                 whole = [Span(template.label, start, start + size, 1.0) for start, _, length in own if length == size]
                 (base if template.base else phrases).extend(whole)
-        notices = _best_of_overlapping([span for span in notices if span.coverage >= self._rules.min_coverage])
-        spans = sorted([*base, *phrases, *notices], key=lambda span: (span.start, span))
+        spans = sorted([*base, *phrases, *_best_of_overlapping(notices)], key=lambda span: (span.start, span))
         return {
             "n_base": len(base),
             "first_word": min((span.start for span in base), default=None),
@@ -150,13 +150,13 @@ class _Scanner:
         }
 
 
-def _best_of_overlapping(spans: Sequence[Span]) -> list[Span]:
+def _best_of_overlapping(fits: dict[Span, tuple[float, int]]) -> list[Span]:
     """Related licences share most of their wording, so a passage counts only for the one it fits best."""
     kept: list[Span] = []
-    for span in sorted(spans, key=lambda span: (span.start, span)):
+    for span in sorted(fits, key=lambda span: (span.start, span)):
         if not kept or span.start >= kept[-1].stop:
             kept.append(span)
-        elif span.coverage > kept[-1].coverage:
+        elif fits[span] > fits[kept[-1]]:
             kept[-1] = span
     return kept
 
