@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from tests.comparison import physical_plan, rows_of
 from tests.tables import utc
-from tickloom.operators import slices
+from tickloom.operators import overlap, slices
 from tickloom.operators.asof import asof_join
 from tickloom.operators.clipping import clipped_mean
 from tickloom.operators.components import connected_components
-from tickloom.operators.deadband import Band, deadband_moves
+from tickloom.operators.deadband import Band, deadband_moves, slice_summaries
 from tickloom.operators.joins import lookup_join
-from tickloom.operators.median import exact_median
+from tickloom.operators.median import exact_median, median_of_tallies
 from tickloom.operators.overlap import overlap_links
 from tickloom.operators.rendezvous import fired_runs, slice_entries, summarise_slices
 from tickloom.operators.slices import running, with_slices
@@ -92,6 +92,18 @@ def test_deadband_equals_one_pass_over_each_series(spark, draw, sliced, settings
     assert rows_of(deadband_moves(sliced(polls), "key", "at", Band(0.98, 1.02))) == sorted(expected)
 
 
+def test_a_million_polls_that_drift_inside_the_band_leave_one_price_per_slice(spark):
+    polls = spark.range(10**6).selectExpr("'hot' AS key", "id * 1000000 AS at", "100 - id / 1e6 AS price")
+    summaries = slice_summaries(with_slices(polls, ["key"], F.col("at")), "key", Band(0.98, 1.02))
+    assert set(rows_of(summaries.select(F.size("prices")))) == {(1,)}
+
+
+def test_a_million_polls_that_drift_through_the_band(spark, sliced):
+    polls = spark.range(10**6).selectExpr("'hot' AS key", "timestamp_seconds(id) AS at", "double(2e7 - id) AS price")
+    moves = deadband_moves(sliced(polls), "key", "at", Band(0.98, 1.02))
+    assert rows_of(moves, "move_number", "price") == [(1, 19_600_000), (2, 19_208_000)]
+
+
 @pytest.mark.parametrize("switch_chance", [0.03, 0.5, 0.99])
 def test_runs_fire_as_if_events_were_taken_one_by_one(spark, draw, sliced, switch_chance):
     rows, expected = [], []
@@ -177,8 +189,8 @@ def test_median_is_exact_however_coarse_the_sketch(spark, draw, accuracy):
     assert rows_of(medians) == sorted((key, statistics.median(values), len(values)) for key, values in groups.items())
 
 
-@pytest.mark.parametrize("values_per_task", [0, 50, 10_000])
-def test_clipping_gives_one_result_within_a_task_and_across_tasks(spark, draw, values_per_task):
+@pytest.mark.parametrize("tail_values", [1, 50, 1000])
+def test_clipping_gives_one_result_however_short_the_tails(spark, draw, tail_values):
     groups = {
         "single": [5.0],
         "equal": [0.1] * 30,
@@ -196,7 +208,21 @@ def test_clipping_gives_one_result_within_a_task_and_across_tasks(spark, draw, v
             kept, passes = near, passes + 1
         expected.append((key, len(values), len(kept), pytest.approx(statistics.fmean(kept), rel=1e-12), passes))
     rows = small_frame(spark, [(key, value) for key in groups for value in groups[key]], "key string, price double")
-    assert rows_of(clipped_mean(rows, "key", "price", 3.0, values_per_task)) == sorted(expected)
+    assert rows_of(clipped_mean(rows, "key", "price", 3.0, tail_values)) == sorted(expected)
+
+
+@pytest.mark.parametrize("tail_values", [1, 1000])
+def test_clipping_ends_on_prices_that_lie_exactly_three_deviations_out(spark, tail_values):
+    prices = small_frame(spark, [(1, price) for price in [42000.0] * 17 + [41969.0, 42031.0]], "key int, price double")
+    assert rows_of(clipped_mean(prices, "key", "price", 3.0, tail_values)) == [(1, 19, 19, 42000.0, 0)]
+
+
+def test_the_median_of_tallies_is_exact_within_and_between_cells(spark, draw):
+    groups = {size: [round(draw.gauss(2000, 0.02), draw.choice([2, 9])) for _ in range(size)] for size in range(1, 60)}
+    groups[0] = [1.0] * 500 + [9.0] * 500
+    tallies = [(key, *tally) for key, values in groups.items() for tally in Counter(values).items()]
+    medians = median_of_tallies(small_frame(spark, tallies, "key int, value double, count bigint"), ["key"], "value")
+    assert rows_of(medians) == sorted((key, statistics.median(values), len(values)) for key, values in groups.items())
 
 
 def smallest_connected(edges):
@@ -238,3 +264,20 @@ def test_a_crowd_that_shares_its_items_is_linked_without_listing_its_pairs(spark
     links = overlap_links(holdings, 3)
     assert rows_of(links.counts.groupBy("link_count").count()) == [(19_999, 20_000)]
     assert links.edges.count() <= 20_001
+
+
+def test_relays_that_each_miss_other_items_meet_in_a_few_rows_per_pair(spark, draw, monkeypatch):
+    joined, salted_join = [], overlap.salted_join
+
+    def counting_join(*arguments, **options):
+        joined.append(salted_join(*arguments, **options))
+        return joined[-1]
+
+    monkeypatch.setattr(overlap, "salted_join", counting_join)
+    rows = [(str(relay), item) for relay in range(500) for item in draw.sample(range(1000), 900)]
+    rows += [("two", item) for item in range(2)] + [("three", item) for item in range(3)]
+    with_all_three = {holder for holder, count in Counter(row[0] for row in rows if row[1] < 3).items() if count == 3}
+    links = overlap_links(small_frame(spark, rows, "holder string, item int"), 3)
+    expected = {str(relay): 499 + (str(relay) in with_all_three) for relay in range(500)}
+    assert dict(rows_of(links.counts)) == expected | {"three": len(with_all_three) - 1}
+    assert joined[0].count() < 10 * 500**2

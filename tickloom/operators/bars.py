@@ -12,6 +12,8 @@ from tickloom.functions.clock import floor_hour, hours_between, to_wall_clock
 
 BAR_TIME = "rounded_timestamp"
 
+NUMBERS_AT_ONCE = 2**16
+
 
 def per_hour(ticks: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Aggregate per key and clock hour of `quoted_at`, labelled by its start on the market's clock.
@@ -74,11 +76,17 @@ def next_hour_price(keys: Sequence[str]) -> Column:
 def fill_hours(bars: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Repeat each bar for every hour up to the next; `source_timestamp` tells where a price is from."""
     hours_held = F.coalesce(hours_between(BAR_TIME, F.lead(BAR_TIME).over(by_time(keys))), F.lit(1))
-    held = bars.withColumn("_hours", hours_held)
-    return held.withColumn("_age", F.explode(F.sequence(F.lit(0), F.col("_hours") - 1))).select(
+    return count_out(bars.withColumn("_hours", hours_held), "_hours", "_age").select(
         *keys,
         F.timestamp_add("HOUR", "_age", BAR_TIME).alias(BAR_TIME),
         "price",
         F.col(BAR_TIME).alias("source_timestamp"),
         (F.col("_age") > 0).alias("is_filled"),
     )
+
+
+def count_out(rows: DataFrame, count: str, name: str) -> DataFrame:
+    """Each row `count` (at least 1) times, numbered from 0 in `name`. No array grows with the count."""
+    last = F.col(count) - 1
+    chunks = rows.withColumn(name, F.explode(F.sequence(F.lit(0), last, F.lit(NUMBERS_AT_ONCE))))
+    return chunks.withColumn(name, F.explode(F.sequence(name, F.least(F.col(name) + NUMBERS_AT_ONCE - 1, last))))

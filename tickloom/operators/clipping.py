@@ -4,88 +4,94 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.operators.joins import lookup_join
-from tickloom.session import materialize
+from tickloom.session import materialize, ship_package
 
-VALUES_PER_TASK = 250_000
+TAIL_VALUES = 1000
 
+_OUTCOME = "value_count bigint, kept_count bigint, mean double, clip_count int, low double, high double"
 
-def clipped_mean(
-    rows: DataFrame, key: str, value: str, deviations: float, values_per_task: int = VALUES_PER_TASK
-) -> DataFrame:
+
+def clipped_mean(rows: DataFrame, key: str, value: str, deviations: float, tail_values: int = TAIL_VALUES) -> DataFrame:
     """Per key: `value_count`, `kept_count`, the final `mean` and the number of passes `clip_count`.
 
     A pass drops all values more than `deviations` (at least 1) sample standard deviations from the mean of
-    those remaining; only passes that drop something count. Equal values are tallied first. A group with up
-    to `values_per_task` distinct values is then finished inside one task, and a larger one by one
-    distributed aggregation per pass.
+    those remaining; only passes that drop something count, and the first that drops nothing is the last.
+
+    Clipping only eats into the ends. So a task gets a group's `tail_values` lowest and highest distinct
+    values, and the rest as three sums. A group that loses a whole tail is summarised again without it.
     """
-    tallies = materialize(rows.groupBy(key, F.col(value).alias("value")).count())
-    large = tallies.groupBy(key).count().where(F.col("count") > values_per_task).select(key)
-    if large.isEmpty():
-        return _clip_in_tasks(tallies, key, deviations)
-    marked = lookup_join(tallies, large.withColumn("_large", F.lit(True)), [key], "left")
-    return _clip_in_tasks(marked.where("_large IS NULL"), key, deviations).unionByName(
-        _clip_in_passes(marked.where("_large").drop("_large"), key, deviations)
-    )
+    ship_package(rows.sparkSession)
+
+    @F.pandas_udf(_OUTCOME)
+    def clip_groups(groups: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame(_clip(*group, deviations) for group in groups.itertuples(index=False))
+
+    tallies = rows.groupBy(key, F.col(value).alias("value")).count()
+    outcomes = []
+    while True:
+        tallies = materialize(tallies)
+        summaries = _tails_and_cores(tallies, key, tail_values)
+        clipped = summaries.select(key, clip_groups(F.struct(summaries.columns[1:])).alias("outcome"))
+        outcomes.append(materialize(clipped.select(key, "outcome.*")))
+        unsettled = outcomes[-1].where("kept_count IS NULL").select(key, "low", "high")
+        if unsettled.isEmpty():
+            break
+        narrowed = lookup_join(tallies, unsettled, [key], spread_by=["value"])
+        tallies = narrowed.where("value BETWEEN low AND high").drop("low", "high")
+
+    finals = (F.max(name).alias(name) for name in ("value_count", "kept_count", "mean"))
+    return reduce(DataFrame.union, outcomes).groupBy(key).agg(*finals, F.sum("clip_count").cast("int").alias("clip_count"))
+
 
+def _tails_and_cores(tallies: DataFrame, key: str, tail_values: int) -> DataFrame:
+    """Per key, the arguments of `_clip`. Each task sends on only its own most extreme values."""
 
-def _clip_in_tasks(tallies: DataFrame, key: str, deviations: float) -> DataFrame:
-    def clip(values: np.ndarray, counts: np.ndarray) -> tuple[int, int, float, int]:
-        value_count, passes = counts.sum(), 0
-        while len(values) > 1:
-            mean = np.average(values, weights=counts)
-            spread = np.sqrt(np.sum(counts * (values - mean) ** 2) / (counts.sum() - 1))
-            far = np.abs(values - mean) > deviations * spread
-            if not far.any():
-                return value_count, counts.sum(), mean, passes
-            values, counts, passes = values[~far], counts[~far], passes + 1
-        return value_count, counts[0], values[0], passes
-
-    @F.pandas_udf("value_count bigint, kept_count bigint, mean double, clip_count int")
-    def clip_groups(values: pd.Series, counts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(clip, values, counts), columns=["value_count", "kept_count", "mean", "clip_count"])
-
-    groups = tallies.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("value", "count"))).alias("tally"))
-    return groups.select(key, clip_groups("tally.value", "tally.count").alias("result")).select(key, "result.*")
-
-
-def _clip_in_passes(tallies: DataFrame, key: str, deviations: float) -> DataFrame:
-    """What remains of a group is always a range of values, so a pass only has to narrow `low` and `high`."""
-    count = F.sum("count")
-    ranges = tallies.groupBy(key).agg(
-        count.alias("value_count"),
-        (F.sum(F.col("count") * F.col("value")) / count).alias("mean"),
-        F.min("value").alias("low"),
-        F.max("value").alias("high"),
+    def tail(is_low: bool) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(key).orderBy(F.asc("value") if is_low else F.desc("value")))
+        return tallies.withColumns({"place": place, "is_low": F.lit(is_low)}).where(F.col("place") <= tail_values)
+
+    tails = materialize(
+        tail(True)
+        .union(tail(False))
+        .groupBy(key)
+        .agg(
+            F.sort_array(F.collect_set(F.struct("value", "count"))).alias("tails"),
+            F.expr("max(value) FILTER (WHERE is_low) AS origin"),
+            F.expr("min(value) FILTER (WHERE NOT is_low) AS limit"),
+        )
     )
-    # Sums are taken around the previous mean, since squares of whole prices would cancel badly.
-    offset = F.col("value") - F.col("mean")
-    drift = F.sum(F.col("count") * offset) / count
-    variance = F.try_divide(F.sum(F.col("count") * offset * offset) - count * drift * drift, count - 1)
-    settled = (F.col("low") == F.col("high")) | (
-        F.greatest(F.col("high") - F.col("mean"), F.col("mean") - F.col("low")) <= F.col("reach")
+    # Sums are taken from the core's edge, since squares of whole prices would cancel badly.
+    cores = (
+        lookup_join(tallies, tails.where("origin < limit").drop("tails"), [key], spread_by=["value"])
+        .where("value > origin AND value < limit")
+        .groupBy(key)
+        .agg(F.array(*(F.expr(f"sum(count * pow(value - origin, {power}))") for power in range(3))).alias("sums"))
     )
-    finished = []
-    while not ranges.isEmpty():
-        remaining = lookup_join(tallies, ranges, [key]).where("value BETWEEN low AND high")
-        summary = remaining.groupBy(key, "value_count").agg(
-            count.alias("kept_count"),
-            (F.max("mean") + drift).alias("mean"),
-            (deviations * F.sqrt(F.abs(variance))).alias("reach"),
-            F.min("value").alias("low"),
-            F.max("value").alias("high"),
-        )
-        summary = materialize(summary).withColumn("clip_count", F.lit(len(finished)))
-        finished.append(summary.where(settled).select(key, "value_count", "kept_count", "mean", "clip_count"))
-        ranges = summary.where(~settled).select(
-            key,
-            "value_count",
-            "mean",
-            F.greatest("low", F.col("mean") - F.col("reach")).alias("low"),
-            F.least("high", F.col("mean") + F.col("reach")).alias("high"),
-        )
-    return reduce(DataFrame.unionByName, finished)
+    sums = F.coalesce("sums", F.lit([0.0] * 3)).alias("sums")
+    return tails.join(cores, key, "left").select(key, "tails.value", "tails.count", "origin", sums)
+
+
+def _clip(values: np.ndarray, counts: np.ndarray, origin: float, sums: np.ndarray, deviations: float) -> tuple:
+    """A row of `_OUTCOME`: either the final count and mean, or the range left by a pass that reached the core."""
+    core_count, shift = int(sums[0]), sums[1] / max(sums[0], 1)
+    core_mean, core_squares = origin + shift, max(sums[2] - sums[1] * shift, 0.0)
+    edges = values[np.searchsorted(values, origin) :][:2]
+    value_count, passes = counts.sum() + core_count, 0
+    while len(values) > 1:
+        count = counts.sum() + core_count
+        mean = (counts @ values + core_count * core_mean) / count
+        squares = counts @ (values - mean) ** 2 + core_squares + core_count * (core_mean - mean) ** 2
+        reach = deviations * np.sqrt(squares / (count - 1))
+        low, high = mean - reach, mean + reach
+        near = (low <= values) & (values <= high)
+        if near.all():
+            return value_count, count, mean, passes, None, None
+        passes += 1
+        if core_count and not low <= edges[0] <= edges[1] <= high:
+            return value_count, None, None, passes, low, high
+        values, counts = values[near], counts[near]
+    return value_count, counts[0], values[0], passes, None, None

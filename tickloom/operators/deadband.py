@@ -3,29 +3,26 @@
 Each report depends on the one before, which no window function can express. To keep a long series out of a
 single task it is cut into slices and handled in three steps:
 
-1. Whatever price a slice is entered with, its first report is a new high or low of the slice. For each such
-   record, work out the price that the slice would be left with. All slices do this in parallel.
-2. Per series, follow the records alone from slice to slice, to learn the price each one is entered with.
+1. Whatever price a slice is entered with, its first report is a new high or low of the slice. For those
+   records that an earlier price could trigger, work out the price that the slice would be left with. All
+   slices do this in parallel, and each comes down to one row.
+2. Per series, follow those rows from slice to slice, to learn the price each one is entered with.
 3. Replay every slice from its entry price, again in parallel.
 """
 
-import bisect
-import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
-from operator import itemgetter
 
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.operators.slices import SLICE
-from tickloom.operators.walk import walk_groups
+from tickloom.operators.walk import as_arrays, walk_groups
 
-# Executors receive this module's functions with the task and need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+_BEFORE_ALL = -(2**63)
 
 
 @dataclass(frozen=True)
@@ -39,11 +36,11 @@ class Band:
         if not 0 < self.low < 1 < self.high:
             raise ValueError("a band needs 0 < low < 1 < high")
 
-    def is_left(self, price: float, reported: float) -> bool:
-        """Whether `price` is to be reported after `reported`."""
-        return not self.low < price / reported < self.high
+    def is_left(self, lowest: np.ndarray, highest: np.ndarray, reported: np.ndarray | float) -> np.ndarray:
+        """Whether prices that range from `lowest` to `highest` hold one to be reported after `reported`."""
+        return (lowest / reported <= self.low) | (highest / reported >= self.high)
 
-    def may_hold(self, lowest: float, highest: float) -> bool:
+    def may_hold(self, lowest: np.ndarray, highest: np.ndarray) -> np.ndarray:
         """False only if no reported price has both prices in its band; the margin covers rounding."""
         return highest * self.low < lowest * self.high * 1.000001
 
@@ -55,21 +52,14 @@ def deadband_moves(polls: DataFrame, key: str, at: str, band: Band) -> DataFrame
     series' first poll sets the band.
     """
     sliced = polls.select(key, SLICE, F.unix_micros(at).alias("at"), "price")
-    records = walk_groups(
-        sliced,
-        [key, SLICE],
-        ["at", "price"],
-        partial(_slice_records, band=band),
-        "at bigint, price double, exit_price double, later_moves bigint",
-    )
     entries = walk_groups(
-        records,
+        slice_summaries(sliced, key, band),
         [key],
-        ["at", SLICE, "price", "exit_price", "later_moves"],
+        [SLICE, "prices", "exit_prices", "later_moves"],
         partial(_slice_entries, band=band),
         f"{SLICE} int, price double, moves bigint",
     )
-    entry_first = entries.withColumn("at", F.lit(-(2**63))).unionByName(sliced.withColumn("moves", F.lit(0)))
+    entry_first = entries.withColumn("at", F.lit(_BEFORE_ALL)).unionByName(sliced.withColumn("moves", F.lit(0)))
     moves = walk_groups(
         entry_first,
         [key, SLICE],
@@ -80,53 +70,89 @@ def deadband_moves(polls: DataFrame, key: str, at: str, band: Band) -> DataFrame
     return moves.select(key, "move_number", F.timestamp_micros("at").alias(at), "price", "moved_from")
 
 
-def _slice_records(polls: Iterable[tuple], band: Band) -> Iterator[tuple]:
-    """Each poll that can be a slice's first report, with the slice's last report and count after it."""
-    records, prices, next_report = [], [], {}
-    waiting: list[tuple[float, int]] = []
-    lowest, highest = float("inf"), 0.0
-    for at, price in polls:
-        index = len(prices)
-        is_reachable = not lowest <= price <= highest and band.may_hold(lowest, highest)
-        if is_reachable:
-            records.append((index, at))
-            lowest, highest = min(lowest, price), max(highest, price)
-        for side in (0, -1):
-            while waiting and band.is_left(price, waiting[side][0]):
-                next_report[waiting.pop(side)[1]] = index
-                is_reachable = True
-        if is_reachable:
-            prices.append(price)
-            bisect.insort(waiting, (price, index))
-
-    endings = {}
-    for index in reversed(range(len(prices))):
-        exit_price, moves = endings[next_report[index]] if index in next_report else (prices[index], -1)
-        endings[index] = exit_price, moves + 1
-    for index, at in records:
-        yield at, prices[index], *endings[index]
-
-
-def _slice_entries(records: Iterable[tuple], band: Band) -> Iterator[tuple]:
+def slice_summaries(sliced: DataFrame, key: str, band: Band) -> DataFrame:
+    """Per slice, the `prices` that can be its first report, each with the last report and the count after it."""
+    earlier = Window.partitionBy(key).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    extremes = F.array_compact(F.array(F.min("lowest").over(earlier), F.max("highest").over(earlier)))
+    seeds = (
+        sliced.groupBy(key, SLICE)
+        .agg(F.min("price").alias("lowest"), F.max("price").alias("highest"))
+        .withColumn("extremes", extremes)
+        .select(key, SLICE, F.lit(_BEFORE_ALL).alias("at"), F.explode("extremes").alias("price"))
+    )
+    return walk_groups(
+        sliced.unionByName(seeds),
+        [key, SLICE],
+        ["at", "price"],
+        partial(_summarise, band=band),
+        "prices array<double>, exit_prices array<double>, later_moves array<bigint>",
+    )
+
+
+def next_reports(prices: np.ndarray, band: Band) -> np.ndarray:
+    """For each poll, the first later one that leaves its band; `len(prices)` if none does.
+
+    A binary tree holds the lowest and highest price of ever larger blocks. All polls search it at once:
+    they pass over the blocks that stay in their band and descend into the first that does not.
+    """
+    count = len(prices)
+    size = 1 << count.bit_length()
+    lowest, highest = np.zeros((2, 2 * size))
+    lowest[size : size + count] = highest[size : size + count] = prices
+    for level in reversed(range(count.bit_length())):
+        blocks, halves = slice(1 << level, 2 << level), slice(2 << level, 4 << level)
+        lowest[blocks] = np.minimum(lowest[halves][::2], lowest[halves][1::2])
+        highest[blocks] = np.maximum(highest[halves][::2], highest[halves][1::2])
+
+    found = np.empty(count, np.int64)
+    polls = np.arange(count)
+    nodes = size + polls + 1
+    while len(polls):
+        holds_exit = band.is_left(lowest[nodes], highest[nodes], prices[polls])
+        arrived = holds_exit & (nodes >= size)
+        found[polls[arrived]] = nodes[arrived] - size
+        polls, nodes = polls[~arrived], np.where(holds_exit, 2 * nodes, (nodes + 1) >> (nodes & 1))[~arrived]
+    return found
+
+
+def _summarise(rows: Iterator[pa.RecordBatch], band: Band) -> list[list[np.ndarray]]:
+    at, prices = as_arrays(rows)
+    earlier, prices = prices[at == _BEFORE_ALL], prices[at > _BEFORE_ALL]
+    lowest, highest = np.minimum.accumulate(prices)[:-1], np.maximum.accumulate(prices)[:-1]
+    is_candidate = np.zeros(len(prices), bool)
+    is_candidate[0] = True
+    if len(earlier):
+        falls = (prices[1:] < lowest) & (prices[1:] / earlier.max() <= band.low)
+        rises = (prices[1:] > highest) & (prices[1:] / earlier.min() >= band.high)
+        is_candidate[1:] = (falls | rises) & band.may_hold(lowest, highest)
+
+    following = next_reports(prices, band)
+    moves = (following < len(prices)).astype(np.int64)
+    last = np.where(moves, following, np.arange(len(prices)))
+    while (further := moves[last]).any():
+        moves, last = moves + further, last[last]
+    return [[values[is_candidate]] for values in (prices, prices[last], moves)]
+
+
+def _slice_entries(summaries: Iterator[pa.RecordBatch], band: Band) -> list[tuple]:
     """The last reported price and the number of reports with which a series enters each slice."""
-    reported, moves = None, 0
-    for slice_number, candidates in groupby(records, itemgetter(1)):
-        if reported is None:
-            _, _, first_price, reported, moves = next(candidates)
-            yield slice_number, first_price, 0
-            continue
-        yield slice_number, reported, moves
-        for _, _, price, exit_price, later_moves in candidates:
-            if band.is_left(price, reported):
-                reported, moves = exit_price, moves + 1 + later_moves
-                break
-
-
-def _replay(rows: Iterator[tuple], band: Band) -> Iterator[tuple]:
-    """The reports of a slice whose first row is its entry."""
-    _, reported, moves = next(rows)
-    for at, price, _ in rows:
-        if band.is_left(price, reported):
-            moves += 1
-            yield moves, at, price, reported
-            reported = price
+    entries, reported, moves = [], None, -1
+    for batch in summaries:
+        for number, *lists in zip(*batch.columns):
+            prices, exit_prices, later_moves = (values.values.to_numpy() for values in lists)
+            triggered = np.flatnonzero(band.is_left(prices, prices, reported)) if entries else [0]
+            entries.append((number.as_py(), reported, moves) if entries else (number.as_py(), prices[0], 0))
+            if len(triggered):
+                reported, moves = exit_prices[triggered[0]], moves + 1 + later_moves[triggered[0]]
+    return list(zip(*entries))
+
+
+def _replay(rows: Iterator[pa.RecordBatch], band: Band) -> list[np.ndarray]:
+    """The reports of a slice whose first row is its entry. Each step doubles the chain that is known."""
+    at, prices, moves = as_arrays(rows)
+    leap = np.append(next_reports(prices, band), len(prices))
+    chain = np.zeros(1, np.int64)
+    while chain[-1] < len(prices):
+        chain, leap = np.append(chain, leap[chain]), leap[leap]
+    chain = chain[chain < len(prices)]
+    return [moves[0] + np.arange(1, len(chain)), at[chain[1:]], prices[chain[1:]], prices[chain[:-1]]]

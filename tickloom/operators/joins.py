@@ -23,17 +23,18 @@ def lookup_join(
     how: str = "inner",
     spread_by: Sequence[str] = (),
     broadcast_bytes: int | None = None,
+    tallies: DataFrame | None = None,
 ) -> DataFrame:
     """Join `rows` to a `table` that has one row per key; `how` is `inner`, `left` or `left_semi`.
 
     The table is computed once and measured. Within `broadcast_bytes`, by default the session's threshold, it
     is broadcast, so that `rows` are not shuffled at all. Beyond it, hot keys are salted; see `salt_hot_keys`
-    for `spread_by`.
+    for `spread_by` and `tallies`.
     """
     stored, size = _stored_with_size(table)
     if _may_broadcast(rows.sparkSession, size, broadcast_bytes):
         return rows.join(F.broadcast(stored), list(keys), how)
-    return salted_join(rows, stored, keys, how, spread_by)
+    return salted_join(rows, stored, keys, how, spread_by, tallies)
 
 
 def side_table(table: DataFrame, broadcast_bytes: int = SIDE_TABLE_BYTES) -> DataFrame:
@@ -47,15 +48,24 @@ def side_table(table: DataFrame, broadcast_bytes: int = SIDE_TABLE_BYTES) -> Dat
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", spread_by: Sequence[str] = ()
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    spread_by: Sequence[str] = (),
+    tallies: DataFrame | None = None,
 ) -> DataFrame:
     """A shuffle join that spreads each key of `rows` over as many tasks as its share of the rows calls for."""
-    spread, copied = salt_hot_keys(rows, table, keys, spread_by)
+    spread, copied = salt_hot_keys(rows, table, keys, spread_by, tallies)
     return spread.join(copied.hint("merge"), [*keys, SALT], how).drop(SALT)
 
 
 def salt_hot_keys(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str] = ()
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str] = (),
+    tallies: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Add `SALT` to both sides, such that no key and salt has many `rows` and each has the key's `table` rows.
 
@@ -65,11 +75,13 @@ def salt_hot_keys(
 
     The salt is not random, so a retried task sends each row the same way. `spread_by` names a few columns
     that vary within a key, which leaves filters and column pruning free to reach the scan. Without it the
-    salt comes from the whole row and its partition, which also tells exact copies apart.
+    salt comes from the whole row and its partition, which also tells exact copies apart. `tallies`, the keys
+    with their `count` of rows, spare the pass that would count them.
     """
     pieces = PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     key_hash = F.xxhash64(*keys).alias("_key")
-    counts = rows.groupBy(key_hash).count()
+    tallies = rows.select(*keys, F.lit(1).alias("count")) if tallies is None else tallies
+    counts = tallies.groupBy(key_hash).agg(F.sum("count").alias("count"))
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
     fanouts = counts.select("_key", F.least(F.ceil(share * pieces), "count").alias("_fanout"))
     hot_keys = F.broadcast(materialize(fanouts.where("_fanout > 1").repartition(1)))

@@ -9,6 +9,7 @@ from tickloom.functions.columns import clamp
 from tickloom.operators.joins import lookup_join
 
 SKETCH_ACCURACY = 10_000
+CELLS_PER_LOG_UNIT = 100_000
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str, accuracy: int = SKETCH_ACCURACY) -> DataFrame:
@@ -30,6 +31,30 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, accuracy: int
     ranked = tallies.withColumns(
         {"_reached": F.sum("count").over(ascending), "_total": F.sum("count").over(whole_group)}
     )
+    return _middle(ranked, keys)
+
+
+def median_of_tallies(tallies: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """`exact_median` from one row per key and positive `value`, with its `count`.
+
+    Values are first totalled in cells a thousandth of a percent wide. Only the one or two cells that hold a
+    group's middle are then counted off.
+    """
+    cell = F.floor(F.log(value) * CELLS_PER_LOG_UNIT).alias("_cell")
+    values = tallies.select(*keys, F.col(value).alias("_value"), "count", cell)
+    cells = values.groupBy(*keys, "_cell").agg(F.sum("count").alias("_held"))
+    placed = cells.withColumns(
+        {
+            "_before": F.sum("_held").over(Window.partitionBy(*keys).orderBy("_cell")) - F.col("_held"),
+            "_total": F.sum("_held").over(Window.partitionBy(*keys)),
+        }
+    )
+    central = values.join(placed.where("_total BETWEEN 2 * _before AND 2 * (_before + _held)"), [*keys, "_cell"])
+    within_cell = F.sum("count").over(Window.partitionBy(*keys, "_cell").orderBy("_value"))
+    return _middle(central.withColumn("_reached", F.col("_before") + within_cell), keys)
+
+
+def _middle(ranked: DataFrame, keys: Sequence[str]) -> DataFrame:
     lower = F.min(F.when(F.col("_reached") * 2 >= F.col("_total"), F.col("_value")))
     upper = F.min(F.when(F.col("_reached") * 2 > F.col("_total"), F.col("_value")))
-    return ranked.groupBy(*keys).agg((lower / 2 + upper / 2).alias("median"), F.sum("count").alias("value_count"))
+    return ranked.groupBy(*keys).agg((lower / 2 + upper / 2).alias("median"), F.max("_total").alias("value_count"))

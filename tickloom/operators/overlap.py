@@ -2,18 +2,22 @@
 
 Items with few holders name their holders' pairs directly, a bounded number per row. Items with many holders
 never do. Instead, holders with the very same set of such crowded items form a *cohort*, and overlaps are
-counted between cohorts. A quote that a million symbols repeat therefore costs one cohort.
+counted between cohorts. A quote that a million symbols repeat therefore costs one cohort. Cohorts compare
+their items as bitmaps, a thousand at a time, so two that share many items still meet in few rows.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.operators.joins import lookup_join, salted_join
 from tickloom.session import materialize
 
 CROWD_SIZE = 32
+BLOCK_WORDS = 16
+BLOCK_ITEMS = 64 * BLOCK_WORDS
+BLOCK = ("anchor", "scale", "part", "sheet")
 COHORT_PAIR = ("cohort_a", "cohort_b")
 
 
@@ -31,8 +35,9 @@ def overlap_links(holdings: DataFrame, min_shared: int, crowd_size: int = CROWD_
     `holdings` has a column `holder`; all its other columns together are the item, and none may be null.
     """
     item = [name for name in holdings.columns if name != "holder"]
-    holders = holdings.distinct().groupBy(*item).agg(F.count("*").alias("holders")).where("holders > 1")
-    shared = materialize(lookup_join(holdings, holders, item).distinct())
+    holdings = materialize(holdings.distinct())
+    holders = holdings.groupBy(*item).agg(F.count("*").alias("holders")).where("holders > 1")
+    shared = materialize(lookup_join(holdings, holders, item, spread_by=["holder"]))
     crowded = shared.where(F.col("holders") > crowd_size)
     pairs = _pair_overlaps(shared.where(F.col("holders") <= crowd_size), item)
     if crowded.isEmpty():
@@ -80,19 +85,49 @@ def _cohort_overlaps(held: DataFrame, item: list[str], min_shared: int, also_for
     found otherwise, and never make pairs themselves.
     """
     most_crowded_first = Window.partitionBy("cohort_a").orderBy(F.desc("holders"), *item)
+    held = materialize(lookup_join(held, _bit_places(held, item), item, spread_by=["cohort"]))
     own = held.withColumnRenamed("cohort", "cohort_a")
-    others = held.select(*item, F.col("cohort").alias("cohort_b"))
+    others = held.withColumnRenamed("cohort", "cohort_b")
     top = own.withColumn("place", F.row_number().over(most_crowded_first)).where(F.col("place") < min_shared)
+    top = top.select("cohort_a", *item)
     rest = own.join(top, ["cohort_a", *item], "left_anti")
 
-    def plus_one_per_row(totals: DataFrame, matches: DataFrame) -> DataFrame:
-        both = totals.union(matches.select(*COHORT_PAIR, F.lit(1)))
+    def added(totals: DataFrame, matches: DataFrame, amount: Column) -> DataFrame:
+        both = totals.union(matches.where(amount > 0).select(*COHORT_PAIR, amount))
         return both.groupBy(*COHORT_PAIR).agg(F.sum("crowded").alias("crowded"))
 
     asked = also_for.select(*COHORT_PAIR, F.lit(0).alias("crowded"))
-    found = materialize(plus_one_per_row(asked, salted_join(rest, others, item)))
+    met = salted_join(_bitmaps(rest, "cohort_a"), _bitmaps(others, "cohort_b"), BLOCK, spread_by=["cohort_a"])
+    in_common = sum(F.expr(f"bit_count(cohort_a_{word} & cohort_b_{word})") for word in range(BLOCK_WORDS))
+    found = materialize(added(asked, met, in_common))
     shared_top = salted_join(found, top, ["cohort_a"]).join(others, ["cohort_b", *item], "left_semi")
-    return plus_one_per_row(found, shared_top)
+    return added(found, shared_top, F.lit(1))
+
+
+def _bit_places(held: DataFrame, item: list[str]) -> DataFrame:
+    """Each item's `BLOCK` and its `bit` there.
+
+    Items go together if they have about as many holders, and the same one is the most specialised of them.
+    Their other holders then mostly agree too. A busy anchor's items are dealt into parts by a hash.
+    """
+    sized = lookup_join(held, held.groupBy("cohort").count(), ["cohort"], spread_by=item)
+    anchored = sized.groupBy(*item, "holders").agg(F.min(F.struct("count", "cohort")).alias("least"))
+    parts = anchored.select(
+        *item,
+        F.col("least.cohort").alias("anchor"),
+        F.floor(F.log2("holders")).alias("scale"),
+        F.pmod(F.xxhash64(*item), F.ceil(F.col("least.count") / (16 * BLOCK_ITEMS))).alias("part"),
+    )
+    number = F.row_number().over(Window.partitionBy("anchor", "scale", "part").orderBy(*item)) - 1
+    return parts.withColumns({"sheet": F.floor(number / BLOCK_ITEMS), "bit": number % BLOCK_ITEMS})
+
+
+def _bitmaps(held: DataFrame, cohort: str) -> DataFrame:
+    words = (
+        F.expr(f"bit_or(if(bit div 64 = {word}, shiftleft(1L, bit % 64), 0L))").alias(f"{cohort}_{word}")
+        for word in range(BLOCK_WORDS)
+    )
+    return held.groupBy(cohort, *BLOCK).agg(*words)
 
 
 def _cohort_links(members: DataFrame, linked: DataFrame) -> Links:

@@ -2,26 +2,27 @@
 
 from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tickloom.functions.clock import hour_number, numbered_hour
 from tickloom.operators.bars import BAR_TIME
-from tickloom.operators.walk import walk_groups
+from tickloom.operators.walk import as_arrays, walk_groups
 
 
 def exponential_lines(bars: DataFrame, keys: Sequence[str], spans: Mapping[str, int]) -> DataFrame:
     """Add one line per entry of `spans`, in which each new bar weighs `2 / (span + 1)`.
 
-    A line starts at the series' first price and steps by bars, not by hours. No price may be null.
+    A line starts at the series' first price and steps by bars, not by hours. No price may be null. A series
+    is smoothed as one array, which the calendar bounds.
     """
-    weights = [2 / (span + 1) for span in spans.values()]
-
-    def smooth(series: Iterator[tuple]) -> Iterator[tuple]:
-        lines = None
-        for hour, price in series:
-            previous = lines or [price] * len(weights)
-            lines = [line + weight * (price - line) for line, weight in zip(previous, weights)]
-            yield hour, price, *lines
+
+    def smooth(series: Iterator[pa.RecordBatch]) -> list[np.ndarray]:
+        hours, prices = as_arrays(series)
+        lines = (pd.Series(prices).ewm(span=span, adjust=False).mean().to_numpy() for span in spans.values())
+        return [hours, prices, *lines]
 
     numbered = bars.withColumn(BAR_TIME, hour_number(BAR_TIME))
     columns = [f"{BAR_TIME} bigint", *(f"{name} double" for name in ("price", *spans))]

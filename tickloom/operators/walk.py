@@ -1,42 +1,50 @@
-"""Stepping through ordered rows in Python, for the few recurrences that no window function expresses."""
+"""Array code over ordered groups, for the few recurrences that no window function expresses."""
 
 from collections.abc import Callable, Iterator, Sequence
-from itertools import groupby, islice
+from itertools import groupby, pairwise
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-ROWS_PER_BATCH = 10_000
+from tickloom.session import ship_package
 
-Step = Callable[[Iterator[tuple]], Iterator[tuple]]
+Step = Callable[[Iterator[pa.RecordBatch]], Sequence[Sequence]]
 
 
 def walk_groups(rows: DataFrame, keys: Sequence[str], columns: Sequence[str], step: Step, yields: str) -> DataFrame:
-    """Pass each key's `columns`, none of them null, through `step` in the order of the first.
+    """Pass each non-null key's `columns` through `step`, as Arrow batches in the order of the first column.
 
-    The result has the keys and the columns `yields`. Spark sorts the rows and they stream by in Arrow
-    batches, so unlike `applyInPandas` this never holds a group in memory and costs nothing per group.
+    `step` returns one array for each of the columns `yields`, and the result has these after the keys. Spark
+    sorts the rows, so unlike `applyInPandas` this holds a group in memory only if `step` does.
     """
     width = len(keys)
     schema = StructType([*rows.select(*keys).schema, *StructType.fromDDL(yields)])
     arrow_schema = to_arrow_schema(schema)
 
-    def keyed_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, tuple]]:
-        for batch in batches:
-            values = [column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns]
-            yield from zip(zip(*values[:width]), zip(*values[width:]))
-
     def walk_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = (
-            key + result
-            for key, members in groupby(keyed_rows(batches), itemgetter(0))
-            for result in step(map(itemgetter(1), members))
-        )
-        while chunk := list(islice(results, ROWS_PER_BATCH)):
-            yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
+        for key, runs in groupby(_runs(batches, width), itemgetter(0)):
+            results = step(map(itemgetter(1), runs))
+            if count := len(results[0]):
+                yield pa.record_batch([*(pa.repeat(part, count) for part in key), *results], schema=arrow_schema)
 
+    ship_package(rows.sparkSession)
     ordered = rows.select(*keys, *columns).repartition(*keys).sortWithinPartitions(*keys, columns[0])
     return ordered.mapInArrow(walk_partition, schema)
+
+
+def as_arrays(batches: Iterator[pa.RecordBatch]) -> list[np.ndarray]:
+    """A whole group, one array per column."""
+    return [column.to_numpy() for column in pa.Table.from_batches(batches).columns]
+
+
+def _runs(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[list[pa.Scalar], pa.RecordBatch]]:
+    for batch in batches:
+        keys, values = batch.columns[:width], batch.select(range(width, batch.num_columns))
+        changes = np.any([pc.not_equal(key[1:], key[:-1]).to_numpy(zero_copy_only=False) for key in keys], axis=0)
+        for start, stop in pairwise([0, *np.flatnonzero(changes) + 1, batch.num_rows]):
+            yield [key[start] for key in keys], values[start:stop]

@@ -92,7 +92,8 @@ def with_traits(raw_gold: DataFrame) -> DataFrame:
         F.try_divide(F.col("ch") - change, "level").alias("ch"),
         (F.col("chp") / 100 - F.try_divide(change, "prev_close_price")).alias("chp"),
     )
-    return lookup_join(rows, markets, peers, "left").withColumn("traits", traits)
+    compared = lookup_join(rows, markets, peers, "left", spread_by=["symbol", "timestamp", "create_at_bi"])
+    return compared.withColumn("traits", traits)
 
 
 def learn_norms(rows: DataFrame) -> list[Norm]:

@@ -7,8 +7,9 @@ from tickloom.functions.clock import floor_hour, to_wall_clock
 from tickloom.operators.bars import BAR_TIME
 from tickloom.operators.clipping import clipped_mean
 from tickloom.operators.joins import lookup_join
-from tickloom.operators.median import exact_median
+from tickloom.operators.median import median_of_tallies
 from tickloom.plans.quotes import btc_ticks, gold_quotes
+from tickloom.session import materialize
 
 
 def consensus_outliers(
@@ -24,13 +25,15 @@ def consensus_outliers(
         .where("metal IS NOT NULL AND currency IS NOT NULL AND price > 0")
         .select("symbol", "metal", "currency", "quoted_at", "price", floor_hour("quoted_at").alias("hour"))
     )
-    medians = exact_median(quotes, peers, "price").toDF(*peers, "median_price", "peer_count")
-    return (
-        lookup_join(quotes, medians.where(F.col("peer_count") >= min_peers), peers)
+    tallies = materialize(quotes.groupBy(*peers, "price").count())
+    medians = median_of_tallies(tallies, peers, "price").toDF(*peers, "median_price", "peer_count")
+    outlying = (
+        lookup_join(tallies.drop("count"), medians.where(F.col("peer_count") >= min_peers), peers, spread_by=["price"])
         .withColumn("price_ratio", F.col("price") / F.col("median_price"))
         .where(~F.col("price_ratio").between(low_ratio, high_ratio))
-        .select("symbol", "metal", "currency", "quoted_at", "price", "median_price", "peer_count", "price_ratio")
     )
+    found = lookup_join(quotes, outlying, [*peers, "price"], tallies=tallies)
+    return found.select("symbol", "metal", "currency", "quoted_at", "price", "median_price", "peer_count", "price_ratio")
 
 
 def clipped_consensus_price(spark: SparkSession, data_dir: str, deviations: float = 3.0) -> DataFrame:

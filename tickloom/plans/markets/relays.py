@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tickloom.operators.components import connected_components
 from tickloom.operators.joins import lookup_join
 from tickloom.operators.overlap import overlap_links
+from tickloom.session import materialize
 from tickloom.sources.tables import scan_table
 
 QUOTE = ("currency", "timestamp", "price", "bid", "ask")
@@ -22,8 +23,7 @@ def relayed_feed_groups(spark: SparkSession, data_dir: str, min_shared: int = 3)
     followers = connected_components(links.edges).toDF("symbol", "group_symbol")
     sizes = followers.groupBy("group_symbol").agg((F.count("*") + 1).alias("group_size"))
     symbols = (
-        rows.select("symbol")
-        .distinct()
+        materialize(rows.select("symbol").distinct())
         .join(followers, "symbol", "left")
         .join(links.counts.withColumnRenamed("holder", "symbol"), "symbol", "left")
         .withColumn("group_symbol", F.coalesce("group_symbol", "symbol"))
