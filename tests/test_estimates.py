@@ -66,7 +66,8 @@ def test_forecasts_beat_the_unchanged_price_on_later_days(spark, tmp_path, large
     errors = [(guess / scored.next_price - 1).abs().clip(upper=0.05).mean() for guess in guesses]
     assert errors[0] < 0.9 * errors[1]
     report = Warehouse.at(spark, str(tmp_path)).read("reports/forecast_error")
-    assert rows_of(report) == [pytest.approx((len(scored), *errors))]
+    assert rows_of(report, *report.columns[:3]) == [pytest.approx((len(scored), *errors))]
+    assert report.where("examples_left_out BETWEEN 1 AND examples_used / 20").count() == 1
 
 
 def test_directions_are_ranked_better_than_chance_on_later_days(spark, tmp_path, large_sample):
@@ -77,7 +78,21 @@ def test_directions_are_ranked_better_than_chance_on_later_days(spark, tmp_path,
     area = (rising_ranks.mean() - (len(rising_ranks) + 1) / 2) / (len(scored) - len(rising_ranks))
     assert area > 0.62
     report = Warehouse.at(spark, str(tmp_path)).read("reports/direction_quality")
-    assert rows_of(report) == [pytest.approx((len(scored), area), abs=1e-3)]
+    assert rows_of(report, "scored_bars", "area_under_roc") == [pytest.approx((len(scored), area), abs=1e-3)]
+
+
+@pytest.mark.parametrize(
+    ("job", "report"), [(forecast_next_hour_price, "forecast_error"), (predict_next_hour_direction, "direction_quality")]
+)
+@pytest.mark.parametrize("swing", [1, 0])
+def test_a_handful_of_examples_is_fitted_unless_they_all_agree(spark, tmp_path, job, report, swing):
+    ticks = [(f"2024-03-01 {hour:02d}:05", 100.0 + swing * (hour % 2)) for hour in range(10, 20)]
+    data_dir = land(tmp_path, raw_gold=[quote(*tick) for tick in ticks], raw_bitcoin=[poll(*tick) for tick in ticks])
+    result = job(spark, data_dir, str(tmp_path / "out"))
+    high, low, _ = (guess for _, guess in rows_of(result, "rounded_timestamp", result.columns[-1]))
+    assert (high < low) == bool(swing)
+    stored = Warehouse.at(spark, str(tmp_path / "out")).read(f"reports/{report}")
+    assert rows_of(stored, "examples_used", "model_fitted") == [(6, bool(swing))]
 
 
 @pytest.mark.parametrize(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.columns import clamp
 from tickloom.operators.bars import BAR_TIME
-from tickloom.plans.learning.signals import DEFAULT_TRAIN_UNTIL, JUMP, bar_signals, can_learn_from, split_in_time
+from tickloom.plans.learning.signals import DEFAULT_TRAIN_UNTIL, JUMP, bar_signals, describe_training, split_in_time
 from tickloom.plans.quotes import exchange_bars, priced_symbol_bars
 from tickloom.session import small_frame
 from tickloom.sources.warehouse import Warehouse
@@ -21,29 +21,41 @@ DIRECTION_REPORT = "reports/direction_quality"
 
 # One faulty quote must not decide a mean error.
 ERROR_CAP = 0.05
-RIDGE = 1e-6
+
+# Ridge penalties that weigh about as much as one example, so they steady a small fit and fade in a large one.
+RETURN_PRIOR = 0.005
+DIRECTION_PRIOR = 1.0
 
 
 def forecast_next_hour_price(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, train_until: datetime = DEFAULT_TRAIN_UNTIL
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    train_until: datetime = DEFAULT_TRAIN_UNTIL,
+    jump: float = JUMP,
 ) -> DataFrame:
     """Forecast the next hour's price for every gold bar from `train_until` on, and report the error.
 
-    One linear model of the next log return serves all symbols, so a new symbol needs no history. With too
-    little to learn from, the forecast is the current sound price.
+    One linear model of the next log return serves all symbols, so a new symbol needs no history. A log move
+    of `jump` or more is taken for a faulty quote: it is left out of the training, and no forecast goes that
+    far. Only without two different returns to learn from is the forecast the current sound price. The
+    report counts the examples used and left out, and says whether a model was fitted.
     """
-    signals = bar_signals(priced_symbol_bars(spark, data_dir), "symbol")
+    signals = bar_signals(priced_symbol_bars(spark, data_dir), "symbol", jump)
     examples, later = split_in_time(signals, train_until)
     examples = examples.withColumn("label", F.log(F.col("next_price") / F.col("sound_price")))
-    examples = examples.where(F.abs("label") < JUMP)
-    if can_learn_from(examples):
-        later = LinearRegression(solver="normal", fitIntercept=False, regParam=RIDGE).fit(examples).transform(later)
+    is_ordinary = F.abs("label") < jump
+    training = describe_training(examples, is_ordinary)
+    if training["model_fitted"]:
+        penalty = RETURN_PRIOR / training["examples_used"]
+        regression = LinearRegression(solver="normal", fitIntercept=False, regParam=penalty)
+        later = regression.fit(examples.where(is_ordinary)).transform(later)
     else:
         later = later.withColumn("prediction", F.lit(0.0))
 
-    predicted = F.col("sound_price") * F.exp(clamp("prediction", -JUMP, JUMP))
+    predicted = F.col("sound_price") * F.exp(clamp("prediction", -jump, jump))
     forecasts = later.select("symbol", BAR_TIME, "price", "next_price", predicted.alias("predicted_price"))
-    Warehouse.at(spark, output_dir).replace(FORECAST_REPORT, forecast_error(forecasts))
+    Warehouse.at(spark, output_dir).replace(FORECAST_REPORT, _with_training(forecast_error(forecasts), training))
     return forecasts
 
 
@@ -65,20 +77,22 @@ def predict_next_hour_direction(
 ) -> DataFrame:
     """Estimate for every bitcoin bar from `train_until` on the chance that the next hour's is higher.
 
-    One logistic model serves all exchanges, and its area under the ROC curve is reported. With too little
-    to learn from, every chance is one half.
+    One logistic model serves all exchanges, and its area under the ROC curve is reported. Only if the
+    examples do not hold both outcomes is every chance one half, and the report then says so.
     """
     signals = bar_signals(exchange_bars(spark, data_dir), "exchange")
     examples, later = split_in_time(signals.withColumn("went_up", F.col("next_price") > F.col("price")), train_until)
     examples = examples.withColumn("label", F.col("went_up").cast("double"))
-    if can_learn_from(examples):
-        model = LogisticRegression(maxIter=25, tol=1e-5, regParam=RIDGE).fit(examples)
+    training = describe_training(examples, F.lit(True))
+    if training["model_fitted"]:
+        penalty = DIRECTION_PRIOR / training["examples_used"]
+        model = LogisticRegression(maxIter=25, tol=1e-5, regParam=penalty).fit(examples)
         later = model.transform(later).withColumn("up_probability", vector_to_array("probability")[1])
     else:
         later = later.withColumn("up_probability", F.lit(0.5))
 
     predictions = later.select("exchange", BAR_TIME, "went_up", "up_probability")
-    Warehouse.at(spark, output_dir).replace(DIRECTION_REPORT, direction_quality(predictions))
+    Warehouse.at(spark, output_dir).replace(DIRECTION_REPORT, _with_training(direction_quality(predictions), training))
     return predictions
 
 
@@ -89,3 +103,7 @@ def direction_quality(predictions: DataFrame) -> DataFrame:
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="up_probability")
     area = evaluator.evaluate(scored) if 0 < rises < bars else None
     return small_frame(predictions.sparkSession, [(bars, area)], "scored_bars bigint, area_under_roc double")
+
+
+def _with_training(report: DataFrame, training: dict[str, int | bool]) -> DataFrame:
+    return report.withColumns({name: F.lit(value) for name, value in training.items()})

@@ -21,26 +21,25 @@ DEFAULT_TRAIN_UNTIL = datetime(2024, 3, 2, tzinfo=ZoneInfo(MARKET_ZONE))
 
 SIGNALS = ("market_return", "excess_return", "stretch")
 MEMORY_BARS = 9
-MIN_EXAMPLES = 100
 
-# A log move beyond this is taken for a faulty quote, such as a slipped decimal point.
+# By default a log move beyond this is taken for a faulty quote, such as a slipped decimal point.
 JUMP = 0.05
 
 
-def bar_signals(bars: DataFrame, key: str) -> DataFrame:
+def bar_signals(bars: DataFrame, key: str, jump: float = JUMP) -> DataFrame:
     """Each bar with its `next_price`, its `sound_price` and the signals, none of which is null.
 
     `market_return` is the hour's mean return over all series and `excess_return` the series' own beyond it.
     `stretch` is how far the summed excess returns stand from their recent median. `sound_price` is the
-    price or, just after a jump, the recent median price.
+    price or, just after a log move of `jump` or more, the recent median price.
     """
     returns = materialize(bars.withColumns({"own_return": log_return([key]), "next_price": next_hour_price([key])}))
-    is_ordinary = F.abs("own_return") < JUMP
+    is_ordinary = F.abs("own_return") < jump
     market = returns.where(is_ordinary).groupBy(BAR_TIME).agg(F.avg("own_return").alias("market_return"))
 
     excess = F.when(is_ordinary, F.col("own_return") - F.col("market_return")).otherwise(0.0)
     so_far = by_time([key]).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    has_jumped = ~is_ordinary.eqNullSafe(True) & (F.abs(F.log(F.col("price") / F.col("usual_price"))) >= JUMP)
+    has_jumped = ~is_ordinary.eqNullSafe(True) & (F.abs(F.log(F.col("price") / F.col("usual_price"))) >= jump)
     signals = (
         lookup_join(returns, market, [BAR_TIME], "left")
         .fillna({"market_return": 0.0})
@@ -60,10 +59,15 @@ def split_in_time(signals: DataFrame, train_until: datetime) -> tuple[DataFrame,
     return examples, assembled.where(F.col(BAR_TIME) >= to_wall_clock(instant(train_until)))
 
 
-def can_learn_from(examples: DataFrame) -> bool:
-    """Whether there are enough examples, and their `label` is not the same in all."""
-    count, lowest, highest = examples.agg(F.count("*"), F.min("label"), F.max("label")).first()
-    return count >= MIN_EXAMPLES and lowest < highest
+def describe_training(examples: DataFrame, is_used: Column) -> dict[str, int | bool]:
+    """How many examples are used and left out, and whether a model is fitted: only if their labels differ."""
+    label = F.when(is_used, F.col("label"))
+    summary = examples.agg(
+        F.count(label).alias("examples_used"),
+        (F.count("*") - F.count(label)).alias("examples_left_out"),
+        (F.min(label) < F.max(label)).eqNullSafe(True).alias("model_fitted"),
+    )
+    return summary.first().asDict()
 
 
 def _recent_median(column: str, key: str) -> Column:
