@@ -16,11 +16,14 @@ from tickloom.plans.marts.build import (
     build_marts_gated,
     raise_on_error,
 )
+from tickloom.plans.marts.catalog import describe_models, publish_models
 from tickloom.plans.marts.cycle import responses_to_cards
 from tickloom.plans.marts.dashboard import last_day_bars, series_change_cards
 from tickloom.plans.marts.exports import export_marts, hourly_price_report
 from tickloom.plans.quality.freshness import source_freshness
+from tickloom.plans.upkeep.database import refresh_database_marts
 from tickloom.session import small_frame
+from tickloom.sources.jdbc import open_database
 from tickloom.sources.warehouse import Warehouse
 
 AS_OF = utc("2024-01-02 02:10")
@@ -179,6 +182,11 @@ def test_the_hourly_cycle_resumes_after_a_stop_without_loading_twice(spark, tmp_
         return response(number, "bitcoin", {"USD": usd}, at=at, exchange="A")
 
     data_dir = land(tmp_path, api_responses=[answer(1, "2024-01-02 00:05", 100), answer(2, "2024-01-02 01:05", 110)])
+    land(tmp_path, api_responses=[response(8, "gold", {}, status=500)])
+    assert responses_to_cards(spark, data_dir, warehouse.root, AS_OF).isEmpty()
+    assert not warehouse.has_mart("exchange_price_hr")
+
+    land(tmp_path, api_responses=[response(9, "gold", {})])
     with monkeypatch.context() as stopped, pytest.raises(ZeroDivisionError):
         stopped.setattr(Warehouse, "replace_mart", lambda *_: 1 / 0)
         responses_to_cards(spark, data_dir, warehouse.root, AS_OF)
@@ -189,3 +197,60 @@ def test_the_hourly_cycle_resumes_after_a_stop_without_loading_twice(spark, tmp_
     assert values_of(warehouse.append_table("raw_bitcoin.parquet").read(), "response_id") == [1, 2, 3, 4]
     sheet = warehouse.versions("sheets/exchange_change_cards").current_path()
     assert spark.read.csv(sheet, header=True).count() == 1
+
+
+def test_a_partly_skipped_first_build_still_exports_and_reports_what_it_made(spark, tmp_path, data_dir, warehouse):
+    entries = [
+        (models.ALL_PRICES, "all", "not_built", None),
+        (models.BTC_CARD, "front_page", "conflict", None),
+        (models.BTC_BARS, "bars", "exported", 4),
+        (models.GOLD_CARDS, "front_page", "conflict", None),
+    ]
+    land(
+        tmp_path,
+        raw_gold=[quote("2024-01-02 02:05", -1.0)],
+        export_list=[{"table_name": table, "sheet_name": sheet} for table, sheet, *_ in entries],
+        report_allow_list=[{"table_name": name} for name in models.MARTS],
+    )
+    build_marts_gated(spark, data_dir, warehouse.root, AS_OF)
+    output_dir = tmp_path / "out"
+    assert rows_of(export_marts(spark, data_dir, str(output_dir), warehouse.root)) == entries
+    assert [sheet.name for sheet in (output_dir / "sheets").iterdir()] == ["bars"]
+    hourly_price_report(spark, data_dir, str(output_dir), warehouse.root, AS_OF)
+    assert values_of(spark.read.parquet(str(output_dir / "outbox")), "price_now") == ["$ 42420.0 USD"]
+
+
+def test_a_build_leaves_views_that_later_sessions_find(spark, data_dir, warehouse):
+    build_and_export_prices(spark, data_dir, warehouse.root, AS_OF)
+    assert [spark.newSession().table(f"fact.{model}").count() for model in models.TICK_SOURCES] == [5, 5]
+
+
+def test_published_views_follow_the_raw_tables_and_marts_do_not(spark, tmp_path, warehouse):
+    publish_models(spark, land(tmp_path, raw_bitcoin=POLLS, raw_gold=[]), warehouse.root, AS_OF)
+    land(tmp_path, raw_bitcoin=[poll("2024-01-02 03:05", price) for price in (None, 0.0, -0.0, 42000.0)])
+    described = describe_models(warehouse).where("column_name IN ('price', 'current_price')").drop("column_name")
+    assert rows_of(described) == [
+        (models.ALL_PRICES, "table", 5, 0, 5),
+        (models.BTC_CARD, "table", 1, 0, 1),
+        (models.BTC_BARS, "table", 4, 0, 4),
+        (models.GOLD_CARDS, "table", 0, 0, 0),
+        (models.GOLD_BARS, "table", 0, 0, 0),
+        (models.BTC_TICKS, "view", 9, 1, 6),
+        (models.GOLD_TICKS, "view", 0, 0, 0),
+    ]
+
+
+def test_rebuilding_a_database_twice_leaves_the_same_rows(spark, data_dir, settings):
+    with open_database(spark) as database:
+        settings("spark.tickloom.jdbc.url", database.url)
+        for _ in range(2):
+            bars = refresh_database_marts(spark, data_dir, AS_OF, load_start=utc("2024-01-02"))
+            assert rows_of(bars, "type", "rounded_timestamp", "price", "tick_count") == [
+                ("btc", hour(7), 42000.0, 2),
+                ("btc", hour(8), 42800.0, 1),
+                ("btc", hour(9), 42420.0, 1),
+                ("gold", hour(7), 2030.0, 1),
+                ("gold", hour(9), 2030.0, 1),
+            ]
+        card = spark.read.jdbc(database.url, f"fact.{models.BTC_CARD}")
+        assert rows_of(card, "one_day_change", "one_hr_change") == [(Decimal("1.00"), Decimal("-0.89"))]

@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -18,9 +19,10 @@ from tests.comparison import assert_same_rows, physical_plan, rows_of, values_of
 from tests.tables import utc, wall
 from tickloom.plans.fx.snapshots import unify_fx_archive
 from tickloom.plans.upkeep.retention import list_superseded_folders
-from tickloom.session import materialize, run_together, shared_folder, small_frame
+from tickloom.session import run_together, shared_folder, small_frame
 from tickloom.sources.files import Folder
-from tickloom.sources.jdbc import Database
+from tickloom.sources.fx_archive import read_fx_archive
+from tickloom.sources.jdbc import Database, open_database
 from tickloom.sources.sheets import export_replace, sheet_folder
 from tickloom.sources.store import AppendTable, MergeTable
 from tickloom.sources.warehouse import Warehouse
@@ -63,14 +65,16 @@ def test_an_append_table_takes_each_load_once(spark, tmp_path, settings):
 
 def test_a_load_stopped_while_appearing_keeps_the_files_that_readers_have_seen(spark, tmp_path, monkeypatch):
     table, move_into = AppendTable(spark, str(tmp_path)), Folder.move_into
+    table.append(spark.range(-1, 0), "earlier")
     with monkeypatch.context() as patch:
         patch.setattr(Folder, "move_into", lambda folder, target, _: move_into(folder, target, ["part-00000*"]))
         table.append(spark.range(0, 4, 1, 2), "one")
-    seen = table.read().inputFiles()
+    seen = spark.read.parquet(str(tmp_path / "load_id=one")).inputFiles()
     assert not table.has_load("one")
+    assert values_of(table.read(), "id") == [-1]
     table.append(spark.range(0, 4, 1, 2), "one")
     assert set(seen) < set(table.read().inputFiles())
-    assert values_of(table.read(), "id") == [0, 1, 2, 3]
+    assert values_of(table.read(), "id") == [-1, 0, 1, 2, 3]
 
 
 def test_a_load_id_cannot_name_another_folder(spark, tmp_path):
@@ -147,48 +151,81 @@ def test_a_failed_rebuild_leaves_the_last_mart_in_place(spark, tmp_path):
     assert superseded_names(spark, tmp_path) == ["v00000001", "v00000002"]
 
 
-def test_a_database_keeps_values_and_repeats_but_not_a_retried_tasks_copies(spark, settings):
+@pytest.fixture
+def machine_in_new_york(spark):
+    zones = spark._jvm.java.util.TimeZone
+    before = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("America/New_York"))
+    yield
+    zones.setDefault(before)
+
+
+def test_a_database_keeps_values_and_repeats_but_not_a_retried_tasks_copies(spark, settings, monkeypatch):
     settings("spark.tickloom.jdbc.connections", "3")
-    database = Database.from_settings(spark)
     rows = [(text, 1 / 3, utc("2024-11-03 04:00:00.000001")) for text in [*AWKWARD_TEXTS, "x" * 40_000, "a", "a"]]
     frame = small_frame(spark, [*rows, (None, None, None)], "exchange string, usd double, at timestamp")
-    database.append(frame, "polls")
-    stored_once = materialize(spark.read.jdbc(database.url, "polls"))
-    stored_once.write.jdbc(database.url, "polls", "append")
-    database.append(frame, "polls")
-    read_back = database.read(spark, "polls", frame.schema)
-    assert_same_rows(read_back, frame.union(frame))
-    assert "[numPartitions=3]" in physical_plan(read_back)
+    insert, retried = Database._insert, iter([4])
+    monkeypatch.setattr(Database, "_insert", lambda own, new, to: insert(own, new.union(new.limit(next(retried, 0))), to))
+    with open_database(spark) as database:
+        for load_id in ("first", "first", "second"):
+            database.append(frame, "polls", load_id)
+        read_back = database.read("polls", frame.schema, split_by="at")
+        assert_same_rows(read_back, frame.union(frame))
+        assert "[numPartitions=3]" in physical_plan(read_back)
+
+
+def test_another_programs_table_is_used_as_it_is_in_any_time_zone(spark, machine_in_new_york):
+    around_clock_changes = ["2024-03-10 02:30:00.000001", "2024-03-10 03:30", "2024-11-03 05:30", "2024-11-03 06:30"]
+    rows = [(None, utc(at), "ทอง ") for at in around_clock_changes] + [(2.0, None, None)]
+    frame = small_frame(spark, rows, "usd double, create_at_bi timestamp, exchange string")
+    with open_database(spark) as database:
+        database.execute(
+            "CREATE TABLE raw.bitcoin (exchange VARCHAR(20), create_at_bi TIMESTAMP, usd DOUBLE CHECK (usd > 0))",
+            "INSERT INTO raw.bitcoin VALUES ('old', '2024-01-01 00:05:00', 3)",
+        )
+        database.append(frame, "raw.bitcoin")
+        with pytest.raises(Py4JJavaError, match="check constraint"):
+            database.replace(frame.withColumn("usd", F.lit(-1.0)), "raw.bitcoin")
+        stored = database.read("raw.bitcoin", frame.schema, predicates=["usd > 0", "usd IS NULL"])
+        assert rows_of(stored) == [*rows, (3.0, utc("2024-01-01 00:05"), "old")]
 
 
 def test_credentials_come_from_settings_and_are_never_shown(spark, settings):
     # These credentials are made up for the test.
     for name, value in {"url": "jdbc:example://host/db", "user": "reader", "password": "made-up"}.items():
         settings(f"spark.tickloom.jdbc.{name}", value)
-    database = Database.from_settings(spark)
-    assert (database.url, database.properties) == ("jdbc:example://host/db", {"user": "reader", "password": "made-up"})
-    assert "made-up" not in repr(database)
+    with open_database(spark) as database:
+        assert database.url == "jdbc:example://host/db"
+        assert database.properties == {"user": "reader", "password": "made-up"}
+        assert "made-up" not in repr(database)
 
 
 def test_an_archive_is_read_whatever_each_files_schema(spark, tmp_path):
     files = {
-        "a": {
+        "exchange_rate_2024-01-01_00:00:05.parquet": {
             "create_at_bi": ["2024-01-01 00:00:05"],
             "timestamp": [1],
             "base": ["USD"],
             "rates": [{"USD": 1, "THB": 35}],
         },
-        "deep/b": {
+        "deep/b.parquet": {
             "create_at_bi": [utc("2024-01-02")] * 2,
             "base": [None] * 2,
             "rates": [{"THB": 35.5, "EUR": None}, None],
         },
-        "c": {"create_at_bi": [utc("2024-01-03")], "timestamp": [3], "rates": [{"IRR": 2**60, "ZWL": 0}]},
+        "no suffix": {
+            "create_at_bi": pa.array([wall("2024-01-03")], pa.timestamp("ns")),
+            "timestamp": [3],
+            "license": ["long small print"],
+            "rates": [{"IRR": 2**60, "ZWL": 0}],
+        },
         "no_rates": {"create_at_bi": [utc("2024-01-04")], "rates": [None]},
     }
     (tmp_path / "deep").mkdir()
     for name, columns in files.items():
-        pq.write_table(pa.table(columns), tmp_path / f"{name}.parquet")
+        pq.write_table(pa.table(columns), tmp_path / name)
+    plan = physical_plan(read_fx_archive(spark, str(tmp_path)))
+    assert "FileScan parquet" in plan and "license" not in plan and "Arrow" not in plan
     assert rows_of(unify_fx_archive(spark, str(tmp_path))) == [
         (utc("2024-01-01 00:00:05"), 1, "USD", "THB", 35.0),
         (utc("2024-01-01 00:00:05"), 1, "USD", "USD", 1.0),
@@ -207,8 +244,8 @@ def test_a_cluster_gets_neither_a_local_folder_nor_an_in_memory_database():
     cluster = SimpleNamespace(sparkContext=context, conf=SimpleNamespace(get={}.get, getAll={}))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
-    with pytest.raises(ValueError, match="spark.tickloom.jdbc.url"):
-        Database.from_settings(cluster)
+    with pytest.raises(ValueError, match="spark.tickloom.jdbc.url"), open_database(cluster):
+        pass
 
 
 def test_one_failing_step_does_not_stop_the_others(spark):

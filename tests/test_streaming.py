@@ -5,6 +5,8 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
@@ -13,14 +15,17 @@ from tests.comparison import assert_matches_sql, rows_of, values_of
 from tests.tables import AwkwardTables, land, poll, quote, response, utc, wall
 from tickloom.plain_sql import plain_sql
 from tickloom.sources.warehouse import Warehouse
+from tickloom.streaming import deliveries
 from tickloom.streaming.closed_bars import stream_closed_bars
 from tickloom.streaming.deliveries import stream_feeds_ready, stream_refresh_triggers
+from tickloom.streaming.fx_files import stream_fx_imports
 from tickloom.streaming.gold import stream_distinct_quotes, stream_hourly_bars
 from tickloom.streaming.prices import stream_bitcoin_gold_ratio, stream_change_cards, stream_latest_fx_rates
-from tickloom.streaming.responses import stream_failure_incidents, stream_ingest_responses
+from tickloom.streaming.responses import stream_announce_deliveries, stream_failure_incidents, stream_ingest_responses
 
 STREAMS = [
     stream_ingest_responses,
+    stream_announce_deliveries,
     stream_failure_incidents,
     stream_hourly_bars,
     stream_distinct_quotes,
@@ -85,6 +90,8 @@ def test_quote_times_in_the_wrong_unit_do_not_stop_a_stream(spark, tmp_path, out
         quotes = [quote(at, 1.0, timestamp=1_704_067_500 * unit) for unit in (1, 1_000, 1_000_000)]
         bars = stream_hourly_bars(spark, land(tmp_path, raw_gold=quotes), output_dir)
     assert rows_of(bars.selectExpr("year(rounded_timestamp)", "tick_count")) == [(2024, 2), (55969, 2)]
+    set_aside = Warehouse.at(spark, output_dir).append_table("quarantine/live_symbol_bars").read()
+    assert rows_of(set_aside, "timestamp", "reason") == [(1_704_067_500_000_000, "timestamp_out_of_range")] * 2
 
 
 def test_a_late_failure_joins_two_incidents_across_midnight(spark, tmp_path, output_dir):
@@ -133,15 +140,15 @@ def test_a_closed_bar_is_final_and_late_quotes_are_counted(spark, tmp_path, outp
     assert arrive(quote("2024-01-01 00:05", 1.0), dated_ahead, quote("2024-01-01 02:59", 3.0)) == []
 
     first_hour = "A", wall("2024-01-01 07:00"), 2.0, 2
-    assert arrive(quote("2024-01-01 00:50", 2.0), quote("2024-01-01 03:00", 4.0)) == [(*first_hour, 0)]
+    assert arrive(quote("2024-01-01 00:50", 2.0), quote("2024-01-01 03:00", 4.0)) == [(*first_hour, 0, 0)]
 
     loaded_late = quote("2024-01-01 05:05", 8.0, create_at_bi=utc("2024-01-01 08:00"))
     assert arrive(quote("2024-01-01 00:55", 7.0), loaded_late, quote("2024-01-01 12:00", 5.0)) == [
-        (*first_hour, 1),
-        ("A", wall("2024-01-01 09:00"), 3.0, 1, 0),
-        ("A", wall("2024-01-01 10:00"), 4.0, 1, 0),
-        ("A", wall("2024-01-01 12:00"), None, 0, 1),
-        ("A", wall("2024-01-01 16:00"), 9.0, 1, 0),
+        (*first_hour, 1, 0),
+        ("A", wall("2024-01-01 09:00"), 3.0, 1, 0, 0),
+        ("A", wall("2024-01-01 10:00"), 4.0, 1, 0, 0),
+        ("A", wall("2024-01-01 12:00"), None, 0, 1, 0),
+        ("A", wall("2024-01-01 16:00"), 9.0, 1, 0, 0),
     ]
 
 
@@ -151,7 +158,7 @@ def test_a_replayed_batch_closes_no_bar_twice(spark, tmp_path, output_dir, monke
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by the test"):
         stop_after_batch(patch, replayed_batch)
         stream_closed_bars(spark, data_dir, output_dir)
-    assert rows_of(stream_closed_bars(spark, data_dir, output_dir)) == [("A", wall("2024-01-01 07:00"), 1.0, 1, 0)]
+    assert rows_of(stream_closed_bars(spark, data_dir, output_dir)) == [("A", wall("2024-01-01 07:00"), 1.0, 1, 0, 0)]
 
 
 def test_a_copy_of_the_tables_without_their_checkpoint_is_refused(spark, tmp_path, output_dir):
@@ -184,3 +191,71 @@ def test_a_running_stream_takes_up_files_as_they_land(spark, tmp_path, output_di
             finally:
                 query.stop()
         assert values_of(job.result(), "tick_count") == [2]
+
+
+def test_quotes_dated_far_ahead_are_counted_and_hold_no_hour_open(spark, tmp_path, output_dir):
+    times = [utc("2024-01-01 00:05") + timedelta(hours=hour) for hour in range(200)]
+    quotes = [
+        quote(f"{at:%F %T}", 1.0, symbol, timestamp=int(at.timestamp()) * unit)
+        for at in times
+        for symbol, unit in {"seconds": 1, "millis": 10**3, "micros": 10**6}.items()
+    ]
+    bars = stream_closed_bars(spark, land(tmp_path, raw_gold=quotes), output_dir)
+    totals = bars.groupBy("symbol").sum("tick_count", "late_count", "ahead_count")
+    assert rows_of(totals) == [("micros", 0, 0, 197), ("millis", 0, 0, 197), ("seconds", 197, 0, 0)]
+    assert spark.read.format("statestore").load(f"{output_dir}/checkpoints/closed_bars").count() == 3
+
+
+def test_a_late_notice_redoes_only_its_own_exchange(spark, tmp_path, output_dir, monkeypatch):
+    def notices(first_id, *arrivals):
+        return [
+            {"event_id": number, "exchange": exchange, "feed": feed, "emitted_at": utc(f"2024-01-0{day}")}
+            for number, (exchange, feed, day) in enumerate(arrivals, first_id)
+        ]
+
+    history = notices(0, *((exchange, *rest) for exchange in "ABC" for rest in [("gold", 1), ("bitcoin", 3)]))
+    stream_refresh_triggers(spark, land(tmp_path, feed_events=history), output_dir)
+    redone, summarise = [], deliveries.summarise_slices
+    monkeypatch.setattr(deliveries, "summarise_slices", lambda rows, key: redone.append(rows) or summarise(rows, key))
+    late = notices(10, ("A", "bitcoin", 2), ("B", "gold", 5))
+    log = stream_refresh_triggers(spark, land(tmp_path, feed_events=late), output_dir)
+    assert rows_of(log, "exchange", "event_id") == [("A", 10), ("B", 3), ("C", 5)]
+    assert values_of(redone[0], "event_id") == [1, 10, 11]
+
+
+def test_the_loaders_notices_release_a_rebuild_once_even_after_a_replay(spark, tmp_path, output_dir, monkeypatch):
+    answers = [
+        response(1, "bitcoin", {"USD": 1}, at="2024-01-01 00:05", exchange="A"),
+        response(2, "gold", "cut off {", at="2024-01-01 00:06", exchange="A"),
+        response(3, "gold", {"price": 1}, at="2024-01-01 00:07", exchange="A"),
+    ]
+    data_dir, raw_dir = land(tmp_path, api_responses=answers), str(tmp_path / "raw")
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by the test"):
+        stop_after_batch(patch, 0)
+        stream_ingest_responses(spark, data_dir, raw_dir)
+    stream_ingest_responses(spark, data_dir, raw_dir)
+    assert values_of(spark.read.parquet(f"{raw_dir}/feed_events.parquet"), "event_id") == [1, 3]
+    assert values_of(stream_feeds_ready(spark, raw_dir, output_dir), "ready_at") == [utc("2024-01-01 00:07")]
+
+
+def test_an_announced_file_is_imported_once_and_a_missing_one_when_it_comes(spark, tmp_path, output_dir, monkeypatch):
+    first, second = (f"exchange_rate_2024-01-31_23:00:0{number}.parquet" for number in (1, 2))
+    (tmp_path / "fx_archive").mkdir()
+
+    def write(name, **columns):
+        pq.write_table(pa.table({"create_at_bi": ["2024-01-31 23:00:01"]} | columns), tmp_path / "fx_archive" / name)
+
+    def announce(*names):
+        notice = {"event_id": 1, "feed": "exchange_rate", "emitted_at": utc("2024-02-01")}
+        data_dir = land(tmp_path, feed_events=[notice | {"file_name": name} for name in names])
+        return rows_of(stream_fx_imports(spark, data_dir, output_dir), "file_name", "status", "currency", "rate")
+
+    write(first, rates=[{"THB": 35, "EUR": 0.0}])
+    (tmp_path / "fx_archive" / "never announced").write_text("not Parquet")
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by the test"):
+        stop_after_batch(patch, 0)
+        announce(first, first)
+    imported = [(first, "imported", "EUR", 0.0), (first, "imported", "THB", 35.0)]
+    assert announce(first, second, None) == [*imported, (second, "missing", None, None)]
+    write(second)
+    assert announce(second) == [*imported, (second, "imported", None, None)]

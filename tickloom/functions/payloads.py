@@ -13,6 +13,7 @@ from pyspark.sql.types import (
     DataType,
     DoubleType,
     LongType,
+    MapType,
     StringType,
     StructField,
     StructType,
@@ -28,6 +29,7 @@ FIRST_FAILING_STATUS = 400
 # Random, so that no body can imitate the envelope it is parsed in.
 _MARK = f"mark_{secrets.token_hex(8)}"
 _TYPE_BY_FIRST_CHARACTER = {'"': "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean", "n": "null"}
+_JSON_NUMBER = r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -52,7 +54,7 @@ def allow_repeated_members(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def parse_document(text: ColumnOrName, shape: StructType | VariantType) -> Column:
+def parse_document(text: ColumnOrName, shape: StructType | MapType | VariantType) -> Column:
     """Parse `text` as the first item of a list whose second is an end mark. See `whole_object`."""
     if isinstance(shape, StructType):
         shape = StructType([*shape, StructField(_MARK, StringType())])
@@ -80,6 +82,35 @@ def json_fields(members: Column, schema: StructType) -> list[Column]:
     return [_typed(members[field.name], field.dataType).alias(field.name) for field in schema]
 
 
+def object_members(text: ColumnOrName) -> Column:
+    """Parse `text` for `member_entries`."""
+    return parse_document(text, MapType(StringType(), VariantType()))
+
+
+def member_entries(document: Column) -> Column:
+    """The `key` and `value` of all top-level members in their order; null unless the text is one JSON object."""
+    return F.map_entries(whole_object(document))
+
+
+def named_member(entries: Column, field: StructField, ignore_case: bool, quoted_numbers: bool) -> Column:
+    """The last member of the field's name, as a variant.
+
+    With `ignore_case`, A to Z match a to z. With `quoted_numbers`, a string that is exactly a JSON number
+    counts as that number where one is declared.
+    """
+
+    def has_name(entry: Column) -> Column:
+        return entry["key"].rlike(rf"(?i)\A\Q{field.name}\E\z") if ignore_case else entry["key"] == field.name
+
+    member = F.try_element_at(F.filter(entries, has_name), F.lit(-1))["value"]
+    return _unquoted(member) if quoted_numbers and field.dataType in (DoubleType(), LongType()) else member
+
+
+def typed_member(member: Column, declared: DataType, quoted_numbers: bool = False) -> Column:
+    """A variant as the declared type, or null. `quoted_numbers` applies to the values of a nested object."""
+    return member.try_cast("string") if declared == StringType() else _typed(member, declared, quoted_numbers)
+
+
 def json_type(value: ColumnOrName) -> Column:
     """The JSON type of a variant, which the first character of its text gives away."""
     first_character = F.left(F.coalesce(F.to_json(value), F.lit("null")), F.lit(1))
@@ -87,7 +118,12 @@ def json_type(value: ColumnOrName) -> Column:
     return F.coalesce(F.try_element_at(types, first_character), F.lit("number"))
 
 
-def _typed(member: Column, declared: DataType) -> Column:
+def _unquoted(member: Column) -> Column:
+    text = member.try_cast("string")
+    return F.when((json_type(member) == "string") & text.rlike(_JSON_NUMBER), F.try_parse_json(text)).otherwise(member)
+
+
+def _typed(member: Column, declared: DataType, quoted_numbers: bool = False) -> Column:
     match declared:
         case StringType():
             return member
@@ -97,10 +133,11 @@ def _typed(member: Column, declared: DataType) -> Column:
         case LongType():
             return F.when(F.schema_of_variant(member) == "BIGINT", member.try_cast("bigint"))
         case ArrayType(elementType=StructType(fields=[name, value])):
+            read = _unquoted if quoted_numbers else as_column
             return F.transform(
                 F.map_entries(member.try_cast("map<string,variant>")),
                 lambda entry: F.struct(
-                    entry["key"].alias(name.name), _typed(entry["value"], value.dataType).alias(value.name)
+                    entry["key"].alias(name.name), _typed(read(entry["value"]), value.dataType).alias(value.name)
                 ),
             )
     raise TypeError(f"no JSON decoding for {declared.simpleString()}")

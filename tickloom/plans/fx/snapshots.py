@@ -61,4 +61,4 @@ def unify_fx_archive(spark: SparkSession, data_dir: str, output_dir: str | None
 
     Currencies and their types are learnt from each file, however much the files differ.
     """
-    return Warehouse.at(spark, output_dir).replace(ARCHIVED_RATES, read_fx_archive(spark, data_dir))
+    return Warehouse.at(spark, output_dir).replace(ARCHIVED_RATES, read_fx_archive(spark, data_dir).drop("file_name"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions import payloads
 from tickloom.functions.clock import floor_second
+from tickloom.functions.labels import snapshot_name
 from tickloom.market import BITCOIN_FEED, FEEDS, FX_FEED, GOLD_FEED
 from tickloom.sources.schemas import PAYLOADS, TABLES
 
@@ -15,6 +16,7 @@ RAW_TABLES = {
     GOLD_FEED: "raw_gold.parquet",
     FX_FEED: "fx_snapshots.parquet",
 }
+NOTICES = "feed_events.parquet"
 RESPONSE_QUARANTINE = "quarantine/responses"
 
 
@@ -42,7 +44,7 @@ def decode_responses(responses: DataFrame, feeds: Sequence[str] = FEEDS) -> Data
     )
 
 
-def accepted_rows(decoded: DataFrame, feed: str) -> DataFrame:
+def accepted_rows(decoded: DataFrame, feed: str, *more_columns: str) -> DataFrame:
     """One feed's raw rows. Beside the payload they keep what is needed to trace them to their call."""
     of_the_call = {
         BITCOIN_FEED: F.col("exchange"),
@@ -50,7 +52,7 @@ def accepted_rows(decoded: DataFrame, feed: str) -> DataFrame:
         FX_FEED: F.col("fetched_at"),
     }
     accepted = decoded.where(F.col("reason").isNull() & (F.col("feed") == feed))
-    rows = accepted.select("response_id", f"{feed}.*", stamp_load_time(feed), of_the_call[feed])
+    rows = accepted.select("response_id", f"{feed}.*", stamp_load_time(feed), of_the_call[feed], *more_columns)
     return rows.toDF(*map(str.lower, rows.columns))
 
 
@@ -59,6 +61,17 @@ def rejected_rows(decoded: DataFrame) -> DataFrame:
     return decoded.where("reason IS NOT NULL").select(*TABLES["api_responses"].names, "reason")
 
 
+def response_notices(decoded: DataFrame) -> DataFrame:
+    """One delivery notice per accepted response, under the response's id and at the time of its answer."""
+    return decoded.where("reason IS NULL").select(
+        F.col("response_id").alias("event_id"),
+        "feed",
+        "exchange",
+        F.col("fetched_at").alias("emitted_at"),
+        F.when(F.col("feed") == FX_FEED, snapshot_name("fetched_at")).alias("file_name"),
+    )
+
+
 def stamp_load_time(feed: str) -> Column:
     """`create_at_bi`: the scheduled time of the run for gold, the second of the answer for other feeds."""
     return (F.col("logical_time") if feed == GOLD_FEED else floor_second("fetched_at")).alias("create_at_bi")

@@ -18,6 +18,7 @@ from tickloom.functions.labels import snapshot_name
 from tickloom.market import BITCOIN_FEED, FX_FEED, GOLD_FEED
 from tickloom.operators.winners import keep_greatest
 from tickloom.plans.ingest.decoding import (
+    NOTICES,
     RAW_TABLES,
     RESPONSE_QUARANTINE,
     accepted_rows,
@@ -29,8 +30,6 @@ from tickloom.sources.store import MergeTable
 from tickloom.sources.tables import scan_table
 from tickloom.sources.warehouse import Warehouse
 
-NOTICES = "feed_events.parquet"
-
 SNAPSHOT_STORE = "fx_snapshot_store"
 SNAPSHOT_SCHEMA = """
     snapshot_name string, create_at_bi timestamp, response_id bigint, fetched_at timestamp,

@@ -15,6 +15,7 @@ from tickloom.plans.marts import models
 from tickloom.plans.quality.freshness import report_freshness
 from tickloom.plans.quotes import btc_ticks, gold_ticks, union_prices
 from tickloom.session import run_together, small_frame
+from tickloom.sources.files import Folder
 from tickloom.sources.warehouse import Warehouse, run_stamp
 
 log = logging.getLogger(__name__)
@@ -49,8 +50,7 @@ def build_marts_gated(
     """
     warehouse = Warehouse.at(spark, output_dir)
     report_freshness(warehouse, data_dir, as_of)
-    for model in models.TICK_SOURCES:
-        models.materialize_view(model, spark, data_dir)
+    publish_views(warehouse, data_dir)
     results = build_models(warehouse, _staged_ticks(spark, data_dir), as_of)
     return _record_run(warehouse, results, as_of)
 
@@ -61,12 +61,21 @@ def build_and_export_prices(
     """Set bad ticks aside, rebuild all marts from the rest, and export and return the combined prices."""
     warehouse = Warehouse.at(spark, output_dir)
     report_freshness(warehouse, data_dir, as_of)
+    publish_views(warehouse, data_dir)
     results = build_models(warehouse, quarantine_bad_ticks(warehouse, _staged_ticks(spark, data_dir)), as_of)
     _record_run(warehouse, results, as_of)
     raise_on_error(results)
     return warehouse.replace_sheet(PRICE_SHEET, warehouse.read_mart(models.ALL_PRICES))
 
 
+def publish_views(warehouse: Warehouse, data_dir: str) -> None:
+    """Publish both tick models as views: by name in this session, and beside the marts in the catalog."""
+    raw_dir = Folder(warehouse.spark, data_dir).path
+    for model in models.TICK_SOURCES:
+        models.materialize_view(model, warehouse.spark, raw_dir)
+        warehouse.replace_view(model, models.view_sql(model, raw_dir))
+
+
 def _staged_ticks(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The two tick models by name."""
     return {models.BTC_TICKS: btc_ticks(spark, data_dir), models.GOLD_TICKS: gold_ticks(spark, data_dir)}

@@ -1,5 +1,6 @@
 """The whole hourly cycle in one job, from landed responses to change cards."""
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +14,11 @@ from tickloom.plans.marts import models
 from tickloom.plans.marts.build import quarantine_bad_ticks
 from tickloom.plans.marts.dashboard import asset_anchor
 from tickloom.plans.quotes import SERIES, stage_btc, stage_gold, union_prices
+from tickloom.sources.schemas import TABLES
 from tickloom.sources.warehouse import Warehouse
-from tickloom.streaming.responses import route_responses
+from tickloom.streaming.responses import notice_table, route_responses
+
+log = logging.getLogger(__name__)
 
 EXCHANGE_BARS = "exchange_price_hr"
 EXCHANGE_CARDS = "exchange_change_cards"
@@ -27,18 +31,28 @@ def responses_to_cards(
 
     Loading remembers which landed files it has seen, and every later step replaces its output. So the job
     can be run again after a stop at any point, or each hour on a growing landing folder.
+
+    Until the notices show an accepted response of both feeds, nothing is rebuilt and there are no cards.
     """
     warehouse = Warehouse.at(spark, output_dir)
     route_responses(warehouse, data_dir)
-    bitcoin, gold = (warehouse.append_table(RAW_TABLES[feed]) for feed in (BITCOIN_FEED, GOLD_FEED))
-    if not (bitcoin.is_loaded() and gold.is_loaded()):
-        raise RuntimeError(f"both feeds must be loaded before a rebuild, but nothing landed in {data_dir}")
+    delivered = {feed for (feed,) in notice_table(warehouse).read().select("feed").distinct().collect()}
+    if awaited := {BITCOIN_FEED, GOLD_FEED} - delivered:
+        log.warning("no rebuild: still waiting for %s", " and ".join(sorted(awaited)))
+        return _exchange_cards(hourly_max(stage_btc(spark.createDataFrame([], TABLES["raw_bitcoin"])), SERIES), as_of)
 
-    gold_by_exchange = gold.read().where(F.col("currency") == DOLLAR).withColumn("symbol", F.col("polled_exchange"))
-    staged = {models.BTC_TICKS: stage_btc(bitcoin.read()), models.GOLD_TICKS: stage_gold(gold_by_exchange)}
+    bitcoin, gold = (warehouse.append_table(RAW_TABLES[feed]).read() for feed in (BITCOIN_FEED, GOLD_FEED))
+    gold_by_exchange = gold.where(F.col("currency") == DOLLAR).withColumn("symbol", F.col("polled_exchange"))
+    staged = {models.BTC_TICKS: stage_btc(bitcoin), models.GOLD_TICKS: stage_gold(gold_by_exchange)}
     ticks = union_prices(*quarantine_bad_ticks(warehouse, staged).values())
     bars = warehouse.replace_mart(EXCHANGE_BARS, hourly_max(ticks, SERIES))
-    cards = change_cards(bars, SERIES, asset_anchor(as_of)).select(
+    stored = warehouse.replace_mart(EXCHANGE_CARDS, _exchange_cards(bars, as_of))
+    warehouse.replace_sheet(EXCHANGE_CARDS, stored)
+    return stored
+
+
+def _exchange_cards(bars: DataFrame, as_of: datetime) -> DataFrame:
+    return change_cards(bars, SERIES, asset_anchor(as_of)).select(
         F.when(F.col("type") == BTC, BITCOIN_FEED).otherwise(GOLD_FEED).alias("feed"),
         F.col("series").alias("exchange"),
         "base_price",
@@ -48,6 +62,3 @@ def responses_to_cards(
         "one_day_change",
         "one_hr_change",
     )
-    stored = warehouse.replace_mart(EXCHANGE_CARDS, cards)
-    warehouse.replace_sheet(EXCHANGE_CARDS, stored)
-    return stored

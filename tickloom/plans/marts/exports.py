@@ -1,6 +1,6 @@
 """Handing marts to people: sheets for the dashboard and messages for the hourly report."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -12,12 +12,13 @@ from tickloom.functions.labels import format_labels
 from tickloom.market import DEFAULT_AS_OF, DOLLAR
 from tickloom.plans.marts import models
 from tickloom.plans.marts.build import build_marts_unchecked
-from tickloom.plans.quotes import btc_ticks, gold_ticks
+from tickloom.plans.quotes import stage_btc, stage_gold
 from tickloom.session import run_together, small_frame
+from tickloom.sources.schemas import TABLES
 from tickloom.sources.tables import scan_table
 from tickloom.sources.warehouse import Warehouse, run_stamp
 
-EXPORTED = "exported"
+EXPORTED, NOT_BUILT = "exported", "not_built"
 REPORT_TITLE = "Hourly Gold Price Report"
 OUTBOX = "outbox"
 
@@ -32,17 +33,19 @@ def export_marts(
     """Replace the sheet of every sound entry of the export list, and report on each entry.
 
     The marts are read from `marts_dir`, the output folder of a build; without one they are built first.
+    A sound entry whose mart no build has made there yet is `not_built`, and its sheet is left as it is.
     The list is hand-kept configuration, and each of its entries becomes one distributed write.
     """
     target, marts = Warehouse.at(spark, output_dir), Warehouse.at(spark, marts_dir)
     if marts_dir is None:
         build_marts_unchecked(marts, data_dir, as_of)
-    known = [name for name in models.MARTS if marts.has_mart(name)]
-    entries = vet_export_list(scan_table(spark, data_dir, "export_list"), known).collect()
+    entries = vet_export_list(scan_table(spark, data_dir, "export_list"), models.MARTS).collect()
 
     def export(entry: Row) -> tuple:
         if entry.status != EXPORTED:
             return *entry, None
+        if not marts.has_mart(entry.table_name):
+            return entry.table_name, entry.sheet_name, NOT_BUILT, None
         return *entry, target.replace_sheet(entry.sheet_name, marts.read_mart(entry.table_name)).count()
 
     outcomes = run_together(spark, [partial(export, entry) for entry in entries])
@@ -73,18 +76,22 @@ def hourly_price_report(
 ) -> DataFrame:
     """Put one message per card that is on both the export list and the allow-list into the outbox.
 
-    The cards are read from `marts_dir`, or without one computed from the raw tables. Nothing is sent, and a
-    second run for the same `as_of` adds no messages.
+    The cards are read from `marts_dir`, or without one computed from the raw tables. A card mart that was
+    never built has no cards. Nothing is sent, and a second run for the same `as_of` adds no messages.
     """
-    if marts_dir is None:
-        btc = models.btc_change_card(models.asset_bars(btc_ticks(spark, data_dir)), as_of)
-        gold = models.gold_change_card(models.asset_bars(gold_ticks(spark, data_dir)), as_of)
-    else:
-        btc, gold = map(Warehouse.at(spark, marts_dir).read_mart, (models.BTC_CARD, models.GOLD_CARDS))
-    cards = gold.withColumn("table_name", F.lit(models.GOLD_CARDS)).unionByName(
-        btc.withColumns({"table_name": F.lit(models.BTC_CARD), "currency": F.lit(DOLLAR)}),
-        allowMissingColumns=True,
-    )
+    marts = Warehouse.at(spark, marts_dir)
+
+    def cards_of(mart: str, raw_table: str, stage: Callable, make_cards: Callable) -> DataFrame:
+        if marts.has_mart(mart):
+            rows = marts.read_mart(mart)
+        else:
+            raw = spark.createDataFrame([], TABLES[raw_table]) if marts_dir else scan_table(spark, data_dir, raw_table)
+            rows = make_cards(models.asset_bars(stage(raw)), as_of)
+        return rows.withColumn("table_name", F.lit(mart))
+
+    btc = cards_of(models.BTC_CARD, "raw_bitcoin", stage_btc, models.btc_change_card)
+    gold = cards_of(models.GOLD_CARDS, "raw_gold", stage_gold, models.gold_change_card)
+    cards = gold.unionByName(btc.withColumn("currency", F.lit(DOLLAR)), allowMissingColumns=True)
     for list_name in ("export_list", "report_allow_list"):
         cards = select_reportable(cards, scan_table(spark, data_dir, list_name))
     outbox = Warehouse.at(spark, output_dir).append_table(OUTBOX)

@@ -41,3 +41,4 @@ cards AS (
 SELECT feed, exchange, base_price, prev_hr_price, current_price, current_price_timestamp,
     one_day_change, one_hr_change
 FROM cards
+WHERE (SELECT count(DISTINCT feed) FROM accepted WHERE feed IN ('bitcoin', 'gold')) = 2

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import instant, utc_date
 from tickloom.functions.payloads import ERROR, OK, QUOTA, response_outcome
 from tickloom.market import DEFAULT_AS_OF, GOLD_FEED, LAST_KEY_NUMBER
-from tickloom.plans.quotes import symbol_quotes
+from tickloom.plans.quotes import HAS_SYMBOL_AND_TIMESTAMP
 from tickloom.sources.tables import scan_table
 
 # 2^14 buckets give a standard error of 0.8 percent.
@@ -79,7 +79,8 @@ def approx_distinct_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     coarser grains merge those sketches.
     """
     daily = (
-        symbol_quotes(spark, data_dir)
+        scan_table(spark, data_dir, "raw_gold")
+        .where(HAS_SYMBOL_AND_TIMESTAMP)
         .groupBy(utc_date("create_at_bi").alias("day"))
         .agg(
             F.count("*").alias("row_count"),

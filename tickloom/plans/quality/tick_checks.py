@@ -82,6 +82,7 @@ def check_gold_payload_consistency(spark: SparkSession, data_dir: str, tolerance
         "change_matches_close": is_not_the_price(F.col("prev_close_price") + F.col("ch")),
         "gram_matches_ounce": is_not_the_price(F.col("price_gram_24k") * GRAMS_PER_OUNCE),
         "quoted_on_its_day": (seconds_since_open < 0) | (seconds_since_open >= DAY.total_seconds()),
+        "timestamp_in_range": F.col("timestamp").isNotNull() & epoch_to_instant("timestamp").isNull(),
     }
     checks = [Check(name, fails, WARN) for name, fails in rules.items()]
     return violations(scan_table(spark, data_dir, "raw_gold"), checks).select(

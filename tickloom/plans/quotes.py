@@ -16,6 +16,7 @@ from tickloom.sources.tables import scan_table, stream_table
 
 TICK_COLUMNS = ("type", "price", "currency", "unit", "timestamp")
 SERIES = ("type", "series")
+HAS_SYMBOL_AND_TIMESTAMP = "symbol IS NOT NULL AND timestamp IS NOT NULL"
 
 # Of several rates for one currency, the one that is greatest in this order is in force.
 RATE_PRECEDENCE = ("published_at", "create_at_bi", "rate")
@@ -77,7 +78,10 @@ def series_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def timed_gold(raw_gold: DataFrame) -> DataFrame:
-    """Whole gold rows that have a quote time, with that time as the instant `quoted_at`."""
+    """Whole gold rows that have a quote time, with that time as the instant `quoted_at`.
+
+    A `timestamp` too large for an instant is no quote time; `check_gold_payload_consistency` lists those rows.
+    """
     timed = raw_gold.withColumn("quoted_at", epoch_to_instant("timestamp"))
     return timed.where("timestamp IS NOT NULL AND quoted_at IS NOT NULL")
 
@@ -93,9 +97,9 @@ def symbol_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landing_quotes(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
-    """The stream of gold rows that have a symbol and a quote time."""
-    quotes = timed_gold(stream_table(spark, data_dir, "raw_gold", files_per_batch)).where("symbol IS NOT NULL")
-    return quotes.withColumn("quote_date", local_date("quoted_at"))
+    """The stream of gold rows that have a symbol and a `timestamp`; `quoted_at` is null if that is no instant."""
+    quotes = stream_table(spark, data_dir, "raw_gold", files_per_batch).where(HAS_SYMBOL_AND_TIMESTAMP)
+    return quotes.withColumn("quoted_at", epoch_to_instant("timestamp")).withColumn("quote_date", local_date("quoted_at"))
 
 
 def symbol_bars(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,16 +57,15 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`, which every executor can reach.
 
-    A session that names none works inside its SQL warehouse, unless that lies on one machine of a cluster.
+    A session on one machine that names none works inside its SQL warehouse. A cluster must name one.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    warehouse = Folder(spark, spark.conf.get("spark.sql.warehouse.dir")).path
-    if urlparse(warehouse).scheme == "file" and not context.master.startswith("local"):
+    if not context.master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    return f"{warehouse}/tickloom-scratch"
+    return f"{Folder(spark, spark.conf.get('spark.sql.warehouse.dir')).path}/tickloom-scratch"
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:

@@ -1,72 +1,135 @@
 """Reading old exchange-rate files whose schemas differ from file to file.
 
 A loader that infers types per payload stores `rates` as a record with one field per currency, an integer
-where the rate happened to be whole. Spark's Parquet reader can neither merge nor widen such schemas, so each
-file is opened with Arrow in the task that Spark assigns it to. Any number of layouts costs one stage.
+where the rate happened to be whole. Spark's Parquet reader can neither merge nor widen such schemas. So tasks
+read just the files' footers, files whose types do not contradict each other are grouped, and Spark scans each
+group with the union of its columns.
 """
 
-import sys
-from collections.abc import Iterator
+import json
+from dataclasses import dataclass, field
+from functools import reduce
+from urllib.parse import urlparse
 
 import pyarrow as pa
-import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-# Executors receive this module's functions with the task and need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from tickloom.functions.clock import from_wall_clock
+from tickloom.session import ship_package, small_frame
+from tickloom.sources.files import Folder
 
-LONG_RATES = pa.schema(
-    [
-        ("create_at_bi", pa.timestamp("us", "UTC")),
-        ("timestamp", pa.int64()),
-        ("base", pa.string()),
-        ("currency", pa.string()),
-        ("rate", pa.float64()),
-    ]
-)
-SNAPSHOTS_PER_BATCH = 2048
+LONG_RATES = "file_name string, create_at_bi timestamp, timestamp bigint, base string, currency string, rate double"
+
+_HEADER = ("create_at_bi", "timestamp", "base")
+_RATE = "rates."
+_VOID, _NANOS = "void", "nanoseconds"
+_SPARK_TYPES = {"INT32": "int", "INT64": "bigint", "FLOAT": "float", "DOUBLE": "double", "BYTE_ARRAY": "string"}
+
+# Hadoop's usual local file system looks for a checksum file beside each file, which fails on a colon in its name.
+_WITHOUT_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
+
+@dataclass
+class _Group:
+    """Files that can be scanned together. `columns` has the spelling and type of each lower-cased name."""
+
+    columns: dict[str, tuple[str, str]] = field(default_factory=dict)
+    file_ids: list[str] = field(default_factory=list)
 
 
 def read_fx_archive(spark: SparkSession, archive_dir: str) -> DataFrame:
-    """One row per snapshot and non-null rate of all Parquet files below `archive_dir`.
+    """One row per snapshot and non-null rate of all files below `archive_dir`, except hidden ones."""
+    return read_snapshot_files(spark, archive_dir).where("rate IS NOT NULL")
+
 
-    A file is read by one task and must stay below 2 GB.
+def read_snapshot_files(spark: SparkSession, archive_dir: str, file_names: DataFrame | None = None) -> DataFrame:
+    """Like `read_fx_archive`, or only for the files in `file_names`; a snapshot without rates gives one row.
+
+    What is collected is one short id per file, less than the listing that any scan of them holds.
     """
-    files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
-    return files.load(archive_dir).select("content").mapInArrow(_read_files, from_arrow_schema(LONG_RATES))
-
-
-def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for content in batch["content"]:
-            file = pq.ParquetFile(pa.BufferReader(content.as_buffer()), coerce_int96_timestamp_unit="us")
-            wanted = {"create_at_bi", "timestamp", "base", "rates"}.intersection(file.schema_arrow.names)
-            if "rates" in wanted and not pa.types.is_null(file.schema_arrow.field("rates").type):
-                for snapshots in file.iter_batches(SNAPSHOTS_PER_BATCH, columns=sorted(wanted)):
-                    yield _long_rates(snapshots)
-
-
-def _long_rates(snapshots: pa.RecordBatch) -> pa.RecordBatch:
-    rates = snapshots["rates"]
-    header = [_header_column(snapshots, name) for name in ("create_at_bi", "timestamp", "base")]
-    per_currency = [
-        pa.record_batch(
-            [*header, pa.repeat(field.name, len(values)), values.cast(pa.float64(), safe=False)], LONG_RATES
-        )
-        for field, values in zip(rates.type, rates.flatten(), strict=True)
-    ]
-    rows = pa.concat_batches(per_currency)
-    return rows.filter(pc.is_valid(rows["rate"]))
-
-
-def _header_column(snapshots: pa.RecordBatch, name: str) -> pa.Array:
-    wanted = LONG_RATES.field(name).type
-    if name not in snapshots.schema.names:
-        return pa.nulls(snapshots.num_rows, wanted)
-    if pa.types.is_timestamp(wanted):
-        # Some files hold the load time as text without a zone, which means UTC.
-        return snapshots[name].cast(pa.timestamp("us"), safe=False).cast(wanted)
-    return snapshots[name].cast(wanted)
+    ship_package(spark)
+    files = _reader(spark, archive_dir).format("binaryFile").load(archive_dir)
+    files = files.select(_file_name(), _file_id().alias("file_id"), "_metadata.file_path")
+    if file_names is not None:
+        files = files.join(file_names, "file_name", "left_semi")
+    layouts = files.groupBy(F.arrow_udf(_layouts, "string")("file_path")).agg(F.collect_list("file_id"))
+
+    groups: list[_Group] = []
+    for layout, file_ids in sorted(layouts.collect()):
+        columns = {name.lower(): (name, kind) for name, kind in json.loads(layout).items()}
+        fitting = (group for group in groups if group.columns | columns == columns | group.columns)
+        if not (group := next(fitting, None)):
+            groups.append(group := _Group())
+        group.columns |= columns
+        group.file_ids += file_ids
+    scans = (_scan(spark, archive_dir, group) for group in groups)
+    return reduce(DataFrame.union, scans, small_frame(spark, [], LONG_RATES))
+
+
+def _reader(spark: SparkSession, archive_dir: str) -> DataFrameReader:
+    is_local = urlparse(Folder(spark, archive_dir).path).scheme == "file"
+    return spark.read.options(recursiveFileLookup=True, **_WITHOUT_CHECKSUMS if is_local else {})
+
+
+def _file_id() -> Column:
+    return F.md5("_metadata.file_path")
+
+
+def _file_name() -> Column:
+    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name")
+
+
+def _layouts(uris: pa.Array) -> pa.Array:
+    def layout(uri: str) -> str:
+        file_system, path = FileSystem.from_uri(uri)
+        columns = pq.read_metadata(path, filesystem=file_system).schema
+        kinds = {column.path: _kind(column) for column in columns if column.path.split(".")[0] in (*_HEADER, "rates")}
+        if any(name.startswith(_RATE) for name in kinds):
+            kinds["rates"] = "record"
+        return json.dumps(kinds, sort_keys=True)
+
+    return pa.array(map(layout, uris.to_pylist()), pa.string())
+
+
+def _kind(column: pq.ColumnSchema) -> str:
+    logical = column.logical_type
+    if logical.type == "UNKNOWN":
+        return _VOID
+    if logical.type == "TIMESTAMP" or column.physical_type == "INT96":
+        return _NANOS if _NANOS in logical.to_json() else "timestamp"
+    return _SPARK_TYPES[column.physical_type]
+
+
+def _scan(spark: SparkSession, archive_dir: str, group: _Group) -> DataFrame:
+    """The filter on the file ids is applied to the listing, so the other groups' files are never opened."""
+    kinds = {name: kind for name, kind in group.columns.values() if kind != _VOID}
+    if _NANOS in kinds.values():
+        spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
+    currencies = [name.removeprefix(_RATE) for name in kinds if name.startswith(_RATE)]
+    record = ", ".join(f"`{currency.replace('`', '``')}`: {kinds[_RATE + currency]}" for currency in currencies)
+    columns = [f"{name} {kinds[name].replace(_NANOS, 'bigint')}" for name in _HEADER if name in kinds]
+    columns += [f"rates struct<{record}>"] if currencies else []
+    schema = StructType.fromDDL(f"struct<{', '.join(columns)}>")
+    file_ids = ", ".join(f"'{file_id}'" for file_id in group.file_ids)
+    files = _reader(spark, archive_dir).schema(schema).parquet(archive_dir)
+    rows = files.select("*", _file_name(), _file_id().alias("file_id")).where(f"file_id IN ({file_ids})")
+
+    loaded_at, timestamp, base = (F.col(name) if name in kinds else F.lit(None) for name in _HEADER)
+    if kinds.get("create_at_bi") == "string":
+        loaded_at = from_wall_clock(loaded_at.cast("timestamp_ntz"), "UTC")
+    elif kinds.get("create_at_bi") == _NANOS:
+        loaded_at = F.expr("timestamp_micros(create_at_bi div 1000)")
+    rates = F.expr("array(rates.*)" if currencies else "array()").cast("array<double>")
+    entries = F.arrays_zip(F.lit(currencies).cast("array<string>"), rates)
+    entries = entries.cast("array<struct<currency: string, rate: double>>")
+    return rows.select(
+        "file_name",
+        loaded_at.cast("timestamp"),
+        timestamp.cast("bigint"),
+        base.cast("string"),
+        F.inline_outer(F.filter(entries, lambda entry: entry["rate"].isNotNull())),
+    )

@@ -1,79 +1,217 @@
-"""Appending to and reading from a relational database."""
+"""Appending to, replacing and reading ordinary tables of a relational database."""
 
 import re
 import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
+from datetime import datetime
+from itertools import pairwise
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, TimestampType
+from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
+
+from tickloom.functions.clock import from_wall_clock, to_wall_clock
 
 SETTINGS_PREFIX = "spark.tickloom.jdbc."
-ROW_KEY = "row_key"
 ROWS_PER_CALL = 10_000
+STAGING_ATTEMPTS = 3
+LOADS_TABLE = "tickloom_loads"
+
+# Derby turns a CLOB into a VARCHAR only by a cast, and this is its longest VARCHAR.
+_LONGEST_VARCHAR = 32_672
+_TIMES = (TimestampType(), TimestampNTZType())
+_MINUTES_PER_DAY = 24 * 60
+
+
+class _StoredColumn(NamedTuple):
+    quoted: str
+    kind: str
+
+
+@contextmanager
+def open_database(spark: SparkSession) -> Iterator["Database"]:
+    """The database of `spark.tickloom.jdbc.url`, `.user`, `.password`, `.connections` and so on.
+
+    Without a URL, a session that runs in a single process gets a new in-memory database, which is dropped
+    at the end.
+    """
+    settings = {
+        name.removeprefix(SETTINGS_PREFIX): value
+        for name, value in spark.conf.getAll.items()
+        if name.startswith(SETTINGS_PREFIX)
+    }
+    url, connections = settings.pop("url", None), int(settings.pop("connections", Database.connections))
+    if url:
+        yield Database(spark, url, settings, connections)
+        return
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise ValueError(f"set {SETTINGS_PREFIX}url: executors cannot reach an in-memory database")
+    # Derby would otherwise leave a log file in the working directory.
+    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    url = f"jdbc:derby:memory:tickloom{uuid.uuid4().hex}"
+    try:
+        yield Database(spark, f"{url};create=true", settings, connections)
+    finally:
+        # Derby reports a successful drop as an exception.
+        with suppress(Py4JJavaError):
+            spark._jvm.java.sql.DriverManager.getConnection(f"{url};drop=true")
 
 
 @dataclass(frozen=True)
 class Database:
     """A JDBC connection. `properties` carry the user, the password and any other JDBC option.
 
-    Instants are stored as microseconds since the epoch in columns named `<column>_us`. JDBC passes
-    timestamps through the JVM's own time zone, which merges the two hours around a clock change.
-
-    Each row also gets a `row_key` from its load and its place in the input. A task whose executor is lost
-    just after committing runs again and writes the same keys, so reading can tell these copies from rows
-    that really repeat. The keys are spread evenly, which balances parallel reads whatever the data holds.
+    Tables have exactly the declared columns, in any case and order, and need no key. A write goes to a
+    staging table over parallel connections and is then moved in by one transaction, so readers never see
+    half of it and a retried task doubles nothing. Instants are stored as UTC times, whatever the zone of
+    the machine.
     """
 
+    spark: SparkSession = field(repr=False)
     url: str = field(repr=False)
     properties: dict[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
-    @classmethod
-    def from_settings(cls, spark: SparkSession) -> "Database":
-        """The connection in `spark.tickloom.jdbc.url`, `.user`, `.password`, `.connections` and so on.
-
-        Without a URL, a session that runs in a single process gets a new in-memory database.
+    def append(self, rows: DataFrame, table: str, load_id: str | None = None) -> None:
+        """Append rows, creating the table if it is missing. A `load_id` that the table has had is skipped."""
+        if load_id is None:
+            self._move_in(rows, table)
+            return
+        self._create_if_missing(self.spark.sql("SELECT '' AS load_name"), LOADS_TABLE, "load_name varchar(500)")
+        name, column = _literal(f"{table}/{load_id}"), self._columns(LOADS_TABLE)["load_name"].quoted
+        if self._first_row(f"SELECT COUNT(*) FROM {LOADS_TABLE} WHERE {column} = {name}") == ["0"]:
+            self._move_in(rows, table, [f"INSERT INTO {LOADS_TABLE} VALUES ({name})"])
+
+    def replace(self, rows: DataFrame, table: str) -> None:
+        """Replace all rows, creating the table if it is missing. Its grants and views stay."""
+        self._move_in(rows, table, [f"DELETE FROM {table}"])
+
+    def read(
+        self, table: str, schema: StructType, split_by: str | None = None, predicates: Sequence[str] | None = None
+    ) -> DataFrame:
+        """Read a whole table in parallel: by equal ranges of the time `split_by`, or by given `predicates`.
+
+        JDBC passes a time through the JVM's zone, which moves one that a clock change skips there. The
+        database is therefore also asked for its minute of the day, by which it is moved back.
         """
-        settings = {
-            name.removeprefix(SETTINGS_PREFIX): value
-            for name, value in spark.conf.getAll.items()
-            if name.startswith(SETTINGS_PREFIX)
-        }
-        url = settings.pop("url", None) or _embedded_url(spark)
-        connections = int(settings.pop("connections", cls.connections))
-        return cls(url, settings, connections)
-
-    def append(self, rows: DataFrame, table: str) -> None:
-        """Append rows that are read from files, over parallel connections, creating the table if missing."""
-        instants = _instants(rows.schema)
-        added = {_stored_name(name): F.unix_micros(name) for name in instants}
-        added[ROW_KEY] = F.xxhash64(F.lit(uuid.uuid4().hex), F.monotonically_increasing_id())
-        writer = rows.withColumns(added).drop(*instants).write
-        writer.options(numPartitions=self.connections, batchsize=ROWS_PER_CALL).jdbc(
-            self.url, table, "append", self.properties
-        )
-
-    def read(self, spark: SparkSession, table: str, schema: StructType) -> DataFrame:
-        """Read a whole table, each connection taking an equal share of the row keys."""
-        stored = spark.read.option("fetchsize", ROWS_PER_CALL).jdbc(
-            self.url, table, ROW_KEY, -(2**63), 2**63 - 1, self.connections, properties=self.properties
-        )
-        restored = {name: F.timestamp_micros(_stored_name(name)) for name in _instants(schema)}
-        return stored.distinct().withColumns(restored).select(schema.names)
-
-
-def _instants(schema: StructType) -> list[str]:
-    return [column.name for column in schema if column.dataType == TimestampType()]
-
-
-def _stored_name(instant_column: str) -> str:
-    return f"{instant_column}_us"
-
-
-def _embedded_url(spark: SparkSession) -> str:
-    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
-        raise ValueError(f"set {SETTINGS_PREFIX}url: executors cannot reach an in-memory database")
-    # Derby would otherwise leave a log file in the working directory.
-    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    return f"jdbc:derby:memory:tickloom{uuid.uuid4().hex};create=true"
+        stored = self._columns(table)
+        selected, restored = [], []
+        for number, wanted in enumerate(schema):
+            column = stored[wanted.name.lower()].quoted
+            if wanted.dataType in _TIMES:
+                selected.append(f"CAST({column} AS VARCHAR(40)) AS value_{number}")
+                selected.append(f"{{fn HOUR({column})}} * 60 + {{fn MINUTE({column})}} AS minute_{number}")
+                restored.append(_restored_time(F.col(f"value_{number}"), F.col(f"minute_{number}"), wanted))
+            else:
+                selected.append(f"{column} AS value_{number}")
+                restored.append(F.col(f"value_{number}").cast(wanted.dataType))
+        if split_by:
+            predicates = self._time_ranges(table, stored[split_by.lower()].quoted)
+        source = f"(SELECT whole.*, {', '.join(selected)} FROM {table} whole) spelled"
+        reader = self.spark.read.option("fetchsize", ROWS_PER_CALL)
+        rows = reader.jdbc(self.url, source, predicates=predicates, properties=self.properties)
+        return rows.select(restored).toDF(*schema.names)
+
+    def execute(self, *statements: str) -> None:
+        """Run statements as one transaction."""
+        with self._connect() as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
+
+    def _move_in(self, rows: DataFrame, table: str, before: Sequence[str] = ()) -> None:
+        instants = [column.name for column in rows.schema if column.dataType == TimestampType()]
+        rows = rows.withColumns({name: to_wall_clock(name, "UTC") for name in instants})
+        times = [column.name for column in rows.schema if column.dataType in _TIMES]
+        self._create_if_missing(rows, table)
+        with self._staged(rows.withColumns({name: F.col(name).cast("string") for name in times})) as staging:
+            sources, targets = self._columns(staging), self._columns(table)
+
+            def converted(name: str) -> str:
+                source, target = sources[name.lower()], targets[name.lower()]
+                is_narrowed = source.kind == "CLOB" and target.kind != "CLOB"
+                value = f"CAST({source.quoted} AS VARCHAR({_LONGEST_VARCHAR}))" if is_narrowed else source.quoted
+                return self._parsed_time(value) if name in times else value
+
+            names = ", ".join(targets[name.lower()].quoted for name in rows.columns)
+            values = ", ".join(map(converted, rows.columns))
+            self.execute(*before, f"INSERT INTO {table} ({names}) SELECT {values} FROM {staging}")
+
+    def _parsed_time(self, text: str) -> str:
+        """Derby's cast goes through the JVM's zone, but its function does not."""
+        return f"TIMESTAMP({text})" if self.url.startswith("jdbc:derby:") else f"CAST({text} AS TIMESTAMP)"
+
+    @contextmanager
+    def _staged(self, rows: DataFrame) -> Iterator[str]:
+        """A new table with each row once. A task lost just after its commit runs twice, which the count shows."""
+        expected = [str(rows.count())]
+        for _ in range(STAGING_ATTEMPTS):
+            staging = f"tickloom_staging_{uuid.uuid4().hex}"
+            self._create_if_missing(rows, staging)
+            try:
+                self._insert(rows, staging)
+                if self._first_row(f"SELECT COUNT(*) FROM {staging}") == expected:
+                    yield staging
+                    return
+            finally:
+                self.execute(f"DROP TABLE {staging}")
+        raise RuntimeError(f"{STAGING_ATTEMPTS} attempts did not stage exactly {expected[0]} rows")
+
+    def _insert(self, rows: DataFrame, table: str) -> None:
+        writer = rows.write.options(numPartitions=self.connections, batchsize=ROWS_PER_CALL)
+        writer.jdbc(self.url, table, "append", self.properties)
+
+    def _create_if_missing(self, like: DataFrame, table: str, column_types: str | None = None) -> None:
+        nullable = like.select([F.lit(None).cast(column.dataType).alias(column.name) for column in like.schema])
+        options = {"createTableColumnTypes": column_types} if column_types else {}
+        nullable.limit(0).write.options(**options).jdbc(self.url, table, "ignore", self.properties)
+
+    def _time_ranges(self, table: str, column: str) -> list[str] | None:
+        bounds = self._first_row(f"SELECT MIN({column}), MAX({column}) FROM {table}")
+        if None in bounds or self.connections == 1:
+            return None
+        first, last = map(datetime.fromisoformat, bounds)
+        moments = (first + (last - first) * part / self.connections for part in range(1, self.connections))
+        cuts = [f"{{ts '{moment.replace(tzinfo=None).isoformat(' ', 'seconds')}'}}" for moment in moments]
+        between = [f"{column} >= {start} AND {column} < {end}" for start, end in pairwise(cuts)]
+        return [f"{column} < {cuts[0]} OR {column} IS NULL", *between, f"{column} >= {cuts[-1]}"]
+
+    def _columns(self, table: str) -> dict[str, _StoredColumn]:
+        with self._connect() as connection:
+            quote = connection.getMetaData().getIdentifierQuoteString()
+            about = connection.createStatement().executeQuery(f"SELECT * FROM {table} WHERE 1 = 0").getMetaData()
+            places = range(1, about.getColumnCount() + 1)
+            kinds = {about.getColumnName(place): about.getColumnTypeName(place) for place in places}
+        return {name.lower(): _StoredColumn(f"{quote}{name}{quote}", kind) for name, kind in kinds.items()}
+
+    def _first_row(self, query: str) -> list[str | None]:
+        with self._connect() as connection:
+            result = connection.createStatement().executeQuery(query)
+            result.next()
+            return [result.getString(place + 1) for place in range(result.getMetaData().getColumnCount())]
+
+    def _connect(self) -> closing[JavaObject]:
+        properties = self.spark._jvm.java.util.Properties()
+        for name, value in self.properties.items():
+            properties.setProperty(name, value)
+        return closing(self.spark._jvm.java.sql.DriverManager.getConnection(self.url, properties))
+
+
+def _restored_time(text: Column, minute_of_day: Column, wanted: StructField) -> Column:
+    shown = text.cast("timestamp_ntz")
+    moved_by = F.pmod(F.hour(shown) * 60 + F.minute(shown) - minute_of_day.cast("int"), F.lit(_MINUTES_PER_DAY))
+    stored = F.timestamp_add("MINUTE", -moved_by, shown)
+    return from_wall_clock(stored, "UTC") if wanted.dataType == TimestampType() else stored
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("'", "''") + "'"

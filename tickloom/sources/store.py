@@ -62,7 +62,10 @@ class Versions:
 
 
 class AppendTable:
-    """An append-only table with one folder per load. Any Parquet reader can read its path."""
+    """An append-only table with one folder per load.
+
+    Any Parquet reader can read its path, but only `read` leaves out a load that is still being moved in.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
         self._spark = spark
@@ -73,10 +76,18 @@ class AppendTable:
         """Whether this load has finished."""
         return self._folder.exists(f"load_id={_checked(load_id)}/{FINISHED}")
 
+    def has_begun(self, load_id: str) -> bool:
+        """Whether any of this load has been moved in."""
+        return self._folder.exists(f"load_id={_checked(load_id)}")
+
     def is_loaded(self) -> bool:
         """Whether any load has finished, even an empty one."""
         return self._folder.last_name(f"load_id=*/{FINISHED}") is not None
 
+    def loads(self) -> list[str]:
+        """The ids of the finished loads."""
+        return [dirname(name).removeprefix("load_id=") for name in self._folder.names(f"load_id=*/{FINISHED}")]
+
     def append(self, rows: DataFrame, load_id: str) -> None:
         """Store a load unless it has finished before.
 
@@ -93,11 +104,14 @@ class AppendTable:
         log.info("appended load %s to %s", load_id, self._folder.path)
 
     def read(self, load_id: str | None = None) -> DataFrame:
-        """All rows, or those of one load. A table with a declared schema is empty before its first load."""
-        if self._schema and not self.is_loaded():
-            return small_frame(self._spark, [], self._schema)
-        path = self._load_path(load_id) if load_id else self._folder.path
-        return self._spark.read.parquet(path).drop("load_id")
+        """The rows of all finished loads, or of one. Without any, only a declared schema gives an empty table."""
+        loads = [load_id] * self.has_load(load_id) if load_id else self.loads()
+        if loads:
+            reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
+            return reader.parquet(*map(self._load_path, loads))
+        if not self._schema:
+            raise FileNotFoundError(f"{self._folder.path} has no such finished load")
+        return small_frame(self._spark, [], self._schema)
 
     def _load_path(self, load_id: str) -> str:
         return f"{self._folder.path}/load_id={_checked(load_id)}"

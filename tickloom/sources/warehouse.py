@@ -72,6 +72,12 @@ class Warehouse:
             self._register(name, stored)
         return stored
 
+    def replace_view(self, name: str, query: str) -> None:
+        """Create or replace the lasting view `fact.<name>`."""
+        if self.in_catalog:
+            self._create_schema()
+            self.spark.sql(f"CREATE OR REPLACE VIEW {MART_SCHEMA}.{name} AS {query}")
+
     def has_mart(self, name: str) -> bool:
         """Whether the mart has ever been built here."""
         return self._mart_path(name) is not None
@@ -87,9 +93,12 @@ class Warehouse:
     def _mart_path(self, name: str) -> str | None:
         return self.versions(f"{MART_SCHEMA}/{name}").current_path()
 
+    def _create_schema(self) -> None:
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {MART_SCHEMA} LOCATION ?", [self.path(MART_SCHEMA)])
+
     def _register(self, name: str, stored: DataFrame) -> None:
         table, path = f"{MART_SCHEMA}.{name}", self._mart_path(name)
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {MART_SCHEMA} LOCATION ?", [self.path(MART_SCHEMA)])
+        self._create_schema()
         if self.spark.catalog.tableExists(table):
             self.spark.sql(f"ALTER TABLE {table} SET LOCATION ?", [path])
             self.spark.catalog.refreshTable(table)

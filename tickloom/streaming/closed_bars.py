@@ -1,22 +1,24 @@
 """Final hourly bars for consumers that cannot take a revision."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import HOUR, floor_hour, shift, to_wall_clock
+from tickloom.functions.clock import DAY, HOUR, floor_hour, shift, to_wall_clock
 from tickloom.operators.bars import BAR_TIME, filter_by_cutoff
 from tickloom.plans.quotes import landing_quotes
-from tickloom.session import cached
+from tickloom.session import cached, run_together
 from tickloom.sources.warehouse import Warehouse
-from tickloom.streaming.runner import run_stream
+from tickloom.streaming.runner import merging_into, run_stream
 
 # A load is stamped one polling period before its call, so a sound quote can be this much newer than it.
 LONGEST_LEAD = timedelta(hours=3, minutes=30)
 
 BAR_SCHEMA = "symbol string, hour timestamp, price double, tick_count bigint"
-ARRIVAL_SCHEMA = "symbol string, hour timestamp, arrivals bigint, clock timestamp"
+ARRIVAL_SCHEMA = "symbol string, hour timestamp, arrivals bigint"
+AHEAD_SCHEMA = "symbol string, hour timestamp, timestamp bigint, ahead_price double, ahead_count bigint"
 
 
 def stream_closed_bars(
@@ -26,41 +28,56 @@ def stream_closed_bars(
     every: timedelta | None = None,
     files_per_batch: int | None = None,
     lateness: timedelta = timedelta(hours=2),
+    max_lead: timedelta = DAY,
 ) -> DataFrame:
     """Emit each hourly gold bar once, `lateness` after its hour has ended, and count the quotes it missed.
 
-    Only open hours are held in memory. Returns each closed symbol and hour with its final `price`, the
-    `tick_count` behind it and the `late_count` of quotes that came too late; an hour whose quotes all came
-    late has no price. Every quote of a closed hour is in one of the two counts.
+    Only open hours are held in memory. A quote dated more than `max_lead` after its load would hold one open
+    for good, so it goes to `quarantine/closed_bars` under the hour of its load.
+
+    Returns each closed symbol and hour with its final `price`, the `tick_count` behind it, the `late_count`
+    of quotes that came too late and the `ahead_count` of those set aside. An hour without ticks has no price.
+    Every quote of a closed hour is in one of the three counts.
     """
     warehouse = Warehouse.at(spark, output_dir)
     bars = warehouse.append_table("closed_bars", BAR_SCHEMA)
     arrivals = warehouse.append_table("closed_bar_arrivals", ARRIVAL_SCHEMA)
+    ahead = warehouse.append_table("quarantine/closed_bars", AHEAD_SCHEMA)
+    clock = warehouse.merge_table("closed_bar_clock", "clock timestamp")
 
     def append(batch: DataFrame, load_id: str) -> None:
         totals = [F.max(name).alias(name) for name in ("price", "tick_count", "clock")]
         arrived = F.count_if(F.col("tick_count").isNull()).alias("arrivals")
-        with cached(batch.groupBy("symbol", "hour").agg(arrived, *totals)) as hours:
+        with cached(batch.groupBy("symbol", "hour", "timestamp", "ahead_price").agg(arrived, *totals)) as hours:
             # Spark saves the open hours only if the batch is computed, even when a replay has nothing to append.
             hours.count()
-            arrivals.append(hours.where("arrivals > 0").drop("price", "tick_count"), load_id)
-            bars.append(hours.where("tick_count > 0").drop("arrivals", "clock"), load_id)
+            set_aside = hours.where("timestamp IS NOT NULL").withColumnRenamed("arrivals", "ahead_count")
+            writes = [
+                (arrivals.append, hours.where("timestamp IS NULL AND arrivals > 0").select("symbol", "hour", "arrivals")),
+                (ahead.append, set_aside.drop("price", "tick_count", "clock")),
+                (bars.append, hours.where("tick_count > 0").select("symbol", "hour", "price", "tick_count")),
+                (merging_into(clock, {"clock": F.max}), hours.select("clock")),
+            ]
+            run_together(spark, [partial(write, rows, load_id) for write, rows in writes])
 
     quotes = landing_quotes(spark, data_dir, files_per_batch)
-    run_stream(_bars_and_arrivals(quotes, lateness), warehouse, "closed_bars", append, every)
-    return _with_late_counts(bars.read(), arrivals.read(), lateness)
+    run_stream(_bars_and_arrivals(quotes, lateness, max_lead), warehouse, "closed_bars", append, every)
+    seen = arrivals.read().unionByName(ahead.read(), allowMissingColumns=True)
+    last_closed_hour = clock.read().select(shift("clock", -lateness - HOUR))
+    return _with_counts(bars.read(), filter_by_cutoff(seen, "hour", last_closed_hour))
 
 
-def _bars_and_arrivals(quotes: DataFrame, lateness: timedelta) -> DataFrame:
+def _bars_and_arrivals(quotes: DataFrame, lateness: timedelta, max_lead: timedelta) -> DataFrame:
     """Closed bars, mixed with one row per arriving quote, because Spark does not tell which rows it drops.
 
     A quote is too late if the watermark has passed its hour, or if its own load time says so; the second
-    rule makes catching up on a backlog agree with running live. A quote dated implausibly far ahead joins
-    its bar but does not move the watermark, or it would close every other symbol's open hours.
+    rule makes catching up on a backlog agree with running live. A quote dated implausibly ahead, but within
+    `max_lead`, joins its bar without moving the watermark, or it would close every other symbol's open hours.
     """
-    in_time = F.col("create_at_bi") < shift("hour", HOUR + lateness)
+    is_near = (F.col("quoted_at") <= shift("create_at_bi", max_lead)).eqNullSafe(True)
+    in_time = is_near & (shift("create_at_bi", -HOUR - lateness) < F.col("hour"))
     is_plausible = F.col("quoted_at") <= shift("create_at_bi", LONGEST_LEAD)
-    quotes = quotes.withColumn("hour", floor_hour("quoted_at"))
+    quotes = quotes.withColumn("hour", floor_hour(F.when(is_near, F.col("quoted_at")).otherwise(F.col("create_at_bi"))))
     counted = quotes.where(in_time).select("symbol", "quoted_at", "price", is_plausible.alias("is_plausible"))
     closed = (
         counted.where("is_plausible")
@@ -70,20 +87,25 @@ def _bars_and_arrivals(quotes: DataFrame, lateness: timedelta) -> DataFrame:
         .agg(F.max("price").alias("price"), F.count("*").alias("tick_count"))
         .select("symbol", F.col("window.start").alias("hour"), "price", "tick_count")
     )
-    arriving = quotes.select("symbol", "hour", F.when(in_time & is_plausible, F.col("quoted_at")).alias("clock"))
+    arriving = quotes.select(
+        "symbol",
+        "hour",
+        F.when(in_time & is_plausible, F.col("quoted_at")).alias("clock"),
+        F.when(~is_near, F.col("timestamp")).alias("timestamp"),
+        F.when(~is_near, F.col("price")).alias("ahead_price"),
+    )
     return closed.unionByName(arriving, allowMissingColumns=True)
 
 
-def _with_late_counts(bars: DataFrame, arrivals: DataFrame, lateness: timedelta) -> DataFrame:
-    last_closed_hour = arrivals.agg(shift(F.max("clock"), -lateness - HOUR))
-    tick_count = F.zeroifnull(F.sum("tick_count"))
+def _with_counts(bars: DataFrame, seen: DataFrame) -> DataFrame:
+    tick_count, arrivals, ahead_count = (F.zeroifnull(F.sum(name)) for name in ("tick_count", "arrivals", "ahead_count"))
     return (
-        filter_by_cutoff(arrivals, "hour", last_closed_hour)
-        .unionByName(bars, allowMissingColumns=True)
+        seen.unionByName(bars, allowMissingColumns=True)
         .groupBy("symbol", to_wall_clock("hour").alias(BAR_TIME))
         .agg(
             F.max("price").alias("price"),
             tick_count.alias("tick_count"),
-            (F.sum("arrivals") - tick_count).alias("late_count"),
+            (arrivals - tick_count).alias("late_count"),
+            ahead_count.alias("ahead_count"),
         )
     )

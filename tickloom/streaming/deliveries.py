@@ -1,14 +1,17 @@
 """Streams of delivery notices, which tell when an exchange's marts are due for a rebuild."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import floor_hour, utc_date
 from tickloom.market import BITCOIN_FEED, GOLD_FEED
+from tickloom.operators.joins import side_table
 from tickloom.operators.rendezvous import SUMMARY_COLUMNS, fired_runs, slice_entries, summarise_slices
 from tickloom.operators.slices import SLICE, with_slices
+from tickloom.sources.store import MergeTable
 from tickloom.sources.tables import stream_table
 from tickloom.sources.warehouse import Warehouse
 from tickloom.streaming.runner import merging_into, run_stream
@@ -35,8 +38,20 @@ def stream_feeds_ready(
     An hour with only one feed waits in the table until the other's notice comes, however late.
     """
     warehouse = Warehouse.at(spark, output_dir)
-    table = warehouse.merge_table("feed_periods", PERIOD_SCHEMA, "day")
-    one_sided = _deliveries(spark, data_dir, files_per_batch).select(
+    table = period_table(warehouse)
+    notices = stream_table(spark, data_dir, "feed_events", files_per_batch).drop("file_name")
+    run_stream(notices, warehouse, "feed_periods", partial(record_deliveries, table), every)
+    return table.read().where("ready_at IS NOT NULL").drop("day")
+
+
+def period_table(warehouse: Warehouse) -> MergeTable:
+    """Per exchange and hour, each feed's first delivery and when both had delivered."""
+    return warehouse.merge_table("feed_periods", PERIOD_SCHEMA, "day")
+
+
+def record_deliveries(periods: MergeTable, notices: DataFrame, load_id: str) -> None:
+    """Upsert the hours of `notices`. Taking a notice twice changes nothing."""
+    one_sided = _deliveries(notices).select(
         "exchange",
         floor_hour("emitted_at").alias("period_start"),
         *(F.when(F.col("feed") == feed, F.col("emitted_at")).alias(f"{feed}_at") for feed in (BITCOIN_FEED, GOLD_FEED)),
@@ -44,9 +59,7 @@ def stream_feeds_ready(
     )
     has_both = F.col("bitcoin_at").isNotNull() & F.col("gold_at").isNotNull()
     ready_at = F.when(has_both, F.greatest("bitcoin_at", "gold_at"))
-    earliest = merging_into(table, {"bitcoin_at": F.min, "gold_at": F.min}, {"ready_at": ready_at})
-    run_stream(one_sided, warehouse, "feed_periods", earliest, every)
-    return table.read().where("ready_at IS NOT NULL").drop("day")
+    merging_into(periods, {"bitcoin_at": F.min, "gold_at": F.min}, {"ready_at": ready_at})(one_sided, load_id)
 
 
 def stream_refresh_triggers(
@@ -58,26 +71,37 @@ def stream_refresh_triggers(
 ) -> DataFrame:
     """Keep the log of rebuilds per exchange: one whenever both feeds have delivered since the last.
 
-    A late notice can shift every later rebuild, so a batch redoes the log from the date of its earliest
-    notice on. Earlier dates enter only through their one-row summaries.
+    A late notice can shift every later rebuild of its exchange. So a batch redoes the log of each exchange
+    in it from the date of that exchange's earliest notice on. Earlier dates enter only through their one-row
+    summaries, and other exchanges' rows are carried over as they are.
     """
     warehouse = Warehouse.at(spark, output_dir)
     events = warehouse.merge_table("refresh_events", EVENT_SCHEMA, "day")
-    summaries = warehouse.merge_table("refresh_summaries", f"exchange string, {SUMMARY_COLUMNS}")
+    summaries = warehouse.merge_table("refresh_summaries", f"exchange string, {SUMMARY_COLUMNS}, day date", "day")
     log = warehouse.merge_table("refresh_triggers", LOG_SCHEMA, "day")
 
     def revise(batch: DataFrame, load_id: str) -> None:
-        (first_day,) = batch.agg(F.min("day").cast("string")).first()
+        starts = side_table(batch.groupBy("exchange").agg(F.min("day").alias("redo_from")))
+        (first_day,) = starts.agg(F.min("redo_from").cast("string")).first()
         if first_day is None:
             return
+
+        def recent(table: MergeTable, is_redone: bool) -> DataFrame:
+            rows = table.read(table.dates(since=first_day)).join(starts, "exchange", "left")
+            return rows.where(F.expr("coalesce(day >= redo_from, false)") == is_redone).drop("redo_from")
+
+        def replace(table: MergeTable, rows: DataFrame, dated_by: str) -> None:
+            revised = recent(table, is_redone=False).unionByName(rows.withColumn("day", utc_date(dated_by)))
+            table.commit(revised, load_id, table.dates(since=first_day))
+
         events.merge(batch, load_id, DataFrame.distinct)
-        redone = _sliced_within_dates(events.read(events.dates(since=first_day)))
-        settled = summaries.read().where(utc_date("first_at") < first_day)
-        summaries.commit(settled.unionByName(summarise_slices(redone, "exchange")), load_id)
-        runs = fired_runs(redone, slice_entries(summaries.read(), "exchange"), "exchange")
-        log.commit(runs.withColumn("day", utc_date("triggered_at")), load_id, log.dates(since=first_day))
+        redone = _sliced_within_dates(recent(events, is_redone=True))
+        replace(summaries, summarise_slices(redone, "exchange"), "first_at")
+        entries = slice_entries(summaries.read().join(starts, "exchange", "left_semi"), "exchange")
+        replace(log, fired_runs(redone, entries, "exchange"), "triggered_at")
 
-    run_stream(_deliveries(spark, data_dir, files_per_batch), warehouse, "refresh_triggers", revise, every)
+    notices = _deliveries(stream_table(spark, data_dir, "feed_events", files_per_batch))
+    run_stream(notices, warehouse, "refresh_triggers", revise, every)
     return log.read().drop("day")
 
 
@@ -87,9 +111,6 @@ def _sliced_within_dates(events: DataFrame) -> DataFrame:
     return sliced.withColumn(SLICE, F.unix_date("day") * 2**32 + F.col(SLICE))
 
 
-def _deliveries(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
-    return (
-        stream_table(spark, data_dir, "feed_events", files_per_batch)
-        .where(F.col("exchange").isNotNull() & F.col("feed").isin(BITCOIN_FEED, GOLD_FEED))
-        .select("exchange", "event_id", "feed", "emitted_at", utc_date("emitted_at").alias("day"))
-    )
+def _deliveries(notices: DataFrame) -> DataFrame:
+    delivered = notices.where(F.col("exchange").isNotNull() & F.col("feed").isin(BITCOIN_FEED, GOLD_FEED))
+    return delivered.select("exchange", "event_id", "feed", "emitted_at", utc_date("emitted_at").alias("day"))

@@ -1,6 +1,6 @@
 """Streams of gold quotes."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +14,9 @@ from tickloom.streaming.runner import merging_into, run_stream
 BAR_SCHEMA = "symbol string, rounded_timestamp timestamp_ntz, price double, tick_count bigint, quote_date date"
 QUOTE_SCHEMA = "symbol string, timestamp bigint, price double, quote_date date"
 
+# Where quotes are kept whose timestamp is too large to have a date.
+UNDATED = date(1970, 1, 1)
+
 
 def stream_hourly_bars(
     spark: SparkSession,
@@ -22,18 +25,31 @@ def stream_hourly_bars(
     every: timedelta | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep every gold symbol's hourly bars and tick counts current. No quote is too late to count."""
+    """Keep every gold symbol's hourly bars and tick counts current. No quote is too late to count.
+
+    A quote whose `timestamp` is too large for any hour goes to `quarantine/live_symbol_bars` instead.
+    """
     warehouse = Warehouse.at(spark, output_dir)
     table = warehouse.merge_table("live_symbol_bars", BAR_SCHEMA, "quote_date")
-    one_tick_bars = landing_quotes(spark, data_dir, files_per_batch).select(
-        "symbol",
-        to_wall_clock(floor_hour("quoted_at")).alias(BAR_TIME),
-        "price",
-        F.lit(1).alias("tick_count"),
-        "quote_date",
-    )
     fold = merging_into(table, {"price": F.max, "tick_count": F.sum})
-    run_stream(one_tick_bars, warehouse, "live_symbol_bars", fold, every)
+
+    def update(quotes: DataFrame, load_id: str) -> None:
+        untimed = quotes.where("quoted_at IS NULL").select("symbol", "timestamp", "price", "create_at_bi")
+        if not untimed.isEmpty():
+            refused = untimed.withColumn("reason", F.lit("timestamp_out_of_range"))
+            warehouse.append_table("quarantine/live_symbol_bars").append(refused, load_id)
+        one_tick_bars = quotes.where("quoted_at IS NOT NULL").select(
+            "symbol",
+            to_wall_clock(floor_hour("quoted_at")).alias(BAR_TIME),
+            "price",
+            F.lit(1).alias("tick_count"),
+            "quote_date",
+        )
+        fold(one_tick_bars, load_id)
+
+    landing = landing_quotes(spark, data_dir, files_per_batch)
+    needed = landing.select("symbol", "timestamp", "price", "create_at_bi", "quoted_at", "quote_date")
+    run_stream(needed, warehouse, "live_symbol_bars", update, every)
     return table.read().drop("quote_date")
 
 
@@ -57,5 +73,6 @@ def stream_distinct_quotes(
         table.append(batch.distinct().join(seen, quote, "left_anti"), load_id)
 
     priced = landing_quotes(spark, data_dir, files_per_batch).where("price IS NOT NULL")
-    run_stream(priced.select(*quote, "quote_date"), warehouse, "distinct_quotes", append_unseen, every)
+    dated = priced.select(*quote, F.coalesce("quote_date", F.lit(UNDATED)).alias("quote_date"))
+    run_stream(dated, warehouse, "distinct_quotes", append_unseen, every)
     return table.read().drop("quote_date")

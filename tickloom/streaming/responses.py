@@ -1,25 +1,32 @@
 """Streams of landed API responses."""
 
+from collections.abc import Callable
 from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import shift, utc_date
+from tickloom.functions.clock import floor_hour, shift, utc_date
 from tickloom.functions.payloads import OK, QUOTA, response_outcome
 from tickloom.market import BAHT, BITCOIN_FEED, FEEDS, FX_FEED, GOLD_FEED, LAST_KEY_NUMBER
+from tickloom.operators.joins import lookup_join
 from tickloom.operators.stretches import merge_spans
 from tickloom.plans.ingest.decoding import (
+    NOTICES,
     RAW_TABLES,
     RESPONSE_QUARANTINE,
     accepted_rows,
     decode_responses,
     rejected_rows,
+    response_notices,
 )
 from tickloom.session import cached, run_together, small_frame
+from tickloom.sources.schemas import TABLES
+from tickloom.sources.store import AppendTable
 from tickloom.sources.tables import stream_table
 from tickloom.sources.warehouse import Warehouse
+from tickloom.streaming.deliveries import period_table, record_deliveries
 from tickloom.streaming.runner import run_stream
 
 ROUTING_SCHEMA = "response_id bigint, destination string, create_at_bi timestamp, price double"
@@ -57,10 +64,46 @@ def stream_ingest_responses(
     return routed
 
 
+def stream_announce_deliveries(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: timedelta | None = None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Load and announce the landed responses, and release an exchange's hour once both feeds have delivered.
+
+    Returns every notice with the `ready_at` of its exchange and hour, which is null while a feed is missing.
+    """
+    warehouse = Warehouse.at(spark, output_dir)
+    notices, periods = notice_table(warehouse), period_table(warehouse)
+
+    def release(load_id: str) -> None:
+        record_deliveries(periods, notices.read(load_id), f"notices-{load_id}")
+
+    route_responses(warehouse, data_dir, every, files_per_batch, on_announced=release)
+    hourly = notices.read().withColumn("period_start", floor_hour("emitted_at"))
+    ready = periods.read().where("ready_at IS NOT NULL").select("exchange", "period_start", "ready_at")
+    joined = lookup_join(hourly, ready, ["exchange", "period_start"], "left", spread_by=["event_id"])
+    return joined.select(*TABLES["feed_events"].names, "ready_at")
+
+
+def notice_table(warehouse: Warehouse) -> AppendTable:
+    """The notices of all loads, which other jobs read as their `feed_events`."""
+    return warehouse.append_table(NOTICES, TABLES["feed_events"].toDDL())
+
+
 def route_responses(
-    warehouse: Warehouse, data_dir: str, every: timedelta | None = None, files_per_batch: int | None = None
+    warehouse: Warehouse,
+    data_dir: str,
+    every: timedelta | None = None,
+    files_per_batch: int | None = None,
+    on_announced: Callable[[str], None] | None = None,
 ) -> None:
-    """Decode the responses that have landed since the last call, and append them to their tables."""
+    """Decode the responses that have landed since the last call, and append them to their tables.
+
+    Only once a batch's rows can be read are they announced, and then `on_announced` gets its load id.
+    """
 
     def route(batch: DataFrame, load_id: str) -> None:
         with cached(decode_responses(batch)) as decoded:
@@ -70,6 +113,9 @@ def route_responses(
                 for feed, name in RAW_TABLES.items()
             )
             run_together(warehouse.spark, appends)
+            notice_table(warehouse).append(response_notices(decoded), load_id)
+        if on_announced:
+            on_announced(load_id)
 
     responses = stream_table(warehouse.spark, data_dir, "api_responses", files_per_batch)
     run_stream(responses, warehouse, "responses", route, every)
