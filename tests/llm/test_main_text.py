@@ -76,6 +76,18 @@ def test_a_form_around_the_whole_page_is_no_furniture():
     assert kept(f"<form>{LINKS}<div><h1>The flood</h1><p>{FIRST}</p></div></form>") == ["The flood", FIRST]
 
 
+def test_an_unnamed_notice_above_the_headline_and_comments_below_go():
+    html = f"""<div>{OTHER}</div><div><h1>T</h1><p>{FIRST}<h2>Comments</h2><p>{SECOND}</div>
+        <div><h3>12 Comments</h3><div><p>{OTHER}</p></div></div><div>© 2024. {OTHER}</div>"""
+    assert kept(html) == ["T", FIRST, "Comments", SECOND]
+
+
+def test_the_headline_tells_the_article_from_a_teaser_and_from_its_wrapper():
+    teaser = "<article><p>Read next: the drought.</p></article>"
+    assert kept(f"<div><h1>T</h1><p>{FIRST}</p></div>{teaser}") == ["T", FIRST]
+    assert kept(f"<div class='content-sidebar'><article><h1>T</h1><p>{FIRST}</article>{teaser}</div>") == ["T", FIRST]
+
+
 def test_a_short_article_without_marks_is_found():
     assert kept(f"{LINKS}<div><h1>T</h1><p>{FIRST[:81]}</p><p>End</p></div>{LINKS}") == ["T", FIRST[:81], "End"]
 

@@ -38,6 +38,11 @@ FURNITURE_WORDS = _names(
 )
 # A class that starts with one of these describes the content, as in "has-sidebar" or "tag-cookies".
 DESCRIBING_WORDS = _names("category has is no tag with without")
+# How the heading of a comment section reads in English, German, French and Spanish.
+COMMENTS_HEADING = re.compile(
+    r"[\W\d]*(readers?'? |leave an? )?(comments?|repl(y|ies)|responses|kommentare?|commentaires?|comentarios?)[\W\d]*",
+    re.IGNORECASE,
+)
 
 _MARKUP = re.compile(
     r"""<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)(?:>|\Z)"""
@@ -79,6 +84,7 @@ class _Element:
     zone: Zone
     container: int
     in_link: bool
+    blocks_before: int = 0
 
 
 def page_blocks(html: str) -> list[Block]:
@@ -111,7 +117,7 @@ class _Reader:
         self.blocks: list[Block] = []
         self._stack = [_Element("", "", Zone.PLAIN, 0, False)]
         self._open: Counter[str] = Counter()
-        self._containers = 0
+        self._containers = [self._stack[0]]
         self._parts: list[str] = []
         self._chars = self._link_chars = 0
         self._home = self._stack[0]
@@ -132,6 +138,8 @@ class _Reader:
         if self._chars:
             text, home = " ".join("".join(self._parts).split()), self._home
             self.blocks.append(Block(text, self._link_chars / self._chars, home.zone, home.container, home.block_tag))
+            if home.block_tag in HEADINGS and home.block_tag != "h1" and COMMENTS_HEADING.fullmatch(text):
+                self._mark_comments(self._containers[home.container])
         self._parts, self._chars, self._link_chars = [], 0, 0
 
     def open(self, tag: str, attribute_text: str) -> None:
@@ -152,17 +160,20 @@ class _Reader:
         attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attribute_text)}
         if tag in ("h1", "article"):
             self._release_form()
-        self._containers += 1
-        self._open[tag] += 1
-        self._stack.append(
-            _Element(
-                tag,
-                tag if tag in BLOCK_TAGS else parent.block_tag,
-                _zone(tag, attributes, parent.zone),
-                self._containers if tag in CONTAINER_TAGS else parent.container,
-                parent.in_link or tag == "a" and "href" in attributes,
-            )
+        if tag == "h1" and self._open["article"] == 1 and not any(self._open[name] for name in FURNITURE_TAGS):
+            self._release_article()
+        element = _Element(
+            tag,
+            tag if tag in BLOCK_TAGS else parent.block_tag,
+            _zone(tag, attributes, parent.zone),
+            len(self._containers) if tag in CONTAINER_TAGS else parent.container,
+            parent.in_link or tag == "a" and "href" in attributes,
+            len(self.blocks),
         )
+        if tag in CONTAINER_TAGS:
+            self._containers.append(element)
+        self._stack.append(element)
+        self._open[tag] += 1
 
     def close(self, tag: str) -> None:
         """End the innermost such element and all that was left open inside it."""
@@ -180,6 +191,21 @@ class _Reader:
                 return
             element.zone = Zone.PLAIN
 
+    def _release_article(self) -> None:
+        """An article with the headline is no furniture, whatever it or a wrapper like "content-sidebar" is called."""
+        for element in reversed(self._stack):
+            if element.zone is not Zone.FURNITURE:
+                return
+            element.zone = Zone.ARTICLE_HEADER if element.tag == "header" else Zone.ARTICLE
+            if element.tag == "article":
+                return
+
+    def _mark_comments(self, container: _Element) -> None:
+        """A part of the page that opens with the heading just read holds readers' comments."""
+        if container.blocks_before == len(self.blocks) - 1 > 0:
+            container.zone = Zone.FURNITURE
+            self.blocks[-1] = self.blocks[-1]._replace(zone=Zone.FURNITURE)
+
 
 def _zone(tag: str, attributes: dict[str, str], around: Zone) -> Zone:
     hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))

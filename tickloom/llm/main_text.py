@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
 from functools import partial
-from itertools import pairwise
+from itertools import dropwhile, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -67,10 +67,8 @@ def main_blocks(blocks: Sequence[Block], rules: BlockRules = BlockRules()) -> li
     labels each remaining block on its own, and the second lets the ambiguous ones inherit from their nearest
     decided neighbours.
     """
-    marked = [block for block in blocks if block.zone is Zone.ARTICLE]
-    if not any(block.link_density <= rules.max_link_density for block in marked):
-        marked = []
-    candidates = marked or [block for block in blocks if block.zone is Zone.PLAIN]
+    candidates = _candidates(blocks, rules)
+    marked = any(block.zone is Zone.ARTICLE for block in candidates)
     labels = [classify(block, rules) for block in candidates]
     if not marked and Label.GOOD not in labels:
         _promote_longest(candidates, labels, rules)
@@ -87,12 +85,12 @@ def main_blocks(blocks: Sequence[Block], rules: BlockRules = BlockRules()) -> li
 
 
 def classify(block: Block, rules: BlockRules) -> Label:
-    """The first pass: links mean navigation, and long runs of text with stop words mean prose.
+    """The first pass: links mean navigation, © a footer, and long runs of text with stop words prose.
 
     A long block without stop words is a list of keywords, unless it lies in a marked article, where it may
     as well be a table, code or another language.
     """
-    if block.link_density > rules.max_link_density:
+    if block.link_density > rules.max_link_density or "©" in block.text and block.zone is not Zone.ARTICLE:
         return Label.BAD
     if len(block.text) < rules.long_length:
         return Label.AMBIGUOUS
@@ -107,6 +105,24 @@ def stop_density(text: str, stop_words: frozenset[str]) -> float:
     return sum(word.strip(string.punctuation) in stop_words for word in words) / len(words)
 
 
+def _candidates(blocks: Sequence[Block], rules: BlockRules) -> list[Block]:
+    """The marked article, unless the headline and more text lie outside it; else the plain blocks.
+
+    Plain blocks above the headline go too, if most of the text comes after it.
+    """
+
+    def weight(some: Sequence[Block]) -> int:
+        return sum(len(block.text) for block in some if block.link_density <= rules.max_link_density)
+
+    marked, plain = ([block for block in blocks if block.zone is zone] for zone in (Zone.ARTICLE, Zone.PLAIN))
+    headlined = list(dropwhile(lambda block: block.tag != "h1", plain))
+    if weight(marked) > weight(headlined) or weight(marked) and any(block.tag == "h1" for block in marked):
+        return marked
+    if weight(marked) and not any(classify(block, rules) is Label.GOOD for block in headlined):
+        return marked
+    return headlined if 2 * weight(headlined) > weight(plain) else plain
+
+
 def _follows(block: Block, before: Block | None, after: Block | None) -> bool:
     """Whether a block goes with the good ones among its decided neighbours.
 
