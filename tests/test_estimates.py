@@ -82,7 +82,8 @@ def test_directions_are_ranked_better_than_chance_on_later_days(spark, tmp_path,
 
 
 @pytest.mark.parametrize(
-    ("job", "report"), [(forecast_next_hour_price, "forecast_error"), (predict_next_hour_direction, "direction_quality")]
+    ("job", "report"),
+    [(forecast_next_hour_price, "forecast_error"), (predict_next_hour_direction, "direction_quality")]
 )
 @pytest.mark.parametrize("swing", [1, 0])
 def test_a_handful_of_examples_is_fitted_unless_they_all_agree(spark, tmp_path, job, report, swing):

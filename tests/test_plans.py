@@ -1,6 +1,10 @@
 """The physical plans that the costs at scale rest on."""
 
+import json
+import os
 import re
+import subprocess
+import sys
 
 import pytest
 
@@ -68,3 +72,46 @@ def test_compaction_drops_the_copies_of_a_quote_before_its_shuffle(spark, sample
 
 def test_top_movers_are_cut_down_before_their_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan_of("top_daily_movers"))
+
+
+@pytest.fixture
+def events_of(request, sample_data, tmp_path):
+    """Spark's event log of a whole run without broadcasts, which also shows the passes before the final plan."""
+
+    def run(name):
+        settings = {
+            "spark.master": "local[2]",
+            "spark.checkpoint.dir": tmp_path / "shared",
+            "spark.eventLog.enabled": "true",
+            "spark.eventLog.dir": tmp_path,
+            "spark.eventLog.compress": "false",
+            "spark.eventLog.rolling.enabled": "false",
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.maxMetadataStringLength": 2000,
+            "spark.sql.shuffle.partitions": 2,
+        }
+        options = " ".join(f"--conf {setting}={value}" for setting, value in settings.items())
+        environment = os.environ | {"PYSPARK_SUBMIT_ARGS": f"{options} pyspark-shell"}
+        command = [sys.executable, "-m", "tickloom", name, str(sample_data / "sf0.001")]
+        subprocess.run(command, env=environment, cwd=request.config.rootpath, check=True, capture_output=True)
+        return list(map(json.loads, next(tmp_path.glob("local-*")).read_text().splitlines()))
+
+    return run
+
+
+@pytest.mark.parametrize("name", ["consensus_outliers", "relayed_feed_groups"])
+def test_the_gold_table_is_scanned_at_most_twice(events_of, name):
+    def row_counters(node):
+        is_gold = node["nodeName"].startswith("Scan") and "raw_gold" in node["simpleString"]
+        own = {each["accumulatorId"] for each in node["metrics"] if is_gold and each["name"] == "number of output rows"}
+        return own.union(*map(row_counters, node["children"]))
+
+    events = events_of(name)
+    planned = set().union(*(row_counters(event["sparkPlanInfo"]) for event in events if "sparkPlanInfo" in event))
+    stages = (event["Stage Info"] for event in events if event["Event"] == "SparkListenerStageCompleted")
+    assert sum(counter["ID"] in planned for stage in stages for counter in stage["Accumulables"]) in (1, 2)
+
+
+def test_the_load_time_filter_reaches_the_files_through_a_salted_join(events_of):
+    plans = "".join(event.get("physicalPlanDescription", "") for event in events_of("learn_quote_anomalies"))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(create_at_bi", plans)

@@ -165,7 +165,11 @@ def test_a_database_keeps_values_and_repeats_but_not_a_retried_tasks_copies(spar
     rows = [(text, 1 / 3, utc("2024-11-03 04:00:00.000001")) for text in [*AWKWARD_TEXTS, "x" * 40_000, "a", "a"]]
     frame = small_frame(spark, [*rows, (None, None, None)], "exchange string, usd double, at timestamp")
     insert, retried = Database._insert, iter([4])
-    monkeypatch.setattr(Database, "_insert", lambda own, new, to: insert(own, new.union(new.limit(next(retried, 0))), to))
+
+    def insert_some_twice_at_first(database, new, table):
+        insert(database, new.union(new.limit(next(retried, 0))), table)
+
+    monkeypatch.setattr(Database, "_insert", insert_some_twice_at_first)
     with open_database(spark) as database:
         for load_id in ("first", "first", "second"):
             database.append(frame, "polls", load_id)

@@ -246,7 +246,12 @@ case(
 case(
     "filled_hourly_bars",
     "rounded_timestamp price is_filled",
-    [(shown("07:00"), 1.0, False), (shown("08:00"), 1.0, True), (shown("09:00"), 1.0, True), (shown("10:00"), 2.0, False)],
+    [
+        (shown("07:00"), 1.0, False),
+        (shown("08:00"), 1.0, True),
+        (shown("09:00"), 1.0, True),
+        (shown("10:00"), 2.0, False),
+    ],
     raw_gold=hourly(gold, [1.0, None, 0.0, 2.0, -1.0]),
 )
 case(
@@ -373,7 +378,7 @@ case(
 case(
     "fit_market_beta",
     "exchange hour_count beta r_squared",
-    [("calm", 10, None, None), ("market", 10, *[pytest.approx(1)] * 2), ("wild", 10, pytest.approx(2), pytest.approx(1))],
+    [("calm", 10, None, None), pytest.approx(("market", 10, 1, 1)), pytest.approx(("wild", 10, 2, 1))],
     raw_bitcoin=[
         *hourly(btc, [1.0] * 11, "calm"),
         *hourly(btc, [1.0, 2.0] * 6, "market"),
@@ -482,7 +487,12 @@ CALLS = [
 case(
     "poll_outcomes",
     "exchange attempt_count quota_count outcome first_ok_id",
-    [(None, 1, 0, "failed", None), (None, 1, 1, "exhausted", None), ("A", 3, 1, "ok", 2), ("spent", 2, 1, "exhausted", None)],
+    [
+        (None, 1, 0, "failed", None),
+        (None, 1, 1, "exhausted", None),
+        ("A", 3, 1, "ok", 2),
+        ("spent", 2, 1, "exhausted", None),
+    ],
     api_responses=CALLS,
 )
 case(

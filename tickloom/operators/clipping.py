@@ -44,7 +44,8 @@ def clipped_mean(rows: DataFrame, key: str, value: str, deviations: float, tail_
         tallies = narrowed.where("value BETWEEN low AND high").drop("low", "high")
 
     finals = (F.max(name).alias(name) for name in ("value_count", "kept_count", "mean"))
-    return reduce(DataFrame.union, outcomes).groupBy(key).agg(*finals, F.sum("clip_count").cast("int").alias("clip_count"))
+    clip_count = F.sum("clip_count").cast("int").alias("clip_count")
+    return reduce(DataFrame.union, outcomes).groupBy(key).agg(*finals, clip_count)
 
 
 def _tails_and_cores(tallies: DataFrame, key: str, tail_values: int) -> DataFrame:

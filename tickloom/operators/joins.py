@@ -1,5 +1,6 @@
 """Many-to-one joins that broadcast only what was measured, and stay balanced when one key is hot."""
 
+import math
 import re
 from collections.abc import Sequence
 
@@ -7,12 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
-from tickloom.session import materialize, shuffle_partitions
+from tickloom.session import materialize, shuffle_partitions, small_frame
 
 SALT = "_salt"
 
 PIECES_PER_PARTITION = 8
 SIDE_TABLE_BYTES = 32 * 1024**2
+BYTES_PER_TASK = 4 * 1024**2
 WORD_BYTES = 8
 
 
@@ -81,10 +83,12 @@ def salt_hot_keys(
     pieces = PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     key_hash = F.xxhash64(*keys).alias("_key")
     tallies = rows.select(*keys, F.lit(1).alias("count")) if tallies is None else tallies
-    counts = tallies.groupBy(key_hash).agg(F.sum("count").alias("count"))
-    share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    fanouts = counts.select("_key", F.least(F.ceil(share * pieces), "count").alias("_fanout"))
-    hot_keys = F.broadcast(materialize(fanouts.where("_fanout > 1").repartition(1)))
+    counts = tallies.select(key_hash, "count").rollup("_key").agg(F.sum("count").alias("count"))
+    largest = dict(counts.orderBy(F.desc("count"), "_key").head(pieces + 1))
+    total = largest.pop(None, 0)
+    fanouts = [(key, min(count, math.ceil(count * pieces / total))) for key, count in largest.items()]
+    spread_keys = [(key, fanout) for key, fanout in fanouts if fanout > 1]
+    hot_keys = F.broadcast(small_frame(rows.sparkSession, spread_keys, "_key bigint, _fanout bigint"))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.select("*", key_hash).join(hot_keys, "_key", "left")
@@ -99,7 +103,8 @@ def _stored_with_size(table: DataFrame) -> tuple[DataFrame, int]:
     """The size is measured on the rows, because that of compressed files can be a small fraction of it."""
     row_bytes = sum(map(_bytes, table.schema), F.lit(WORD_BYTES).cast("bigint"))
     stored = materialize(table)
-    return stored, stored.agg(F.zeroifnull(F.sum(row_bytes))).first()[0]
+    size = stored.agg(F.zeroifnull(F.sum(row_bytes))).first()[0]
+    return stored.coalesce(size // BYTES_PER_TASK + 1), size
 
 
 def _bytes(field: StructField) -> Column:

@@ -75,9 +75,10 @@ def check_responses(responses: DataFrame, corrections: Corrections) -> DataFrame
     payloads.allow_repeated_members(responses.sparkSession)
 
     def decoded(feed: str, ignore_case: bool = False, quoted_numbers: bool = False) -> tuple[Column, Column]:
-        schema, is_own = PAYLOADS[feed], F.col("feed") == feed
-        members = {each.name: payloads.named_member(F.col("members"), each, ignore_case, quoted_numbers) for each in schema}
-        typed = (payloads.typed_member(members[each.name], each.dataType, quoted_numbers).alias(each.name) for each in schema)
+        members, typed, is_own = {}, [], F.col("feed") == feed
+        for field in PAYLOADS[feed]:
+            members[field.name] = payloads.named_member(F.col("members"), field, ignore_case, quoted_numbers)
+            typed.append(payloads.typed_member(members[field.name], field.dataType, quoted_numbers).alias(field.name))
         required = payloads.typed_member(members[REQUIRED_MEMBERS[feed]], DoubleType())
         return F.when(is_own, F.struct(*typed)), F.when(is_own, required)
 

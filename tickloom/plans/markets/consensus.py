@@ -33,7 +33,7 @@ def consensus_outliers(
         .where(~F.col("price_ratio").between(low_ratio, high_ratio))
     )
     found = lookup_join(quotes, outlying, [*peers, "price"], tallies=tallies)
-    return found.select("symbol", "metal", "currency", "quoted_at", "price", "median_price", "peer_count", "price_ratio")
+    return found.select(*quotes.drop("hour").columns, "median_price", "peer_count", "price_ratio")
 
 
 def clipped_consensus_price(spark: SparkSession, data_dir: str, deviations: float = 3.0) -> DataFrame:

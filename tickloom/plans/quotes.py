@@ -99,7 +99,8 @@ def symbol_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_quotes(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
     """The stream of gold rows that have a symbol and a `timestamp`; `quoted_at` is null if that is no instant."""
     quotes = stream_table(spark, data_dir, "raw_gold", files_per_batch).where(HAS_SYMBOL_AND_TIMESTAMP)
-    return quotes.withColumn("quoted_at", epoch_to_instant("timestamp")).withColumn("quote_date", local_date("quoted_at"))
+    timed = quotes.withColumn("quoted_at", epoch_to_instant("timestamp"))
+    return timed.withColumn("quote_date", local_date("quoted_at"))
 
 
 def symbol_bars(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import DAY, HOUR, floor_hour, shift, to_wall_clock
@@ -52,8 +52,9 @@ def stream_closed_bars(
             # Spark saves the open hours only if the batch is computed, even when a replay has nothing to append.
             hours.count()
             set_aside = hours.where("timestamp IS NOT NULL").withColumnRenamed("arrivals", "ahead_count")
+            admitted = hours.where("timestamp IS NULL AND arrivals > 0")
             writes = [
-                (arrivals.append, hours.where("timestamp IS NULL AND arrivals > 0").select("symbol", "hour", "arrivals")),
+                (arrivals.append, admitted.select("symbol", "hour", "arrivals")),
                 (ahead.append, set_aside.drop("price", "tick_count", "clock")),
                 (bars.append, hours.where("tick_count > 0").select("symbol", "hour", "price", "tick_count")),
                 (merging_into(clock, {"clock": F.max}), hours.select("clock")),
@@ -98,14 +99,16 @@ def _bars_and_arrivals(quotes: DataFrame, lateness: timedelta, max_lead: timedel
 
 
 def _with_counts(bars: DataFrame, seen: DataFrame) -> DataFrame:
-    tick_count, arrivals, ahead_count = (F.zeroifnull(F.sum(name)) for name in ("tick_count", "arrivals", "ahead_count"))
+    def total(name: str) -> Column:
+        return F.zeroifnull(F.sum(name))
+
     return (
         seen.unionByName(bars, allowMissingColumns=True)
         .groupBy("symbol", to_wall_clock("hour").alias(BAR_TIME))
         .agg(
             F.max("price").alias("price"),
-            tick_count.alias("tick_count"),
-            (arrivals - tick_count).alias("late_count"),
-            ahead_count.alias("ahead_count"),
+            total("tick_count").alias("tick_count"),
+            (total("arrivals") - total("tick_count")).alias("late_count"),
+            total("ahead_count").alias("ahead_count"),
         )
     )
