@@ -44,7 +44,7 @@ def plan_of(spark, sample_data, settings):
         ("bitcoin_gold_correlation", 2, 2),
         ("approx_distinct_quotes", 1, 2),
         ("frozen_quote_runs", 1, 3),
-        ("price_move_alerts", 1, 4),
+        ("price_move_alerts", 1, 6),
         ("max_drawdown", 1, 5),
         ("time_weighted_daily_price", 1, 5),
     ],
