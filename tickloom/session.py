@@ -1,6 +1,7 @@
 """The Spark session, and the shared folder in which jobs keep intermediate tables."""
 
 import io
+import os
 import threading
 import uuid
 import zipfile
@@ -57,7 +58,8 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`, which every executor can reach.
 
-    A session on one machine that names none works inside its SQL warehouse. A cluster must name one.
+    A cluster must name one. A session on one machine that names none uses the folder in the environment
+    variable TICKLOOM_SCRATCH_DIR, or else one inside its SQL warehouse.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -65,7 +67,8 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    return f"{Folder(spark, spark.conf.get('spark.sql.warehouse.dir')).path}/tickloom-scratch"
+    in_warehouse = f"{spark.conf.get('spark.sql.warehouse.dir')}/tickloom-scratch"
+    return Folder(spark, os.environ.get("TICKLOOM_SCRATCH_DIR", in_warehouse)).path
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
@@ -88,9 +91,9 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zipped:
             for module in package.rglob("*.py"):
                 zipped.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        folder = Folder(spark, work_folder(spark, "package"))
-        folder.publish_bytes("tickloom-modules.zip", archive.getvalue())
-        context.addPyFile(f"{folder.path}/tickloom-modules.zip")
+        folder, name = Folder(spark, shared_folder(spark)), f"tickloom-{uuid.uuid4().hex}.zip"
+        folder.publish_bytes(name, archive.getvalue())
+        context.addPyFile(f"{folder.path}/{name}")
         _shipped_to.add(context.applicationId)
 
 
