@@ -1,6 +1,6 @@
 """The similarity join against comparing every pair of documents."""
 
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from tests.comparison import rows_of
 from tests.llm.corpus import ODD_TEXTS, ascii_lower, documents, edited, prose, words_of
 from tickloom.llm import jaccard
+from tickloom.llm.forests import local_stars
 from tickloom.llm.jaccard import drop_near_duplicates, similar_pairs, similarity_components
 from tickloom.llm.shingles import Similarity, shingle_sets
+from tickloom.operators.components import connected_components
+from tickloom.session import small_frame
 
 
 def shingles_of(text: str | None, width: int = 5) -> frozenset:
@@ -66,6 +69,14 @@ def test_sizes_that_can_link_lie_in_neighbouring_bands(percent):
     assert (rule.bands(sizes * 100 // percent) - rule.bands(sizes)).max() <= 1
 
 
+@pytest.mark.parametrize("links_per_task", [50, 1000])
+def test_local_stars_connect_what_the_links_do(spark, links_per_task):
+    order = np.random.default_rng(1).permutation(300).tolist()
+    links = small_frame(spark, [*pairwise(order), (500, 501), (600, 600)], "a long, b long")
+    roots = connected_components(local_stars(links, links_per_task))
+    assert rows_of(roots) == [*((node, 0) for node in range(1, 300)), (501, 500)]
+
+
 def test_components_equal_those_of_all_pairs(spark, texts):
     assert rows_of(similarity_components(documents(spark, enumerate(texts)))) == components_of(texts)
 

@@ -18,18 +18,20 @@ Other columns are ignored, and no rows give an empty result.
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.llm.forests import local_stars
 from tickloom.llm.shingles import Similarity, overlaps, probes, signatures
 from tickloom.llm.texts import annotate
 from tickloom.llm.tiles import BLOCK_SETS, propose_pairs
 from tickloom.operators.components import connected_components
-from tickloom.operators.joins import SALT, lookup_join, salt_hot_keys, side_table
+from tickloom.operators.joins import SALT, lookup_join, salt_hot_keys, salted_join, side_table
 from tickloom.session import materialize
 
 SEED_TOKENS = 2
-REACH_GROWTH = 32
+FIRST_REACH, REACH_GROWTH = 2, 64
+FEW_HOLDERS = 32
 UNLIMITED = 2**31 - 1
 
 
@@ -59,10 +61,10 @@ def similarity_components(
 
     labels, _ = merged(corpus.nodes, labels, 1)
     prefixes = materialize(_with_prefixes(corpus, labels, similarity))
-    reach, complete = 1, False
+    reach, complete = FIRST_REACH, False
     while not complete:
-        reach *= REACH_GROWTH
         labels, complete = merged(prefixes, labels, reach)
+        reach *= REACH_GROWTH
 
     labelled = lookup_join(corpus.members, labels.where("component < node"), ["node"], "left", spread_by=["doc_id"])
     return labelled.select("doc_id", "n_shingles", F.coalesce("component", "node").alias("component_id"))
@@ -126,28 +128,48 @@ def _census(texts: DataFrame, similarity: Similarity) -> DataFrame:
         .agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n_shingles"))
     )
     alone = holders.where("holders = 1").groupBy("doc_id", "n_shingles").agg(F.count("*").alias("alone"))
-    shareable = F.col("n_shingles") - F.col("alone")
-    loners = alone.where(~similarity.reached(shareable, shareable, F.col("n_shingles")))
+    loners = alone.where(~_may_link(F.col("alone"), similarity))
     ids = texts.select("doc_id", F.lit(1).alias("rows")).unionByName(loners.drop("alone"), allowMissingColumns=True)
     return ids.groupBy("doc_id").agg(F.when(F.sum("rows") == 1, F.max("n_shingles")).alias("n_shingles"))
 
 
+def _may_link(unshared: Column, similarity: Similarity) -> Column:
+    """Whether a set would link with one made of all its shingles but so many."""
+    shareable = F.col("n_shingles") - unshared
+    return similarity.reached(shareable, shareable, F.col("n_shingles"))
+
+
 def _with_prefixes(corpus: Corpus, labels: DataFrame, similarity: Similarity) -> DataFrame:
     """The nodes that could link beyond their component, with their rarest shingles as `tokens`.
 
-    A shingle that only one component holds counts as rarest of all and needs no tile.
+    A shingle that only one component holds counts as rarest of all and needs no tile. The count of holders
+    already names the first and last of them, which rules out most nodes before any shingle is looked up.
     """
-    holdings = corpus.sets.join(side_table(labels), "node").select(
-        "node", "component", F.explode("shingles").alias("shingle")
-    )
-    contested = (
-        holdings.groupBy("shingle")
-        .agg(F.count("*").alias("holders"), (F.min("component") < F.max("component")).alias("contested"))
-        .where("contested")
-        .drop("contested")
+
+    def holdings(nodes: DataFrame) -> DataFrame:
+        held = corpus.sets.join(side_table(nodes), "node")
+        return held.select(*nodes.columns, F.explode("shingles").alias("shingle"))
+
+    counted = (
+        holdings(labels)
+        .groupBy("shingle")
+        .agg(
+            F.count("*").alias("holders"),
+            F.min("node").alias("first"),
+            F.max("node").alias("last"),
+            (F.min("component") < F.max("component")).alias("contested"),
+        )
     )
+    named = F.when(F.col("contested") | (F.col("holders") > FEW_HOLDERS), F.col("shingle")).alias("shingle")
+    kinds = materialize(counted.groupBy(named, "holders", "first", "last", "contested").count())
+    private = kinds.where("NOT contested").select(F.explode(F.array_distinct(F.array("first", "last"))), "count")
+    private = private.toDF("node", "count").groupBy("node").agg(F.sum("count").alias("private"))
+    hopeful = corpus.nodes.join(private, "node", "left").where(_may_link(F.zeroifnull("private"), similarity))
+
+    contested = kinds.where("contested").select("shingle", "holders")
+    tallies = kinds.where("shingle IS NOT NULL").select("shingle", F.col("holders").alias("count"))
     ranked = (
-        lookup_join(holdings.drop("component"), contested, ["shingle"], spread_by=["node"])
+        salted_join(holdings(hopeful.select("node")), contested, ["shingle"], spread_by=["node"], tallies=tallies)
         .groupBy("node")
         .agg(F.sort_array(F.collect_list(F.struct("holders", "shingle")))["shingle"].alias("ranked"))
     )
@@ -173,5 +195,5 @@ def _merge(labels: DataFrame, links: DataFrame) -> DataFrame:
     """Each node's component, named by its smallest node, once `links` are added."""
     if links.isEmpty():
         return labels
-    roots = connected_components(links.select("a", "b").union(labels))
+    roots = connected_components(local_stars(links.select("a", "b").union(labels.select("component", "node"))))
     return materialize(labels.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("component")))
