@@ -9,14 +9,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from tickloom.llm.texts import Columns, bounds_of, lists, split_words
+from tickloom.llm.texts import Columns, bounds_of, lists, scrambled, split_words
 
 MIN_BITMAP_BITS, MAX_BITMAP_BITS = 64, 8192
 BITS_PER_SHINGLE = 4
 
-# The odd 64-bit number nearest to 2^64 divided by the golden ratio.
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-
 
 @dataclass(frozen=True)
 class Similarity:
@@ -54,9 +51,7 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     words_left = np.repeat(words.bounds[1:], words.counts) - np.arange(len(hashes))
     shingles = np.zeros(len(hashes), np.uint64)
     for ahead in range(width):
-        shingles += np.roll(hashes, -ahead) * (words_left > ahead)
-        shingles ^= shingles >> np.uint64(32)
-        shingles *= _MULTIPLIER
+        shingles = scrambled(shingles + np.roll(hashes, -ahead) * (words_left > ahead))
 
     def distinct(start: int, stop: int) -> np.ndarray:
         own = np.sort(shingles[start : max(stop - width + 1, min(start + 1, stop))].view(np.int64))

@@ -21,6 +21,9 @@ SLICE_BYTES = 1024**2
 WORD = r"[^\x20\x09-\x0D]+"
 NOT_SPACE = ~np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
+# The odd 64-bit number nearest to 2^64 divided by the golden ratio.
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
 Columns = dict[str, np.ndarray | pa.Array | list]
 
 
@@ -113,6 +116,11 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - bounds[:-1], lengths) + np.arange(bounds[-1])
 
 
+def scrambled(hashes: np.ndarray) -> np.ndarray:
+    """Unsigned 64-bit numbers mapped one to one onto others, each bit affecting the higher ones."""
+    return (hashes ^ hashes >> 32) * _MULTIPLIER
+
+
 def lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
     """The values between consecutive bounds as one list each."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)

@@ -1,23 +1,31 @@
 """Encoding texts with a `tokenizers` vocabulary file, each distinct word only once."""
 
 import os
+import string
 import zlib
 from functools import lru_cache
-from itertools import chain, pairwise, repeat
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from tokenizers import Tokenizer
 
-from tickloom.llm.texts import bounds_of, ranges, strings, text_bytes
+from tickloom.llm.texts import bounds_of, ranges, scrambled, strings, text_bytes
 
-REMEMBERED_WORDS = 400_000
-REMEMBERED_BYTES = 16 * 1024**2
+# A worker remembers two million words of at most so many bytes and ids, in about 100 MB.
+SLOT_BITS = 21
+WORD_BYTES = 24
+WORD_IDS = 12
 
 # The bytes with which a white-space character can start in UTF-8.
 _SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
-_TRIAL_TEXT = "It's a  trial:\n\n of the Words,\n12 34   é ΟΔΟΣ ́x\r\n\tend \n.\n\nLast "
+_LETTERS = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_PUNCTUATION = np.isin(np.arange(256), list(string.punctuation.replace("'", "").encode()))
+_TRIAL_TEXT = "It's a  trial:\n\n of the Words,\n12 34 \xa0 é ΟΔΟΣ ́x\r\n\tend \n.\n\nLast_one.com "
+# No UTF-8 text holds this byte.
+_FILLER = 0xFF
 
 
 def vocabulary_file(name: str, tokenizer_dir: str | None = None) -> str:
@@ -49,54 +57,78 @@ def encoder_for(vocabulary: str) -> "Encoder":
 class Encoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, several times faster.
 
-    Tokens of the usual BPE vocabularies never reach across the space before a word. Texts are therefore cut
-    there, and only words not met lately go to the tokenizer. A vocabulary that encodes a trial text
-    differently when cut gets whole texts.
+    Tokens of the usual BPE vocabularies reach neither across the space before a word nor from a letter into
+    punctuation. Texts are therefore cut there, and only words not met lately go to the tokenizer. A
+    vocabulary that encodes a trial text and its added tokens differently when cut gets whole texts.
     """
 
-    def __init__(self, tokenizer: Tokenizer):
+    def __init__(self, tokenizer: Tokenizer, slot_bits: int = SLOT_BITS):
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         self._tokenizer = tokenizer
-        added_leads = [token.content.encode()[0] for token in tokenizer.get_added_tokens_decoder().values()]
-        self._starts_word = ~np.isin(np.arange(256), _SPACE_LEADS + added_leads)
-        self._forget()
-        whole = tokenizer.encode(_TRIAL_TEXT, add_special_tokens=False).ids
-        if self.encode(pa.array([_TRIAL_TEXT]), end_id=0)[0][:-1].tolist() != whole:
-            self._starts_word[:] = False
+        self._starts_word = ~np.isin(np.arange(256), _SPACE_LEADS + [token.encode()[0] for token in added])
+        self._ends_word = _PUNCTUATION & ~np.isin(np.arange(256), list("".join(added).encode()))
+
+        # A word's hash picks its slot, and a new word replaces the one that was there.
+        self._slot_bits = slot_bits
+        self._words = np.full((2**slot_bits, WORD_BYTES), _FILLER, np.uint8).view(np.uint64)
+        self._ids = np.zeros((2**slot_bits, WORD_IDS), np.min_scalar_type(max(tokenizer.get_vocab().values())))
+        self._counts = np.zeros(2**slot_bits, np.uint8)
+
+        trial = " ".join([_TRIAL_TEXT, *added])
+        if self.encode(pa.array([trial]), 0)[0][:-1].tolist() != tokenizer.encode(trial, add_special_tokens=False).ids:
+            self._starts_word[:] = self._ends_word[:] = False
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by `end_id`, and the offsets between which each text's lie."""
         data, offsets = text_bytes(texts)
+        cuts = self._cuts(data, offsets)
+        words = strings(data, cuts).dictionary_encode()
+        ids, starts, counts = self._encode_words(words.dictionary)
+        order = words.indices.to_numpy()
+        starts, counts = starts[order], counts[order]
+        bounds = bounds_of(counts)[np.searchsorted(cuts, offsets)]
+        return np.insert(ids[ranges(starts, counts)], bounds[1:], end_id), bounds + np.arange(len(bounds))
+
+    def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         cut = np.zeros(len(data) + 1, bool)
         gaps = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
         cut[gaps[self._starts_word[data[gaps + 1]]]] = True
+        marks = np.flatnonzero(self._ends_word[data])
+        cut[marks[_LETTERS[data[marks - 1]]]] = True
+        # What follows a text's last byte belongs to another text.
+        cut[offsets - 1] = False
         cut[offsets] = True
-        cuts = np.flatnonzero(cut)
-        words = strings(data, cuts).dictionary_encode()
-        entries = self._entries(words.dictionary.to_numpy(zero_copy_only=False))[words.indices.to_numpy()]
-        starts = self._bounds[entries]
-        lengths = self._bounds[entries + 1] - starts
-        bounds = bounds_of(lengths)[np.searchsorted(cuts, offsets)]
-        return np.insert(self._ids[ranges(starts, lengths)], bounds[1:], end_id), bounds + np.arange(len(bounds))
-
-    def _entries(self, words: np.ndarray) -> np.ndarray:
-        """Where each of these distinct words stands in the memory, once the new ones have been added."""
-        if len(self._known) > REMEMBERED_WORDS or self._remembered > REMEMBERED_BYTES:
-            self._forget()
-        entries = np.fromiter(map(self._known.get, words, repeat(-1)), np.int64, len(words))
-        unknown = np.flatnonzero(entries < 0)
-        new_words = words[unknown].tolist()
-        encoded = [each.ids for each in self._tokenizer.encode_batch_fast(new_words, add_special_tokens=False)]
-        entries[unknown] = len(self._known) + np.arange(len(unknown))
-        self._known.update(zip(new_words, entries[unknown].tolist()))
-        self._remembered += sum(map(len, new_words))
-        self._bounds = np.append(self._bounds, len(self._ids) + bounds_of(list(map(len, encoded)))[1:])
-        self._ids = np.append(self._ids, np.fromiter(chain.from_iterable(encoded), np.int32))
-        return entries
-
-    def _forget(self) -> None:
-        self._known: dict[str, int] = {}
-        self._remembered = 0
-        self._bounds = np.zeros(1, np.int64)
-        self._ids = np.zeros(0, np.int32)
+        return np.flatnonzero(cut)
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A pool of ids, and where in it and how many those of each of these distinct words are."""
+        keys, slots, is_short = self._locate(words)
+        is_known = is_short & (self._words[slots] == keys).all(axis=1)
+        known, new = np.flatnonzero(is_known), np.flatnonzero(~is_known)
+        encodings = self._tokenizer.encode_batch_fast(words.take(new).to_pylist(), add_special_tokens=False)
+        new_ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
+
+        starts, counts = np.empty((2, len(words)), np.int64)
+        counts[new], counts[known] = list(map(len, encodings)), self._counts[slots[known]]
+        starts[new], starts[known] = bounds_of(counts[new])[:-1], len(new_ids) + WORD_IDS * np.arange(len(known))
+        pool = np.concatenate([new_ids, self._ids[slots[known]].ravel(), [0] * WORD_IDS], dtype=np.int32)
+
+        fitting = new[is_short[new] & (counts[new] <= WORD_IDS)]
+        taken, first = np.unique(slots[fitting], return_index=True)
+        stored = fitting[first]
+        self._words[taken], self._counts[taken] = keys[stored], counts[stored]
+        self._ids[taken] = sliding_window_view(pool, WORD_IDS)[starts[stored]]
+        return pool, starts, counts
+
+    def _locate(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each word's bytes at a fixed width, its slot, and whether that width holds all of it."""
+        data, offsets = text_bytes(words)
+        lengths = np.diff(offsets)
+        padded = sliding_window_view(np.pad(data, (0, WORD_BYTES)), WORD_BYTES)[offsets[:-1]]
+        padded[np.arange(WORD_BYTES) >= lengths[:, None]] = _FILLER
+        keys, hashes = padded.view(np.uint64), np.zeros(len(words), np.uint64)
+        for column in keys.T:
+            hashes = scrambled(hashes + column)
+        return keys, (hashes >> (64 - self._slot_bits)).astype(np.int64), lengths <= WORD_BYTES
