@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tickloom.llm.texts import Columns, bounds_of, lists, map_batches, ranges, slices, sorted_groups, whole_text
 from tickloom.llm.tiers import balance_steps, pack_tiers
 from tickloom.llm.tokenizing import checksums, encoder_for, read_vocabulary
+from tickloom.session import shuffle_partitions
 
 PIECES = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, "
@@ -59,8 +60,9 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, packing: P
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     size = texts.agg(F.zeroifnull(F.sum(F.octet_length("text") + DOCUMENT_BYTES))).first()[0]
     groups = max(1, math.ceil(size / packing.group_bytes))
-    dealt = texts.withColumn("group", F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)))
-    ordered = dealt.repartition("group").sortWithinPartitions("group", "doc_id", "text")
+    dealt = texts.withColumn("group", F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)).cast("int"))
+    tasks = min(groups, shuffle_partitions(docs.sparkSession))
+    ordered = dealt.repartitionById(tasks, "group").sortWithinPartitions("group", "doc_id", "text")
     pack = partial(_pack_groups, vocabulary=read_vocabulary(tokenizer_file), end_id=end_id, packing=packing)
     return map_batches(ordered, pack, PIECES)
 
