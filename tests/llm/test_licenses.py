@@ -35,7 +35,8 @@ def test_matching_statistics_equal_substring_search(sequences, text):
 
 def test_base_places_equal_a_plain_search(spark):
     draw = random.Random(1)
-    parts = [*BASE, "Under THE", "mit-license", "CC", "by_nc", "cc by ncé", "Apache License,", "Version 2.0", "20", "\n"]
+    parts = [*BASE, "Under THE", "mit-license", "CC", "by_nc", "cc by ncé", "\n"]
+    parts += ["Apache License,", "Version 2.0", "20"]
     texts = [*ODD_TEXTS, "cc by", "nc", *(" ".join(draw.choices(parts, k=count % 12)) for count in range(200))]
     for number, row in by_id(scan_licenses(documents(spark, enumerate(texts)).coalesce(1))).items():
         words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", ascii_lower(texts[number]))
@@ -46,7 +47,8 @@ def test_base_places_equal_a_plain_search(spark):
             if words[start : start + len(phrase.split())] == phrase.split()
         ]
         labels = {label for _, label in places}
-        assert (row["n_words"], row["n_base"], row["base_labels"]) == (len(words), len(places), ",".join(sorted(labels)))
+        assert (row["n_words"], row["n_base"]) == (len(words), len(places))
+        assert row["base_labels"] == ",".join(sorted(labels))
         assert (row["first_word"], row["last_word"]) == ((places[0][0], places[-1][0]) if places else (None, None))
         assert labels <= set(row["labels"].split(","))
 

@@ -53,7 +53,7 @@ def test_each_leaf_gives_the_prefix_of_its_epochs(spark, settings):
 
 
 def test_nulls_repeated_rows_long_texts_and_clashing_columns(spark):
-    rows = [(None, "a b", None, None), (1, "a", "en", "x"), (1, "a", "en", "x"), (2, None, "en", "x"), (3, " ", "de", "y")]
+    rows = [(None, "a b", None, None), *[(1, "a", "en", "x")] * 2, (2, None, "en", "x"), (3, " ", "de", "y")]
     docs = small_frame(spark, [*rows, (4, "w " * 200_000, None, "x")], DOCS)
     docs = docs.withColumns({"epoch": F.lit("old"), "domain": F.lit(1), "budget": F.lit(2)})
     mixed = mix_sources(docs, Mixture(domains={"x": "web"}, corpus_share=2, max_epochs=2))

@@ -11,6 +11,7 @@ import pytest
 
 from tests.comparison import assert_same_rows, values_of
 from tests.llm.corpus import ODD_TEXTS, by_id
+from tests.test_executor_loss import lose_shuffle_outputs_and_cached_blocks
 from tickloom.llm import queries
 
 
@@ -47,6 +48,14 @@ def test_query_reports_every_document_once(spark, documents, data_dir, query):
     assert values_of(query(spark, data_dir).toArrow(), "doc_id") == values_of(documents, "doc_id")
 
 
+@pytest.mark.parametrize("query", [queries.deduplicated_lines, queries.mixed_documents, queries.packed_pieces])
+def test_query_gives_the_same_rows_after_the_executors_data_is_lost(spark, data_dir, query):
+    result = query(spark, data_dir)
+    before = result.toArrow()
+    lose_shuffle_outputs_and_cached_blocks(spark)
+    assert_same_rows(result, before)
+
+
 def test_the_mixture_spends_the_short_domain_and_keeps_the_others_in_proportion(spark, sample_data):
     mixed = queries.mixed_documents(spark, str(sample_data / "sf0.1")).toArrow().to_pandas()
     assert set(mixed[mixed.domain == "crawl"].groupby("doc_id").size()) == {3}

@@ -42,7 +42,8 @@ def test_shards_are_equal_gapless_mixed_and_stored_in_order(spark, tmp_path):
 def test_the_seed_decides_and_the_partitioning_does_not(spark):
     docs = documents(spark, [(key, "text") for key in range(500)])
     first, again, other = (
-        rows_of(shuffle_into_shards(docs.repartition(parts), 3, seed, 20_000)) for parts, seed in [(1, 0), (7, 0), (1, 1)]
+        rows_of(shuffle_into_shards(docs.repartition(parts), 3, seed, 20_000))
+        for parts, seed in [(1, 0), (7, 0), (1, 1)]
     )
     assert first == again != other
 

@@ -43,7 +43,9 @@ def shuffle_into_shards(docs: DataFrame, shards: int = 8, seed: int = 0, bucket_
     buckets = max(1, math.ceil(size / bucket_bytes))
     scatter = F.xxhash64(F.lit(seed), "doc_id", "text")
     records = docs.drop("shard", "slot").select(
-        F.pmod(scatter, F.lit(buckets)).cast("int").alias("bucket"), scatter.alias("hash"), F.struct("*").alias("record")
+        F.pmod(scatter, F.lit(buckets)).cast("int").alias("bucket"),
+        scatter.alias("hash"),
+        F.struct("*").alias("record"),
     )
 
     plans = (
