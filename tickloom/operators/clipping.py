@@ -33,7 +33,6 @@ def clipped_mean(rows: DataFrame, key: str, value: str, deviations: float, tail_
     tallies = rows.groupBy(key, F.col(value).alias("value")).count()
     outcomes = []
     while True:
-        tallies = materialize(tallies)
         summaries = _tails_and_cores(tallies, key, tail_values)
         clipped = summaries.select(key, clip_groups(F.struct(summaries.columns[1:])).alias("outcome"))
         outcomes.append(materialize(clipped.select(key, "outcome.*")))
@@ -41,7 +40,7 @@ def clipped_mean(rows: DataFrame, key: str, value: str, deviations: float, tail_
         if unsettled.isEmpty():
             break
         narrowed = lookup_join(tallies, unsettled, [key], spread_by=["value"])
-        tallies = narrowed.where("value BETWEEN low AND high").drop("low", "high")
+        tallies = materialize(narrowed.where("value BETWEEN low AND high").drop("low", "high"))
 
     finals = (F.max(name).alias(name) for name in ("value_count", "kept_count", "mean"))
     clip_count = F.sum("clip_count").cast("int").alias("clip_count")
