@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.comparison import assert_same_rows, values_of
-from tests.llm.corpus import ODD_TEXTS, by_id
+from tests.llm.corpus import ODD_TEXTS, by_id, words_of
 from tests.test_executor_loss import lose_shuffle_outputs_and_cached_blocks
 from tickloom.llm import queries
 
@@ -59,8 +59,12 @@ def test_query_gives_the_same_rows_after_the_executors_data_is_lost(spark, data_
 def test_the_mixture_spends_the_short_domain_and_keeps_the_others_in_proportion(spark, sample_data):
     mixed = queries.mixed_documents(spark, str(sample_data / "sf0.1")).toArrow().to_pandas()
     assert set(mixed[mixed.domain == "crawl"].groupby("doc_id").size()) == {3}
-    tokens = mixed[mixed.domain != "crawl"].groupby("domain").n_tokens.sum()
-    assert dict(15 * tokens / tokens.sum()) == pytest.approx({"news": 5, "forums": 4, "books": 6}, rel=0.02)
+    texts = pq.read_table(sample_data / "sf0.1" / "documents.parquet")["text"].to_pylist()
+    left = sum(len(words_of(text)) for text in texts) - mixed[mixed.domain == "crawl"].n_tokens.sum()
+    for domain, weight in {"news": 5, "forums": 4, "books": 6}.items():
+        own = mixed[mixed.domain == domain]
+        one_document_per_leaf = own.groupby(["lang", "source"]).n_tokens.max().sum()
+        assert -1 < own.n_tokens.sum() - left * weight / 15 < one_document_per_leaf
 
 
 def test_every_sample_page_gives_exactly_the_blocks_of_its_article(spark, sample_data):
