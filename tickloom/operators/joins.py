@@ -2,13 +2,14 @@
 
 import math
 import re
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
-from tickloom.session import materialize, shuffle_partitions, small_frame
+from tickloom.session import materialize, shuffle_partitions
 
 SALT = "_salt"
 
@@ -73,30 +74,32 @@ def salt_hot_keys(
 
     The rows are thought of as a few pieces per partition, small enough that it matters little when two land
     together. Only a key larger than a piece is spread. There are fewer such keys than pieces, which bounds
-    both the broadcast list of them and the number of copies made of their table rows.
+    both the list of them and the number of copies made of their table rows.
 
     The salt is not random, so a retried task sends each row the same way. `spread_by` names a few columns
     that vary within a key, which leaves filters and column pruning free to reach the scan. Without it the
     salt comes from the whole row and its partition, which also tells exact copies apart. `tallies`, the keys
     with their `count` of rows, spare the pass that would count them.
     """
-    pieces = PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    key_hash = F.xxhash64(*keys).alias("_key")
-    tallies = rows.select(*keys, F.lit(1).alias("count")) if tallies is None else tallies
-    counts = tallies.select(key_hash, "count").rollup("_key").agg(F.sum("count").alias("count"))
-    largest = dict(counts.orderBy(F.desc("count"), "_key").head(pieces + 1))
-    total = largest.pop(None, 0)
-    fanouts = [(key, min(count, math.ceil(count * pieces / total))) for key, count in largest.items()]
-    spread_keys = [(key, fanout) for key, fanout in fanouts if fanout > 1]
-    hot_keys = F.broadcast(small_frame(rows.sparkSession, spread_keys, "_key bigint, _fanout bigint"))
+    fanout = _fanout(rows.select(*keys, F.lit(1).alias("count")) if tallies is None else tallies, keys)
+    variety = F.xxhash64(*spread_by) if spread_by else F.xxhash64(*rows.columns, F.spark_partition_id())
+    each_salt = F.explode(F.sequence(F.lit(0).cast("bigint"), fanout - 1))
+    return rows.withColumn(SALT, F.pmod(variety, fanout)), table.withColumn(SALT, each_salt)
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.select("*", key_hash).join(hot_keys, "_key", "left")
-        return marked.select(*side.columns, salt.alias(SALT))
 
-    fanout = F.coalesce("_fanout", F.lit(1))
-    variety = F.xxhash64(*spread_by) if spread_by else F.xxhash64(*rows.columns, F.spark_partition_id())
-    return salted(rows, F.pmod(variety, fanout)), salted(table, F.explode(F.sequence(F.lit(0), fanout - 1)))
+def _fanout(tallies: DataFrame, keys: Sequence[str]) -> Column:
+    """The number of pieces that a row's key fills, rounded up to a power of two."""
+    pieces = PIECES_PER_PARTITION * shuffle_partitions(tallies.sparkSession)
+    key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+    counts = tallies.selectExpr(f"{key_hash} AS key", "count").rollup("key").agg(F.sum("count").alias("count"))
+    largest = dict(counts.orderBy(F.desc("count"), "key").head(pieces + 1))
+    total = largest.pop(None, 0)
+    by_doublings = defaultdict(list)
+    for key, count in largest.items():
+        if doublings := (min(count, math.ceil(count * pieces / total)) - 1).bit_length():
+            by_doublings[doublings].append(f"{key}L")
+    cases = [f"WHEN {key_hash} IN ({', '.join(hot)}) THEN {2**doublings}" for doublings, hot in by_doublings.items()]
+    return F.expr(f"CASE {' '.join(cases)} ELSE 1 END") if cases else F.lit(1)
 
 
 def _stored_with_size(table: DataFrame) -> tuple[DataFrame, int]:
