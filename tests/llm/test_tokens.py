@@ -49,6 +49,14 @@ def test_encoding_word_by_word_gives_the_tokenizers_ids(name, texts):
     assert [ids[start:stop].tolist() for start, stop in pairwise(bounds)] == [ids_of(text, name, 7) for text in texts]
 
 
+@pytest.mark.parametrize("name", [WORD_BPE, BYTE_BPE])
+def test_an_added_token_of_letters_is_found_inside_a_word(name):
+    extended = Tokenizer.from_file(vocabulary_file(name))
+    extended.add_tokens(["the"])
+    ids, _ = Encoder(extended, slot_bits=5).encode(pa.array(["an other Theme, rather"]), 7)
+    assert ids.tolist() == [*extended.encode("an other Theme, rather").ids, 7]
+
+
 def test_a_vocabulary_that_cuts_would_change_gets_whole_texts():
     prefixing = Tokenizer.from_file(vocabulary_file(BYTE_BPE))
     prefixing.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)

@@ -1,8 +1,10 @@
 """Encoding texts with a `tokenizers` vocabulary file, each distinct word only once."""
 
 import os
+import re
 import string
 import zlib
+from collections.abc import Callable
 from functools import lru_cache
 from itertools import chain, pairwise
 
@@ -10,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
 from tickloom.llm.texts import bounds_of, ranges, scrambled, strings, text_bytes
 
@@ -58,15 +60,17 @@ class Encoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, several times faster.
 
     Tokens of the usual BPE vocabularies reach neither across the space before a word nor from a letter into
-    punctuation. Texts are therefore cut there, and only words not met lately go to the tokenizer. A
-    vocabulary that encodes a trial text and its added tokens differently when cut gets whole texts.
+    punctuation. Texts are therefore cut there, and only words not met lately go to the tokenizer. Those
+    of ASCII letters skip its costly normaliser and splitter and go straight to its model. A vocabulary that
+    encodes a trial text and its added tokens differently in this way gets whole texts.
     """
 
     def __init__(self, tokenizer: Tokenizer, slot_bits: int = SLOT_BITS):
         tokenizer.no_truncation()
         tokenizer.no_padding()
         added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-        self._tokenizer = tokenizer
+        self._tokenizer, self._model = tokenizer, Tokenizer(tokenizer.model)
+        self._spell = _plain_spelling(tokenizer, added)
         self._starts_word = ~np.isin(np.arange(256), _SPACE_LEADS + [token.encode()[0] for token in added])
         self._ends_word = _PUNCTUATION & ~np.isin(np.arange(256), list("".join(added).encode()))
 
@@ -79,6 +83,8 @@ class Encoder:
         trial = " ".join([_TRIAL_TEXT, *added])
         if self.encode(pa.array([trial]), 0)[0][:-1].tolist() != tokenizer.encode(trial, add_special_tokens=False).ids:
             self._starts_word[:] = self._ends_word[:] = False
+            self._words.view(np.uint8)[:] = _FILLER
+            self._spell = None
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by `end_id`, and the offsets between which each text's lie."""
@@ -105,15 +111,16 @@ class Encoder:
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """A pool of ids, and where in it and how many those of each of these distinct words are."""
         keys, slots, is_short = self._locate(words)
-        is_known = is_short & (self._words[slots] == keys).all(axis=1)
-        known, new = np.flatnonzero(is_known), np.flatnonzero(~is_known)
-        encodings = self._tokenizer.encode_batch_fast(words.take(new).to_pylist(), add_special_tokens=False)
+        is_known = is_short & (self._words.take(slots, axis=0) == keys).all(axis=1)
+        known = np.flatnonzero(is_known)
+        new, encodings = self._tokenize(words, np.flatnonzero(~is_known))
         new_ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
 
         starts, counts = np.empty((2, len(words)), np.int64)
         counts[new], counts[known] = list(map(len, encodings)), self._counts[slots[known]]
         starts[new], starts[known] = bounds_of(counts[new])[:-1], len(new_ids) + WORD_IDS * np.arange(len(known))
-        pool = np.concatenate([new_ids, self._ids[slots[known]].ravel(), [0] * WORD_IDS], dtype=np.int32)
+        remembered = self._ids.take(slots[known], axis=0)
+        pool = np.concatenate([new_ids, remembered.ravel(), [0] * WORD_IDS], dtype=np.int32)
 
         fitting = new[is_short[new] & (counts[new] <= WORD_IDS)]
         taken, first = np.unique(slots[fitting], return_index=True)
@@ -122,6 +129,16 @@ class Encoder:
         self._ids[taken] = sliding_window_view(pool, WORD_IDS)[starts[stored]]
         return pool, starts, counts
 
+    def _tokenize(self, words: pa.Array, wanted: np.ndarray) -> tuple[np.ndarray, list[Encoding]]:
+        """The places `wanted` in another order, and the encodings of the words there."""
+        if self._spell is None:
+            return wanted, _encodings(self._tokenizer, words.take(wanted))
+        is_plain = pc.match_substring_regex(words.take(wanted), "^ [A-Za-z]+$").to_numpy(zero_copy_only=False)
+        plain, others = wanted[is_plain], wanted[~is_plain]
+        encodings = _encodings(self._model, self._spell(words.take(plain)))
+        encodings += _encodings(self._tokenizer, words.take(others))
+        return np.concatenate([plain, others]), encodings
+
     def _locate(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each word's bytes at a fixed width, its slot, and whether that width holds all of it."""
         data, offsets = text_bytes(words)
@@ -132,3 +149,22 @@ class Encoder:
         for column in keys.T:
             hashes = scrambled(hashes + column)
         return keys, (hashes >> (64 - self._slot_bits)).astype(np.int64), lengths <= WORD_BYTES
+
+
+def _plain_spelling(tokenizer: Tokenizer, added: list[str]) -> Callable[[pa.Array], pa.Array] | None:
+    """What turns words of a space and ASCII letters into the model's input; None if they do not reach it whole."""
+    letters = string.ascii_letters
+    word = tokenizer.normalizer.normalize_str(f" {letters}") if tokenizer.normalizer else f" {letters}"
+    pieces = tokenizer.pre_tokenizer.pre_tokenize_str(word) if tokenizer.pre_tokenizer else [(word, None)]
+    if len(pieces) != 1 or any(re.fullmatch("[ A-Za-z]+", token) for token in added):
+        return None
+    space, spelled = pieces[0][0][: -len(letters)], pieces[0][0][-len(letters) :]
+
+    def spell(words: pa.Array) -> pa.Array:
+        return pc.binary_replace_slice(words if spelled == letters else pc.ascii_lower(words), 0, 1, space)
+
+    return spell if spelled in (letters, letters.lower()) else None
+
+
+def _encodings(tokenizer: Tokenizer, words: pa.Array) -> list[Encoding]:
+    return tokenizer.encode_batch_fast(words.to_numpy(zero_copy_only=False).tolist(), add_special_tokens=False)
