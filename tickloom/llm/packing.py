@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.llm.scatter import scatter
 from tickloom.llm.texts import Columns, bounds_of, lists, map_batches, ranges, slices, sorted_groups, whole_text
 from tickloom.llm.tiers import balance_steps, pack_tiers
 from tickloom.llm.tokenizing import checksums, encoder_for, read_vocabulary
@@ -29,11 +30,15 @@ DOCUMENT_BYTES = 64
 
 @dataclass(frozen=True)
 class Packing:
-    """The ascending context sizes, the tokens of one training step, and how much text is packed together."""
+    """The ascending context sizes, the tokens of one training step, and how much text is packed together.
+
+    `seed` decides which texts are packed together.
+    """
 
     tiers: tuple[int, ...] = (256, 512, 1024)
     step_tokens: int = 8192
     group_bytes: int = 2 * 1024**2
+    seed: int = 0
 
     def __post_init__(self):
         if not self.tiers or list(self.tiers) != sorted(set(self.tiers)) or self.tiers[0] < 1:
@@ -50,17 +55,18 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, packing: P
     a `step_id` are of one tier and hold `step_tokens` together, and the steps of a tier and group cost
     about the same attention. `tiers.pack_tiers` describes the layout.
 
-    A hash deals the texts into groups of about `group_bytes`, which is the only shuffle, so the result does
+    A hash deals the texts into groups of about `group_bytes`, which is their only shuffle, so the result does
     not depend on how the input is partitioned. Per group, at most one sequence needs padding, and at most
     one step of each tier is short.
 
     A null or empty text is `end_id` alone, and a long one spans many sequences. Each row is a document of
-    its own, also with a null or repeated id. Other columns are ignored, and no rows give no pieces.
+    its own, also with a null or repeated id, and a flood of identical rows is spread over all groups. Other
+    columns are ignored, and no rows give no pieces.
     """
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    size = texts.agg(F.zeroifnull(F.sum(F.octet_length("text") + DOCUMENT_BYTES))).first()[0]
+    records, _, size = scatter(texts, packing.seed, packing.group_bytes, DOCUMENT_BYTES)
     groups = max(1, math.ceil(size / packing.group_bytes))
-    dealt = texts.withColumn("group", F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)).cast("int"))
+    dealt = records.select("record.*", F.pmod("hash", F.lit(groups)).cast("int").alias("group"))
     tasks = min(groups, shuffle_partitions(docs.sparkSession))
     ordered = dealt.repartitionById(tasks, "group").sortWithinPartitions("group", "doc_id", "text")
     pack = partial(_pack_groups, vocabulary=read_vocabulary(tokenizer_file), end_id=end_id, packing=packing)
@@ -104,7 +110,7 @@ def _pack_groups(
 
 
 def _loads(runs: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """A group in loads of about `size` bytes. Only a flood of identical rows makes it more than one."""
+    """A group in loads of about `size` bytes. Only very long texts make it more than one."""
 
     def numbered() -> Iterator[pa.RecordBatch]:
         before = 0

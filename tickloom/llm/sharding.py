@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.llm.texts import whole_text
+from tickloom.llm.scatter import scatter
 
 BUCKET_BYTES = 32 * 1024**2
 
@@ -34,19 +34,14 @@ def shuffle_into_shards(docs: DataFrame, shards: int = 8, seed: int = 0, bucket_
     0 without gaps, and the order depends on the rows and arguments but not on how the input is partitioned.
 
     Every row is placed once, whatever nulls or lengths it has. Equal texts scatter like any others. Rows
-    equal in both id and text share a bucket and get a slot each. Other columns are carried along, except
-    an earlier `shard` or `slot`. No rows give no shards.
+    equal in both id and text get a slot each; they share a bucket unless they would overfill it. Other
+    columns are carried along, except an earlier `shard` or `slot`. No rows give no shards.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    count, size = docs.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length(whole_text()) + RECORD_BYTES))).first()
+    records, count, size = scatter(docs.drop("shard", "slot"), seed, bucket_bytes, RECORD_BYTES)
     buckets = max(1, math.ceil(size / bucket_bytes))
-    scatter = F.xxhash64(F.lit(seed), "doc_id", "text")
-    records = docs.drop("shard", "slot").select(
-        F.pmod(scatter, F.lit(buckets)).cast("int").alias("bucket"),
-        scatter.alias("hash"),
-        F.struct("*").alias("record"),
-    )
+    records = records.withColumn("bucket", F.pmod("hash", F.lit(buckets)).cast("int"))
 
     plans = (
         records.groupBy("bucket")
