@@ -1,6 +1,7 @@
 """The similarity join against comparing every pair of documents."""
 
-from itertools import combinations, pairwise
+from collections import Counter
+from itertools import chain, combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from tests.comparison import rows_of
 from tests.llm.corpus import ODD_TEXTS, ascii_lower, documents, edited, prose, words_of
 from tickloom.llm import jaccard
 from tickloom.llm.forests import local_stars
-from tickloom.llm.jaccard import drop_near_duplicates, similar_pairs, similarity_components
+from tickloom.llm.jaccard import drop_near_duplicates, link_counts, similar_pairs, similarity_components
 from tickloom.llm.shingles import Similarity, shingle_sets
 from tickloom.operators.components import connected_components
 from tickloom.session import small_frame
@@ -96,6 +97,8 @@ def test_pairs_and_members_give_every_link(spark, texts):
     assert rows_of(pairs, "a", "b") == sorted(expected)
     assert all(shingles_of(texts[number]) == shingles_of(texts[own]) for number, own in node.items())
     assert min(value for (value,) in rows_of(pairs, "jaccard")) == 0.8
+    degrees = Counter(chain.from_iterable(all_links(texts, Similarity())))
+    assert rows_of(link_counts(pairs, members)) == [(number, degrees[number]) for number in range(len(texts))]
 
 
 def test_a_crowd_of_near_copies_is_not_paired_off(spark, monkeypatch):

@@ -82,6 +82,20 @@ def similar_pairs(
     return _verify(ordered, corpus.sets, similarity), corpus.members
 
 
+def link_counts(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """From the results of `similar_pairs`, each `doc_id` with `n_links`, the number of documents it links with.
+
+    Copies are counted by the sizes of their nodes and never paired off.
+    """
+    sizes = members.groupBy("node").count()
+    ends = pairs.select("a", "b").union(pairs.select("b", "a")).toDF("node", "partner")
+    outer = lookup_join(ends, sizes.toDF("partner", "count"), ["partner"], spread_by=["node"]).select("node", "count")
+    inner = sizes.where("count > 1").select("node", F.col("count") - 1)
+    totals = outer.union(inner).groupBy("node").agg(F.sum("count").alias("n_links"))
+    counted = lookup_join(members, totals, ["node"], "left", spread_by=["doc_id"])
+    return counted.select("doc_id", F.zeroifnull("n_links").alias("n_links"))
+
+
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """`docs` without the documents that are not the smallest id of their component."""
     copies = similarity_components(docs, similarity).where("component_id < doc_id").select("doc_id")
