@@ -99,8 +99,10 @@ def events_of(request, sample_data, tmp_path):
     return run
 
 
-@pytest.mark.parametrize("name", ["consensus_outliers", "relayed_feed_groups"])
-def test_the_gold_table_is_scanned_at_most_twice(events_of, name):
+@pytest.mark.parametrize(
+    ("name", "most"), [("consensus_outliers", 2), ("relayed_feed_groups", 2), ("build_and_export_prices", 3)]
+)
+def test_how_often_the_gold_table_is_scanned(events_of, name, most):
     def row_counters(node):
         is_gold = node["nodeName"].startswith("Scan") and "raw_gold" in node["simpleString"]
         own = {each["accumulatorId"] for each in node["metrics"] if is_gold and each["name"] == "number of output rows"}
@@ -109,7 +111,7 @@ def test_the_gold_table_is_scanned_at_most_twice(events_of, name):
     events = events_of(name)
     planned = set().union(*(row_counters(event["sparkPlanInfo"]) for event in events if "sparkPlanInfo" in event))
     stages = (event["Stage Info"] for event in events if event["Event"] == "SparkListenerStageCompleted")
-    assert sum(counter["ID"] in planned for stage in stages for counter in stage["Accumulables"]) in (1, 2)
+    assert 1 <= sum(counter["ID"] in planned for stage in stages for counter in stage["Accumulables"]) <= most
 
 
 def test_the_load_time_filter_reaches_the_files_through_a_salted_join(events_of):

@@ -1,7 +1,7 @@
 """The hourly rebuild of all models, with checks between the layers."""
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from datetime import datetime
 from functools import partial
 from typing import NamedTuple
@@ -58,11 +58,16 @@ def build_marts_gated(
 def build_and_export_prices(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Set bad ticks aside, rebuild all marts from the rest, and export and return the combined prices."""
+    """Set bad ticks aside, rebuild all marts from the rest, and export and return the combined prices.
+
+    The combined prices are stored first. Checks and bars then read that narrow mart instead of the raw tables.
+    """
     warehouse = Warehouse.at(spark, output_dir)
     report_freshness(warehouse, data_dir, as_of)
     publish_views(warehouse, data_dir)
-    results = build_models(warehouse, quarantine_bad_ticks(warehouse, _staged_ticks(spark, data_dir)), as_of)
+    ticks = quarantine_bad_ticks(warehouse, _staged_ticks(spark, data_dir))
+    prices = warehouse.replace_mart(models.ALL_PRICES, models.combined_prices(*ticks.values()))
+    results = build_models(warehouse, models.split_prices(prices), as_of, stored=[models.ALL_PRICES])
     _record_run(warehouse, results, as_of)
     raise_on_error(results)
     return warehouse.replace_sheet(PRICE_SHEET, warehouse.read_mart(models.ALL_PRICES))
@@ -88,8 +93,13 @@ def quarantine_bad_ticks(warehouse: Warehouse, ticks: Mapping[str, DataFrame]) -
     return {name: good for name, (good, _) in split.items()}
 
 
-def build_models(warehouse: Warehouse, ticks: Mapping[str, DataFrame], as_of: datetime) -> list[StepResult]:
-    """Check the tick models, then build and check each mart whose inputs are all sound."""
+def build_models(
+    warehouse: Warehouse, ticks: Mapping[str, DataFrame], as_of: datetime, stored: Collection[str] = ()
+) -> list[StepResult]:
+    """Check the tick models, then build and check each mart whose inputs are all sound.
+
+    The marts named in `stored` have been written by this run already, and are only checked.
+    """
     sound: dict[str, DataFrame] = {}
 
     def gate(name: str, rows: DataFrame) -> list[StepResult]:
@@ -102,6 +112,8 @@ def build_models(warehouse: Warehouse, ticks: Mapping[str, DataFrame], as_of: da
         if not all(name in sound for name in mart.inputs):
             steps = [BUILD, *(check.name for check in models.model_checks(mart.name))]
             return [StepResult(mart.name, step, SKIPPED, None) for step in steps]
+        if mart.name in stored:
+            return gate(mart.name, warehouse.read_mart(mart.name))
         rows = mart.build(*(sound[name] for name in mart.inputs))
         return gate(mart.name, warehouse.replace_mart(mart.name, rows))
 
