@@ -2,9 +2,12 @@
 
 import uuid
 from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
+CONCURRENT_MOVES = 16
+
 
 class Folder:
     """A folder addressed through Hadoop's file system API. Its `path` is absolute; names are relative to it."""
@@ -49,11 +52,19 @@ class Folder:
         self._rename(draft, self._child(name))
 
     def move_into(self, target: str, patterns: Sequence[str]) -> None:
-        """Move the files that match each pattern in turn into the folder `target`."""
+        """Move the files that match each pattern in turn into the folder `target`.
+
+        Those of one pattern move side by side, since an object store copies each. The next pattern starts
+        only when all of them have arrived.
+        """
+
+        def move(name: str) -> None:
+            self._rename(self._child(name), self._new_path(f"{target}/{name}"))
+
         self._files.mkdirs(self._new_path(target))
-        for pattern in patterns:
-            for name in self.names(pattern):
-                self._rename(self._child(name), self._new_path(f"{target}/{name}"))
+        with ThreadPoolExecutor(CONCURRENT_MOVES) as pool:
+            for pattern in patterns:
+                list(pool.map(move, self.names(pattern)))
 
     def _rename(self, source, target) -> None:
         if not self._files.rename(source, target):
