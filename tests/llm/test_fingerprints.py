@@ -49,6 +49,29 @@ def test_likeness_falls_as_texts_diverge(spark):
     assert 1 > near[3] > near[4] > sum(near[5:]) / len(near[5:])
 
 
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_near_copies_that_hold_a_third_of_the_rows_stay_alike(spark, settings, threshold):
+    settings("spark.sql.autoBroadcastJoinThreshold", threshold)
+    copies = [edited(BASE, seed, 1) for seed in range(58)]
+    new_ending = " ".join([*BASE.split()[:120], prose(500, 30, 3000)])
+    unrelated = [prose(seed, 150, 3000) for seed in range(1, 121)]
+    docs = documents(spark, enumerate([BASE, *copies, new_ending, *unrelated]))
+    prints = fingerprint_documents(docs, build_lexicon(docs))
+    found = by_id(prints)
+    assert found[0]["n_terms"] == 0 and found[59]["n_terms"] > IMatch().min_terms
+    own = F.lit(found[0]["signatures"])
+    near = [value for _, value in rows_of(prints.select("doc_id", likeness("signatures", own).alias("near")))]
+    assert min(near[1:59]) > 0.5
+    assert sum(near[1:59]) / 58 > near[59] > max(near[60:])
+
+
+def test_texts_of_rare_terms_are_matched_by_those_terms(spark):
+    rare = prose(1, 40)
+    docs = documents(spark, enumerate([rare, f" {rare.upper()}!", prose(2, 40)]))
+    found = by_id(fingerprint_documents(docs, build_lexicon(documents(spark, enumerate(TEXTS)))))
+    assert found[0]["signatures"] == found[1]["signatures"] != found[2]["signatures"]
+
+
 def test_odd_texts_differ_from_each_other_but_null_is_empty(spark):
     docs = documents(spark, enumerate([*ODD_TEXTS, prose(1, 200_000)]))
     prints = fingerprint_documents(docs, build_lexicon(docs))

@@ -23,8 +23,12 @@ class IMatch:
 
     Each of `shares` draws that share of the lexicon as a subset and gives one signature. Large subsets
     match only near copies, while small ones hold few of a text's terms and survive heavy edits, so the share
-    of equal signatures falls gradually as texts diverge. The first signature of a text with fewer than
-    `min_terms` lexicon terms is that of the whole text, since so few terms cannot tell texts apart.
+    of equal signatures falls gradually as texts diverge.
+
+    The lexicon cannot stand for a text if it holds fewer than `min_terms` of its terms, or less than
+    `min_coverage` of them. A large group of near copies, for one, pushes all its shared terms out of the band,
+    which leaves each copy only its edits. The terms of such a text outside the band serve as a secondary
+    lexicon, and are drawn into the same subsets.
     """
 
     min_idf: float = 2.0
@@ -33,6 +37,7 @@ class IMatch:
     min_terms: int = 5
     shares: tuple[float, ...] = (1.0, *[0.67] * 3, *[0.1] * 2, *[0.03] * 4, *[0.01] * 6, *[0.003] * 5, *[0.001] * 3)
     seed: int = 0
+    min_coverage: float = 1 / 3
 
     def __post_init__(self):
         if not 0 < len(self.shares) <= MAX_SUBSETS:
@@ -48,11 +53,9 @@ def build_lexicon(docs: DataFrame, method: IMatch = IMatch()) -> DataFrame:
     terms = docs.select(F.explode(_distinct_terms()).alias("term")).where("term <> ''")
     counts = terms.groupBy(F.xxhash64("term").alias("term")).count()
     idf = F.log(docs.agg(F.count("*")).scalar() / F.col("count"))
-    draws = [F.xxhash64(F.lit(method.seed), F.lit(number), "term") / 2.0**64 + 0.5 for number in range(MAX_SUBSETS)]
-    bits = [F.when(draws[number] <= share, 1 << number).otherwise(0) for number, share in enumerate(method.shares)]
     banded = counts.where(F.col("count") >= method.min_docs).withColumn("idf", idf)
     banded = banded.where(F.col("idf").between(method.min_idf, method.max_idf))
-    return banded.select("term", "idf", sum(bits).alias("subsets"))
+    return banded.select("term", "idf", _subsets(F.col("term"), method).alias("subsets"))
 
 
 def fingerprint_documents(
@@ -62,33 +65,38 @@ def fingerprint_documents(
 
     A signature is the hash of the text's sorted distinct terms in the subset, or null if it has none. Terms
     are lower-cased runs of letters and digits, taken from the whole text. Equal texts have equal signatures.
+    The first signature is never null: without terms, it is the hash of the text itself.
 
     A null text is an empty one. Rows equal in `keys` and text give one row; null keys are values like any
     other. Other columns are ignored, and no rows give none.
     """
-    terms = docs.select(
+    # Hashed before the terms are exploded, or the whole text would be hashed again for each of them.
+    texts = docs.select(
         *(F.col(key).alias(f"key_{number}") for number, key in enumerate(keys)),
         F.xxhash64(whole_text()).alias("whole"),
-        F.posexplode(_distinct_terms()).alias("place", "term"),
-    ).withColumn("term", F.xxhash64("term"))
-    document = terms.columns[: len(keys) + 1]
+        _distinct_terms().alias("terms"),
+    )
+    document = texts.columns[:-1]
+    terms = texts.select(*document, F.explode_outer("terms").alias("term")).withColumn("term", F.xxhash64("term"))
 
-    # A term's code is its hash with the subset bits in place of the last ones.
-    code = F.shiftleft(F.shiftright("term", MAX_SUBSETS), MAX_SUBSETS).bitwiseOR(F.col("subsets"))
-    codes = lexicon.select("term", code.alias("code"))
+    codes = lexicon.select("term", _code(F.col("term"), F.col("subsets")).alias("code"))
     looked_up = lookup_join(terms, codes, ["term"], "left", spread_by=document, broadcast_bytes=SIDE_TABLE_BYTES)
-    # The first term stays even if unknown, so that no document is lost.
-    known = looked_up.where("code IS NOT NULL OR place = 0")
-    held = known.groupBy(document).agg(F.sort_array(F.collect_set("code")).alias("codes"))
+    outside = F.when(F.col("code").isNull() & (F.col("term") != F.xxhash64(F.lit(""))), F.col("term"))
+    split = looked_up.groupBy(document).agg(F.collect_set("code").alias("known"), F.collect_set(outside).alias("other"))
+
+    n_terms = F.size("known")
+    is_covered = (n_terms >= method.min_terms) & (n_terms >= method.min_coverage * (n_terms + F.size("other")))
+    secondary = F.transform("other", lambda term: _code(term, _subsets(term, method)))
+    chosen = F.when(is_covered, F.col("known")).otherwise(F.concat("known", secondary))
+    held = split.select(*document, n_terms.alias("n_terms"), F.sort_array(chosen).alias("codes"))
 
     def signature(number: int) -> Column:
         members = F.filter("codes", lambda code: code.bitwiseAND(1 << number) != 0)
         return F.nullif(F.xxhash64(members), F.xxhash64(F.array().cast("array<long>")))
 
-    first = F.when(F.size("codes") >= method.min_terms, signature(0))
-    signatures = F.array(F.coalesce(first, "whole"), *map(signature, range(1, len(method.shares))))
+    signatures = F.array(F.coalesce(signature(0), "whole"), *map(signature, range(1, len(method.shares))))
     named = [F.col(column).alias(key) for column, key in zip(document, keys)]
-    return held.select(*named, F.size("codes").alias("n_terms"), signatures.alias("signatures"))
+    return held.select(*named, "n_terms", signatures.alias("signatures"))
 
 
 def likeness(first: Column | str, second: Column | str) -> Column:
@@ -103,6 +111,17 @@ def as_text(signatures: Column | str) -> Column:
     return F.lower(F.array_join(F.transform(signatures, lambda signature: F.hex(signature)), ".", ""))
 
 
+def _subsets(term: Column, method: IMatch) -> Column:
+    """One bit for each subset that the hashed term is drawn into."""
+    draws = [F.xxhash64(F.lit(method.seed), F.lit(number), term) / 2.0**64 + 0.5 for number in range(MAX_SUBSETS)]
+    return sum(F.when(draws[number] <= share, 1 << number).otherwise(0) for number, share in enumerate(method.shares))
+
+
+def _code(term: Column, subsets: Column) -> Column:
+    """The term's hash with the subset bits in place of the last ones."""
+    return F.shiftleft(F.shiftright(term, MAX_SUBSETS), MAX_SUBSETS).bitwiseOR(subsets)
+
+
 def _distinct_terms() -> Column:
     """Never an empty list: a text without terms gives one empty term."""
     return F.array_distinct(F.split(F.lower(whole_text()), SEPARATORS))
