@@ -101,6 +101,12 @@ def test_pairs_and_members_give_every_link(spark, texts):
     assert rows_of(link_counts(pairs, members)) == [(number, degrees[number]) for number in range(len(texts))]
 
 
+def test_link_counts_within_components_equal_those_of_all_pairs(spark, texts):
+    found = jaccard.components_with_link_counts(documents(spark, enumerate(texts)), block_sets=8)
+    degrees = Counter(chain.from_iterable(all_links(texts, Similarity())))
+    assert rows_of(found) == [(*row, degrees[row[0]]) for row in components_of(texts)]
+
+
 def test_a_crowd_of_near_copies_is_not_paired_off(spark, monkeypatch):
     verify, proposed = jaccard._verify, []
     monkeypatch.setattr(jaccard, "_verify", lambda pairs, *rest: proposed.append(pairs.count()) or verify(pairs, *rest))
@@ -120,3 +126,4 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
 
 def test_no_rows(spark):
     assert similarity_components(documents(spark, [])).count() == 0
+    assert rows_of(jaccard.components_with_link_counts(documents(spark, []))) == []

@@ -21,6 +21,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.llm.degrees import count_links
 from tickloom.llm.forests import local_stars
 from tickloom.llm.shingles import Similarity, overlaps, probes, signatures
 from tickloom.llm.texts import annotate
@@ -53,6 +54,32 @@ def similarity_components(
     nodes of different components, until one of them has left no pair out.
     """
     corpus = _prepare(docs, similarity)
+    labels = _label(corpus, similarity, block_sets)
+    labelled = lookup_join(corpus.members, labels.where("component < node"), ["node"], "left", spread_by=["doc_id"])
+    return labelled.select("doc_id", "n_shingles", F.coalesce("component", "node").alias("component_id"))
+
+
+def components_with_link_counts(
+    docs: DataFrame, similarity: Similarity = Similarity(), block_sets: int = BLOCK_SETS
+) -> DataFrame:
+    """Like `similarity_components`, with `n_links`: the exact number of documents that each links with.
+
+    No link leaves a component, so only the different sets within each are compared.
+    """
+    corpus = _prepare(docs, similarity)
+    labels, members = _label(corpus, similarity, block_sets), materialize(corpus.members)
+    nodes = materialize(labels.join(members.groupBy("node").agg(F.count("*").alias("copies")), "node"))
+    linked = labels.join(count_links(nodes, corpus.sets, similarity, block_sets), "node")
+    return lookup_join(members, linked, ["node"], "left", spread_by=["doc_id"]).select(
+        "doc_id",
+        "n_shingles",
+        F.coalesce("component", "node").alias("component_id"),
+        F.zeroifnull("n_links").alias("n_links"),
+    )
+
+
+def _label(corpus: Corpus, similarity: Similarity, block_sets: int) -> DataFrame:
+    """Each `node` with its `component`."""
     labels = corpus.nodes.select("node", F.col("node").alias("component"))
 
     def merged(tokens: DataFrame, labels: DataFrame, reach: int) -> tuple[DataFrame, bool]:
@@ -65,9 +92,7 @@ def similarity_components(
     while not complete:
         labels, complete = merged(prefixes, labels, reach)
         reach *= REACH_GROWTH
-
-    labelled = lookup_join(corpus.members, labels.where("component < node"), ["node"], "left", spread_by=["doc_id"])
-    return labelled.select("doc_id", "n_shingles", F.coalesce("component", "node").alias("component_id"))
+    return labels
 
 
 def similar_pairs(

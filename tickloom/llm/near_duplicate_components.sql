@@ -18,11 +18,13 @@ WITH RECURSIVE texts AS (
     SELECT a, b
     FROM shared JOIN sizes x ON x.doc_id = a JOIN sizes y ON y.doc_id = b
     WHERE 100 * overlap >= 80 * (x.n_shingles + y.n_shingles - overlap)
+), degrees AS (
+    SELECT a AS doc_id, count(*) AS degree FROM links GROUP BY a
 ), reached (doc_id, other) AS (
     SELECT doc_id, doc_id FROM sizes
     UNION
     SELECT doc_id, b FROM reached JOIN links ON a = other
 )
-SELECT doc_id, n_shingles, min(other) AS component_id
-FROM sizes JOIN reached USING (doc_id)
+SELECT doc_id, n_shingles, min(other) AS component_id, coalesce(degree, 0) AS n_links
+FROM sizes JOIN reached USING (doc_id) LEFT JOIN degrees USING (doc_id)
 GROUP BY ALL

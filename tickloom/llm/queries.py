@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.llm.jaccard import similarity_components
+from tickloom.llm.jaccard import components_with_link_counts
 from tickloom.llm.licenses import scan_licenses
 from tickloom.llm.line_dedup import dedup_lines
 from tickloom.llm.main_text import extract_main_text
@@ -36,8 +36,8 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of near copies: 5-word shingles with a Jaccard similarity of at least 0.8."""
-    return similarity_components(read_documents(spark, data_dir))
+    """Each document's group of near copies and number of links: 5-word shingles, Jaccard similarity from 0.8."""
+    return components_with_link_counts(read_documents(spark, data_dir))
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
