@@ -20,6 +20,7 @@ from tests.tables import utc, wall
 from tickloom.plans.fx.snapshots import unify_fx_archive
 from tickloom.plans.upkeep.retention import list_superseded_folders
 from tickloom.session import run_together, shared_folder, small_frame
+from tickloom.sources import fx_archive
 from tickloom.sources.files import Folder
 from tickloom.sources.fx_archive import read_fx_archive
 from tickloom.sources.jdbc import Database, open_database
@@ -239,6 +240,19 @@ def test_an_archive_is_read_whatever_each_files_schema(spark, tmp_path):
     ]
 
 
+def test_an_archive_is_scanned_in_bounded_batches_that_list_only_their_own_files(spark, tmp_path, monkeypatch):
+    rates = {"a": 1, "a*": 2, "[a]": 3, "{a,b}": 4, "100%25 +ทอง": 5, "00:00:05": 6.5, "b?": 7.5}
+    for name, rate in rates.items():
+        pq.write_table(pa.table({"license": ["long small print"], "rates": [{"THB": rate}]}), tmp_path / name)
+    scan, scans = fx_archive._scan, []
+    monkeypatch.setattr(fx_archive, "FILES_PER_SCAN", 2, raising=False)
+    monkeypatch.setattr(fx_archive, "_scan", lambda *given: scans.append(scan(*given)) or scans[-1])
+    assert rows_of(read_fx_archive(spark, str(tmp_path)), "file_name", "rate") == sorted(rates.items())
+    assert sorted(len(each.inputFiles()) for each in scans) == [1, 2, 2, 2]
+    for plan in map(physical_plan, scans):
+        assert "FileScan parquet" in plan and "license" not in plan and "Arrow" not in plan
+
+
 def test_scratch_output_goes_to_the_folder_that_the_session_names(spark):
     assert Warehouse.at(spark, None).root.startswith(spark.conf.get("spark.checkpoint.dir"))
 

@@ -7,9 +7,10 @@ group with the union of its columns.
 """
 
 import json
-from dataclasses import dataclass, field
-from functools import reduce
-from urllib.parse import urlparse
+import math
+from collections.abc import Iterator
+from itertools import groupby, islice
+from urllib.parse import quote, unquote, urlparse
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -19,10 +20,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.functions.clock import from_wall_clock
-from tickloom.session import ship_package, small_frame
+from tickloom.session import materialize, ship_package, small_frame, work_folder
 from tickloom.sources.files import Folder
 
 LONG_RATES = "file_name string, create_at_bi timestamp, timestamp bigint, base string, currency string, rate double"
+FILES_PER_SCAN = 1_000
 
 _HEADER = ("create_at_bi", "timestamp", "base")
 _RATE = "rates."
@@ -31,14 +33,11 @@ _SPARK_TYPES = {"INT32": "int", "INT64": "bigint", "FLOAT": "float", "DOUBLE": "
 
 # Hadoop's usual local file system looks for a checksum file beside each file, which fails on a colon in its name.
 _WITHOUT_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+# Spark would otherwise take brackets or a star in a file's name for a pattern.
+_LITERAL_PATHS = {"__globPaths__": "false"}
 
-
-@dataclass
-class _Group:
-    """Files that can be scanned together. `columns` has the spelling and type of each lower-cased name."""
-
-    columns: dict[str, tuple[str, str]] = field(default_factory=dict)
-    file_ids: list[str] = field(default_factory=list)
+# The spelling and type of each lower-cased column name.
+_Columns = dict[str, tuple[str, str]]
 
 
 def read_fx_archive(spark: SparkSession, archive_dir: str) -> DataFrame:
@@ -49,25 +48,51 @@ def read_fx_archive(spark: SparkSession, archive_dir: str) -> DataFrame:
 def read_snapshot_files(spark: SparkSession, archive_dir: str, file_names: DataFrame | None = None) -> DataFrame:
     """Like `read_fx_archive`, or only for the files in `file_names`; a snapshot without rates gives one row.
 
-    What is collected is one short id per file, less than the listing that any scan of them holds.
+    The archive is listed once, and only its distinct layouts are collected. The files are then scanned by their
+    paths, a bounded batch at a time, into a table in the shared folder.
     """
     ship_package(spark)
     files = _reader(spark, archive_dir).format("binaryFile").load(archive_dir)
-    files = files.select(_file_name(), _file_id().alias("file_id"), "_metadata.file_path")
+    files = files.select(_file_name(), "_metadata.file_path")
     if file_names is not None:
         files = files.join(file_names, "file_name", "left_semi")
-    layouts = files.groupBy(F.arrow_udf(_layouts, "string")("file_path")).agg(F.collect_list("file_id"))
-
-    groups: list[_Group] = []
-    for layout, file_ids in sorted(layouts.collect()):
+    files = files.select("file_path", F.arrow_udf(_layouts, "string")("file_path").alias("layout"))
+    files = materialize(files.hint("rebalance"))
+    counts = dict(files.groupBy("layout").count().collect())
+    nothing = small_frame(spark, [], LONG_RATES)
+    if not counts:
+        return nothing
+
+    groups, numbers = _group_layouts(sorted(counts))
+    grouped = files.join(F.broadcast(small_frame(spark, numbers.items(), "layout string, number int")), "layout")
+    folder = work_folder(spark, "fx-rates")
+    for number, paths in _batches(grouped.select("number", "file_path"), sum(counts.values())):
+        rates = _scan(spark, archive_dir, groups[number], paths).toDF(*nothing.columns)
+        rates.hint("rebalance").write.mode("append").parquet(folder)
+    return spark.read.schema(LONG_RATES).parquet(folder)
+
+
+def _group_layouts(layouts: list[str]) -> tuple[list[_Columns], dict[str, int]]:
+    """The columns of each group of files that can be scanned together, and the number of each layout's group."""
+    groups: list[_Columns] = []
+    numbers = {}
+    for layout in layouts:
         columns = {name.lower(): (name, kind) for name, kind in json.loads(layout).items()}
-        fitting = (group for group in groups if group.columns | columns == columns | group.columns)
-        if not (group := next(fitting, None)):
-            groups.append(group := _Group())
-        group.columns |= columns
-        group.file_ids += file_ids
-    scans = (_scan(spark, archive_dir, group) for group in groups)
-    return reduce(DataFrame.union, scans, small_frame(spark, [], LONG_RATES))
+        fitting = (number for number, group in enumerate(groups) if group | columns == columns | group)
+        numbers[layout] = number = next(fitting, len(groups))
+        if number == len(groups):
+            groups.append({})
+        groups[number] |= columns
+    return groups, numbers
+
+
+def _batches(files: DataFrame, count: int) -> Iterator[tuple[int, list[str]]]:
+    """A group's number with at most `FILES_PER_SCAN` of its paths. About as many are fetched at a time."""
+    ordered = files.repartitionByRange(math.ceil(count / FILES_PER_SCAN), "number", "file_path")
+    rows = ordered.sortWithinPartitions("number", "file_path").toLocalIterator()
+    for number, own in groupby(rows, lambda row: row.number):
+        while paths := [unquote(row.file_path) for row in islice(own, FILES_PER_SCAN)]:
+            yield number, paths
 
 
 def _reader(spark: SparkSession, archive_dir: str) -> DataFrameReader:
@@ -75,17 +100,13 @@ def _reader(spark: SparkSession, archive_dir: str) -> DataFrameReader:
     return spark.read.options(recursiveFileLookup=True, **_WITHOUT_CHECKSUMS if is_local else {})
 
 
-def _file_id() -> Column:
-    return F.md5("_metadata.file_path")
-
-
 def _file_name() -> Column:
     return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name")
 
 
 def _layouts(uris: pa.Array) -> pa.Array:
     def layout(uri: str) -> str:
-        file_system, path = FileSystem.from_uri(uri)
+        file_system, path = FileSystem.from_uri(quote(uri, safe=":/@%"))
         columns = pq.read_metadata(path, filesystem=file_system).schema
         kinds = {column.path: _kind(column) for column in columns if column.path.split(".")[0] in (*_HEADER, "rates")}
         if any(name.startswith(_RATE) for name in kinds):
@@ -104,9 +125,8 @@ def _kind(column: pq.ColumnSchema) -> str:
     return _SPARK_TYPES[column.physical_type]
 
 
-def _scan(spark: SparkSession, archive_dir: str, group: _Group) -> DataFrame:
-    """The filter on the file ids is applied to the listing, so the other groups' files are never opened."""
-    kinds = {name: kind for name, kind in group.columns.values() if kind != _VOID}
+def _scan(spark: SparkSession, archive_dir: str, group: _Columns, paths: list[str]) -> DataFrame:
+    kinds = {name: kind for name, kind in group.values() if kind != _VOID}
     if _NANOS in kinds.values():
         spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
     currencies = [name.removeprefix(_RATE) for name in kinds if name.startswith(_RATE)]
@@ -114,9 +134,8 @@ def _scan(spark: SparkSession, archive_dir: str, group: _Group) -> DataFrame:
     columns = [f"{name} {kinds[name].replace(_NANOS, 'bigint')}" for name in _HEADER if name in kinds]
     columns += [f"rates struct<{record}>"] if currencies else []
     schema = StructType.fromDDL(f"struct<{', '.join(columns)}>")
-    file_ids = ", ".join(f"'{file_id}'" for file_id in group.file_ids)
-    files = _reader(spark, archive_dir).schema(schema).parquet(archive_dir)
-    rows = files.select("*", _file_name(), _file_id().alias("file_id")).where(f"file_id IN ({file_ids})")
+    files = _reader(spark, archive_dir).options(**_LITERAL_PATHS).schema(schema).parquet(*paths)
+    rows = files.select("*", _file_name())
 
     loaded_at, timestamp, base = (F.col(name) if name in kinds else F.lit(None) for name in _HEADER)
     if kinds.get("create_at_bi") == "string":
