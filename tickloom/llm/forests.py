@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.texts import Columns, map_batches
+from tickloom.session import shuffle_partitions
 
 LINKS_PER_TASK = 1_000_000
 
 
 def local_stars(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """No more links `(a, b)` than given, which connect the same nodes. No node may be `b` very often."""
-    tasks = max(1, math.ceil(links.count() / links_per_task))
+    tasks = max(shuffle_partitions(links.sparkSession), math.ceil(links.count() / links_per_task))
     dealt = links.select("a", "b").repartitionById(tasks, F.pmod(F.xxhash64("b"), F.lit(tasks)).cast("int"))
     return map_batches(dealt, _stars, "a long, b long")
 
