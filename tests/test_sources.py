@@ -22,7 +22,7 @@ from tickloom.plans.upkeep.retention import list_superseded_folders
 from tickloom.session import run_together, shared_folder, small_frame
 from tickloom.sources import fx_archive
 from tickloom.sources.files import Folder
-from tickloom.sources.fx_archive import read_fx_archive
+from tickloom.sources.fx_archive import read_fx_archive, read_snapshot_files
 from tickloom.sources.jdbc import Database, open_database
 from tickloom.sources.sheets import export_replace, sheet_folder
 from tickloom.sources.store import AppendTable, MergeTable
@@ -253,6 +253,70 @@ def test_an_archive_is_scanned_in_bounded_batches_that_list_only_their_own_files
         assert "FileScan parquet" in plan and "license" not in plan and "Arrow" not in plan
 
 
+def test_many_small_files_cost_no_task_each(spark, tmp_path):
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+
+    def tasks_to_read(count):
+        rates = {f"00:{number:04d}": number for number in range(count)}
+        for name, rate in rates.items():
+            pq.write_table(pa.table({"rates": [{"THB": rate}]}), tmp_path / name)
+        names, group = small_frame(spark, zip([*rates, "absent"]), "file_name string"), f"reading-{count}-files"
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            for rows in (read_snapshot_files(spark, str(tmp_path), names), read_fx_archive(spark, str(tmp_path))):
+                assert dict(rows.select("file_name", "rate").collect()) == rates and rows.count() == count
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+        return sum(stage.numCompletedTasks for stage in map(tracker.getStageInfo, stages) if stage)
+
+    fewer = tasks_to_read(200)
+    assert 0 < tasks_to_read(600) < fewer + 20
+
+
+def test_tasks_and_scans_read_the_same_values_and_a_large_file_is_still_scanned(spark, tmp_path, monkeypatch):
+    at = wall("2024-03-10 02:30:00.000001")
+    files = {
+        "00:00:05": {"create_at_bi": ["2024-03-10T02:30:00"], "timestamp": [1], "rates": [{"THB": 35, "ZWL": 0.0}]},
+        "100%25 +ทอง": {"create_at_bi": [at] * 3, "rates": [{"A.B": 1.5, "IRR": 2**60 + 1}, None, {"IRR": 2}]},
+        "[a]*": {"create_at_bi": pa.array([-1_500], pa.timestamp("ns")), "timestamp": [1.9], "rates": [{"A": None}]},
+        "zoned": {"create_at_bi": pa.array([5], pa.timestamp("s", "Asia/Bangkok")), "timestamp": [at], "base": [7]},
+        "seconds": {"create_at_bi": [1_700_000_000], "timestamp": [" 12 "], "base": [None], "rates": [None]},
+        "coded": {"base": pa.array(["USD"]).dictionary_encode(), "timestamp": pa.array([3], pa.int16())},
+        "long": {"timestamp": range(1_200), "rates": [{"THB": number, "EUR": number / 7} for number in range(1_200)]},
+        "no rows": {"timestamp": pa.array([], pa.int64())},
+        "no values": {"license": ["long small print"] * 2},
+        "large": {"license": [os.urandom(2**21)], "rates": [{"THB": 36.5}]},
+    }
+    for name, columns in files.items():
+        pq.write_table(pa.table(columns), tmp_path / name)
+    far = pa.table({"create_at_bi": [wall("2500-01-01")]})
+    pq.write_table(far, tmp_path / "int96", use_deprecated_int96_timestamps=True)
+    scanned = read_snapshot_files(spark, str(tmp_path))
+
+    for number in range(40):
+        pq.write_table(pa.table({"timestamp": pa.array([], pa.int64())}), tmp_path / f"no rows {number}")
+    scan, paths = fx_archive._scan, []
+    monkeypatch.setattr(fx_archive, "_scan", lambda *given: paths.extend(given[-1]) or scan(*given))
+    assert rows_of(read_snapshot_files(spark, str(tmp_path))) == rows_of(scanned)
+    assert scanned.count() == 2_414 and [Path(path).name for path in paths] == ["large"]
+
+
+def test_an_archive_is_searched_at_every_depth_except_for_hidden_and_empty_files(spark, tmp_path):
+    archive = tmp_path / "old 100% ทอง"
+    for name in ("a", "2024/a", "2024/01 %20/b", "_day=1/c", "_draft", ".d", "e._COPYING_", "_temporary/f"):
+        (archive / name).parent.mkdir(parents=True, exist_ok=True)
+        pq.write_table(pa.table({"base": [name], "rates": [{"THB": 35}]}), archive / name)
+    (archive / "empty").touch()
+    assert values_of(read_fx_archive(spark, str(archive)), "base") == ["2024/01 %20/b", "2024/a", "_day=1/c", "a"]
+    assert values_of(read_fx_archive(spark, f"{archive}/20*"), "base") == ["2024/01 %20/b", "2024/a"]
+    names = small_frame(spark, zip(["a", "a", "2024", "_day=1/c", "_draft", "empty", None]), "file_name string")
+    assert values_of(read_snapshot_files(spark, str(archive), names), "base") == ["2024/a", "a"]
+    with pytest.raises(PySparkException, match="PATH_NOT_FOUND"):
+        read_fx_archive(spark, str(tmp_path / "absent"))
+
+
 def test_scratch_output_goes_to_the_folder_that_the_session_names(spark):
     assert Warehouse.at(spark, None).root.startswith(spark.conf.get("spark.checkpoint.dir"))
 

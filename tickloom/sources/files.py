@@ -21,6 +21,9 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._child(name))
 
+    def is_folder(self) -> bool:
+        return self._files.isDirectory(self._child(""))
+
     def names(self, pattern: str) -> Iterator[str]:
         """Everything that matches a glob pattern, the greatest first and fetched only as far as it is used."""
         matches = self._files.globStatus(self._child(pattern)) or []

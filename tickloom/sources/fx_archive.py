@@ -4,32 +4,56 @@ A loader that infers types per payload stores `rates` as a record with one field
 where the rate happened to be whole. Spark's Parquet reader can neither merge nor widen such schemas. So tasks
 read just the files' footers, files whose types do not contradict each other are grouped, and Spark scans each
 group with the union of its columns.
+
+Planning such a scan costs a task and some kilobytes for every path, about as much as a one-row file holds. So
+small files, unless they are few, are decoded by the tasks that get their paths. Spark converts the values either way.
 """
 
 import json
 import math
 from collections.abc import Iterator
 from itertools import groupby, islice
-from urllib.parse import quote, unquote, urlparse
+from urllib.parse import urlparse
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from tickloom.functions.clock import from_wall_clock
 from tickloom.session import materialize, ship_package, small_frame, work_folder
 from tickloom.sources.files import Folder
+from tickloom.sources.listing import list_files, open_file
 
 LONG_RATES = "file_name string, create_at_bi timestamp, timestamp bigint, base string, currency string, rate double"
 FILES_PER_SCAN = 1_000
+FILES_PER_TASK = 1_000
+SMALL_FILE_BYTES = 2**20
+SNAPSHOTS_PER_BATCH = 500
+# Up to this many paths, Spark plans a scan without a task for each.
+FEW_FILES = 32
 
 _HEADER = ("create_at_bi", "timestamp", "base")
 _RATE = "rates."
 _VOID, _NANOS = "void", "nanoseconds"
 _SPARK_TYPES = {"INT32": "int", "INT64": "bigint", "FLOAT": "float", "DOUBLE": "double", "BYTE_ARRAY": "string"}
+_ARROW_TYPES = {
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "float": pa.float32(),
+    "double": pa.float64(),
+    "string": pa.string(),
+    "timestamp": pa.timestamp("us", "UTC"),
+    _NANOS: pa.int64(),
+}
+# A decoded snapshot has each header value in the column for the type that its file gave it.
+_DECODED = pa.schema(
+    {"file_name": pa.string(), "currencies": pa.list_(pa.string()), "rates": pa.list_(pa.float64())}
+    | {f"{name}_{kind}": stored for name in _HEADER for kind, stored in _ARROW_TYPES.items()}
+)
 
 # Hadoop's usual local file system looks for a checksum file beside each file, which fails on a colon in its name.
 _WITHOUT_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
@@ -48,30 +72,53 @@ def read_fx_archive(spark: SparkSession, archive_dir: str) -> DataFrame:
 def read_snapshot_files(spark: SparkSession, archive_dir: str, file_names: DataFrame | None = None) -> DataFrame:
     """Like `read_fx_archive`, or only for the files in `file_names`; a snapshot without rates gives one row.
 
-    The archive is listed once, and only its distinct layouts are collected. The files are then scanned by their
-    paths, a bounded batch at a time, into a table in the shared folder.
+    Tasks list the archive once, and the files are read into a table in the shared folder. The only paths that
+    are collected, a bounded batch at a time, are those of large files and of at most `FEW_FILES` small ones.
     """
     ship_package(spark)
-    files = _reader(spark, archive_dir).format("binaryFile").load(archive_dir)
-    files = files.select(_file_name(), "_metadata.file_path")
+    files = _archived_files(spark, archive_dir).withColumn("file_name", F.substring_index("path", "/", -1))
     if file_names is not None:
         files = files.join(file_names, "file_name", "left_semi")
-    files = files.select("file_path", F.arrow_udf(_layouts, "string")("file_path").alias("layout"))
     files = materialize(files.hint("rebalance"))
-    counts = dict(files.groupBy("layout").count().collect())
-    nothing = small_frame(spark, [], LONG_RATES)
-    if not counts:
-        return nothing
+    is_small = F.col("length") < SMALL_FILE_BYTES
+    count, small_count = files.agg(F.count("*"), F.count_if(is_small)).first()
+    if not count:
+        return small_frame(spark, [], LONG_RATES)
 
-    groups, numbers = _group_layouts(sorted(counts))
-    grouped = files.join(F.broadcast(small_frame(spark, numbers.items(), "layout string, number int")), "layout")
     folder = work_folder(spark, "fx-rates")
-    for number, paths in _batches(grouped.select("number", "file_path"), sum(counts.values())):
-        rates = _scan(spark, archive_dir, groups[number], paths).toDF(*nothing.columns)
-        rates.hint("rebalance").write.mode("append").parquet(folder)
+    if small_count > FEW_FILES:
+        _read_in_tasks(_spread(files.where(is_small), small_count)).write.parquet(folder)
+        files, count = files.where(~is_small), count - small_count
+    if count:
+        for rates in _scans(spark, archive_dir, _spread(files, count)):
+            rates.hint("rebalance").write.mode("append").parquet(folder)
     return spark.read.schema(LONG_RATES).parquet(folder)
 
 
+def _archived_files(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """The `path` and `length` of each file. A pattern, a single file or a wrong path is left to Spark."""
+    archive = Folder(spark, archive_dir)
+    if archive.is_folder():
+        return list_files(spark, archive.path)
+    return _reader(spark, archive_dir).format("binaryFile").load(archive_dir).select("path", "length")
+
+
+def _spread(files: DataFrame, count: int) -> DataFrame:
+    """Deal files out by their number, since the size of a path says nothing about the work of opening it."""
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return files.repartition(max(min(count, cores), math.ceil(count / FILES_PER_TASK)))
+
+
+def _scans(spark: SparkSession, archive_dir: str, files: DataFrame) -> Iterator[DataFrame]:
+    """The rates of `files`, as one scan for each batch of files that can be scanned together."""
+    files = materialize(files.select("path", F.arrow_udf(_layouts, "string")("path").alias("layout")))
+    counts = dict(files.groupBy("layout").count().collect())
+    groups, numbers = _group_layouts(sorted(counts))
+    grouped = files.join(F.broadcast(small_frame(spark, numbers.items(), "layout string, number int")), "layout")
+    for number, paths in _batches(grouped.select("number", "path"), sum(counts.values())):
+        yield _scan(spark, archive_dir, groups[number], paths)
+
+
 def _group_layouts(layouts: list[str]) -> tuple[list[_Columns], dict[str, int]]:
     """The columns of each group of files that can be scanned together, and the number of each layout's group."""
     groups: list[_Columns] = []
@@ -88,10 +135,10 @@ def _group_layouts(layouts: list[str]) -> tuple[list[_Columns], dict[str, int]]:
 
 def _batches(files: DataFrame, count: int) -> Iterator[tuple[int, list[str]]]:
     """A group's number with at most `FILES_PER_SCAN` of its paths. About as many are fetched at a time."""
-    ordered = files.repartitionByRange(math.ceil(count / FILES_PER_SCAN), "number", "file_path")
-    rows = ordered.sortWithinPartitions("number", "file_path").toLocalIterator()
+    ordered = files.repartitionByRange(math.ceil(count / FILES_PER_SCAN), "number", "path")
+    rows = ordered.sortWithinPartitions("number", "path").toLocalIterator()
     for number, own in groupby(rows, lambda row: row.number):
-        while paths := [unquote(row.file_path) for row in islice(own, FILES_PER_SCAN)]:
+        while paths := [row.path for row in islice(own, FILES_PER_SCAN)]:
             yield number, paths
 
 
@@ -104,16 +151,19 @@ def _file_name() -> Column:
     return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name")
 
 
-def _layouts(uris: pa.Array) -> pa.Array:
-    def layout(uri: str) -> str:
-        file_system, path = FileSystem.from_uri(quote(uri, safe=":/@%"))
-        columns = pq.read_metadata(path, filesystem=file_system).schema
-        kinds = {column.path: _kind(column) for column in columns if column.path.split(".")[0] in (*_HEADER, "rates")}
-        if any(name.startswith(_RATE) for name in kinds):
-            kinds["rates"] = "record"
-        return json.dumps(kinds, sort_keys=True)
+def _layouts(paths: pa.Array) -> pa.Array:
+    def layout(path: str) -> str:
+        with open_file(path) as file:
+            return json.dumps(_layout(pq.read_metadata(file).schema), sort_keys=True)
+
+    return pa.array(map(layout, paths.to_pylist()), pa.string())
+
 
-    return pa.array(map(layout, uris.to_pylist()), pa.string())
+def _layout(columns: pq.ParquetSchema) -> dict[str, str]:
+    kinds = {column.path: _kind(column) for column in columns if column.path.split(".")[0] in (*_HEADER, "rates")}
+    if any(name.startswith(_RATE) for name in kinds):
+        kinds["rates"] = "record"
+    return kinds
 
 
 def _kind(column: pq.ColumnSchema) -> str:
@@ -135,20 +185,74 @@ def _scan(spark: SparkSession, archive_dir: str, group: _Columns, paths: list[st
     columns += [f"rates struct<{record}>"] if currencies else []
     schema = StructType.fromDDL(f"struct<{', '.join(columns)}>")
     files = _reader(spark, archive_dir).options(**_LITERAL_PATHS).schema(schema).parquet(*paths)
-    rows = files.select("*", _file_name())
-
-    loaded_at, timestamp, base = (F.col(name) if name in kinds else F.lit(None) for name in _HEADER)
-    if kinds.get("create_at_bi") == "string":
-        loaded_at = from_wall_clock(loaded_at.cast("timestamp_ntz"), "UTC")
-    elif kinds.get("create_at_bi") == _NANOS:
-        loaded_at = F.expr("timestamp_micros(create_at_bi div 1000)")
+    header = [_converted(name, kinds.get(name), F.col(name) if name in kinds else F.lit(None)) for name in _HEADER]
     rates = F.expr("array(rates.*)" if currencies else "array()").cast("array<double>")
-    entries = F.arrays_zip(F.lit(currencies).cast("array<string>"), rates)
-    entries = entries.cast("array<struct<currency: string, rate: double>>")
-    return rows.select(
-        "file_name",
-        loaded_at.cast("timestamp"),
-        timestamp.cast("bigint"),
-        base.cast("string"),
-        F.inline_outer(F.filter(entries, lambda entry: entry["rate"].isNotNull())),
-    )
+    return _long_rates(files.select("*", _file_name()), header, F.lit(currencies).cast("array<string>"), rates)
+
+
+def _read_in_tasks(files: DataFrame) -> DataFrame:
+    snapshots = files.mapInArrow(_decode, from_arrow_schema(_DECODED))
+    header = [
+        F.coalesce(*(_converted(name, kind, F.col(f"{name}_{kind}")) for kind in _ARROW_TYPES)) for name in _HEADER
+    ]
+    return _long_rates(snapshots, header, F.col("currencies"), F.col("rates"))
+
+
+def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The snapshots of the given files, gathered so that a one-row file does not make a batch of its own."""
+
+    def joined(parts: list[pa.Table]) -> list[pa.RecordBatch]:
+        whole = pa.concat_tables([_DECODED.empty_table(), *parts], promote_options="default")
+        return whole.combine_chunks().to_batches()
+
+    parts, count = [], 0
+    for file in (file for batch in batches for file in batch.to_pylist()):
+        for part in _snapshots(file["file_name"], file["path"]):
+            parts.append(part)
+            count += len(part)
+            if count >= SNAPSHOTS_PER_BATCH:
+                yield from joined(parts)
+                parts, count = [], 0
+    yield from joined(parts)
+
+
+def _snapshots(file_name: str, path: str) -> Iterator[pa.Table]:
+    """The rows of a small file, with those columns of `_DECODED` that it has values for."""
+    with open_file(path) as source:
+        file = pq.ParquetFile(source.read_buffer(), coerce_int96_timestamp_unit="us")
+    kinds = {name: kind for name, kind in _layout(file.schema).items() if kind != _VOID}
+    fields = [name for name in kinds if name.startswith(_RATE)]
+    currencies = pa.scalar([name.removeprefix(_RATE) for name in fields], pa.list_(pa.string()))
+    for batch in file.iter_batches(SNAPSHOTS_PER_BATCH, columns=[*_HEADER, "rates"], use_threads=False):
+        rows, count = pa.Table.from_batches([batch]).flatten(), batch.num_rows
+        by_field = pa.chunked_array([_as(rows[name].chunk(0), pa.float64()) for name in fields], pa.float64())
+        by_row = by_field.combine_chunks().take(np.arange(len(by_field)).reshape(len(fields), count).T.ravel())
+        columns = {
+            "file_name": pa.repeat(file_name, count),
+            "currencies": pa.repeat(currencies, count),
+            "rates": pa.ListArray.from_arrays(np.arange(count + 1, dtype=np.int32) * len(fields), by_row),
+        }
+        for name in kinds.keys() & _HEADER:
+            columns[f"{name}_{kinds[name]}"] = _as(batch[name], _ARROW_TYPES[kinds[name]])
+        yield pa.table(columns)
+
+
+def _as(values: pa.Array, wanted: pa.DataType) -> pa.Array:
+    return values if values.type == wanted else values.cast(wanted, safe=False)
+
+
+def _converted(name: str, kind: str | None, stored: Column) -> Column:
+    """A header value that a file stores as `kind`, in the type that it has in the long table."""
+    if name != "create_at_bi":
+        return stored.cast("bigint" if name == "timestamp" else "string")
+    if kind == "string":
+        return from_wall_clock(stored.cast("timestamp_ntz"), "UTC")
+    if kind == _NANOS:
+        return F.timestamp_micros(F.call_function("div", stored, F.lit(1000)))
+    return stored.cast("timestamp")
+
+
+def _long_rates(snapshots: DataFrame, header: list[Column], currencies: Column, rates: Column) -> DataFrame:
+    entries = F.arrays_zip(currencies, rates).cast("array<struct<currency: string, rate: double>>")
+    known = F.filter(entries, lambda entry: entry["rate"].isNotNull())
+    return snapshots.withColumns(dict(zip(_HEADER, header))).select("file_name", *_HEADER, F.inline_outer(known))
