@@ -1,6 +1,7 @@
 """Stored tables, sheets, databases, old archives and the shared folder."""
 
 import os
+from collections import Counter
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -303,6 +304,38 @@ def test_tasks_and_scans_read_the_same_values_and_a_large_file_is_still_scanned(
     assert scanned.count() == 2_414 and [Path(path).name for path in paths] == ["large"]
 
 
+def test_a_small_files_footer_is_not_searched_for_each_currency(tmp_path, monkeypatch):
+    rates = {"USD": 1} | {f"C{number}": number + 0.5 for number in range(150)}
+    pq.write_table(pa.table({"base": ["USD"], "rates": [rates]}), tmp_path / "a")
+    kind, looked_up = fx_archive._kind, []
+    monkeypatch.setattr(fx_archive, "_kind", lambda column: looked_up.append(column.path) or kind(column))
+    [batch] = fx_archive._decode([pa.record_batch({"file_name": ["a"], "path": [f"file:{tmp_path}/a"]})])
+    [row] = batch.to_pylist()
+    assert dict(zip(row["currencies"], row["rates"])) == rates
+    assert looked_up == ["base", "rates.USD"]
+
+
+def test_small_files_decoded_together_keep_their_own_nulls_repeats_and_types(spark, tmp_path, monkeypatch):
+    files = {
+        "empty": {"base": pa.array([], pa.string())},
+        "nulls": {"base": [None, "EUR"], "rates": [None, {"THB": None, "JPY": 160.5}]},
+        "plain": {"timestamp": [7], "rates": [1.5]},
+        "twice": {"rates": [{"THB": 35, "ZWL": 0.0}] * 2, "license": ["small print"] * 2, "timestamp": ["8"] * 2},
+    }
+    for name, columns in files.items():
+        pq.write_table(pa.table(columns), tmp_path / name)
+    monkeypatch.setattr(fx_archive, "FEW_FILES", 0)
+    monkeypatch.setattr(fx_archive, "_spread", lambda files, count: files.coalesce(1))
+    found = read_snapshot_files(spark, str(tmp_path)).drop("create_at_bi")
+    assert Counter(rows_of(found)) == {
+        ("nulls", None, None, None, None): 1,
+        ("nulls", None, "EUR", "JPY", 160.5): 1,
+        ("plain", 7, None, None, None): 1,
+        ("twice", 8, None, "THB", 35.0): 2,
+        ("twice", 8, None, "ZWL", 0.0): 2,
+    }
+
+
 def test_an_archive_is_searched_at_every_depth_except_for_hidden_and_empty_files(spark, tmp_path):
     archive = tmp_path / "old 100% ทอง"
     for name in ("a", "2024/a", "2024/01 %20/b", "_day=1/c", "_draft", ".d", "e._COPYING_", "_temporary/f"):

@@ -12,6 +12,7 @@ small files, unless they are few, are decoded by the tasks that get their paths.
 import json
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import groupby, islice
 from urllib.parse import urlparse
 
@@ -39,6 +40,7 @@ FEW_FILES = 32
 _HEADER = ("create_at_bi", "timestamp", "base")
 _RATE = "rates."
 _VOID, _NANOS = "void", "nanoseconds"
+_DOUBLE = pa.float64()
 _SPARK_TYPES = {"INT32": "int", "INT64": "bigint", "FLOAT": "float", "DOUBLE": "double", "BYTE_ARRAY": "string"}
 _ARROW_TYPES = {
     "int": pa.int32(),
@@ -64,6 +66,17 @@ _LITERAL_PATHS = {"__globPaths__": "false"}
 _Columns = dict[str, tuple[str, str]]
 
 
+@dataclass
+class _Snapshots:
+    """Consecutive rows of a file: the header columns of `_DECODED` that it has, and its rates currency by currency."""
+
+    file_name: str
+    count: int
+    header: dict[str, pa.Array]
+    currencies: list[str]
+    rates: pa.Array
+
+
 def read_fx_archive(spark: SparkSession, archive_dir: str) -> DataFrame:
     """One row per snapshot and non-null rate of all files below `archive_dir`, except hidden ones."""
     return read_snapshot_files(spark, archive_dir).where("rate IS NOT NULL")
@@ -200,41 +213,65 @@ def _read_in_tasks(files: DataFrame) -> DataFrame:
 
 def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The snapshots of the given files, gathered so that a one-row file does not make a batch of its own."""
-
-    def joined(parts: list[pa.Table]) -> list[pa.RecordBatch]:
-        whole = pa.concat_tables([_DECODED.empty_table(), *parts], promote_options="default")
-        return whole.combine_chunks().to_batches()
-
     parts, count = [], 0
     for file in (file for batch in batches for file in batch.to_pylist()):
         for part in _snapshots(file["file_name"], file["path"]):
             parts.append(part)
-            count += len(part)
+            count += part.count
             if count >= SNAPSHOTS_PER_BATCH:
-                yield from joined(parts)
+                yield _joined(parts)
                 parts, count = [], 0
-    yield from joined(parts)
+    if parts:
+        yield _joined(parts)
 
 
-def _snapshots(file_name: str, path: str) -> Iterator[pa.Table]:
-    """The rows of a small file, with those columns of `_DECODED` that it has values for."""
+def _snapshots(file_name: str, path: str) -> Iterator[_Snapshots]:
+    """The rows of a small file. It has a column for each currency, so as little as possible is done per column."""
+    file = pq.ParquetReader()
     with open_file(path) as source:
-        file = pq.ParquetFile(source.read_buffer(), coerce_int96_timestamp_unit="us")
-    kinds = {name: kind for name, kind in _layout(file.schema).items() if kind != _VOID}
-    fields = [name for name in kinds if name.startswith(_RATE)]
-    currencies = pa.scalar([name.removeprefix(_RATE) for name in fields], pa.list_(pa.string()))
-    for batch in file.iter_batches(SNAPSHOTS_PER_BATCH, columns=[*_HEADER, "rates"], use_threads=False):
-        rows, count = pa.Table.from_batches([batch]).flatten(), batch.num_rows
-        by_field = pa.chunked_array([_as(rows[name].chunk(0), pa.float64()) for name in fields], pa.float64())
-        by_row = by_field.combine_chunks().take(np.arange(len(by_field)).reshape(len(fields), count).T.ravel())
-        columns = {
-            "file_name": pa.repeat(file_name, count),
-            "currencies": pa.repeat(currencies, count),
-            "rates": pa.ListArray.from_arrays(np.arange(count + 1, dtype=np.int32) * len(fields), by_row),
-        }
-        for name in kinds.keys() & _HEADER:
-            columns[f"{name}_{kinds[name]}"] = _as(batch[name], _ARROW_TYPES[kinds[name]])
-        yield pa.table(columns)
+        file.open(source.read_buffer(), coerce_int96_timestamp_unit="us")
+    names = map(".".join, file.column_paths)
+    wanted = {number: name for number, name in enumerate(names) if name.startswith(_RATE) or name in _HEADER}
+    for batch in file.iter_batches(SNAPSHOTS_PER_BATCH, range(file.num_row_groups), list(wanted), use_threads=False):
+        header, rates = {}, {}
+        for (number, name), values in zip(wanted.items(), _leaves(batch), strict=True):
+            kind = "double" if values.type == _DOUBLE else _kind(file.metadata.schema.column(number))
+            if kind == _VOID:
+                continue
+            if name in _HEADER:
+                header[f"{name}_{kind}"] = _as(values, _ARROW_TYPES[kind])
+            else:
+                rates[name.removeprefix(_RATE)] = _as(values, _DOUBLE)
+        by_currency = pa.concat_arrays(rates.values()) if rates else pa.array([], _DOUBLE)
+        yield _Snapshots(file_name, batch.num_rows, header, list(rates), by_currency)
+
+
+def _leaves(batch: pa.RecordBatch) -> Iterator[pa.Array]:
+    """The columns as the file stores them: a record gives one for each field."""
+    for column in batch.columns:
+        yield from column.flatten() if pa.types.is_struct(column.type) else [column]
+
+
+def _joined(parts: list[_Snapshots]) -> pa.RecordBatch:
+    """The parts as rows of `_DECODED`. Each column is built once for all of them, not once for each file."""
+    part_of_row = np.repeat(np.arange(len(parts)), [part.count for part in parts])
+    currencies = pa.array([part.currencies for part in parts], pa.list_(pa.string())).take(part_of_row)
+    by_row, start = [], 0
+    for part in parts:
+        by_row.append(start + np.arange(len(part.rates)).reshape(len(part.currencies), part.count).T.ravel())
+        start += len(part.rates)
+    rates = pa.concat_arrays([part.rates for part in parts]).take(np.concatenate(by_row))
+
+    columns = {field.name: pa.nulls(len(part_of_row), field.type) for field in _DECODED} | {
+        "file_name": pa.array([part.file_name for part in parts], pa.string()).take(part_of_row),
+        "currencies": currencies,
+        "rates": pa.ListArray.from_arrays(currencies.offsets, rates),
+    }
+    for name in {name for part in parts for name in part.header}:
+        stored = _DECODED.field(name).type
+        values = [part.header[name] if name in part.header else pa.nulls(part.count, stored) for part in parts]
+        columns[name] = pa.concat_arrays(values)
+    return pa.record_batch(columns, schema=_DECODED)
 
 
 def _as(values: pa.Array, wanted: pa.DataType) -> pa.Array:
