@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import physical_plan, rows_of, values_of
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose
+from tickloom.llm import fingerprints
 from tickloom.llm.fingerprints import IMatch, as_text, build_lexicon, fingerprint_documents, likeness
 from tickloom.session import small_frame
 
@@ -86,3 +87,29 @@ def test_repeated_rows_null_ids_clashing_columns_and_no_rows(spark):
     assert rows_of(prints, "doc_id", "term") == [(None, "own"), (1, "own"), (1, "own")]
     nothing = documents(spark, [])
     assert fingerprint_documents(nothing, build_lexicon(nothing)).count() == 0
+
+
+def test_terms_are_collected_from_far_fewer_rows_without_copying_the_lexicon(spark, monkeypatch):
+    join, joined = fingerprints.lookup_join, []
+
+    def recording_join(rows, table, *given, **named):
+        joined.append((rows, table))
+        return join(rows, table, *given, **named)
+
+    monkeypatch.setattr(fingerprints, "lookup_join", recording_join)
+    docs = documents(spark, enumerate(TEXTS))
+    lexicon = build_lexicon(docs)
+    plan = physical_plan(fingerprint_documents(docs.repartition("doc_id"), lexicon))
+    assert joined[-1][0].count() < sum(len(set(text.split())) for text in TEXTS) / 4
+    assert sum(table.count() for _, table in joined) == lexicon.count()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_a_lexicon_that_is_not_broadcast_is_joined_once_with_the_same_result_on_odd_rows(spark, settings):
+    odd = [(None, BASE), (None, None), (-1, BASE), (-1, BASE), (-1, "one")]
+    docs = documents(spark, [*enumerate([*TEXTS, *ODD_TEXTS]), *odd])
+    broadcast = rows_of(fingerprint_documents(docs, build_lexicon(docs)))
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    shuffled = fingerprint_documents(docs, build_lexicon(docs))
+    assert physical_plan(shuffled).count("Join") == 1
+    assert rows_of(shuffled) == broadcast and len(broadcast) == docs.count() - 1

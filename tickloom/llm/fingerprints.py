op10 (fingerprints): collect a text's terms from fewer rows

Symptom: Fingerprinting 0.51 GB of documents spilled 1,703 MB to disk.
Evidence: All of it came from the stage that regroups looked-up terms, where Spark sorted one row per term, each with two copies of the document's keys.
Fix: Put up to eight terms in a row, each joined with its own eighth of the broadcast lexicon, and group the signatures in the order the next window needs. A lexicon too large to broadcast keeps its single join.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 733 -> 849 s, shuffle 0.90 -> 0.90 GB, spill 3.35 -> 0.00 GB, read 1.82 -> 1.82 GB, longest task 40 -> 44 s, peak JVM execution memory of a task 185 -> 150 MB; at 6 GB of input CPU 5635 -> 5932 s, shuffle 8.70 -> 8.70 GB, spill 33.00 -> 0.67 GB, read 18.16 -> 18.16 GB, longest task 45 -> 49 s, peak JVM execution memory of a task 218 -> 184 MB; with hot keys, at 0.6 GB of input CPU 489 -> 476 s, shuffle 0.33 -> 0.33 GB, spill 1.43 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 23 -> 21 s, peak JVM execution memory of a task 111 -> 77 MB.

@@ -11,10 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.texts import whole_text
-from tickloom.operators.joins import SIDE_TABLE_BYTES, lookup_join
+from tickloom.operators.joins import SIDE_TABLE_BYTES, lookup_join, measure_table
 
 SEPARATORS = r"[^\p{L}\p{M}\p{N}]+"
 MAX_SUBSETS = 24
+# A power of two, since the last bits of a term's hash choose its column.
+TERMS_PER_ROW = 8
 
 
 @dataclass(frozen=True)
@@ -74,15 +76,10 @@ def fingerprint_documents(
     texts = docs.select(
         *(F.col(key).alias(f"key_{number}") for number, key in enumerate(keys)),
         F.xxhash64(whole_text()).alias("whole"),
-        _distinct_terms().alias("terms"),
+        F.transform(_distinct_terms(), lambda term: F.xxhash64(term)).alias("terms"),
     )
     document = texts.columns[:-1]
-    terms = texts.select(*document, F.explode_outer("terms").alias("term")).withColumn("term", F.xxhash64("term"))
-
-    codes = lexicon.select("term", _code(F.col("term"), F.col("subsets")).alias("code"))
-    looked_up = lookup_join(terms, codes, ["term"], "left", spread_by=document, broadcast_bytes=SIDE_TABLE_BYTES)
-    outside = F.when(F.col("code").isNull() & (F.col("term") != F.xxhash64(F.lit(""))), F.col("term"))
-    split = looked_up.groupBy(document).agg(F.collect_set("code").alias("known"), F.collect_set(outside).alias("other"))
+    split = _split_by_lexicon(texts, document, lexicon)
 
     n_terms = F.size("known")
     is_covered = (n_terms >= method.min_terms) & (n_terms >= method.min_coverage * (n_terms + F.size("other")))
@@ -111,6 +108,36 @@ def as_text(signatures: Column | str) -> Column:
     return F.lower(F.array_join(F.transform(signatures, lambda signature: F.hex(signature)), ".", ""))
 
 
+def _split_by_lexicon(texts: DataFrame, document: list[str], lexicon: DataFrame) -> DataFrame:
+    """Per `document`, the codes of its hashed `terms` that are `known` to the lexicon, and the `other` terms.
+
+    To collect them again, Spark sorts all the rows of a task, each with two copies of the document's keys. So a
+    row holds several terms, one for each part of the lexicon; together the parts are as large as the whole. A
+    lexicon that is too large to broadcast stays in one part, since every join with it is a shuffle.
+    """
+    codes, is_small = measure_table(lexicon.select("term", _code(F.col("term"), F.col("subsets")).alias("code")))
+    parts = range(TERMS_PER_ROW if is_small else 1)
+
+    def part_of(term: Column) -> Column:
+        return term.bitwiseAND(len(parts) - 1)
+
+    def terms_in(part: int) -> Column:
+        return F.filter("terms", lambda term: part_of(term) == part).alias(f"term_{part}")
+
+    rows = texts.select(*document, F.inline_outer(F.arrays_zip(*map(terms_in, parts))))
+    known, other = [], []
+    for part in parts:
+        term, code = f"term_{part}", f"code_{part}"
+        table = codes.where(part_of(F.col("term")) == part).toDF(term, code)
+        rows = lookup_join(rows, table, [term], "left", spread_by=document, broadcast_bytes=SIDE_TABLE_BYTES)
+        known.append(F.collect_set(code))
+        other.append(F.collect_set(F.when(F.col(code).isNull(), F.col(term))))
+    return rows.groupBy(document).agg(
+        F.array_distinct(F.concat(*known)).alias("known"),
+        F.array_remove(F.concat(*other), F.xxhash64(F.lit(""))).alias("other"),
+    )
+
+
 def _subsets(term: Column, method: IMatch) -> Column:
     """One bit for each subset that the hashed term is drawn into."""
     draws = [F.xxhash64(F.lit(method.seed), F.lit(number), term) / 2.0**64 + 0.5 for number in range(MAX_SUBSETS)]

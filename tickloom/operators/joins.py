@@ -50,6 +50,12 @@ def side_table(table: DataFrame, broadcast_bytes: int = SIDE_TABLE_BYTES) -> Dat
     return stored.hint("broadcast" if _may_broadcast(table.sparkSession, size, broadcast_bytes) else "merge")
 
 
+def measure_table(table: DataFrame, broadcast_bytes: int = SIDE_TABLE_BYTES) -> tuple[DataFrame, bool]:
+    """`table`, computed once, and whether `lookup_join` would broadcast it given `broadcast_bytes`."""
+    stored, size = _stored_with_size(table)
+    return stored, _may_broadcast(table.sparkSession, size, broadcast_bytes)
+
+
 def salted_join(
     rows: DataFrame,
     table: DataFrame,
