@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.comparison import physical_plan, rows_of
 from tests.tables import utc
 from tickloom.operators import overlap, slices
-from tickloom.operators.asof import asof_join
+from tickloom.operators.asof import asof_join, asof_values
 from tickloom.operators.clipping import clipped_mean
 from tickloom.operators.components import connected_components
 from tickloom.operators.deadband import Band, deadband_moves, slice_summaries
@@ -156,6 +156,47 @@ def test_asof_join_finds_the_best_known_fact(spark, draw, settings, hourly):
     ]
 
 
+def shuffled_rows(result):
+    """The rows that all of a plan's shuffles write when it runs. Adaptive execution must be off."""
+
+    def written(node):
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(written(node.children().apply(number)) for number in range(node.children().size()))
+
+    result.collect()
+    return written(result._jdf.queryExecution().executedPlan())
+
+
+@pytest.mark.parametrize(("second", "most"), [("id", 22_000), ("5000", 2_000)], ids=["polls", "bulk load"])
+def test_asof_facts_are_shuffled_once_and_floods_of_one_moment_are_combined_first(spark, settings, second, most):
+    settings("spark.sql.adaptive.enabled", "false")
+    numbers = spark.range(20_000, numPartitions=4)
+    facts = numbers.selectExpr("'hot' AS key", f"timestamp_seconds({second}) AS moment", "id AS rank")
+    requests = numbers.selectExpr("'hot' AS key", "timestamp_seconds(id - id % 200) AS moment")
+    answers = asof_values(requests, facts, ["key"], ["rank"])
+    assert 0 < shuffled_rows(answers) < most
+    expected = range(0, 20_000, 200) if second == "id" else [None] * 25 + [19_999] * 75
+    assert [rank for _, rank in rows_of(answers, "moment", "rank")] == list(expected)
+
+
+def test_asof_join_takes_ties_repeated_rows_nulls_and_empty_sides(spark, draw):
+    hours = [utc("1969-12-30") + timedelta(hours=hour) for hour in range(100)]
+    moments, keys = [*hours, *[hours[40]] * 50], [*"aab", None]
+    facts = [(draw.choice(keys), draw.choice(moments), draw.randrange(1000)) for _ in range(400)] * 2
+    requests = [(number, draw.choice([*keys, "c"]), draw.choice([*moments, None])) for number in range(400)] * 2
+    told = small_frame(spark, facts, "key string, moment timestamp, rank int")
+    asked = small_frame(spark, requests, "number int, key string, moment timestamp")
+
+    def best(key, at):
+        known = [(since, rank) for owner, since, rank in facts if key and owner == key and at and since <= at]
+        return max(known, default=(None, None))
+
+    joined = asof_join(asked, told.withColumn("since", F.col("moment")), ["key"], ["since", "rank"])
+    assert rows_of(joined, "number", "since", "rank") == sorted((number, *best(*rest)) for number, *rest in requests)
+    assert rows_of(asof_join(asked, told.limit(0), ["key"], ["rank"]), "rank") == [(None,)] * len(requests)
+    assert asof_join(asked.limit(0), told, ["key"], ["rank"]).count() == 0
+
+
 def test_lookup_join_broadcasts_only_a_table_within_the_threshold(spark, settings):
     rows = spark.range(1000).selectExpr("id % 100 AS key")
     table = spark.range(100).selectExpr("id AS key", "repeat('x', 1000) AS text")

price_as_known: shuffle each quote once in as-of lookups

Symptom: On 0.07 GB of input the lookup wrote 102 MB of shuffle and read 144 MB.
Evidence: All quotes were shuffled to combine those of one moment (41 MB, which removed under 4 % of the rows), read back twice, and shuffled again for the running maximum (48 MB).
Fix: Send quotes straight to the window, without their derived sort key and second copy. Combine only the requests and any moment crowded enough to overfill a slice.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 420 -> 320 s, shuffle 1.07 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.40 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 268 -> 134 MB; at 6 GB of input CPU 1142 -> 788 s, shuffle 6.76 -> 3.07 GB, spill 0.00 -> 0.00 GB, read 1.68 -> 2.41 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 329 -> 285 s, shuffle 0.99 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.41 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 235 -> 134 MB.

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.operators.joins import lookup_join
-from tickloom.operators.slices import SLICE, running, with_slices
+from tickloom.operators.slices import CROWDED, SLICE, running, with_slices
 
 MOMENT = "moment"
 
@@ -25,17 +25,15 @@ def asof_values(
     Every fact must have a moment. `hourly` promises that all moments are whole hours with at most one fact
     per key, in which case the calendar bounds a key's timeline and it need not be sliced.
     """
-    step = F.unix_micros(MOMENT) * 2
-    told = facts.select(*keys, MOMENT, step.alias("_step"), F.struct(*ranked_by).alias("_fact"))
-    asked = requests.select(*keys, MOMENT, (step + 1).alias("_step")).dropna()
+    told = facts.select(*keys, MOMENT, F.lit(False).alias("_asks"), F.struct(*ranked_by).alias("_fact"))
+    asked = requests.select(*keys, MOMENT, F.lit(True).alias("_asks")).dropna()
     if hourly:
         timeline = told.unionByName(asked.distinct(), allowMissingColumns=True)
-        answered = timeline.withColumn("_best", F.max("_fact").over(Window.partitionBy(*keys).orderBy("_step")))
+        answered = timeline.withColumn("_best", F.max("_fact").over(Window.partitionBy(*keys).orderBy(MOMENT, "_asks")))
     else:
-        sliced = with_slices(told.unionByName(asked, allowMissingColumns=True), keys, F.col("_step"))
-        timeline = sliced.groupBy("_step", MOMENT, SLICE, *keys).agg(F.max("_fact").alias("_fact"))
-        answered = running(timeline, keys, "_step", F.max, F.col("_fact"), "_best")
-    return answered.where("_fact IS NULL").select(*keys, MOMENT, "_best.*")
+        timeline = _sliced_timeline(told.unionByName(asked, allowMissingColumns=True), keys)
+        answered = running(timeline, keys, MOMENT, F.max, F.col("_fact"), "_best", then_by=["_asks"])
+    return answered.where("_asks").select(*keys, MOMENT, "_best.*")
 
 
 def asof_join(
@@ -44,3 +42,15 @@ def asof_join(
     """Add to each request the `ranked_by` columns that `asof_values` finds for it."""
     answers = asof_values(requests, facts, keys, ranked_by, hourly)
     return lookup_join(requests, answers, [*keys, MOMENT], "left")
+
+
+def _sliced_timeline(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Facts and distinct requests in slices of bounded size.
+
+    The scan can take several facts of one moment, and combining them first would shuffle every fact twice. So
+    that is done only where they would overfill a slice, as those of a bulk load do.
+    """
+    sliced = with_slices(rows, keys, F.unix_micros(MOMENT), mark_crowded=True)
+    must_combine = F.col("_asks") | F.col(CROWDED)
+    combined = sliced.where(must_combine).groupBy(*keys, SLICE, MOMENT, "_asks").agg(F.max("_fact").alias("_fact"))
+    return combined.unionByName(sliced.where(~must_combine).drop(CROWDED))

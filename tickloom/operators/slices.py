@@ -6,25 +6,30 @@ what they need from piece to piece through one small row each.
 
 import math
 from collections.abc import Callable, Sequence
+from itertools import pairwise
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SLICE = "slice"
+CROWDED = "_crowded"
 
 SLICES_PER_PARTITION = 4
 KEY_LANES = 2**16
 LANE_WIDTH = 2.0**53
 
 
-def with_slices(rows: DataFrame, keys: Sequence[str], order: Column) -> DataFrame:
+def with_slices(rows: DataFrame, keys: Sequence[str], order: Column, mark_crowded: bool = False) -> DataFrame:
     """Add `slice`, a number that within a key never falls as the number `order` rises.
 
     All series are laid end to end on one line, which is cut at quantiles of the rows. So no slice holds much
     more than a quarter of a shuffle partition's share, however the rows crowd into one key or one minute,
     and most short series are not cut at all. Finding the cuts is a pass of its own: slice rows as they come
     from the files, before any shuffle.
+
+    No cut can part rows with the same key and `order`. `mark_crowded` adds `CROWDED`, which is true where such
+    rows fill the stretch between two cuts, so that the caller can combine just those before its shuffle.
     """
     count = SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     lane = F.pmod(F.xxhash64(*keys), F.lit(KEY_LANES)) if keys else F.lit(0)
@@ -32,7 +37,11 @@ def with_slices(rows: DataFrame, keys: Sequence[str], order: Column) -> DataFram
     quantiles = placed.approxQuantile("_position", [cut / count for cut in range(1, count)], 0.25 / count)
     cuts = sorted({-math.inf, 0.0, *quantiles, math.inf})
     bucketed = Bucketizer(splits=cuts, inputCol="_position", outputCol="_bucket").transform(placed)
-    return bucketed.select(*rows.columns, F.col("_bucket").cast("int").alias(SLICE))
+    added = [F.col("_bucket").cast("int").alias(SLICE)]
+    if mark_crowded:
+        repeated = sorted({cut for cut, following in pairwise(quantiles) if cut == following})
+        added.append((F.col("_position").isin(repeated) if repeated else F.lit(False)).alias(CROWDED))
+    return bucketed.select(*rows.columns, *added)
 
 
 def running(
@@ -43,12 +52,13 @@ def running(
     value: Column,
     name: str,
     include_current: bool = True,
+    then_by: Sequence[str] = (),
 ) -> DataFrame:
     """Add `name`, the `aggregate` (`F.max`, `F.min` or `F.sum`) of `value` over each key's rows so far.
 
-    `order` must be non-null and unique within a key. Each slice is totalled, and the total of the slices
-    before it is put in front of it as a seed row. No window then spans more than one slice, or one row per
-    slice.
+    `order` must be non-null. `then_by` breaks its ties; rows that still tie are taken in any order, so only
+    their own results are not fixed. Each slice is totalled, and the total of the slices before it is put in
+    front of it as a seed row. No window then spans more than one slice, or one row per slice.
     """
     valued = sliced.withColumn("_value", value)
     earlier_slices = Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
@@ -57,7 +67,7 @@ def running(
 
     so_far = (
         Window.partitionBy(*keys, SLICE)
-        .orderBy(F.asc_nulls_first(order))
+        .orderBy(F.asc_nulls_first(order), *then_by)
         .rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
     )
     return (
